@@ -10,22 +10,22 @@ and windows there are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whalewatch.features.cells import name_at
+from whalewatch.features.cells import attach_cells, per_segment, segment_columns
 from whalewatch.features.measures import sum_partials
 from whalewatch.functions.literals import literal_rows
 from whalewatch.functions.times import in_range, micros, utc
-from whalewatch.operators.categories import category_counts, distinct_and_mode
-from whalewatch.operators.skew import hot_key_test
 from whalewatch.session import shuffle_width
 
 Span = tuple[timedelta, timedelta]
 
+CELL_KEYS = ("client_id", "as_of", "segment", "window_no")
+
 
 def looking_back(lengths: Mapping[str, timedelta]) -> dict[str, Span]:
     """The windows `[as_of - length, as_of)`."""
@@ -60,6 +60,10 @@ class SnapshotWindows:
         """The same windows at other dates."""
         return SnapshotWindows(dates, self.spans)
 
+    def only(self, *names: str) -> SnapshotWindows:
+        """Some of the windows at the same dates."""
+        return SnapshotWindows(self.dates, {name: self.spans[name] for name in names})
+
     def covers(self, column: str) -> Column:
         """Whether a time lies between the first window's start and the last one's end."""
         return in_range(column, self._earliest, self._latest)
@@ -96,25 +100,47 @@ class SnapshotWindows:
         kept = [name for name in panes.columns if name != "pane"]
         return rows.select(*kept, F.timestamp_micros("_instant").alias("as_of"), "window_no")
 
-    def at_each_date(self, df: DataFrame) -> DataFrame:
-        """Repeat each client's row for every snapshot, given in `as_of`."""
+    def at_each_date(self, clients: DataFrame, packed: DataFrame) -> DataFrame:
+        """Each row of `clients` at every snapshot, with `as_of` and its `cells` from `packed`.
+
+        Most clients are idle at most snapshots. They are repeated only after the join, so those
+        rows are never shuffled for it. A client's history has at most one entry per snapshot.
+        """
+        histories = packed.groupBy("client_id").agg(
+            F.expr("map_from_entries(collect_list((as_of, cells))) AS cells")
+        )
         instants = ", ".join(f"timestamp_micros({at}L)" for at in self._instants)
-        spread = df.repartition(shuffle_width(df.sparkSession), "client_id")
-        return spread.selectExpr("*", f"explode(array({instants})) AS as_of")
+        profile = clients.drop("client_id").columns
+        return (
+            attach_cells(clients, histories)
+            .selectExpr("*", f"explode(array({instants})) AS as_of")
+            .select("client_id", "as_of", *profile, F.expr("cells[as_of] AS cells"))
+        )
+
+
+def calendar_panes(events: DataFrame, windows: SnapshotWindows) -> DataFrame:
+    """The events that can be in any window, summed per client, segments and `pane`."""
+    in_reach = events.where(windows.covers("event_time"))
+    return sum_partials(in_reach, "client_id", *segment_columns(events), windows.pane("event_time"))
+
+
+def panes_in_windows(
+    panes: DataFrame, windows: SnapshotWindows, clients: DataFrame | None = None
+) -> DataFrame:
+    """`calendar_panes` repeated for each cell they belong to, optionally for `clients` alone."""
+    # With each client's panes in one partition, nothing that follows needs a shuffle.
+    panes = panes.repartition(shuffle_width(panes.sparkSession), "client_id")
+    if clients is not None:
+        panes = panes.join(clients.select("client_id"), "client_id", "left_semi")
+    # Taking one client at a time keeps the cells that are being summed in the processor's cache.
+    return windows.fan_out(per_segment(panes.sortWithinPartitions("client_id")))
 
 
 def calendar_cells(
     events: DataFrame, windows: SnapshotWindows, clients: DataFrame | None = None
 ) -> DataFrame:
     """The cells of `events` per client and `as_of`, optionally for the given clients alone."""
-    panes = sum_partials(
-        events.where(windows.covers("event_time")), "client_id", "segment", windows.pane("event_time")
-    )
-    # With each client's panes in one partition, the fan-out and its sums need no further shuffle.
-    panes = panes.repartition(shuffle_width(events.sparkSession), "client_id")
-    if clients is not None:
-        panes = panes.join(clients.select("client_id"), "client_id", "left_semi")
-    return sum_partials(windows.fan_out(panes), "client_id", "as_of", "segment", "window_no")
+    return sum_partials(panes_in_windows(calendar_panes(events, windows), windows, clients), *CELL_KEYS)
 
 
 def trailing_cells(events: DataFrame, now: datetime, lengths: Mapping[str, timedelta]) -> DataFrame:
@@ -130,43 +156,3 @@ def touched_dates(rows: DataFrame, windows: SnapshotWindows) -> list[datetime]:
     found = windows.fan_out(panes).select(F.unix_micros("as_of")).distinct().collect()
     touched = {instant for (instant,) in found}
     return [each for each in windows.dates if micros(each) in touched]
-
-
-def calendar_categories(
-    rows: DataFrame, windows: SnapshotWindows, columns: Sequence[str], counted: Sequence[str] = ()
-) -> DataFrame:
-    """Per client, `as_of` and `window_name`: the distinct count and mode of text `columns`.
-
-    `rows` come from `timed_rows`. The non-null values of each `counted` column are given as
-    `<column>_count`. Categories are counted per pane first. A hot client can still have countless
-    categories, so its counts are spread by category and meet only as one candidate per task.
-    """
-    # Presence is counted as a category that is never null, so no window with a row gets lost.
-    presence = {name: F.isnotnull(name).cast("string") for name in counted} or {"_row": F.lit("")}
-    in_panes = rows.where(windows.covers("event_time")).select(
-        "client_id",
-        windows.pane("event_time"),
-        *columns,
-        *(value.alias(name) for name, value in presence.items()),
-    )
-    counts = category_counts(in_panes, [*columns, *presence], by=["client_id", "pane"])
-
-    spread_by = ["client_id"]
-    is_hot = hot_key_test(rows, ["client_id"])
-    if is_hot is not None:
-        counts = counts.withColumn("_salt", F.when(is_hot, F.hash("column_name", "category")))
-        spread_by.append("_salt")
-    return (
-        windows.fan_out(counts.repartition(shuffle_width(rows.sparkSession), *spread_by))
-        .groupBy(*spread_by, "as_of", "window_no", "column_name", "category")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("client_id", "as_of", "window_no")
-        .agg(*map(_present_count, counted), *distinct_and_mode(columns))
-        .withColumn("window_no", name_at(windows.names, "window_no"))
-        .withColumnRenamed("window_no", "window_name")
-    )
-
-
-def _present_count(column: str) -> Column:
-    is_present = (F.col("column_name") == column) & (F.col("category") == "true")
-    return F.sum(F.when(is_present, F.col("count")).otherwise(0)).alias(f"{column}_count")

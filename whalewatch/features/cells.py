@@ -1,17 +1,20 @@
 """The shapes that activity takes on its way to a feature table.
 
-- *Events* are the rows of all sources in one narrow table: `client_id`, `event_time`, `segment`
-  and the partials of each measure. A segment is a source, or one slice of it.
+- *Events* are the rows of all sources in one narrow table: `client_id`, `event_time`, the
+  partials of each measure, and the segments they belong to. A segment is a source or a slice of it.
 - *Cells* are the partials summed per client, point in time, segment and `window_no`. Only
   windows that hold a row have a cell.
 - A feature table has a column per segment, measure, aggregate and window. Most of its values are
   null, so rows carry their cells in one map through joins and sorts and are widened last.
+- A model takes the same features as one array, which is made from the map without ever becoming
+  hundreds of columns.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +41,7 @@ class Feature(NamedTuple):
     """One column of a feature table, and where in the packed cells its partials are."""
 
     name: str
+    origin: str
     measure: Measure
     aggregate: str
     cell_no: int
@@ -63,25 +67,36 @@ def timed_rows(df: DataFrame, source: ActivitySource) -> DataFrame:
 
 
 def activity_events(tables: Mapping[str, DataFrame], sources: Sequence[ActivitySource]) -> DataFrame:
-    """The events of resolved sources. A row appears once for each of its segments."""
-    numbered = list(enumerate(segments(sources)))
+    """The events of resolved sources, one for each row that has a client and a time."""
+    every_segment = segments(sources)
 
     def events(source: ActivitySource) -> DataFrame:
-        own = [
-            f"if({quoted(segment.flag)} = {segment.value}, {no}, NULL)" if segment.flag else str(no)
-            for no, segment in numbered
-            if segment.source is source
+        first = every_segment.index(segments([source])[0])
+        memberships = [
+            f"{first + 2 * no} + int(NOT {quoted(flag)})" for no, flag in enumerate(source.slice_flags)
         ]
-        rows = timed_rows(tables[source.table], source).select(
-            "client_id", "event_time", *source.slice_flags, *source.partials()
+        return timed_rows(tables[source.table], source).select(
+            "client_id",
+            "event_time",
+            *(F.expr(f"{each} AS segment_{no}") for no, each in enumerate(memberships or [first])),
+            *source.partials(),
         )
-        segment = f"explode(array({', '.join(own)}))" if source.slice_flags else own[0]
-        with_segment = rows.selectExpr("*", f"{segment} AS segment").drop(*source.slice_flags)
-        return with_segment.where("segment IS NOT NULL")
 
     return union_by_name(map(events, sources))
 
 
+def segment_columns(df: DataFrame) -> list[str]:
+    """The columns of events that each name a segment, or are null."""
+    return [name for name in df.columns if name.startswith("segment_")]
+
+
+def per_segment(df: DataFrame) -> DataFrame:
+    """Replace the `segment_columns` with `segment`, repeating a row for each one it names."""
+    named = segment_columns(df)
+    stacked = df.selectExpr("*", f"stack({len(named)}, {', '.join(named)}) AS segment")
+    return stacked.where("segment IS NOT NULL").drop(*named)
+
+
 def name_at(names: Iterable[str | None], position: str) -> Column:
     """The name at the 0-based position that a column holds."""
     return F.get(F.lit(list(names)), position)
@@ -102,6 +117,7 @@ def feature_list(sources: Sequence[ActivitySource], windows: Sequence[str]) -> l
     features = [
         Feature(
             "_".join(filter(None, (source.name, measure.column, aggregate, window, flag, value))),
+            source.name,
             measure,
             aggregate,
             segment_no * len(windows) + window_no,
@@ -118,11 +134,40 @@ def feature_list(sources: Sequence[ActivitySource], windows: Sequence[str]) -> l
     return features
 
 
-def pack_cells(cells: DataFrame, keys: Sequence[str], window_count: int) -> DataFrame:
-    """One row per key, with the map `cells`: at most an entry per segment and window."""
-    partials = ", ".join(partial_columns(cells))
-    entry = f"(segment * {window_count} + window_no, struct({partials}))"
-    return cells.groupBy(*keys).agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
+def pack_cells(
+    cells: DataFrame, keys: Sequence[str], window_count: int, payload: Column | None = None
+) -> DataFrame:
+    """One row per key, with the map `cells`, which has at most one entry per segment and window.
+
+    An entry holds the cell's partials, for `widen`, unless another `payload` is given.
+    """
+    payload = F.struct(*partial_columns(cells)) if payload is None else payload
+    entry = F.struct(F.expr(f"segment * {window_count} + window_no"), payload)
+    return cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+
+def pivot_cells(rows: DataFrame, keys: Sequence[str], window_count: int, segment_count: int = 1) -> DataFrame:
+    """`pack_cells` as an array with a place for every cell, which is faster when there are few.
+
+    `rows` may hold several rows per cell; they are added up here.
+    """
+
+    def cell(no: int) -> str:
+        is_own = f"segment * {window_count} + window_no = {no}"
+        sums = (f"sum(if({is_own}, {name}, NULL)) AS {name}" for name in partial_columns(rows))
+        return f"struct({', '.join(sums)})"
+
+    places = ", ".join(map(cell, range(segment_count * window_count)))
+    return rows.groupBy(*keys).agg(F.expr(f"array({places}) AS cells"))
+
+
+def attach_cells(rows: DataFrame, packed: DataFrame, how: str = "left") -> DataFrame:
+    """Join `rows` to the result of `pack_cells`, on its keys.
+
+    Spark's size estimates ignore how events multiply into cells, so the join is pinned to a merge
+    rather than left open to a broadcast.
+    """
+    return rows.join(packed.hint("merge"), packed.drop("cells").columns, how)
 
 
 def widen(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -138,12 +183,30 @@ def widen(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return packed.selectExpr(*others, *lookups).selectExpr(*others, *columns)
 
 
-def attach_cells(
-    rows: DataFrame, cells: DataFrame, keys: Sequence[str], window_count: int, how: str = "left"
-) -> DataFrame:
-    """Join `rows` to their packed cells.
+def cell_values(sources: Sequence[ActivitySource]) -> Column:
+    """The payload for `feature_array`: a cell's finished aggregates, with 0 for null."""
 
-    Spark's size estimates ignore how events multiply into cells, so the join is pinned to a merge
-    rather than left open to a broadcast.
-    """
-    return rows.join(pack_cells(cells, keys, window_count).hint("merge"), list(keys), how)
+    def values(source: ActivitySource) -> str:
+        return ", ".join(
+            f"coalesce(double({measure.result(aggregate, slot)}), 0D)"
+            for slot, measure in enumerate(source.measures)
+            for aggregate in measure.aggregates
+        )
+
+    ends = accumulate(len(segments([source])) for source in sources)
+    branches = (f"WHEN segment < {end} THEN array({values(each)})" for each, end in zip(sources, ends))
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def in_array_order(features: Sequence[Feature]) -> list[Feature]:
+    """The features in the order in which `feature_array` holds them."""
+    return sorted(features, key=lambda feature: feature.cell_no)
+
+
+def feature_array(features: Sequence[Feature]) -> Column:
+    """All features as one array, from a `cells` map of `cell_values`. An absent cell gives 0s."""
+    widths = Counter(feature.cell_no for feature in features)
+    return F.expr(
+        f"flatten(transform(array({', '.join(str(widths[no]) for no in range(max(widths) + 1))}),"
+        " (width, cell_no) -> coalesce(cells[cell_no], array_repeat(0D, width))))"
+    )

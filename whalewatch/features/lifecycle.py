@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whalewatch.features.cells import name_at
+from whalewatch.features.cells import name_at, per_segment, segment_columns
 from whalewatch.features.measures import sum_partials
 from whalewatch.functions.literals import literal_rows
 from whalewatch.functions.numbers import floor_div
@@ -64,9 +64,10 @@ def lifecycle_cells(
         windows, horizon="int", window_no="int", _anchor="int", _first="bigint", _last="bigint"
     )
     own_position = " ".join(f"WHEN {no} THEN {name}" for no, name in enumerate(positions))
+    panes = sum_partials(located, "client_id", *segment_columns(events), *positions)
+    by_client = panes.repartition(shuffle_width(events.sparkSession), "client_id")
     in_windows = (
-        sum_partials(located, "client_id", "segment", *positions)
-        .repartition(shuffle_width(events.sparkSession), "client_id")
+        per_segment(by_client.sortWithinPartitions("client_id"))
         .select("*", F.inline(window_table))
         .where(f"CASE _anchor {own_position} END BETWEEN _first AND _last")
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,15 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType
 
 from whalewatch.functions.literals import quoted
 from whalewatch.functions.money import cents
-from whalewatch.functions.times import parse_time_text
+from whalewatch.functions.times import parse_time_text, utc
 from whalewatch.operators.correlation import redundant_columns
 
 _KIND_OF_TYPE = {FractionalType: "amount", IntegralType: "integer", BooleanType: "flag"}
 _AGGREGATES_OF_KIND = {
-    "amount": ("sum", "count"),
-    "integer": ("sum", "count"),
-    "flag": ("sum", "mean"),
-    "presence": ("count",),
+    "amount": {"sum": "double", "count": "bigint"},
+    "integer": {"sum": "bigint", "count": "bigint"},
+    "flag": {"sum": "bigint", "mean": "double"},
+    "presence": {"count": "bigint"},
 }
 
 
@@ -36,7 +37,7 @@ class Measure:
 
     @property
     def aggregates(self) -> tuple[str, ...]:
-        return _AGGREGATES_OF_KIND[self.kind]
+        return tuple(_AGGREGATES_OF_KIND[self.kind])
 
     @property
     def is_numeric(self) -> bool:
@@ -124,6 +125,14 @@ class ActivitySource:
             for aggregate in measure.aggregates
         ]
 
+    def result_types(self) -> dict[str, str]:
+        """The name and SQL type of each column of `results`."""
+        return {
+            f"{measure.column}_{aggregate}": sql_type
+            for measure in self.measures
+            for aggregate, sql_type in _AGGREGATES_OF_KIND[measure.kind].items()
+        }
+
 
 def partial_columns(df: DataFrame) -> list[str]:
     """The names of the totals and counts in `df`."""
@@ -146,10 +155,19 @@ def drop_correlated(
     tables: Mapping[str, DataFrame],
     sources: Sequence[ActivitySource],
     clients: DataFrame | None = None,
+    until: datetime | None = None,
 ) -> list[ActivitySource]:
-    """Leave out the numeric measures that, over the rows of `clients`, repeat an earlier one."""
+    """Leave out the numeric measures that repeat an earlier one of their source.
+
+    The correlations can be limited to the rows of `clients`, and to those before `until`.
+    """
+
+    def rows_of(source: ActivitySource) -> DataFrame:
+        df = tables[source.table]
+        return df if until is None else df.where(source.event_time(df) < utc(until))
+
     columns = {source.name: source.numeric_columns for source in sources}
-    by_source = {source.name: tables[source.table] for source in sources}
+    by_source = {source.name: rows_of(source) for source in sources}
     verdicts = redundant_columns(by_source, columns, clients).where("dropped").collect()
     dropped = {(row.table_name, row.column_name) for row in verdicts}
     return [

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from whalewatch.concurrency import run_each
 from whalewatch.functions.literals import literal_table, quoted
-from whalewatch.models.datasets import SEED, is_held_out
+from whalewatch.models.datasets import SEED, ModelInputs, ModelTable, is_held_out
 from whalewatch.operators.categories import category_counts, most_frequent_first
 from whalewatch.operators.ordered import first_rows
 from whalewatch.operators.relational import MISSING_CATEGORY, columns_of_type, fill_missing_text
-from whalewatch.storage import materialize
+from whalewatch.storage import entry_names, materialize, read_note, write_note
 
-_FILLED = "filled_"
-_CODE = "code_"
+_MIN_CATEGORY_ROWS = 5
+
+_INPUTS = "inputs.json"
+_STORED_PARTS = {"metadata", "stages", "inputs"}
 
 
 @dataclass(frozen=True)
@@ -29,83 +32,80 @@ class Boosting:
     """Settings of a fit.
 
     `evaluation_share` of the training clients are set aside to watch the loss. Boosting stops once
-    a tree lowers their loss by less than `tolerance` of it, or at `max_trees`.
+    a tree lowers their loss by less than `tolerance` of it, or at `max_trees`. With fewer than
+    `min_evaluation_positives` among them that loss is mostly noise, so `unwatched_trees` are fitted
+    on all clients instead. A leaf holds `min_leaf_rows` rows, or 1% of a small training set.
     """
 
     max_trees: int = 250
-    depth: int = 3
-    step: float = 0.3
+    depth: int = 2
+    step: float = 0.5
     inputs_per_split: float = 0.3
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 30
     bins: int = 32
     evaluation_share: float = 0.2
     tolerance: float = 0.005
+    min_evaluation_positives: int = 15
+    unwatched_trees: int = 12
     seed: int = SEED
 
 
-def fit_classifier(
-    training: DataFrame, inputs: Iterable[str], settings: Boosting = Boosting()
-) -> PipelineModel:
-    """Fit boosted trees to the `label` of `training`. The model takes the raw input columns."""
-    preparation = _fit_preparation(training, list(inputs), max_categories=settings.bins - 1)
-    vectors = materialize(_as_vectors(preparation, training, settings).hint("rebalance"))
-    sides = {row.is_evaluation for row in vectors.select("is_evaluation").distinct().collect()}
-    if not sides:
-        raise ValueError("there are no rows to train on")
+class Classifier(NamedTuple):
+    """A fitted pipeline from the raw `inputs` to a probability."""
 
-    booster = GBTClassifier(
-        labelCol="target",
-        maxIter=settings.max_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.step,
-        featureSubsetStrategy=str(settings.inputs_per_split),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        validationTol=settings.tolerance,
-        seed=settings.seed,
-    )
-    # A handful of clients can all land on one side, and are then all used for fitting.
-    if len(sides) == 2:
-        booster.setValidationIndicatorCol("is_evaluation")
-    return PipelineModel([*preparation.stages, booster.fit(vectors)])
+    pipeline: PipelineModel
+    inputs: ModelInputs
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        """Load what `save` stored. Nothing is fitted."""
+        return cls(PipelineModel.load(path), ModelInputs(**read_note(spark, f"{path}/{_INPUTS}")))
 
-def score(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
-    """The `keep` columns of `rows`, and `prob`: the model's probability of a true label."""
-    return model.transform(rows).select(*keep, vector_to_array(F.col("probability"))[1].alias("prob"))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees with their input preparation, replacing an earlier model at `path`."""
+        if not {name.partition(".")[0] for name in entry_names(spark, path)} <= _STORED_PARTS:
+            raise FileExistsError(f"{path} holds files that are not an earlier model")
+        self.pipeline.write().overwrite().save(path)
+        write_note(spark, f"{path}/{_INPUTS}", self.inputs._asdict())
 
+    def score(self, table: ModelTable, *keep: str) -> DataFrame:
+        """The `keep` columns of a table's rows, and `prob`: the probability of a true label."""
+        if list(table.inputs.activity) != list(self.inputs.activity):
+            raise ValueError("the table's activity features are not those the model was fitted on")
+        prob = vector_to_array(F.col("probability"))[1]
+        return self.pipeline.transform(_sized(table)).select(*keep, prob.alias("prob"))
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store a model with its input preparation, replacing an earlier one at `path`."""
-    model.write().overwrite().save(path)
+    def importances(self) -> list[tuple[str, str, float]]:
+        """Each input with its origin and percentage of the trees' gain, the largest first."""
+        origins = self.inputs.activity | self.inputs.columns
+        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        rated = [(*named, 100 * share) for named, share in zip(origins.items(), shares, strict=True)]
+        return sorted(rated, key=lambda entry: (-entry[2], entry[0]))
 
 
-def score_with_stored_model(path: str, rows: DataFrame, *keep: str) -> DataFrame:
-    """Load a model from `save_model` and `score` rows with it. Nothing is fitted."""
-    return score(PipelineModel.load(path), rows, *keep)
+def fit_classifier(training: ModelTable, settings: Boosting = Boosting()) -> Classifier:
+    """Fit boosted trees to the `label` of all rows of `training`."""
+    preparation = _fit_preparation(training, max_categories=settings.bins - 1)
+    vectors = _vectors(preparation, training, settings)
+    trees = _fit_trees(vectors, settings, settings.min_evaluation_positives)
+    return Classifier(PipelineModel([*preparation.stages, trees]), training.inputs)
 
 
-def importances(model: PipelineModel, origins: Mapping[str, str]) -> list[tuple[str, str, float]]:
-    """Each input with its origin and percentage of the trees' gain, the most important first."""
-    *_, assembler, trees = model.stages
-    names = [name.removeprefix(_CODE).removeprefix(_FILLED) for name in assembler.getInputCols()]
-    shares = trees.featureImportances.toArray().tolist()
-    rated = [(name, origins[name], 100 * share) for name, share in zip(names, shares, strict=True)]
-    return sorted(rated, key=lambda entry: (-entry[2], entry[0]))
+def loss_curve(training: ModelTable, settings: Boosting = Boosting()) -> DataFrame:
+    """Fit as `fit_classifier` does, and give the mean log loss after each tree.
 
+    `train_loss` is on the fitted rows and `eval_loss` on the evaluation rows. `baseline_loss` is
+    the evaluation loss of always predicting the fitted rows' positive rate.
+    """
+    preparation = _fit_preparation(training, max_categories=settings.bins - 1)
+    vectors = _vectors(preparation, training, settings)
+    trees = _fit_trees(vectors, settings, min_evaluation_positives=0)
 
-def loss_curve(model: PipelineModel, training: DataFrame, settings: Boosting) -> DataFrame:
-    """The mean log loss after each tree, on the fitted and on the evaluation rows of `training`.
+    def losses(side: str) -> list[float]:
+        # MLlib reports twice the natural-log loss.
+        return [loss / 2 for loss in trees.evaluateEachIteration(vectors.where(side))]
 
-    `baseline_loss` is the evaluation loss of always predicting the fitted rows' positive rate.
-    """
-    *preparation, trees = model.stages
-    vectors = materialize(_as_vectors(PipelineModel(preparation), training, settings))
-    # MLlib reports twice the natural-log loss.
-    fitted, watched = (
-        [loss / 2 for loss in trees.evaluateEachIteration(vectors.where(side))]
-        for side in ("NOT is_evaluation", "is_evaluation")
-    )
+    fitted, watched = run_each(vectors.sparkSession, losses, ["NOT is_evaluation", "is_evaluation"])
     best = watched.index(min(watched))
     baseline = vectors.selectExpr(
         "avg(target) FILTER (WHERE NOT is_evaluation) AS predicted",
@@ -113,47 +113,96 @@ def loss_curve(model: PipelineModel, training: DataFrame, settings: Boosting) ->
     ).selectExpr(
         "-seen * ln(greatest(predicted, 1e-15)) - (1 - seen) * ln(greatest(1 - predicted, 1e-15))"
     )
-    return literal_table(
-        training.sparkSession,
-        [(no + 1, fitted[no], watched[no], no == best) for no in range(len(fitted))],
+    curve = literal_table(
+        vectors.sparkSession,
+        [(no + 1, fitted[no], watched[no]) for no in range(len(fitted))],
         round_no="int",
         train_loss="double",
         eval_loss="double",
-        is_best="boolean",
-    ).select("round_no", "train_loss", "eval_loss", baseline.scalar().alias("baseline_loss"), "is_best")
+    )
+    return curve.withColumns(
+        {"baseline_loss": baseline.scalar(), "is_best": F.col("round_no") == best + 1}
+    )
 
 
-def _fit_preparation(training: DataFrame, inputs: list[str], max_categories: int) -> PipelineModel:
-    """The stages that turn raw inputs into the vector `features`.
+def _fit_preparation(training: ModelTable, max_categories: int) -> PipelineModel:
+    """The stages that turn the inputs into the vector `features`.
 
-    A missing number becomes 0, which for a window aggregate means no activity and keeps vectors
-    sparse. The most frequent training categories get a code each; rare and unseen ones share one,
-    so the model stays the same size however many hand-typed values there are.
+    A missing number becomes 0 and missing text a category. The most frequent training categories
+    get a code each, while rare and unseen ones share one, so the model stays the same size however
+    many hand-typed values there are.
     """
-    texts = columns_of_type(training.select(*inputs), StringType)
-    numbers = [name for name in inputs if name not in texts]
-    fills = [
-        *(f"nanvl(coalesce(double({quoted(name)}), 0D), 0D)" for name in numbers),
-        *(f"coalesce({quoted(name)}, '{MISSING_CATEGORY}')" for name in texts),
-    ]
-    filled = [_FILLED + name for name in numbers + texts]
-    columns = ", ".join(f"{fill} AS {quoted(name)}" for fill, name in zip(fills, filled))
-    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
-
-    codes = [_CODE + name for name in texts]
-    if texts:
-        counts = category_counts(fill_missing_text(training.select(*texts)), texts)
-        frequent = first_rows(counts, ["column_name"], most_frequent_first(), max_categories).collect()
-        known = [sorted(row.category for row in frequent if row.column_name == name) for name in texts]
+    columns = list(training.inputs.columns)
+    texts = columns_of_type(training.rows.select(*columns), StringType)
+    known = _frequent_categories(training.rows, texts, max_categories)
+
+    def fill(name: str) -> str:
+        if name in known:
+            return f"coalesce({quoted(name)}, '{MISSING_CATEGORY}') AS {quoted(f'category_{name}')}"
+        number = "0D" if name in texts else f"nanvl(coalesce(double({quoted(name)}), 0D), 0D)"
+        return f"{number} AS {quoted(f'number_{name}')}"
+
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *map(fill, columns)])} FROM __THIS__")]
+    if known:
         stages.append(
-            StringIndexerModel.from_arrays_of_labels(known, filled[len(numbers) :], codes, "keep")
+            StringIndexerModel.from_arrays_of_labels(
+                list(known.values()),
+                [f"category_{name}" for name in known],
+                [f"number_{name}" for name in known],
+                handleInvalid="keep",
+            )
         )
-    stages.append(VectorAssembler(inputCols=filled[: len(numbers)] + codes, outputCol="features"))
-    return PipelineModel(stages)
+    parts = ["activity", *(f"number_{name}" for name in columns)]
+    return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])
 
 
-def _as_vectors(preparation: PipelineModel, rows: DataFrame, settings: Boosting) -> DataFrame:
-    is_evaluation = is_held_out(settings.evaluation_share, settings.seed, purpose="evaluation")
-    return preparation.transform(rows).select(
-        "features", F.col("label").cast("double").alias("target"), is_evaluation.alias("is_evaluation")
+def _frequent_categories(rows: DataFrame, texts: list[str], limit: int) -> dict[str, list[str]]:
+    """Up to `limit` categories for each text column that has any worth learning from."""
+    if not texts:
+        return {}
+    counts = category_counts(fill_missing_text(rows.select(*texts)), texts)
+    common = counts.where(F.col("count") >= _MIN_CATEGORY_ROWS)
+    top = first_rows(common, ["column_name"], most_frequent_first(), limit)
+    return dict(sorted(top.groupBy("column_name").agg(F.sort_array(F.collect_list("category"))).collect()))
+
+
+def _sized(table: ModelTable) -> DataFrame:
+    """The rows with the length of `activity` declared, so MLlib runs no job to measure it."""
+    size = len(table.inputs.activity)
+    return table.rows.withMetadata("activity", {"ml_attr": {"num_attrs": size}})
+
+
+def _vectors(preparation: PipelineModel, table: ModelTable, settings: Boosting) -> DataFrame:
+    """The prepared rows, stored in evenly sized parts because a fit passes over them often."""
+    vectors = preparation.transform(_sized(table)).select(
+        "features",
+        F.col("label").cast("double").alias("target"),
+        is_held_out(settings.evaluation_share, settings.seed, "evaluation").alias("is_evaluation"),
     )
+    return materialize(vectors.hint("rebalance"))
+
+
+def _fit_trees(
+    vectors: DataFrame, settings: Boosting, min_evaluation_positives: int
+) -> GBTClassificationModel:
+    rows, watched, watched_positives = vectors.selectExpr(
+        "count(*)", "count_if(is_evaluation)", "count_if(is_evaluation AND target = 1)"
+    ).first()
+    if not rows:
+        raise ValueError("there are no rows to train on")
+    booster = GBTClassifier(
+        labelCol="target",
+        maxIter=settings.max_trees,
+        maxDepth=settings.depth,
+        stepSize=settings.step,
+        featureSubsetStrategy=str(float(settings.inputs_per_split)),
+        minInstancesPerNode=min(settings.min_leaf_rows, rows // 100 + 1),
+        maxBins=settings.bins,
+        validationTol=settings.tolerance,
+        seed=settings.seed,
+    )
+    if 0 < watched < rows and watched_positives >= min_evaluation_positives:
+        booster.setValidationIndicatorCol("is_evaluation")
+    else:
+        booster.setMaxIter(min(settings.max_trees, settings.unwatched_trees))
+    return booster.fit(vectors)

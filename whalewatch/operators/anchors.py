@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from whalewatch.functions.times import shifted
 from whalewatch.operators.ordered import first_rows, nulls_last
+from whalewatch.operators.skew import join_lookup
 
 ANCHORS = ("ftd", "std")
 
@@ -69,3 +70,19 @@ def horizon_cutoffs(anchors: DataFrame, horizons: Sequence[Horizon]) -> DataFram
         for horizon in horizons
     ]
     return anchors.select("*", F.inline(F.array(*cutoffs))).drop(*ANCHORS)
+
+
+def with_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The rows of clients in `anchors`, each with its client's `ftd` and `std`."""
+    return join_lookup(rows, anchors.select("client_id", *ANCHORS), ["client_id"])
+
+
+def rows_up_to_cutoff(
+    rows: DataFrame, anchors: DataFrame, horizon: Horizon, length: timedelta
+) -> DataFrame:
+    """The hourly rows in `[cutoff - length, cutoff]` of their own client, with that `cutoff`."""
+    return (
+        with_anchors(rows, anchors)
+        .select(*rows.columns, horizon.cutoff().alias("cutoff"))
+        .where(F.col("timestamp_hour").between(shifted("cutoff", -length), F.col("cutoff")))
+    )

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whalewatch.functions.literals import quoted
+from whalewatch.session import broadcast_limit, estimated_bytes, shuffle_width
+from whalewatch.storage import materialize
+
 HOT_KEY_SETTING = "spark.whalewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -50,15 +54,33 @@ def join_lookup(
 ) -> DataFrame:
     """Join skewed `facts` to a `lookup` of any size that has at most one row per key.
 
-    Rows of hot keys stay where they are and meet a broadcast of just their lookup rows, at most
-    `MAX_HOT_KEYS` of them. All other rows take an ordinary join. Both inputs can be read more
-    than once, so pass stored or materialized tables.
+    A lookup within the session's broadcast limit goes to the facts, and skew does not matter.
+    Beyond it, the rows of hot keys stay where they are and meet a broadcast of just their lookup
+    rows, at most `MAX_HOT_KEYS` of them, while all other rows take a shuffle join. `facts` can be
+    read more than once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps only rows of the facts, so it cannot be {how!r}")
     keys = list(keys)
+    limit = broadcast_limit(facts.sparkSession)
+    if estimated_bytes(lookup) <= limit:
+        return facts.join(lookup, keys, how)
+    # The estimate ignores filters, so a large one may still describe a short list.
+    lookup = materialize(lookup)
+    size = _measured_bytes(lookup)
+    if size <= limit:
+        return facts.join(F.broadcast(lookup), keys, how)
+    # Where a task's share of the lookup is that small, hashing it spares sorting the facts.
+    strategy = "shuffle_hash" if size <= limit * shuffle_width(facts.sparkSession) else "merge"
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.hint(strategy), keys, how)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+    return facts.where(~is_hot).join(lookup.hint(strategy), keys, how).unionByName(hot)
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    """The size of a table of flat columns as Spark rows: a word per field, plus any text."""
+    texts = [quoted(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    parts = [f"{8 * (len(df.columns) + 1)}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)]
+    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch.features.calendar import SnapshotWindows, calendar_cells, touched_dates
 from whalewatch.features.cells import activity_events, cells_as_rows, timed_rows
 from whalewatch.features.measures import ActivitySource
 from whalewatch.functions.times import utc_date
+from whalewatch.sources.schemas import as_ddl
 from whalewatch.sources.tables import arranged_for_partitions, replace_partitions
 
 
@@ -25,32 +26,31 @@ class SnapshotTable:
     source: ActivitySource
     windows: SnapshotWindows
 
-    def build(self, rows: DataFrame, run_no: int) -> DataFrame:
-        """Compute and store all snapshots; return the stored table."""
-        self._store(self._aggregates(rows, self.windows, run_no))
-        return self._stored(rows)
+    def build(self, rows: DataFrame, run_no: int) -> None:
+        """Compute and store all snapshots."""
+        self._store(rows, self.windows, run_no)
 
-    def refresh(self, rows: DataFrame, new_rows: DataFrame, run_no: int) -> DataFrame:
-        """Recompute from all `rows` just the snapshots that `new_rows` reach; return the table.
+    def refresh(self, rows: DataFrame, new_rows: DataFrame, run_no: int) -> None:
+        """Recompute from all `rows` just the snapshots that `new_rows` reach.
 
         The other snapshots keep their files, and repeating a refresh changes no row.
         """
         dates = touched_dates(timed_rows(new_rows, self.source), self.windows)
         if dates:
-            self._store(self._aggregates(rows, self.windows.at(dates), run_no))
-        return self._stored(rows)
+            self._store(rows, self.windows.at(dates), run_no)
 
-    def _aggregates(self, rows: DataFrame, windows: SnapshotWindows, run_no: int) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored table. Its schema is declared, since without activity it has no file."""
+        keys = {"client_id": "bigint", "as_of": "timestamp", "window_name": "string"}
+        if self.source.slice_flags:
+            keys["slice_name"] = "string"
+        types = {**keys, **self.source.result_types(), "written_by": "int", "snapshot_date": "date"}
+        return spark.read.schema(as_ddl(types)).parquet(self.path)
+
+    def _store(self, rows: DataFrame, windows: SnapshotWindows, run_no: int) -> None:
         cells = calendar_cells(activity_events({self.source.table: rows}, [self.source]), windows)
-        return cells_as_rows(cells, ["client_id", "as_of"], self.source, windows.names).withColumns(
+        stamped = cells_as_rows(cells, ["client_id", "as_of"], self.source, windows.names).withColumns(
             {"written_by": F.lit(run_no), "snapshot_date": utc_date("as_of")}
         )
-
-    def _store(self, aggregates: DataFrame) -> None:
-        arranged = arranged_for_partitions(aggregates, "snapshot_date")
+        arranged = arranged_for_partitions(stamped, "snapshot_date")
         replace_partitions(arranged, self.path, "snapshot_date")
-
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        # A table without any activity has no file to take its schema from.
-        schema = self._aggregates(rows, self.windows, run_no=0).schema
-        return rows.sparkSession.read.schema(schema).parquet(self.path)

@@ -23,6 +23,10 @@ SESSIONS = ActivitySource(
 HOURLY_SOURCES = (FINANCE, BETS, SELECTIONS, CASINO)
 ACTIVITY_SOURCES = (*HOURLY_SOURCES, SESSIONS)
 
+HOURLY_TABLES = tuple(source.table for source in HOURLY_SOURCES)
+ACTIVITY_TABLES = tuple(source.table for source in ACTIVITY_SOURCES)
+FEATURE_TABLES = ("client_details", *ACTIVITY_TABLES)
+
 # Text columns of a login whose distinct values and mode describe a client.
 SESSION_CATEGORIES = ("device_id", "product_name", "logout_source", "login_type")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from whalewatch import presets
 from whalewatch.functions.money import cents, euros
-from whalewatch.operators.anchors import client_anchors
+from whalewatch.operators.anchors import client_anchors, horizon_cutoffs, with_anchors
 from whalewatch.operators.cohorts import restrict_to, with_registration_lags
 from whalewatch.operators.crossings import (
     first_crossings,
@@ -38,6 +38,17 @@ def client_anchor_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(client_anchors(_finance(spark, folder)), scratch_folder(spark, "anchors"))
 
 
+def finance_with_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client's finance rows, each with the times of the client's first and second one."""
+    rows = _deposit_rows(spark, folder)
+    return with_anchors(rows, client_anchors(rows))
+
+
+def horizon_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """When each client is due a prediction at every horizon; null until they have the anchor."""
+    return horizon_cutoffs(client_anchors(_finance(spark, folder)), presets.HORIZONS)
+
+
 def client_deposit_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store lifetime totals with the fixed high-roller label and the share of clients it marks."""
     clients = materialize(fixed_labels(client_totals(_finance(spark, folder))))
@@ -67,7 +78,7 @@ def percentile_label(spark: SparkSession, folder: str) -> DataFrame:
 def pre_cutoff_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's cutoff at every horizon that has earlier rows, and the deposits before it."""
     finance = _finance(spark, folder)
-    deposits = cutoff_deposits(finance, materialize(client_anchors(finance)), presets.HORIZONS)
+    deposits = cutoff_deposits(finance, client_anchors(finance), presets.HORIZONS)
     return (
         per_horizon(deposits)
         .where("before_cents IS NOT NULL")
@@ -78,14 +89,14 @@ def pre_cutoff_totals(spark: SparkSession, folder: str) -> DataFrame:
 def already_qualified_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Per horizon, the clients still worth predicting: all but those already over the threshold."""
     finance = _finance(spark, folder)
-    labels = horizon_labels(finance, materialize(client_anchors(finance)), presets.HORIZONS)
+    labels = horizon_labels(finance, client_anchors(finance), presets.HORIZONS)
     return labels.select("client_id", "horizon", "label", euros("before_cents").alias("deposit_before"))
 
 
 def late_riser_segment(spark: SparkSession, folder: str) -> DataFrame:
     """In hindsight, the clients who began modestly and rose, and those over a lifetime floor."""
     finance = _finance(spark, folder)
-    anchors = materialize(client_anchors(finance))
+    anchors = client_anchors(finance)
     over_floor = Threshold.of_euros(LIFETIME_FLOOR_EUROS).exceeded_by("deposit_cents")
     return (
         per_horizon(cutoff_deposits(finance, anchors, [presets.DELIVERY_HORIZON]))

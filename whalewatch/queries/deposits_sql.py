@@ -4,6 +4,12 @@ from whalewatch.queries.shared_sql import WITH_FINANCE, exact, instant
 
 CLIENT_ANCHOR_TABLE = f"{WITH_FINANCE} SELECT * FROM anchors"
 
+FINANCE_WITH_ANCHORS = f"""{WITH_FINANCE}
+SELECT client_id, t AS timestamp_hour, deposit_eur, ftd, std
+FROM payments JOIN anchors USING (client_id)"""
+
+HORIZON_CUTOFF = f"{WITH_FINANCE} SELECT * FROM cutoffs"
+
 CLIENT_DEPOSIT_TABLE = f"""{WITH_FINANCE}
 SELECT client_id, sum(amount)::DOUBLE AS total_deposit,
     coalesce(sum({exact("withdrawal_eur")}), 0)::DOUBLE AS total_withdrawal,

@@ -16,7 +16,7 @@ from whalewatch.operators.totals import cutoff_deposits, per_horizon
 from whalewatch.sources.catalog import read_standard
 from whalewatch.sources.csv_files import export_predictions
 from whalewatch.sources.tables import write_table
-from whalewatch.storage import materialize, scratch_folder
+from whalewatch.storage import scratch_folder
 
 PRECISION_CAP = 0.937
 LEAD_TIME_BINS = 104
@@ -138,5 +138,5 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def _deposits_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
     finance = read_standard(spark, folder, "finance_hourly")
-    anchors = materialize(client_anchors(finance))
+    anchors = client_anchors(finance)
     return per_horizon(cutoff_deposits(finance, anchors, [presets.DELIVERY_HORIZON]))

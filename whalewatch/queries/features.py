@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch import presets
-from whalewatch.features.calendar import (
-    SnapshotWindows,
-    calendar_categories,
-    calendar_cells,
-    looking_back,
-    trailing_cells,
-)
+from whalewatch.features.calendar import SnapshotWindows, calendar_cells, looking_back, trailing_cells
 from whalewatch.features.cells import activity_events, cells_as_rows, timed_rows
+from whalewatch.features.habits import calendar_habits
 from whalewatch.features.lifecycle import lifecycle_cells
 from whalewatch.features.measures import (
     ActivitySource,
@@ -25,14 +20,14 @@ from whalewatch.features.measures import (
 )
 from whalewatch.features.tables import current_profiles, deposits_around
 from whalewatch.functions.times import utc
-from whalewatch.operators.anchors import client_anchors
+from whalewatch.operators.anchors import client_anchors, rows_up_to_cutoff
 from whalewatch.operators.categories import category_counts, distinct_and_mode
 from whalewatch.operators.cohorts import registered_clients
 from whalewatch.operators.correlation import correlations, redundant_columns
 from whalewatch.plans.feature_store import backfill_calendar_features, store_lifecycle_features
 from whalewatch.plans.snapshots import SnapshotTable
 from whalewatch.sources.catalog import Catalog, read_standard
-from whalewatch.storage import materialize, scratch_folder
+from whalewatch.storage import scratch_folder
 
 WEEKLY_LOOKBACK = SnapshotWindows(presets.WEEKLY_SNAPSHOTS, looking_back(presets.CALENDAR_WINDOWS))
 PROFILE_TIME = utc("2023-08-01")
@@ -71,14 +66,16 @@ _PROFILE_AGGREGATES = (
 
 def calendar_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill all features of every registered client at each weekly snapshot; show the main."""
-    stored = backfill_calendar_features(Catalog(spark, folder), scratch_folder(spark, "calendar"))
+    tables = Catalog(spark, folder).open(presets.FEATURE_TABLES)
+    stored = backfill_calendar_features(tables, scratch_folder(spark, "calendar"))
     deposits = [f"finance_deposit_eur_sum_{window}" for window in presets.CALENDAR_WINDOWS]
     return stored.select("client_id", "as_of", "region_name", *deposits, *_HEADLINE_FEATURES)
 
 
 def lifecycle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store all features of every paying client at their seven cutoffs; show the main ones."""
-    stored = store_lifecycle_features(Catalog(spark, folder), scratch_folder(spark, "lifecycle"))
+    tables = Catalog(spark, folder).open(presets.FEATURE_TABLES)
+    stored = store_lifecycle_features(tables, scratch_folder(spark, "lifecycle"))
     deposits = [f"finance_deposit_eur_sum_{window}" for window in presets.LIFECYCLE_WINDOWS]
     return stored.select(
         "client_id", "horizon", "cutoff", "region_name", *deposits, *_HEADLINE_FEATURES
@@ -87,13 +84,13 @@ def lifecycle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing payments, bets, casino play and logins of every registered or active client."""
-    catalog = Catalog(spark, folder)
     whole_casino = replace(presets.CASINO, slice_flags=())
     sources = [presets.FINANCE, presets.BETS, whole_casino, presets.SESSIONS]
+    tables = Catalog(spark, folder).open(["client_details", *(each.table for each in sources)])
     profiles = current_profiles(
-        catalog,
-        resolve_sources(catalog, sources),
-        registered_clients(catalog["client_details"]),
+        tables,
+        resolve_sources(tables, sources),
+        registered_clients(tables["client_details"]),
         PROFILE_TIME,
         presets.TRAILING_WINDOWS,
     )
@@ -128,6 +125,27 @@ def segmented_anchor_features(spark: SparkSession, folder: str) -> DataFrame:
     return _at_cutoffs(spark, folder, presets.CASINO)
 
 
+def anchor_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The single bets behind a delivered prediction: those of the 60 days up to its cutoff."""
+    bets = read_standard(spark, folder, "bets_hourly")
+    return rows_up_to_cutoff(
+        bets.select("client_id", "timestamp_hour", "stake_eur", "win_eur"),
+        client_anchors(read_standard(spark, folder, "finance_hourly")),
+        presets.DELIVERY_HORIZON,
+        presets.LIFECYCLE_WINDOWS["2_month"],
+    )
+
+
+def snapshot_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The single finance rows behind the weekly features, once per snapshot that they feed."""
+    windows = WEEKLY_LOOKBACK.only("2_month")
+    finance = read_standard(spark, folder, "finance_hourly").where("client_id IS NOT NULL")
+    rows = finance.where(windows.covers("timestamp_hour")).select(
+        "client_id", "timestamp_hour", "deposit_eur", windows.pane("timestamp_hour")
+    )
+    return windows.fan_out(rows).drop("window_no")
+
+
 def forward_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction targets: each client's deposits in the 7 and 14 days from two dates."""
     return deposits_around(read_standard(spark, folder, "finance_hourly"), TARGET_DATES, [7, 14])
@@ -146,11 +164,12 @@ def snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
     table = SnapshotTable(
         scratch_folder(spark, "stakes"),
         presets.BETS.resolved(bets).keeping("stake_eur"),
-        SnapshotWindows(presets.WEEKLY_SNAPSHOTS, {"2_month": WEEKLY_LOOKBACK.spans["2_month"]}),
+        WEEKLY_LOOKBACK.only("2_month"),
     )
     reported = F.col("report_dts")
     table.build(bets.where(reported.isNull() | (reported < FIRST_RUN_TIME)), run_no=1)
-    return table.refresh(bets, bets.where(reported >= FIRST_RUN_TIME), run_no=2).selectExpr(
+    table.refresh(bets, bets.where(reported >= FIRST_RUN_TIME), run_no=2)
+    return table.read(spark).selectExpr(
         "client_id",
         "as_of",
         "stake_eur_sum AS stake_sum",
@@ -185,7 +204,7 @@ def session_profile(spark: SparkSession, folder: str) -> DataFrame:
 def session_lookback_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Login counts and the number and favourite of devices, products and ways, per window."""
     sessions = timed_rows(read_standard(spark, folder, "client_sessions"), presets.SESSIONS)
-    profile = calendar_categories(
+    profile = calendar_habits(
         sessions, WEEKLY_LOOKBACK, presets.SESSION_CATEGORIES, presets.SESSIONS.counted
     )
     return profile.withColumnRenamed("session_token_count", "token_count")
@@ -193,19 +212,19 @@ def session_lookback_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric measures within each hourly table."""
-    catalog = Catalog(spark, folder)
-    return correlations(catalog, _hourly_measures(catalog))
+    tables = Catalog(spark, folder).open(presets.HOURLY_TABLES)
+    return correlations(tables, _hourly_measures(tables))
 
 
 def correlated_column_prune(spark: SparkSession, folder: str) -> DataFrame:
     """Which measures repeat an earlier one over registered clients' rows, and so get no features."""
-    catalog = Catalog(spark, folder)
+    tables = Catalog(spark, folder).open(presets.HOURLY_TABLES)
     clients = registered_clients(read_standard(spark, folder, "client_details"))
-    return redundant_columns(catalog, _hourly_measures(catalog), clients)
+    return redundant_columns(tables, _hourly_measures(tables), clients)
 
 
-def _hourly_measures(catalog: Catalog) -> dict[str, list[str]]:
-    sources = resolve_sources(catalog, presets.HOURLY_SOURCES)
+def _hourly_measures(tables: dict[str, DataFrame]) -> dict[str, list[str]]:
+    sources = resolve_sources(tables, presets.HOURLY_SOURCES)
     return {source.table: source.numeric_columns for source in sources}
 
 
@@ -225,6 +244,6 @@ def _at_snapshots(spark: SparkSession, folder: str, source: ActivitySource) -> D
 
 def _at_cutoffs(spark: SparkSession, folder: str, source: ActivitySource) -> DataFrame:
     source, events = _events(spark, folder, source)
-    anchors = materialize(client_anchors(read_standard(spark, folder, "finance_hourly")))
+    anchors = client_anchors(read_standard(spark, folder, "finance_hourly"))
     cells = lifecycle_cells(events, anchors, presets.HORIZONS, presets.LIFECYCLE_WINDOWS)
     return cells_as_rows(cells, ["client_id", "horizon"], source, presets.LIFECYCLE_WINDOWS)

@@ -191,6 +191,15 @@ SEGMENTED_ANCHOR_FEATURES = f"""{WITH_ACTIVITY}
 SELECT client_id, horizon, window_name, slice_name, {_all_aggregates(*_MEASURES["casino"])}
 FROM {_up_to_cutoffs(f"({_SLICED_CASINO})")} GROUP BY ALL"""
 
+ANCHOR_RANGE_JOIN = f"""{WITH_ACTIVITY}
+SELECT client_id, t AS timestamp_hour, stake_eur, win_eur, cutoff
+FROM bets JOIN cutoffs USING (client_id)
+WHERE horizon = 'std_4w' AND t BETWEEN cutoff - to_days(60) AND cutoff"""
+
+SNAPSHOT_RANGE_JOIN = f"""{WITH_ACTIVITY}
+SELECT client_id, t AS timestamp_hour, deposit_eur, as_of
+FROM finance JOIN snapshots ON t >= as_of - to_days(60) AND t < as_of"""
+
 TRAILING_FEATURES = f"""{WITH_ACTIVITY}
 SELECT client_id, window_name, {_all_aggregates(*_MEASURES["finance"])}
 FROM finance JOIN {_windows(_TRAILING)} ON t >= TIMESTAMP '2023-08-01' - length GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these: the library also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream lists each new file on its own; the default would give every one of them a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs several JVM calls apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,3 +39,13 @@ def shuffle_width(spark: SparkSession) -> int:
     for the work that follows. It leaves an explicit count alone.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark itself decides whether to broadcast `df`. No job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
+from whalewatch.concurrency import run_each
 from whalewatch.functions.times import from_wall_clock
 from whalewatch.operators.relational import columns_of_type
 from whalewatch.sources.schemas import SCHEMAS, as_ddl
@@ -17,25 +18,37 @@ _SUFFIX = ".parquet"
 
 
 class Catalog(Mapping[str, DataFrame]):
-    """The tables of a folder on any Hadoop file system, as a mapping from name to DataFrame."""
+    """The tables of a folder on any Hadoop file system, as a mapping from name to DataFrame.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A table named in `schemas` is read with the declared columns and types, which spares the job
+    that opens a file to learn them. Any other table has the schema it was stored with, so that
+    schema-driven jobs notice new columns; times stored without a zone then count as UTC.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._schemas = schemas or {}
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{_SUFFIX}"
 
+    def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The named tables, listed and inspected side by side."""
+        names = list(names)
+        return dict(zip(names, run_each(self.spark, self.__getitem__, names)))
+
     def __getitem__(self, name: str) -> DataFrame:
-        """A whole table with the schema it was stored with. Times without a zone count as UTC."""
         if name not in self._opened:
             if name not in self:
                 raise KeyError(f"no table at {self.path(name)}")
-            df = self.spark.read.parquet(self.path(name))
-            naive = columns_of_type(df, TimestampNTZType)
-            instants = {column: from_wall_clock(column) for column in naive}
-            self._opened[name] = df.withColumns(instants) if instants else df
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -53,11 +66,19 @@ class Catalog(Mapping[str, DataFrame]):
         self._opened[name] = write_table(df, self.path(name))
         return self._opened[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if name in self._schemas:
+            return self.spark.read.schema(as_ddl(self._schemas[name])).parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        naive = columns_of_type(df, TimestampNTZType)
+        return df.withColumns({column: from_wall_clock(column) for column in naive}) if naive else df
 
-def read_standard(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A standard table of a catalog, read with its declared schema.
 
-    This spares the job that opens a file to learn the schema. Operators that choose their work
-    from the schema should use `Catalog`, so that they notice new columns.
-    """
-    return spark.read.schema(as_ddl(SCHEMAS[name])).parquet(Catalog(spark, folder).path(name))
+def standard_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """The catalog at `folder`, with the declared schemas of the standard tables."""
+    return Catalog(spark, folder, SCHEMAS)
+
+
+def read_standard(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of `standard_catalog`."""
+    return standard_catalog(spark, folder)[name]

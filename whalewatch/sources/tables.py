@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
@@ -46,10 +47,12 @@ def arranged_for_partitions(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column).sortWithinPartitions(column, "client_id")
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, column: str, options: Mapping[str, str] | None = None
+) -> None:
     """Store a subfolder per value of `column`. Values that `df` lacks keep their files."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer.options(**(options or {})).partitionBy(column).parquet(path)
 
 
 def load_table_set(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list[str]]:

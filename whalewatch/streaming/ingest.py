@@ -17,14 +17,15 @@ from whalewatch.streaming.upserts import BatchFolders, Trigger, for_each_deliver
 class ExportIngest:
     """Appends the rows of each `.json` file exactly once, and records the rejected files."""
 
-    spark: SparkSession
     target: str
     types: Mapping[str, str]
 
-    def start(self, landing: str, trigger: Trigger | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, landing: str, trigger: Trigger | None = None
+    ) -> StreamingQuery:
         """Watch the folder `landing`. Files must appear there whole, as after a rename."""
         # By default Spark overlooks files dated a week before the newest one it has seen.
-        source = self.spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d").text(landing)
+        source = spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d").text(landing)
         return for_each_delivery(as_lines(source), self.apply, f"{self.target}/checkpoint", trigger)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
@@ -33,13 +34,13 @@ class ExportIngest:
         self._rejected.write(rejected, batch_id)
         self._rows.write(typed_rows(accepted, self.types), batch_id)
 
-    def read(self) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """All rows loaded so far."""
-        return self._rows.read(self.spark).drop("batch_id")
+        return self._rows.read(spark).drop("batch_id")
 
-    def rejected_files(self) -> DataFrame:
+    def rejected_files(self, spark: SparkSession) -> DataFrame:
         """The `file_path` and `bad_lines` of all files rejected so far."""
-        return self._rejected.read(self.spark).drop("batch_id")
+        return self._rejected.read(spark).drop("batch_id")
 
     @property
     def _rows(self) -> BatchFolders:

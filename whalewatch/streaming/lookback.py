@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewatch.features.calendar import SnapshotWindows, calendar_cells
+from whalewatch.features.calendar import CELL_KEYS, SnapshotWindows, calendar_panes, panes_in_windows
 from whalewatch.features.cells import activity_events, cells_as_rows
 from whalewatch.features.measures import ActivitySource, partial_columns
-from whalewatch.storage import materialize
+from whalewatch.functions.times import micros
 from whalewatch.streaming.upserts import BatchFolders, KeyedTable, Trigger, for_each_delivery
 
-_CELL_KEYS = ["client_id", "as_of", "segment", "window_no"]
-
 
 @dataclass(frozen=True)
 class LiveLookback:
     """A resolved source's aggregates per client, snapshot and window.
 
-    Totals and counts are additive, so a delivery is aggregated on its own and added to the stored
-    cells that it reaches. Earlier deliveries are never read again.
+    Each delivery's sums per pane go to a stored ledger, which is many times smaller than the cells
+    they fan out to. The cells that a delivery reaches are then added up again from that ledger, so
+    the large table is only ever written to.
     """
 
     target: str
@@ -34,27 +33,42 @@ class LiveLookback:
         return for_each_delivery(events, self.apply, f"{self.target}/checkpoint", trigger)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Add one delivery's events to the stored cells."""
-        arrived = materialize(calendar_cells(events, self.windows))
-        # A delivery mostly reaches recent snapshots, so this bound skips most stored files.
-        (earliest,) = arrived.select(F.unix_micros(F.min("as_of"))).first()
-        in_reach = F.col("as_of") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        stored = self._cells.read(events.sparkSession, batch_id, lambda rows: rows.where(in_reach))
-
-        partials = partial_columns(arrived)
-        known = stored.withColumnsRenamed({name: f"known_{name}" for name in partials})
-        changed = arrived.join(known, _CELL_KEYS, "left").selectExpr(
-            *_CELL_KEYS, *(f"{name} + coalesce(known_{name}, 0) AS {name}" for name in partials)
+        """Record one delivery's events, and upsert the cells that hold any of them."""
+        spark = events.sparkSession
+        self._panes.write(calendar_panes(events, self.windows), batch_id)
+        arrived = self._panes.read(spark, range(batch_id, batch_id + 1))
+
+        # Only a pane less than a window's length before a new one can share a cell with it.
+        reach = micros(max(end - start for start, end in self.windows.spans.values()))
+        touched = arrived.groupBy("client_id").agg((F.min("pane") - reach).alias("_since"))
+        nearby = self._panes.read(spark, range(batch_id + 1)).join(touched, "client_id")
+        changed = (
+            panes_in_windows(nearby.where("pane >= _since"), self.windows)
+            .groupBy(*CELL_KEYS)
+            .agg(
+                *(F.sum(name).alias(name) for name in partial_columns(arrived)),
+                F.max("batch_id").alias("batch_id"),
+            )
+            .where(F.col("batch_id") == batch_id)
         )
-        self._cells.upsert(changed, batch_id)
+        self._cells.upsert(changed.drop("batch_id"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         cells = self._cells.read(spark)
         return cells_as_rows(cells, ["client_id", "as_of"], self.source, self.windows.names)
 
     @property
-    def _cells(self) -> KeyedTable:
+    def _partials(self) -> str:
         slots = range(len(self.source.measures))
-        partials = ", ".join(f"total_{slot} bigint, count_{slot} bigint" for slot in slots)
-        schema = f"client_id bigint, as_of timestamp, segment int, window_no int, {partials}"
-        return KeyedTable(BatchFolders(f"{self.target}/cells", schema), _CELL_KEYS)
+        return ", ".join(f"total_{slot} bigint, count_{slot} bigint" for slot in slots)
+
+    @property
+    def _panes(self) -> BatchFolders:
+        segments = ", ".join(f"segment_{no} int" for no in range(len(self.source.slice_flags) or 1))
+        schema = f"client_id bigint, {segments}, pane bigint, {self._partials}"
+        return BatchFolders(f"{self.target}/panes", schema)
+
+    @property
+    def _cells(self) -> KeyedTable:
+        schema = f"client_id bigint, as_of timestamp, segment int, window_no int, {self._partials}"
+        return KeyedTable(BatchFolders(f"{self.target}/cells", schema), CELL_KEYS)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewatch.operators.ordered import first_rows
 from whalewatch.storage import entry_names, exists
 
 Trigger = Mapping[str, Any]
@@ -110,4 +109,6 @@ class KeyedTable:
         return self.versions.read(spark, range(last_copy, end))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_rows(versions, self.keys, [F.desc("batch_id")]).drop("row_no", "batch_id")
+        values = versions.drop(*self.keys, "batch_id").columns
+        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
+        return versions.groupBy(*self.keys).agg(*latest)
