@@ -72,12 +72,12 @@ def test_an_alert_is_raised_corrected_and_withdrawn(spark, tmp_path):
     job = HighRollerAlerts(str(tmp_path))
     story = [
         (("2021-01-05", 600), []),
-        (("2021-01-09", 600), [(1, utc("2021-01-09"), 1200.0, "new")]),
-        (("2021-01-20", -900), [(1, utc("2021-01-09"), 1200.0, "new")]),
-        (("2021-01-02", 500), [(1, utc("2021-01-05"), 1100.0, "corrected")]),
-        (("2021-01-01", -800), [(1, None, None, "withdrawn")]),
-        ((None, 5000), [(1, None, None, "withdrawn")]),
-        (("2021-02-01", 1000.01), [(1, utc("2021-02-01"), 1000.01, "new")]),
+        (("2021-01-09", 600), [(1, utc("2021-01-09"), 1200.0, "new", 1)]),
+        (("2021-01-20", -900), [(1, utc("2021-01-09"), 1200.0, "new", 1)]),
+        (("2021-01-02", 500), [(1, utc("2021-01-05"), 1100.0, "corrected", 3)]),
+        (("2021-01-01", -800), [(1, None, None, "withdrawn", 4)]),
+        ((None, 5000), [(1, None, None, "withdrawn", 4)]),
+        (("2021-02-01", 1000.01), [(1, utc("2021-02-01"), 1000.01, "new", 6)]),
     ]
     for batch_id, ((at, amount), changes) in enumerate(story):
         job.apply(table(spark, FINANCE, (1, at, amount, None)), batch_id)

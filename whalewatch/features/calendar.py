@@ -20,7 +20,7 @@ from whalewatch.features.cells import attach_cells, per_segment, segment_columns
 from whalewatch.features.measures import sum_partials
 from whalewatch.functions.literals import literal_rows
 from whalewatch.functions.times import in_range, micros, utc
-from whalewatch.session import shuffle_width
+from whalewatch.sizing import fan_out_partitions
 
 Span = tuple[timedelta, timedelta]
 
@@ -129,7 +129,7 @@ def panes_in_windows(
 ) -> DataFrame:
     """`calendar_panes` repeated for each cell they belong to, optionally for `clients` alone."""
     # With each client's panes in one partition, nothing that follows needs a shuffle.
-    panes = panes.repartition(shuffle_width(panes.sparkSession), "client_id")
+    panes = panes.repartition(fan_out_partitions(panes), "client_id")
     if clients is not None:
         panes = panes.join(clients.select("client_id"), "client_id", "left_semi")
     # Taking one client at a time keeps the cells that are being summed in the processor's cache.

@@ -16,7 +16,7 @@ from whalewatch.functions.numbers import floor_div
 from whalewatch.functions.times import micros
 from whalewatch.operators.anchors import Horizon
 from whalewatch.operators.skew import join_lookup
-from whalewatch.session import shuffle_width
+from whalewatch.sizing import fan_out_partitions
 
 
 def lifecycle_cells(
@@ -65,7 +65,7 @@ def lifecycle_cells(
     )
     own_position = " ".join(f"WHEN {no} THEN {name}" for no, name in enumerate(positions))
     panes = sum_partials(located, "client_id", *segment_columns(events), *positions)
-    by_client = panes.repartition(shuffle_width(events.sparkSession), "client_id")
+    by_client = panes.repartition(fan_out_partitions(events), "client_id")
     in_windows = (
         per_segment(by_client.sortWithinPartitions("client_id"))
         .select("*", F.inline(window_table))

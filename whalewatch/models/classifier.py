@@ -19,12 +19,13 @@ from whalewatch.models.datasets import SEED, ModelInputs, ModelTable, is_held_ou
 from whalewatch.operators.categories import category_counts, most_frequent_first
 from whalewatch.operators.ordered import first_rows
 from whalewatch.operators.relational import MISSING_CATEGORY, columns_of_type, fill_missing_text
-from whalewatch.storage import entry_names, materialize, read_note, write_note
+from whalewatch.sources.tables import check_replaceable
+from whalewatch.storage import materialize, read_note, write_note
 
 _MIN_CATEGORY_ROWS = 5
 
 _INPUTS = "inputs.json"
-_STORED_PARTS = {"metadata", "stages", "inputs"}
+_STORED_PARTS = "{metadata,stages,inputs.json*}"
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,7 @@ class Classifier(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees with their input preparation, replacing an earlier model at `path`."""
-        if not {name.partition(".")[0] for name in entry_names(spark, path)} <= _STORED_PARTS:
-            raise FileExistsError(f"{path} holds files that are not an earlier model")
+        check_replaceable(spark, path, _STORED_PARTS)
         self.pipeline.write().overwrite().save(path)
         write_note(spark, f"{path}/{_INPUTS}", self.inputs._asdict())
 

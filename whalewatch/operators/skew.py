@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.functions.literals import quoted
-from whalewatch.session import broadcast_limit, estimated_bytes, shuffle_width
+from whalewatch.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
 from whalewatch.storage import materialize
 
 HOT_KEY_SETTING = "spark.whalewatch.hotKeyRows"
@@ -17,8 +16,11 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the largest 2,000 holds under 0.05% of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 2_000
 
-# A key of borderline size shows up about this often in the probe.
-_PROBE_HITS = 200
+# A key with a tenth of the hot row count is still hot if it holds this share of the table.
+_DOMINANT_SHARE = 0.2
+
+# The smallest key that can be hot shows up about this often in the probe.
+_PROBE_HITS = 100
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -34,19 +36,23 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     misjudged key costs time and never changes a result.
     """
     limit = hot_key_rows(df.sparkSession)
-    probe_rate = min(1.0, _PROBE_HITS / limit)
+    probe_rate = min(1.0, _PROBE_HITS / (limit / 10))
     fingerprint = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-    largest = (
+    # The rollup adds the size of the whole table, under a null fingerprint.
+    sizes = dict(
         df.select(*keys)
         .sample(probe_rate, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > limit * probe_rate)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .select(fingerprint.alias("fingerprint"))
+        .rollup("fingerprint")
+        .agg((F.count("*") / probe_rate).alias("size"))
+        .where(F.col("size") > limit / 10)
+        .orderBy(F.desc("size"))
+        .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    return fingerprint.isin([row.fingerprint for row in largest]) if largest else None
+    least = min(limit, sizes.pop(None, 0) * _DOMINANT_SHARE)
+    hot = [key for key, size in sizes.items() if size > least]
+    return fingerprint.isin(hot) if hot else None
 
 
 def join_lookup(
@@ -67,20 +73,13 @@ def join_lookup(
         return facts.join(lookup, keys, how)
     # The estimate ignores filters, so a large one may still describe a short list.
     lookup = materialize(lookup)
-    size = _measured_bytes(lookup)
+    size = measured_bytes(lookup)
     if size <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
     # Where a task's share of the lookup is that small, hashing it spares sorting the facts.
-    strategy = "shuffle_hash" if size <= limit * shuffle_width(facts.sparkSession) else "merge"
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(facts.sparkSession) else "merge"
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(lookup.hint(strategy), keys, how)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(lookup.hint(strategy), keys, how).unionByName(hot)
-
-
-def _measured_bytes(df: DataFrame) -> int:
-    """The size of a table of flat columns as Spark rows: a word per field, plus any text."""
-    texts = [quoted(name) for name, kind in df.dtypes if kind in ("string", "binary")]
-    parts = [f"{8 * (len(df.columns) + 1)}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)]
-    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from whalewatch.concurrency import run_each
 from whalewatch.operators.relational import union_by_name
-from whalewatch.storage import entry_names, exists
+from whalewatch.storage import count_matches, entry_names
 
 _log = logging.getLogger(__name__)
 
+_WRITER_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 # Spark's error conditions for an entry that holds no Parquet data.
 _NOT_A_TABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a target that holds anything but the output of an earlier Spark write.
+def check_replaceable(spark: SparkSession, path: str, own_names: str = _WRITER_OUTPUT) -> None:
+    """Refuse a target that holds anything but an earlier result, whose names match a glob.
 
     Replacing a table clears its folder, so a mistyped path must not cost anyone their files.
     """
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    if not all(name.startswith(("part-", "_", ".")) for name in entry_names(spark, path)):
+    if count_matches(spark, path, "*") > count_matches(spark, path, own_names):
         raise FileExistsError(f"{path} holds files that are not an earlier result")
 
 

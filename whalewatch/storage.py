@@ -72,7 +72,7 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many names directly inside `folder` match a glob pattern."""
     file_system, location = hadoop_path(spark, folder)
     matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return len(file_system.listStatus(location, matches))
+    return len(file_system.listStatus(location, matches)) if file_system.exists(location) else 0
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:

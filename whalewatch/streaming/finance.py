@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from whalewatch import presets
+from whalewatch.functions.money import euros
 from whalewatch.operators.anchors import Horizon, client_anchors
-from whalewatch.operators.crossings import first_crossings, hourly_deposits
+from whalewatch.operators.crossings import hourly_deposits
 from whalewatch.operators.labels import FIXED_HIGH_ROLLER_EUROS, Threshold, fixed_labels
 from whalewatch.operators.totals import client_totals
 from whalewatch.storage import materialize
@@ -84,8 +85,9 @@ class LiveAnchors:
 class HighRollerAlerts:
     """An alert for each client whose cumulative deposits have passed a fixed amount.
 
-    A late row can move a crossing anywhere, so deposits are kept per client and hour in a stored
-    ledger rather than in memory. Each change is stored as `new`, `corrected` or `withdrawn`.
+    A late row can move a crossing, so deposits are kept per client and hour in a stored ledger.
+    A delivery replays that ledger only from its own earliest hour on; what came before is known
+    from each client's stored total. Changes are stored as `new`, `corrected` or `withdrawn`.
     """
 
     target: str
@@ -96,56 +98,81 @@ class HighRollerAlerts:
         return for_each_delivery(deposits, self.apply, f"{self.target}/checkpoint", trigger)
 
     def apply(self, deposits: DataFrame, batch_id: int) -> None:
-        """Add one delivery to the ledger, and work out again the alerts that it can change."""
+        """Add one delivery to the ledger, and bring its clients' totals and alerts up to date."""
         spark = deposits.sparkSession
         self._ledger.write(hourly_deposits(deposits), batch_id)
-        arrived = self._ledger.read(spark, range(batch_id, batch_id + 1))
-        standing = self._alerts.read(spark, batch_id).selectExpr(
-            "client_id", "crossed_at AS known_at", "total_at_crossing AS known_total"
-        )
-        # Rows after a client's crossing cannot change it, which spares the longest histories.
-        in_doubt = (
-            arrived.groupBy("client_id")
-            .agg(F.min("timestamp_hour").alias("earliest"))
-            .join(standing, "client_id", "left")
-            .where("known_at IS NULL OR earliest <= known_at")
-        )
-        hourly = (
-            self._ledger.read(spark, range(batch_id + 1))
-            .join(in_doubt, "client_id", "left_semi")
-            .groupBy("client_id", "timestamp_hour")
-            .agg(*(F.sum(name).alias(name) for name in ("hour_cents", "rows", "positive_deposits")))
-        )
-        changed = (
-            first_crossings(hourly, Threshold.of_euros(self.high_roller_euros))
-            .withColumn("total_at_crossing", F.col("crossing_cents") / 100)
-            .join(standing, "client_id", "left")
-            .where("NOT (crossed_at <=> known_at AND total_at_crossing <=> known_total)")
+        touched = materialize(self._touched_clients(spark, batch_id))
+        replayed = self._replayed_crossings(touched, self._ledger.read(spark, range(batch_id + 1)))
+        updated = (
+            touched.join(replayed, "client_id", "left")
+            .withColumn("alert", F.expr("if(is_settled, known_alert, replayed_alert)"))
             .selectExpr(
                 "client_id",
-                "crossed_at",
-                "total_at_crossing",
-                """CASE WHEN known_at IS NULL THEN 'new' WHEN crossed_at IS NULL THEN 'withdrawn'
-                   ELSE 'corrected' END AS change""",
+                "total_cents",
+                "alert.*",
+                """CASE WHEN alert = known_alert THEN change
+                    WHEN known_alert.crossed_at IS NULL THEN 'new'
+                    WHEN alert.crossed_at IS NULL THEN 'withdrawn'
+                    ELSE 'corrected' END AS change""",
+                f"if(alert = known_alert, changed_in, {batch_id}L) AS changed_in",
             )
         )
-        self._alerts.upsert(changed, batch_id)
+        self._clients.upsert(updated, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The alerts that stand."""
-        return self.latest_changes(spark).where("change != 'withdrawn'").drop("change")
+        return self.latest_changes(spark).where("change != 'withdrawn'").drop("change", "changed_in")
 
     def latest_changes(self, spark: SparkSession) -> DataFrame:
-        """Every client who ever had an alert, with the `change` that was last made to it."""
-        return self._alerts.read(spark)
+        """Every client who ever had an alert, with its last `change` and the batch that made it."""
+        return self._clients.read(spark).where("change IS NOT NULL").drop("total_cents")
+
+    def _touched_clients(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """A delivery's clients. An alert `is_settled` if all their new rows come after it."""
+        return (
+            self._ledger.read(spark, range(batch_id, batch_id + 1))
+            .groupBy("client_id")
+            .agg(F.min("timestamp_hour").alias("earliest"), F.sum("hour_cents").alias("added"))
+            .join(self._clients.read(spark, batch_id), "client_id", "left")
+            .selectExpr(
+                "client_id",
+                "earliest",
+                "coalesce(total_cents, 0) + added AS total_cents",
+                "(crossed_at, total_at_crossing) AS known_alert",
+                "coalesce(crossed_at < earliest, false) AS is_settled",
+                "change",
+                "changed_in",
+            )
+        )
+
+    def _replayed_crossings(self, touched: DataFrame, ledger: DataFrame) -> DataFrame:
+        in_doubt = touched.where("NOT is_settled")
+        # The bound common to all clients lets the scan skip the ledger's older files.
+        since = in_doubt.select(F.min("earliest")).scalar()
+        recent = (
+            ledger.where(F.col("timestamp_hour") >= since)
+            .join(in_doubt, "client_id")
+            .where("timestamp_hour >= earliest")
+        )
+        whole_client = Window.partitionBy("client_id")
+        through_hour = F.sum("hour_cents").over(whole_client.orderBy("timestamp_hour"))
+        running = F.col("total_cents") - F.sum("hour_cents").over(whole_client) + through_hour
+        is_over = Threshold.of_euros(self.high_roller_euros).exceeded_by("running")
+        time_if_over = F.when(is_over, F.col("timestamp_hour"))
+        alert = F.struct(
+            F.min(time_if_over).alias("crossed_at"),
+            euros(F.min_by("running", time_if_over)).alias("total_at_crossing"),
+        )
+        by_client = recent.withColumn("running", running).groupBy("client_id")
+        return by_client.agg(alert.alias("replayed_alert"))
 
     @property
     def _ledger(self) -> BatchFolders:
-        schema = """client_id bigint, timestamp_hour timestamp, hour_cents bigint, rows bigint,
-            positive_deposits bigint"""
+        schema = "client_id bigint, timestamp_hour timestamp, hour_cents bigint"
         return BatchFolders(f"{self.target}/ledger", schema)
 
     @property
-    def _alerts(self) -> KeyedTable:
-        schema = "client_id bigint, crossed_at timestamp, total_at_crossing double, change string"
-        return KeyedTable(BatchFolders(f"{self.target}/alerts", schema), ["client_id"])
+    def _clients(self) -> KeyedTable:
+        schema = """client_id bigint, total_cents bigint, crossed_at timestamp,
+            total_at_crossing double, change string, changed_in bigint"""
+        return KeyedTable(BatchFolders(f"{self.target}/clients", schema), ["client_id"])

@@ -38,12 +38,18 @@ class LiveLookback:
         self._panes.write(calendar_panes(events, self.windows), batch_id)
         arrived = self._panes.read(spark, range(batch_id, batch_id + 1))
 
-        # Only a pane less than a window's length before a new one can share a cell with it.
+        # Only a pane less than a window's length before a new one can share a cell with it. The
+        # bound common to all clients lets the scan skip the ledger's older files.
         reach = micros(max(end - start for start, end in self.windows.spans.values()))
-        touched = arrived.groupBy("client_id").agg((F.min("pane") - reach).alias("_since"))
-        nearby = self._panes.read(spark, range(batch_id + 1)).join(touched, "client_id")
+        by_client = arrived.groupBy(F.col("client_id").alias("touched"))
+        touched = by_client.agg((F.min("pane") - reach).alias("since"))
+        nearby = (
+            self._panes.read(spark, range(batch_id + 1))
+            .where(F.col("pane") >= arrived.select(F.min("pane") - reach).scalar())
+            .join(touched, F.expr("client_id = touched AND pane >= since"), "left_semi")
+        )
         changed = (
-            panes_in_windows(nearby.where("pane >= _since"), self.windows)
+            panes_in_windows(nearby, self.windows)
             .groupBy(*CELL_KEYS)
             .agg(
                 *(F.sum(name).alias(name) for name in partial_columns(arrived)),
