@@ -58,16 +58,19 @@ class _Maker:
         if name == "export_files":
             return [{"file_path": path, "file_text": text} for path, text in EXPORT_FILES]
         if name == "client_details":
-            return [{**self.row(name, client), "id": client} for client in [*CLIENTS[:-6], 900, 901]]
+            registered = [*CLIENTS[:-6], 900, 901]
+            return [self.row(name, client) | {"id": client} for client in registered]
         if name in ("bonus_usage", "legacy_scores"):
             horizons = [*(horizon.name for horizon in presets.HORIZONS), "STD_4W"]
             return [
-                {**self.row(name, client), "client_id": client, "horizon": horizon, "prob": self.score()}
+                self.row(name, client)
+                | {"client_id": client, "horizon": horizon, "prob": self.score()}
                 for client in [*CLIENTS, 902]
                 for horizon in self.rng.sample(horizons, 7)
             ]
         size = 30 if name in ("validation_cohort", "override_list") else 900
-        owners = [HOT_CLIENT] * (size // 3) + self.rng.choices(CLIENTS, range(len(CLIENTS), 0, -1), k=size * 2 // 3)
+        others = self.rng.choices(CLIENTS, weights=range(len(CLIENTS), 0, -1), k=size * 2 // 3)
+        owners = [HOT_CLIENT] * (size // 3) + others
         rows = [self.row(name, client) for client in owners]
         return [*rows, *self.rng.sample(rows, size // 20), *[rows[0]] * (size // 15)]
 

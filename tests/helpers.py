@@ -111,5 +111,7 @@ def _comparable(result: pa.Table) -> pa.Table:
             for name, column in zip(result.column_names, result.columns)
         }
     )
-    exact_first = sorted(plain.column_names, key=lambda name: pa.types.is_floating(plain[name].type))
+    exact_first = sorted(
+        plain.column_names, key=lambda name: pa.types.is_floating(plain[name].type)
+    )
     return plain.sort_by([(name, "ascending") for name in exact_first])

@@ -31,7 +31,9 @@ def test_only_the_last_bin_includes_its_upper_edge(spark):
 
 
 def test_equal_values_fall_in_the_middle_bin(spark):
-    df = table(spark, "g string, x bigint, n bigint", ("same", 7, 3), ("apart", 1, 1), ("apart", 9, 2))
+    df = table(
+        spark, "g string, x bigint, n bigint", ("same", 7, 3), ("apart", 1, 1), ("apart", 9, 2)
+    )
     bins = equal_width_histogram(df, "x", "n", 4, by=["g"])
     assert [n for *_, n in rows_of(bins, "g", "bin_no", "count")] == [1, 0, 0, 2, 0, 0, 3, 0]
 
@@ -43,7 +45,9 @@ def test_the_minimum_is_in_no_band_by_default(spark, include_lowest, first_band)
     assert rows_of(bands, "lo", "hi", "client_count") == [(1.0, 2.0, first_band), (2.0, 9.0, 2)]
 
 
-@pytest.mark.parametrize("query", [distributions.period_client_amounts, distributions.period_distribution])
+@pytest.mark.parametrize(
+    "query", [distributions.period_client_amounts, distributions.period_distribution]
+)
 def test_an_unknown_time_scale_is_refused(spark, tiny, query):
     with pytest.raises(ValueError, match="unknown time scale"):
         query(spark, tiny, ["Decade"])
@@ -77,7 +81,12 @@ def test_estimated_percentiles_are_close_in_rank(spark, empty):
 
 
 def test_estimated_overlap_is_close_beyond_the_size_of_a_sketch(spark):
-    spans = {"wide": (0, 400_000), "half": (300_000, 500_000), "apart": (-90_000, 0), "none": (0, 0)}
+    spans = {
+        "wide": (0, 400_000),
+        "half": (300_000, 500_000),
+        "apart": (-90_000, 0),
+        "none": (0, 0),
+    }
     tables = {name: spark.range(*span).toDF("client_id") for name, span in spans.items()}
     exact, estimated = rows_of(shared_clients(tables)), rows_of(approximate_shared_clients(tables))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
@@ -97,7 +106,8 @@ def test_estimated_period_clients_are_close(spark, medium):
     )
     exact = run_sql(
         f"""SELECT table_name, time_scale, period_label, count(*), count(DISTINCT client_id)
-        FROM ({by_period(f"({activity})")}) WHERE client_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
+        FROM ({by_period(f"({activity})")})
+        WHERE client_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
         medium,
     )
     assert rows_of(quality.approx_period_clients(spark, medium)) == [

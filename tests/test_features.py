@@ -90,7 +90,8 @@ def test_calendar_windows_of_any_shape(spark, dates):
                     expected[client, day, name].append(amount)
 
     found = calendar_cells(deposit_events(spark, rows), windows)
-    assert rows_of(cells.cells_as_rows(found, ["client_id", "as_of"], DEPOSITS, spans)) == summed(expected)
+    result = cells.cells_as_rows(found, ["client_id", "as_of"], DEPOSITS, spans)
+    assert rows_of(result) == summed(expected)
 
 
 def test_lifecycle_windows_include_both_ends_for_any_anchor(spark):
@@ -172,7 +173,9 @@ def test_each_pair_uses_its_own_complete_rows(spark):
 
 def test_pruning_can_ignore_later_rows(spark):
     early = [("2021-01-01", n, n) for n in range(4)]
-    df = table(spark, "timestamp_hour timestamp, x double, y double", *early, ("2022-01-01", 1.5, 99))
+    df = table(
+        spark, "timestamp_hour timestamp, x double, y double", *early, ("2022-01-01", 1.5, 99)
+    )
     sources = resolve_sources({"t": df}, [ActivitySource("s", "t")])
     assert drop_correlated({"t": df}, sources)[0].numeric_columns == ["x", "y"]
     assert drop_correlated({"t": df}, sources, until=utc("2022-01-01"))[0].numeric_columns == ["x"]

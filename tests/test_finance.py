@@ -74,8 +74,10 @@ def test_carrying_deposits_over_gaps_brings_a_crossing_forward(finance):
 def test_a_single_row_can_exceed_where_its_hour_does_not(spark):
     chargebacks = table(spark, FINANCE, (1, "2021-01-01", -20, None), (1, "2021-01-01", -15, None))
     threshold = Threshold.of_euros(-30)
-    assert rows_of(first_exceedances(chargebacks, threshold), "exceeded_at") == [(utc("2021-01-01"),)]
-    assert rows_of(first_crossings(hourly_deposits(chargebacks), threshold), "crossed_at") == [(None,)]
+    by_row = first_exceedances(chargebacks, threshold)
+    by_hour = first_crossings(hourly_deposits(chargebacks), threshold)
+    assert rows_of(by_row, "exceeded_at") == [(utc("2021-01-01"),)]
+    assert rows_of(by_hour, "crossed_at") == [(None,)]
 
 
 @pytest.mark.parametrize("inclusive, crossed", [(False, [3]), (True, [1, 3])])

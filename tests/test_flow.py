@@ -42,7 +42,9 @@ def test_a_delivered_client_is_predicted_after_a_stop(spark, tiny, delivery, tmp
     work = tmp_path / "work"
 
     def run():
-        return run_flow(spark, history, delivery, str(work), horizons, settings=Boosting(max_trees=2))
+        return run_flow(
+            spark, history, delivery, str(work), horizons, settings=Boosting(max_trees=2)
+        )
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -71,12 +73,18 @@ def test_the_command_line_stores_a_query(spark, tiny, tmp_path):
 def test_the_command_line_ingests_with_the_standard_schemas(spark, delivery, tmp_path):
     cli.main(["ingest", delivery, str(tmp_path / "catalog"), "--skip", "client_details"])
     stored = Catalog(spark, str(tmp_path / "catalog"))["finance_hourly"]
-    assert rows_of(stored, "deposit_eur", "cashback_eur") == [(5.0, None), (10.0, None), (10.0, None)]
+    assert rows_of(stored, "deposit_eur", "cashback_eur") == [
+        (5.0, None),
+        (10.0, None),
+        (10.0, None),
+    ]
 
 
 def test_the_command_line_scores_with_the_model_it_trained(spark, tiny, tmp_path):
     cli.main(["train", tiny, str(tmp_path), "--horizons", "std_4w"])
-    cli.main(["score", tiny, training.model_path(str(tmp_path), "std_4w"), str(tmp_path / "export")])
+    cli.main(
+        ["score", tiny, training.model_path(str(tmp_path), "std_4w"), str(tmp_path / "export")]
+    )
     stored = spark.read.parquet(training.scores_path(str(tmp_path), "std_4w"))
     probabilities = dict(rows_of(stored, "client_id", "prob"))
     exported = rows_of(spark.read.csv(str(tmp_path / "export"), header=True, inferSchema=True))

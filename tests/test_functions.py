@@ -70,7 +70,9 @@ def test_time_text_in_every_form(spark):
         *("2021-01-01 10:00:00.1234567", "2021-01-01 10:00:00 CET", "2021-01-01\n", None),
     ]
     df = table(spark, "text string", *zip([*readable, *unreadable]))
-    expected = [*((text, utc(at)) for text, at in readable.items()), *((t, None) for t in unreadable)]
+    expected = [
+        *((text, utc(at)) for text, at in readable.items()), *((t, None) for t in unreadable)
+    ]
     assert rows_of(df.select("text", times.parse_time_text("text"))) == in_order(expected)
 
 

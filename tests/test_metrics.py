@@ -23,7 +23,8 @@ def test_a_score_equal_to_the_threshold_is_negative(scores):
 
 def test_undefined_rates_are_zero_except_the_false_positive_rate(spark):
     missed = metrics.confusion_counts(table(spark, SCORES, ("h", True, 0.1)), [0.5])
-    assert rows_of(metrics.with_rates(missed), "precision", "recall", "f1", "fpr") == [(0, 0, 0, None)]
+    rates = metrics.with_rates(missed)
+    assert rows_of(rates, "precision", "recall", "f1", "fpr") == [(0, 0, 0, None)]
 
 
 def test_tied_scores_form_one_point_of_the_curve(scores):
@@ -44,6 +45,10 @@ def test_areas(scores):
 
 def test_reported_rates_take_exact_ties_to_the_even_digit(spark):
     # 3 of 80 is 0.0375 and 1 of 80 is 0.0125, neither of which a double holds exactly.
-    rows = [("h", label, 0.9 if no < hits else 0.1) for label, hits in ((True, 3), (False, 1)) for no in range(80)]
+    rows = [
+        ("h", label, 0.9 if no < hits else 0.1)
+        for label, hits in ((True, 3), (False, 1))
+        for no in range(80)
+    ]
     report = metrics.report_operating_points(table(spark, SCORES, *rows), {"h": [0.5]}, "h")
     assert rows_of(report, "recall", "fpr", "share_of_ftd") == [(0.038, 0.012, 1.0)]

@@ -37,7 +37,9 @@ def test_the_wide_table_scans_each_activity_table_once(spark, tiny, as_if_large)
     catalog = standard_catalog(spark, tiny)
     sources = resolve_sources(catalog, presets.ACTIVITY_SOURCES)
     clients = registered_clients(catalog["client_details"])
-    tree, details = plan_of(packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK))
+    tree, details = plan_of(
+        packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK)
+    )
     assert [details.count(f"{name}.parquet") for name in presets.ACTIVITY_TABLES] == [1] * 5
     assert not any(node in tree for node in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
 
@@ -53,7 +55,9 @@ def test_joins_come_after_the_first_aggregation_of_skewed_rows(spark, tiny, as_i
         with contextlib.redirect_stdout(io.StringIO()) as printed:
             df.explain()
         lines = printed.getvalue().splitlines()
-        scan = next(no for no, line in enumerate(lines) if "FileScan" in line and "deposit_eur" in line)
+        scan = next(
+            no for no, line in enumerate(lines) if "FileScan" in line and "deposit_eur" in line
+        )
         shuffle = max(no for no in range(scan) if "Exchange" in lines[no])
         assert "partial_" in lines[shuffle + 1]
 

@@ -119,4 +119,5 @@ def test_hot_keys_are_found_from_a_probe(spark):
 def test_a_lookup_join_equals_a_plain_join(spark, skewed_rows, as_if_large, how):
     facts = table(spark, "key bigint, step bigint, value bigint", *skewed_rows)
     lookup = table(spark, "key int, name string", *((k, f"n{k}") for k in [None, *range(1, 60, 2)]))
-    assert rows_of(join_lookup(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    joined = join_lookup(facts, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))

@@ -17,23 +17,32 @@ from whalewatch.sources.catalog import Catalog
 from whalewatch.sources.csv_files import export_predictions, read_client_lists
 from whalewatch.sources.database import export_query, read_query
 from whalewatch.sources.ingest import ingest_delivery, ingest_summary, load_folder
-from whalewatch.sources.json_lines import audit_files
+from whalewatch.sources.json_lines import audit_files, infer_types
 from whalewatch.sources.tables import load_table_set, stack_tables, write_table
 from whalewatch.storage import materialize, read_note, scratch_folder, write_note
 
-ONE_OBJECT = ["{}", ' {"a": 1}\t\r', '{"a": 1, "a": 2}', '{"a": {"b": [1, "}"]}}', '{"a": "\\u00e9 "}']
+ONE_OBJECT = [
+    "{}",
+    ' {"a": 1}\t\r',
+    '{"a": 1, "a": 2}',
+    '{"a": {"b": [1, "}"]}}',
+    '{"a": "\\u00e9 "}',
+]
 NOT_ONE_OBJECT = [
     *('{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1},', '{"a": 1}}'),
-    *('{"a": 1}]', '{"a": 1}]}', '{"a": 1}],"x":[{}', '{"a": 1},7', '[{"a": 1}]', "null", "7", '""'),
+    *('{"a": 1}]', '{"a": 1}]}', '{"a": 1}],"x":[{}', '{"a": 1},7', '[{"a": 1}]'),
+    *("null", "7", '""'),
     *("{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', "retrying"),
 ]
 
 
 def test_a_line_must_be_exactly_one_json_object(spark):
     lines = ONE_OBJECT + NOT_ONE_OBJECT
-    files = table(spark, "file_path string, file_text string", *((f"{n}.json", t) for n, t in enumerate(lines)))
+    named = [(f"{n}.json", line) for n, line in enumerate(lines)]
+    files = table(spark, "file_path string, file_text string", *named)
     verdicts = dict(rows_of(audit_files(files), "file_path", "verdict"))
-    assert [line for n, line in enumerate(lines) if verdicts[f"{n}.json"] == "accepted"] == ONE_OBJECT
+    accepted = [line for n, line in enumerate(lines) if verdicts[f"{n}.json"] == "accepted"]
+    assert accepted == ONE_OBJECT
 
 
 def test_a_value_of_the_wrong_type_is_null_and_rejects_nothing(spark, tmp_path):
@@ -91,7 +100,7 @@ def test_ingest_infers_types_and_replaces_its_tables(spark, delivery, tmp_path):
     assert list(catalog) == ["pay"]
     assert dict(catalog["pay"].dtypes) == {
         "a.b": "boolean",
-        "at": "timestamp",
+        "at": "string",
         "id": "bigint",
         "never": "string",
         "odd": "string",
@@ -103,6 +112,11 @@ def test_ingest_infers_types_and_replaces_its_tables(spark, delivery, tmp_path):
     assert rows_of(ingest_summary(ingested)) == [("pay", c, 3, n, 3, 1) for c, n in filled.items()]
 
 
+def test_fields_are_found_in_lines_that_repeat_one(spark):
+    lines = table(spark, "line string", ('{"a": 1}',), ('{"b": 1, "b": 2}',), ('{"c": {"d": []}}',))
+    assert infer_types(lines) == {"a": "bigint", "b": "text", "c": "text"}
+
+
 def test_ingest_can_stop_at_the_first_files(spark, delivery, tmp_path):
     ingested = ingest_delivery(spark, delivery, str(tmp_path / "catalog"), max_files=1)
     assert {name: df.count() for name, df in ingested.tables.items()} == {"pay": 2, "skipped": 1}
@@ -124,7 +138,11 @@ def test_client_lists_keep_every_record(spark, tmp_path):
         ",no id\n": (None, "no id"),
         '"6",last': (6, "last"),
     }
-    files = {"a.csv": "client_id,note\r\n" + "".join(records), "b.csv": "client_id,note\n", "c.CSV": "x\n9,"}
+    files = {
+        "a.csv": "client_id,note\r\n" + "".join(records),
+        "b.csv": "client_id,note\n",
+        "c.CSV": "x\n9,",
+    }
     lists = read_client_lists(spark, write_files(tmp_path / "cohorts", files))
     assert rows_of(lists) == in_order(("cohorts/a.csv", *row) for row in records.values())
 

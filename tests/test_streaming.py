@@ -33,7 +33,8 @@ def follow(job, rows, tmp_path):
     everything = rows.toArrow()
     order = random.Random(5).sample(range(len(everything)), len(everything))
     for batch_id in range(3):
-        spark.createDataFrame(everything.take(order[batch_id::3])).write.mode("append").parquet(landing)
+        delivery = spark.createDataFrame(everything.take(order[batch_id::3]))
+        delivery.write.mode("append").parquet(landing)
         job.start(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
         if batch_id == 1:
             forget_commit(tmp_path, batch_id)
@@ -109,7 +110,8 @@ def test_a_keyed_table_reads_only_since_its_last_full_copy(spark, tmp_path):
         assert dict(rows_of(keyed.read(spark, before_batch=batch_id))) == current
         current |= change
         assert dict(rows_of(keyed.read(spark))) == current
-    assert {path.split("/")[-2] for path in keyed.read(spark).inputFiles()} == {"batch_id=3", "batch_id=4"}
+    folders_read = {path.split("/")[-2] for path in keyed.read(spark).inputFiles()}
+    assert folders_read == {"batch_id=3", "batch_id=4"}
 
 
 def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):

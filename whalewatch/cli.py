@@ -6,12 +6,14 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from whalewatch import presets
-from whalewatch.functions.times import date_spine
+from whalewatch.features.tables import current_profiles
+from whalewatch.functions.times import date_spine, utc
 from whalewatch.models.datasets import lifecycle_model_table
 from whalewatch.operators.anchors import Horizon
 from whalewatch.plans import feature_store, training
@@ -30,8 +32,8 @@ _SHOWN_ROWS = 100
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Store a table for each folder of a delivery of JSON-lines files."""
     schemas = None if args.infer else SCHEMAS
-    ingested = ingest_delivery(spark, args.delivery, args.target, args.skip, args.max_files, schemas)
-    ingest_summary(ingested).show(_SHOWN_ROWS, truncate=False)
+    stored = ingest_delivery(spark, args.delivery, args.target, args.skip, args.max_files, schemas)
+    ingest_summary(stored).show(_SHOWN_ROWS, truncate=False)
 
 
 def export_query(spark: SparkSession, args: Namespace) -> None:
@@ -56,6 +58,13 @@ def lifecycle_features(spark: SparkSession, args: Namespace) -> None:
     feature_store.store_lifecycle_features(Catalog(spark, args.catalog), args.target, args.horizons)
 
 
+def profiles(spark: SparkSession, args: Namespace) -> None:
+    """Store every client's present-day profile with its trailing aggregates."""
+    catalog = Catalog(spark, args.catalog)
+    table = current_profiles(catalog, presets.PROFILE_SOURCES, args.now, presets.TRAILING_WINDOWS)
+    write_table(table, args.target)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and store a model per horizon, and show how each does on its test clients."""
     table = lifecycle_model_table(Catalog(spark, args.catalog), args.horizons)
@@ -126,6 +135,9 @@ def build_parser() -> argparse.ArgumentParser:
         option = command(job, "catalog", "target")
         option("--horizons", nargs="+", type=Horizon.named, default=presets.HORIZONS)
 
+    option = command(profiles, "catalog", "target")
+    option("--now", type=utc, default=datetime.now(timezone.utc), help="by default the present")
+
     option = command(score, "catalog", "model", "target")
     option("--horizon", type=Horizon.named, default=presets.DELIVERY_HORIZON)
     option("--threshold", type=float, default=presets.DELIVERY_THRESHOLD)

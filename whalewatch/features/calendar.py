@@ -70,7 +70,8 @@ class SnapshotWindows:
 
     def pane(self, column: str) -> Column:
         """The start of a time's pane, in microseconds: the nearest window edge at or before it."""
-        phases = {(self._instants[0] + edge) % self._step for span in self._offsets for edge in span}
+        edges = (self._instants[0] + offset for span in self._offsets for offset in span)
+        phases = {edge % self._step for edge in edges}
         time = F.unix_micros(column)
         since_edges = [F.pmod(time - phase, self._step) for phase in sorted(phases)]
         return (time - F.least(*since_edges, F.lit(self._step))).alias("pane")
@@ -140,7 +141,8 @@ def calendar_cells(
     events: DataFrame, windows: SnapshotWindows, clients: DataFrame | None = None
 ) -> DataFrame:
     """The cells of `events` per client and `as_of`, optionally for the given clients alone."""
-    return sum_partials(panes_in_windows(calendar_panes(events, windows), windows, clients), *CELL_KEYS)
+    panes = calendar_panes(events, windows)
+    return sum_partials(panes_in_windows(panes, windows, clients), *CELL_KEYS)
 
 
 def trailing_cells(events: DataFrame, now: datetime, lengths: Mapping[str, timedelta]) -> DataFrame:

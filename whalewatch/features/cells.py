@@ -63,17 +63,22 @@ def timed_rows(df: DataFrame, source: ActivitySource) -> DataFrame:
     if source.has_time_text(df):
         # Behind a generator the text is parsed once, not again in each filter pushed down to it.
         time = F.explode(F.array(time))
-    return df.withColumn("event_time", time).where("client_id IS NOT NULL AND event_time IS NOT NULL")
+    timed = df.withColumn("event_time", time)
+    return timed.where("client_id IS NOT NULL AND event_time IS NOT NULL")
 
 
-def activity_events(tables: Mapping[str, DataFrame], sources: Sequence[ActivitySource]) -> DataFrame:
+def activity_events(
+    tables: Mapping[str, DataFrame], sources: Sequence[ActivitySource]
+) -> DataFrame:
     """The events of resolved sources, one for each row that has a client and a time."""
     every_segment = segments(sources)
 
     def events(source: ActivitySource) -> DataFrame:
         first = every_segment.index(segments([source])[0])
+        # Each flag has two consecutive segments, the true one first; a null flag gives null.
         memberships = [
-            f"{first + 2 * no} + int(NOT {quoted(flag)})" for no, flag in enumerate(source.slice_flags)
+            f"{first + 2 * no} + int(NOT {quoted(flag)})"
+            for no, flag in enumerate(source.slice_flags)
         ]
         return timed_rows(tables[source.table], source).select(
             "client_id",
@@ -146,7 +151,9 @@ def pack_cells(
     return cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
 
 
-def pivot_cells(rows: DataFrame, keys: Sequence[str], window_count: int, segment_count: int = 1) -> DataFrame:
+def pivot_cells(
+    rows: DataFrame, keys: Sequence[str], window_count: int, segment_count: int = 1
+) -> DataFrame:
     """`pack_cells` as an array with a place for every cell, which is faster when there are few.
 
     `rows` may hold several rows per cell; they are added up here.
@@ -161,13 +168,21 @@ def pivot_cells(rows: DataFrame, keys: Sequence[str], window_count: int, segment
     return rows.groupBy(*keys).agg(F.expr(f"array({places}) AS cells"))
 
 
-def attach_cells(rows: DataFrame, packed: DataFrame, how: str = "left") -> DataFrame:
-    """Join `rows` to the result of `pack_cells`, on its keys.
+def attach_cells(rows: DataFrame, packed: DataFrame) -> DataFrame:
+    """Left-join `rows` to the result of `pack_cells`, on its keys.
 
-    Spark's size estimates ignore how events multiply into cells, so the join is pinned to a merge
-    rather than left open to a broadcast.
+    Cells are already partitioned by client. Any other key is matched as a one-point range, since
+    an equality would make it a shuffle key and move them all again. Spark's size estimates ignore
+    how events multiply into cells, so the join is pinned to a merge rather than a broadcast.
     """
-    return rows.join(packed.hint("merge"), packed.drop("cells").columns, how)
+    renamed = {key: f"_of_{key}" for key in packed.drop("cells").columns}
+    points = [key for key in renamed if key != "client_id"]
+    same_keys = [
+        F.col("client_id") == F.col(renamed["client_id"]),
+        *(F.col(key).between(F.col(renamed[key]), F.col(renamed[key])) for key in points),
+    ]
+    joined = rows.join(packed.withColumnsRenamed(renamed).hint("merge"), same_keys, "left")
+    return joined.drop(*renamed.values())
 
 
 def widen(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -194,7 +209,9 @@ def cell_values(sources: Sequence[ActivitySource]) -> Column:
         )
 
     ends = accumulate(len(segments([source])) for source in sources)
-    branches = (f"WHEN segment < {end} THEN array({values(each)})" for each, end in zip(sources, ends))
+    branches = (
+        f"WHEN segment < {end} THEN array({values(source)})" for source, end in zip(sources, ends)
+    )
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
@@ -205,8 +222,7 @@ def in_array_order(features: Sequence[Feature]) -> list[Feature]:
 
 def feature_array(features: Sequence[Feature]) -> Column:
     """All features as one array, from a `cells` map of `cell_values`. An absent cell gives 0s."""
-    widths = Counter(feature.cell_no for feature in features)
-    return F.expr(
-        f"flatten(transform(array({', '.join(str(widths[no]) for no in range(max(widths) + 1))}),"
-        " (width, cell_no) -> coalesce(cells[cell_no], array_repeat(0D, width))))"
-    )
+    per_cell = Counter(feature.cell_no for feature in features)
+    widths = ", ".join(str(per_cell[no]) for no in range(max(per_cell) + 1))
+    values = "(width, cell_no) -> coalesce(cells[cell_no], array_repeat(0D, width))"
+    return F.expr(f"flatten(transform(array({widths}), {values}))")

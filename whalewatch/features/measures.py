@@ -102,6 +102,10 @@ class ActivitySource:
         """This source with only the measures on the given columns."""
         return replace(self, measures=tuple(m for m in self.measures if m.column in columns))
 
+    def without(self, *columns: str) -> ActivitySource:
+        """This source less the measures on the given columns."""
+        return replace(self, measures=tuple(m for m in self.measures if m.column not in columns))
+
     @property
     def numeric_columns(self) -> list[str]:
         return [measure.column for measure in self.measures if measure.is_numeric]
@@ -141,7 +145,8 @@ def partial_columns(df: DataFrame) -> list[str]:
 
 def sum_partials(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up the totals and counts of `df` per key."""
-    return df.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in partial_columns(df)))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in partial_columns(df)]
+    return df.groupBy(*keys).agg(*sums)
 
 
 def resolve_sources(
@@ -169,9 +174,8 @@ def drop_correlated(
     columns = {source.name: source.numeric_columns for source in sources}
     by_source = {source.name: rows_of(source) for source in sources}
     verdicts = redundant_columns(by_source, columns, clients).where("dropped").collect()
-    dropped = {(row.table_name, row.column_name) for row in verdicts}
     return [
-        source.keeping(*(m.column for m in source.measures if (source.name, m.column) not in dropped))
+        source.without(*(row.column_name for row in verdicts if row.table_name == source.name))
         for source in sources
     ]
 

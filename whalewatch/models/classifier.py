@@ -79,7 +79,10 @@ class Classifier(NamedTuple):
         """Each input with its origin and percentage of the trees' gain, the largest first."""
         origins = self.inputs.activity | self.inputs.columns
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
-        rated = [(*named, 100 * share) for named, share in zip(origins.items(), shares, strict=True)]
+        rated = [
+            (name, origin, 100 * share)
+            for (name, origin), share in zip(origins.items(), shares, strict=True)
+        ]
         return sorted(rated, key=lambda entry: (-entry[2], entry[0]))
 
 
@@ -142,7 +145,8 @@ def _fit_preparation(training: ModelTable, max_categories: int) -> PipelineModel
         number = "0D" if name in texts else f"nanvl(coalesce(double({quoted(name)}), 0D), 0D)"
         return f"{number} AS {quoted(f'number_{name}')}"
 
-    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *map(fill, columns)])} FROM __THIS__")]
+    filled = ", ".join(["*", *map(fill, columns)])
+    stages = [SQLTransformer(statement=f"SELECT {filled} FROM __THIS__")]
     if known:
         stages.append(
             StringIndexerModel.from_arrays_of_labels(
@@ -163,13 +167,12 @@ def _frequent_categories(rows: DataFrame, texts: list[str], limit: int) -> dict[
     counts = category_counts(fill_missing_text(rows.select(*texts)), texts)
     common = counts.where(F.col("count") >= _MIN_CATEGORY_ROWS)
     top = first_rows(common, ["column_name"], most_frequent_first(), limit)
-    return dict(sorted(top.groupBy("column_name").agg(F.sort_array(F.collect_list("category"))).collect()))
+    per_column = top.groupBy("column_name").agg(F.sort_array(F.collect_list("category")))
+    return dict(sorted(per_column.collect()))
 
 
 def _sized(table: ModelTable) -> DataFrame:
-    """The rows with the length of `activity` declared, so MLlib runs no job to measure it."""
-    size = len(table.inputs.activity)
-    return table.rows.withMetadata("activity", {"ml_attr": {"num_attrs": size}})
+    return table.rows.withMetadata("activity", table.inputs.size)
 
 
 def _vectors(preparation: PipelineModel, table: ModelTable, settings: Boosting) -> DataFrame:

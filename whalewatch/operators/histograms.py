@@ -71,12 +71,13 @@ def equal_width_histogram(
     `weight`. If all of a group's values are equal they fall in the middle bin.
     """
     group = Window.partitionBy(*by)
+    extremes = {"low": F.min(column).over(group), "high": F.max(column).over(group)}
     bin_no = F.expr(
         f"int(if(high = low, {bins // 2},"
         f" least({bins} * ({quoted(column)} - low) div (high - low), {bins - 1})))"
     )
     return (
-        frequencies.withColumns({"low": F.min(column).over(group), "high": F.max(column).over(group)})
+        frequencies.withColumns(extremes)
         .groupBy(*by, "low", "high", bin_no.alias("bin_no"))
         .agg(F.sum(weight).alias("count"))
         .groupBy(*by, "low", "high")

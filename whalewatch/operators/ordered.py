@@ -38,6 +38,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], limit: int | None = None
     The table is sorted once across the cluster. A row's number is its place in its partition
     plus the sizes of the partitions before it, of which there is one row each to broadcast.
     """
+    if limit is not None and limit <= hot_key_rows(df.sparkSession):
+        df = df.orderBy(*order).limit(limit)
     rows = _in_sorted_positions(df, order).withColumn(
         "_partition", F.shiftright("_position", _PLACE_BITS)
     )

@@ -69,11 +69,11 @@ def join_lookup(
         raise ValueError(f"a lookup join keeps only rows of the facts, so it cannot be {how!r}")
     keys = list(keys)
     limit = broadcast_limit(facts.sparkSession)
-    if estimated_bytes(lookup) <= limit:
-        return facts.join(lookup, keys, how)
-    # The estimate ignores filters, so a large one may still describe a short list.
-    lookup = materialize(lookup)
-    size = measured_bytes(lookup)
+    size = estimated_bytes(lookup)
+    if size > limit:
+        # The estimate ignores filters, so a large one may still describe a short list.
+        lookup = materialize(lookup)
+        size = measured_bytes(lookup)
     if size <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
     # Where a task's share of the lookup is that small, hashing it spares sorting the facts.

@@ -49,7 +49,8 @@ class SnapshotTable:
 
     def _store(self, rows: DataFrame, windows: SnapshotWindows, run_no: int) -> None:
         cells = calendar_cells(activity_events({self.source.table: rows}, [self.source]), windows)
-        stamped = cells_as_rows(cells, ["client_id", "as_of"], self.source, windows.names).withColumns(
+        aggregates = cells_as_rows(cells, ["client_id", "as_of"], self.source, windows.names)
+        stamped = aggregates.withColumns(
             {"written_by": F.lit(run_no), "snapshot_date": utc_date("as_of")}
         )
         arranged = arranged_for_partitions(stamped, "snapshot_date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from whalewatch.features.measures import ActivitySource
@@ -11,17 +12,18 @@ from whalewatch.operators.anchors import Horizon
 FINANCE = ActivitySource("finance", "finance_hourly")
 BETS = ActivitySource("bets", "bets_hourly")
 SELECTIONS = ActivitySource("selections", "selections_hourly")
-CASINO = ActivitySource(
+UNSLICED_CASINO = ActivitySource(
     "casino",
     "casino_hourly",
     excluded=("is_bonus", "is_rake", "is_calculated", "is_rollbacked", "is_tournament"),
-    slice_flags=("is_bonus", "is_rake"),
 )
+CASINO = replace(UNSLICED_CASINO, slice_flags=("is_bonus", "is_rake"))
 SESSIONS = ActivitySource(
     "sessions", "client_sessions", time_column="start_time", counted=("session_token",)
 )
 HOURLY_SOURCES = (FINANCE, BETS, SELECTIONS, CASINO)
 ACTIVITY_SOURCES = (*HOURLY_SOURCES, SESSIONS)
+PROFILE_SOURCES = (FINANCE, BETS, UNSLICED_CASINO, SESSIONS)
 
 HOURLY_TABLES = tuple(source.table for source in HOURLY_SOURCES)
 ACTIVITY_TABLES = tuple(source.table for source in ACTIVITY_SOURCES)

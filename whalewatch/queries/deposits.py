@@ -53,7 +53,8 @@ def client_deposit_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store lifetime totals with the fixed high-roller label and the share of clients it marks."""
     clients = materialize(fixed_labels(client_totals(_finance(spark, folder))))
     share = clients.select(F.avg(F.col("is_high_roller").cast("double"))).scalar()
-    return write_table(clients.withColumn("high_roller_share", share), scratch_folder(spark, "totals"))
+    table = clients.withColumn("high_roller_share", share)
+    return write_table(table, scratch_folder(spark, "totals"))
 
 
 def quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,9 @@ def already_qualified_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Per horizon, the clients still worth predicting: all but those already over the threshold."""
     finance = _finance(spark, folder)
     labels = horizon_labels(finance, client_anchors(finance), presets.HORIZONS)
-    return labels.select("client_id", "horizon", "label", euros("before_cents").alias("deposit_before"))
+    return labels.select(
+        "client_id", "horizon", "label", euros("before_cents").alias("deposit_before")
+    )
 
 
 def late_riser_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +144,11 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     )
     order = nulls_last("timestamp_hour", "deposit")
     return accumulate(rows, ["client_id"], order, sums={"running": "amount"}).select(
-        "client_id", "row_no", "timestamp_hour", "deposit", euros("running").alias("running_deposit")
+        "client_id",
+        "row_no",
+        "timestamp_hour",
+        "deposit",
+        euros("running").alias("running_deposit"),
     )
 
 
@@ -165,7 +172,8 @@ def client_milestone_table(spark: SparkSession, folder: str) -> DataFrame:
     labels, threshold = percentile_labels(finance)
     crossings = first_crossings(hourly_deposits(finance), threshold)
     milestones = labels.join(crossings, "client_id", "left")
-    return with_registration_lags(milestones, read_standard(spark, folder, "client_details")).select(
+    details = read_standard(spark, folder, "client_details")
+    return with_registration_lags(milestones, details).select(
         "client_id",
         "registered_at",
         "ftd",
@@ -208,4 +216,4 @@ def _deposit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _timed_deposit_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _deposit_rows(spark, folder).where("client_id IS NOT NULL AND timestamp_hour IS NOT NULL")
+    return _deposit_rows(spark, folder).dropna(subset=["client_id", "timestamp_hour"])

@@ -57,7 +57,8 @@ QUALIFY row_number() OVER (
 
 SORTED_FINANCE_LEDGER = f"""
 SELECT row_number() OVER (
-        ORDER BY client_id NULLS LAST, f.timestamp_hour NULLS LAST, deposit_eur NULLS LAST) AS row_no,
+        ORDER BY client_id NULLS LAST, f.timestamp_hour NULLS LAST, deposit_eur NULLS LAST
+    ) AS row_no,
     client_id, {instant("timestamp_hour")} AS timestamp_hour, deposit_eur
 FROM finance_hourly f"""
 
@@ -65,7 +66,8 @@ RUNNING_TOTAL = f"""{WITH_FINANCE}
 SELECT client_id, row_number() OVER w AS row_no, t AS timestamp_hour,
     coalesce(deposit_eur, 0) AS deposit, (sum(amount) OVER w)::DOUBLE AS running_deposit
 FROM payments WHERE t IS NOT NULL
-WINDOW w AS (PARTITION BY client_id ORDER BY t, coalesce(deposit_eur, 0) ROWS UNBOUNDED PRECEDING)"""
+WINDOW w AS (
+    PARTITION BY client_id ORDER BY t, coalesce(deposit_eur, 0) ROWS UNBOUNDED PRECEDING)"""
 
 _FILLED = """
 SELECT client_id, row_number() OVER w AS row_no, t AS timestamp_hour, deposit_eur,

@@ -84,7 +84,8 @@ def balance_histogram(spark: SparkSession, folder: str, day: str = BALANCE_DAY)
     """The account balances of one UTC day in power-of-two bins."""
     on_day = in_range("kpi_date", utc(day), utc(day) + timedelta(days=1))
     balances = read_standard(spark, folder, "client_kpi").where(on_day)
-    return histogram(balances, {"balance": AMOUNT_EDGES}).selectExpr("lo", "hi", "count AS row_count")
+    bins = histogram(balances, {"balance": AMOUNT_EDGES})
+    return bins.selectExpr("lo", "hi", "count AS row_count")
 
 
 def monthly_deposits(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,8 @@ def period_client_amounts(
 ) -> DataFrame:
     """Each client's deposits and net amount per period, with the number of clients in it."""
     period = ["time_scale", "period_label"]
-    amounts = materialize(period_amounts(read_standard(spark, folder, "finance_hourly"), time_scales))
+    finance = read_standard(spark, folder, "finance_hourly")
+    amounts = materialize(period_amounts(finance, time_scales))
     # The broadcast has one row per period: 19 for each year of history.
     sizes = amounts.groupBy(period).agg(F.count("*").alias("period_clients"))
     return amounts.join(F.broadcast(sizes), period)
@@ -144,7 +146,9 @@ def registration_lag(spark: SparkSession, folder: str) -> DataFrame:
     anchors = client_anchors(read_standard(spark, folder, "finance_hourly"))
     lags = with_registration_lags(anchors, read_standard(spark, folder, "client_details"))
     bins = histogram(lags.selectExpr("days_to_ftd AS ftd", "days_to_std AS std"), LAG_DAY_EDGES)
-    return bins.selectExpr("series AS anchor", "int(lo) AS lo", "int(hi) AS hi", "count AS client_count")
+    return bins.selectExpr(
+        "series AS anchor", "int(lo) AS lo", "int(hi) AS hi", "count AS client_count"
+    )
 
 
 def threshold_attainment_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ _AMOUNT_BINS = bins("[1::BIGINT << n FOR n IN range(20)]")
 
 VALUE_COUNTS = """
 SELECT column_name, category, count(*) AS client_count,
-    (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category))::INT AS count_rank
+    (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category))::INT
+        AS count_rank
 FROM (SELECT client_gender, language_code, status_name, region_name FROM client_details)
     UNPIVOT (category FOR column_name IN (client_gender, language_code, status_name, region_name))
 GROUP BY column_name, category"""

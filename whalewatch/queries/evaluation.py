@@ -132,7 +132,8 @@ def _delivered(spark: SparkSession, folder: str) -> DataFrame:
     return (
         read_standard(spark, folder, "legacy_scores")
         .where(F.col("horizon") == presets.DELIVERY_HORIZON.name)
-        .select("client_id", "prob", (F.col("prob") > presets.DELIVERY_THRESHOLD).alias("prediction"))
+        .select("client_id", "prob")
+        .withColumn("prediction", F.col("prob") > presets.DELIVERY_THRESHOLD)
     )
 
 

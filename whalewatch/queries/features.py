@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch import presets
-from whalewatch.features.calendar import SnapshotWindows, calendar_cells, looking_back, trailing_cells
+from whalewatch.features.calendar import (
+    SnapshotWindows,
+    calendar_cells,
+    looking_back,
+    trailing_cells,
+)
 from whalewatch.features.cells import activity_events, cells_as_rows, timed_rows
 from whalewatch.features.habits import calendar_habits
 from whalewatch.features.lifecycle import lifecycle_cells
@@ -84,17 +87,10 @@ def lifecycle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing payments, bets, casino play and logins of every registered or active client."""
-    whole_casino = replace(presets.CASINO, slice_flags=())
-    sources = [presets.FINANCE, presets.BETS, whole_casino, presets.SESSIONS]
-    tables = Catalog(spark, folder).open(["client_details", *(each.table for each in sources)])
-    profiles = current_profiles(
-        tables,
-        resolve_sources(tables, sources),
-        registered_clients(tables["client_details"]),
-        PROFILE_TIME,
-        presets.TRAILING_WINDOWS,
-    )
-    shown = [f"{each}_{window}" for each in _PROFILE_AGGREGATES for window in presets.TRAILING_WINDOWS]
+    names = ["client_details", *(source.table for source in presets.PROFILE_SOURCES)]
+    tables, windows = Catalog(spark, folder).open(names), presets.TRAILING_WINDOWS
+    profiles = current_profiles(tables, presets.PROFILE_SOURCES, PROFILE_TIME, windows)
+    shown = [f"{aggregate}_{window}" for aggregate in _PROFILE_AGGREGATES for window in windows]
     return profiles.select("client_id", "is_registered", "region_name", *shown)
 
 
@@ -217,7 +213,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlated_column_prune(spark: SparkSession, folder: str) -> DataFrame:
-    """Which measures repeat an earlier one over registered clients' rows, and so get no features."""
+    """Which measures repeat an earlier one over registered clients' rows, and are left out."""
     tables = Catalog(spark, folder).open(presets.HOURLY_TABLES)
     clients = registered_clients(read_standard(spark, folder, "client_details"))
     return redundant_columns(tables, _hourly_measures(tables), clients)

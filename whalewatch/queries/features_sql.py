@@ -8,7 +8,13 @@ from whalewatch.queries.shared_sql import WITH_FINANCE, exact, instant, readable
 
 # The numeric measures of each hourly table, in column order.
 _MEASURES = {
-    "finance": ("deposit_eur", "withdrawal_eur", "paid_bonus_eur", "cashback_eur", "deposit_fee_eur"),
+    "finance": (
+        "deposit_eur",
+        "withdrawal_eur",
+        "paid_bonus_eur",
+        "cashback_eur",
+        "deposit_fee_eur",
+    ),
     "bets": ("stake_eur", "bet_count", "win_eur", "cash_stake_eur", "tax_eur"),
     "selections": ("selection_count", "settled_count", "lost_count", "avg_odds"),
     "casino": ("bet_eur", "win_eur", "spin_count"),
@@ -144,8 +150,10 @@ def _habits(rows: str, keys: str, aggregates: str) -> str:
     """The given aggregates per key, followed by each login category's distinct count and mode."""
     joins = " ".join(
         f"""LEFT JOIN (
-            SELECT {keys}, count(*) AS {name}_values, first({name} ORDER BY n DESC, {name}) AS {name}_mode
-            FROM (SELECT {keys}, {name}, count(*) AS n FROM logins WHERE {name} IS NOT NULL GROUP BY ALL)
+            SELECT {keys}, count(*) AS {name}_values,
+                first({name} ORDER BY n DESC, {name}) AS {name}_mode
+            FROM (SELECT {keys}, {name}, count(*) AS n FROM logins
+                  WHERE {name} IS NOT NULL GROUP BY ALL)
             GROUP BY ALL) USING ({keys})"""
         for name in _CATEGORIES
     )
@@ -253,7 +261,9 @@ FROM (SELECT *, unnest([TIMESTAMP '2021-01-01', TIMESTAMP '2021-02-01']) AS as_o
 GROUP BY ALL"""
 
 _DEPOSITS_BEHIND = ", ".join(
-    _aggregate("deposit_eur", aggregate, f"t >= as_of - INTERVAL '{_LENGTHS[window]}' AND t < as_of")
+    _aggregate(
+        "deposit_eur", aggregate, f"t >= as_of - INTERVAL '{_LENGTHS[window]}' AND t < as_of"
+    )
     + f" AS deposit_{aggregate}_{window}"
     for window in ("1_day", "1_week", "1_month")
     for aggregate in ("sum", "count")
@@ -280,7 +290,9 @@ SESSION_PROFILE = _habits(
 )
 
 SESSION_LOOKBACK_PROFILE = _habits(
-    _in_snapshots("sessions"), "client_id, as_of, window_name", "count(session_token) AS token_count"
+    _in_snapshots("sessions"),
+    "client_id, as_of, window_name",
+    "count(session_token) AS token_count",
 )
 
 CORRELATION_MATRIX = f"SELECT * EXCLUDE (place) FROM ({_correlations('true')})"

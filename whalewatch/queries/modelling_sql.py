@@ -6,7 +6,8 @@ from whalewatch.queries.shared_sql import WITH_FINANCE, exact
 
 def _last_60_days(source: str, value: str) -> str:
     return f"""(SELECT sum(coalesce({value}, 0)) FROM {source}
-        WHERE {source}.client_id = eligible.client_id AND t BETWEEN cutoff - to_days(60) AND cutoff)"""
+        WHERE {source}.client_id = eligible.client_id
+            AND t BETWEEN cutoff - to_days(60) AND cutoff)"""
 
 
 TRAINING_SET = f"""{WITH_ACTIVITY}

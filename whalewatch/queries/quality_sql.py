@@ -2,7 +2,13 @@
 
 from whalewatch.queries.shared_sql import readable
 
-_ACTIVITY = ("finance_hourly", "bets_hourly", "selections_hourly", "casino_hourly", "client_sessions")
+_ACTIVITY = (
+    "finance_hourly",
+    "bets_hourly",
+    "selections_hourly",
+    "casino_hourly",
+    "client_sessions",
+)
 _WITH_CLIENTS = (*_ACTIVITY, "client_kpi")
 
 # Opens a WITH clause holding `lines`: the non-blank lines of the `.json` files, judged.

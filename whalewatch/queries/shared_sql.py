@@ -23,7 +23,8 @@ def readable(column: str) -> str:
     clock = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     iso = rf"\d{{4}}-\d\d-\d\d([ T]{clock}(\.\d{{1,6}})?(Z| UTC|[+-]\d\d:\d\d)?)?"
     offset = rf"""CASE WHEN regexp_matches({text}, '[+-]\d\d:\d\d$')
-        THEN if({text}[-6] = '-', -1, 1) * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT) ELSE 0 END"""
+        THEN if({text}[-6] = '-', -1, 1) * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT)
+        ELSE 0 END"""
     return rf"""CASE
         WHEN regexp_full_match({text}, '\d\d/\d\d/\d{{4}} {clock}')
             THEN try_strptime({text}, '%m/%d/%Y %H:%M:%S')
@@ -55,7 +56,8 @@ def in_bin(value: str) -> str:
 def by_period(relation: str) -> str:
     """The rows of a relation with a time `t`, once for each period that they belong to."""
     return f"""SELECT * FROM (
-        SELECT *, unnest(['AllTime', 'YearMonth', 'YearQuarter', 'HalfYear', 'FullYear']) AS time_scale,
+        SELECT *,
+            unnest(['AllTime', 'YearMonth', 'YearQuarter', 'HalfYear', 'FullYear']) AS time_scale,
             unnest(['All Time', strftime(t, '%Y-%m'), year(t) || '-Q' || quarter(t),
                     year(t) || '-H' || (month(t) + 5) // 6, strftime(t, '%Y')]) AS period_label
         FROM {relation}) WHERE period_label IS NOT NULL"""
@@ -100,7 +102,8 @@ attainment AS (
         floor((epoch_us(reached_at) - epoch_us(ftd)) / 86400e6) / 30 AS months_taken
     FROM high_rollers JOIN anchors USING (client_id) LEFT JOIN running USING (client_id)
     GROUP BY client_id, ftd),
-registrations AS (SELECT id AS client_id, {readable("created")} AS registered_at FROM client_details),
+registrations AS (
+    SELECT id AS client_id, {readable("created")} AS registered_at FROM client_details),
 lags AS (
     SELECT client_id, registered_at, ftd, std,
         floor((epoch_us(ftd) - epoch_us(registered_at)) / 86400e6)::BIGINT AS days_to_ftd,

@@ -28,6 +28,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def mean_file_bytes(source: DataFrame) -> float:
+    """The average size of the files that a file source reads."""
+    return estimated_bytes(source) / max(len(source._jdf.inputFiles()), 1)
+
+
 def measured_bytes(df: DataFrame) -> int:
     """The size of a table of flat columns as Spark rows: a word per field, plus any text."""
     texts = [quoted(name) for name, kind in df.dtypes if kind in ("string", "binary")]
@@ -45,7 +50,12 @@ def fan_out_partitions(df: DataFrame) -> int:
     return base * min(estimated_bytes(df) // (base * _FAN_OUT_BYTES) + 1, _MAX_WIDENING)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark, going by bytes, might leave cores idle when it partitions `df`."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(df) < cores * _SMALL_BYTES_PER_CORE
+
+
 def spread_if_small(df: DataFrame) -> DataFrame:
     """Deal a table of few file splits over all cores, ahead of costly work on each row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALL_BYTES_PER_CORE else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df

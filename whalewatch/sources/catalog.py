@@ -71,7 +71,7 @@ class Catalog(Mapping[str, DataFrame]):
             return self.spark.read.schema(as_ddl(self._schemas[name])).parquet(self.path(name))
         df = self.spark.read.parquet(self.path(name))
         naive = columns_of_type(df, TimestampNTZType)
-        return df.withColumns({column: from_wall_clock(column) for column in naive}) if naive else df
+        return df.withColumns({name: from_wall_clock(name) for name in naive}) if naive else df
 
 
 def standard_catalog(spark: SparkSession, folder: str) -> Catalog:

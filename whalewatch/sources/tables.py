@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from whalewatch.concurrency import run_each
 from whalewatch.operators.relational import union_by_name
+from whalewatch.sizing import is_small
 from whalewatch.storage import count_matches, entry_names
 
 _log = logging.getLogger(__name__)
@@ -44,7 +45,11 @@ def arranged_for_partitions(df: DataFrame, column: str) -> DataFrame:
 
     A small partition becomes one file and a large one is shared among many tasks.
     """
-    return df.hint("rebalance", column).sortWithinPartitions(column, "client_id")
+    if is_small(df):
+        gathered = df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
+    else:
+        gathered = df.hint("rebalance", column)
+    return gathered.sortWithinPartitions(column, "client_id")
 
 
 def replace_partitions(

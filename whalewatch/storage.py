@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import threading
 import uuid
@@ -17,22 +19,26 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A local session without the setting gets a temporary folder. A cluster must name one,
-    because a folder on one machine would be invisible to the others.
+    A local session without the setting gets a temporary folder, which lasts as long as the
+    process. A cluster must name one, because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
     with _setup_lock:
         in_use = context.getCheckpointDir()
-        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or in_use
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="whalewatch-")
+        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or in_use or _local_folder(spark)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+    made_here = tempfile.mkdtemp(prefix="whalewatch-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

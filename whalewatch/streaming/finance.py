@@ -121,7 +121,8 @@ class HighRollerAlerts:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The alerts that stand."""
-        return self.latest_changes(spark).where("change != 'withdrawn'").drop("change", "changed_in")
+        standing = self.latest_changes(spark).where("change != 'withdrawn'")
+        return standing.drop("change", "changed_in")
 
     def latest_changes(self, spark: SparkSession) -> DataFrame:
         """Every client who ever had an alert, with its last `change` and the batch that made it."""

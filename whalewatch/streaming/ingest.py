@@ -8,7 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewatch.sources.json_lines import LINE_OPTIONS, as_lines, screen_files, typed_rows
+from whalewatch.sources.json_lines import (
+    LINE_OPTIONS,
+    as_lines,
+    compacted,
+    screen_files,
+    typed_rows,
+)
 from whalewatch.sources.schemas import as_ddl
 from whalewatch.streaming.upserts import BatchFolders, Trigger, for_each_delivery
 
@@ -30,7 +36,7 @@ class ExportIngest:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Store one micro-batch, which holds whole files."""
-        accepted, rejected = screen_files(lines)
+        accepted, rejected = screen_files(compacted(lines))
         self._rejected.write(rejected, batch_id)
         self._rows.write(typed_rows(accepted, self.types), batch_id)
 

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewatch.features.calendar import CELL_KEYS, SnapshotWindows, calendar_panes, panes_in_windows
+from whalewatch.features.calendar import (
+    CELL_KEYS,
+    SnapshotWindows,
+    calendar_panes,
+    panes_in_windows,
+)
 from whalewatch.features.cells import activity_events, cells_as_rows
 from whalewatch.features.measures import ActivitySource, partial_columns
 from whalewatch.functions.times import micros

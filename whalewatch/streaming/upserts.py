@@ -101,7 +101,8 @@ class KeyedTable:
         """Make `changed`, which has one row per key, current. Call this for every batch."""
         if batch_id and batch_id % self.full_copy_every == 0:
             earlier = self._since_last_copy(changed.sparkSession, batch_id)
-            changed = self._latest(changed.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
+            newest = changed.withColumn("batch_id", F.lit(batch_id))
+            changed = self._latest(newest.unionByName(earlier))
         self.versions.write(changed, batch_id)
 
     def _since_last_copy(self, spark: SparkSession, end: int) -> DataFrame:
