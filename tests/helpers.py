@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -98,6 +99,12 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
             assert actual[name].equals(expected[name]), name
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def roc_area_of(scores: DataFrame) -> float:
     """The ROC area by its definition, comparing every positive with every negative."""
     label, prob = map(np.array, zip(*rows_of(scores, "label", "prob")))

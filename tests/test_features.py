@@ -12,7 +12,7 @@ from tests.helpers import FINANCE, rows_of, table
 from whalewatch import presets
 from whalewatch.features import cells
 from whalewatch.features.calendar import SnapshotWindows, calendar_cells, looking_back
-from whalewatch.features.lifecycle import lifecycle_cells
+from whalewatch.features.lifecycle import CutoffWindows, lifecycle_cells
 from whalewatch.features.measures import ActivitySource, Measure, drop_correlated, resolve_sources
 from whalewatch.features.tables import DEPOSITS, deposits_around
 from whalewatch.functions.times import utc
@@ -123,7 +123,9 @@ def test_lifecycle_windows_include_both_ends_for_any_anchor(spark):
 
     stored = [(client, own["ftd"], own["std"]) for client, own in anchors.items()]
     anchor_table = table(spark, "client_id bigint, ftd timestamp, std timestamp", *stored)
-    found = lifecycle_cells(deposit_events(spark, rows), anchor_table, horizons, lengths)
+    found = lifecycle_cells(
+        deposit_events(spark, rows), anchor_table, CutoffWindows(horizons, lengths)
+    )
     result = cells.cells_as_rows(found, ["client_id", "horizon"], DEPOSITS, lengths)
     assert rows_of(result) == summed(expected)
 

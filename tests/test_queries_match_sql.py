@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 from whalewatch.queries.listing import all_queries
 
 CASES = [
@@ -23,7 +24,9 @@ def test_on_realistic_tables(spark, small, query, sql):
 
 @pytest.mark.parametrize("query, sql", CASES)
 def test_on_awkward_tables_by_the_hot_key_routes(spark, awkward, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward), sql, awkward)
+    result = query(spark, awkward)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result, "simple"))
+    assert_matches_sql(result, sql, awkward)
 
 
 @pytest.mark.parametrize("query, sql", CASES)

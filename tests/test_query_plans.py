@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
+from tests.helpers import plan_of
 from whalewatch import presets
 from whalewatch.features.measures import resolve_sources
 from whalewatch.features.tables import packed_calendar_rows
@@ -13,23 +11,20 @@ from whalewatch.queries import deposits, distributions, features
 from whalewatch.sources.catalog import standard_catalog
 
 
-def plan_of(df) -> tuple[str, str]:
+def tree_and_details(df) -> list[str]:
     """The operator tree of a physical plan, and the details of its operators."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    tree, _, details = printed.getvalue().partition("\n\n")
-    return tree, details
+    return plan_of(df).split("\n\n", 1)
 
 
 def test_all_snapshots_and_windows_take_one_pruned_scan(spark, tiny):
-    tree, details = plan_of(features.segmented_lookback_features(spark, tiny))
+    tree, details = tree_and_details(features.segmented_lookback_features(spark, tiny))
     assert (tree.count("Scan parquet"), tree.count("Exchange")) == (1, 2)
     assert "GreaterThanOrEqual(timestamp_hour" in details and "LessThan(timestamp_hour" in details
     assert "game_id" not in details
 
 
 def test_rows_multiply_only_after_the_last_shuffle(spark, tiny):
-    tree, _ = plan_of(features.segmented_lookback_features(spark, tiny))
+    tree, _ = tree_and_details(features.segmented_lookback_features(spark, tiny))
     assert tree.rindex("Generate") < tree.index("Exchange")
 
 
@@ -37,7 +32,7 @@ def test_the_wide_table_scans_each_activity_table_once(spark, tiny, as_if_large)
     catalog = standard_catalog(spark, tiny)
     sources = resolve_sources(catalog, presets.ACTIVITY_SOURCES)
     clients = registered_clients(catalog["client_details"])
-    tree, details = plan_of(
+    tree, details = tree_and_details(
         packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK)
     )
     assert [details.count(f"{name}.parquet") for name in presets.ACTIVITY_TABLES] == [1] * 5
@@ -52,9 +47,7 @@ def test_joins_come_after_the_first_aggregation_of_skewed_rows(spark, tiny, as_i
         packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK),
         deposits.months_to_threshold(spark, tiny),
     ):
-        with contextlib.redirect_stdout(io.StringIO()) as printed:
-            df.explain()
-        lines = printed.getvalue().splitlines()
+        lines = plan_of(df, "simple").splitlines()
         scan = next(
             no for no, line in enumerate(lines) if "FileScan" in line and "deposit_eur" in line
         )
@@ -63,11 +56,11 @@ def test_joins_come_after_the_first_aggregation_of_skewed_rows(spark, tiny, as_i
 
 
 def test_anchors_keep_two_rows_per_client_before_the_shuffle(spark, tiny):
-    tree, _ = plan_of(deposits.horizon_cutoff(spark, tiny))
+    tree, _ = tree_and_details(deposits.horizon_cutoff(spark, tiny))
     assert tree.count("Exchange") == 1
     assert tree.rindex("WindowGroupLimit") > tree.index("Exchange")
 
 
 def test_a_day_filter_reaches_the_scan(spark, tiny):
-    _, details = plan_of(distributions.balance_histogram(spark, tiny))
+    _, details = tree_and_details(distributions.balance_histogram(spark, tiny))
     assert "GreaterThanOrEqual(kpi_date" in details and "client_id" not in details

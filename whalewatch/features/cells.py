@@ -185,6 +185,14 @@ def attach_cells(rows: DataFrame, packed: DataFrame) -> DataFrame:
     return joined.drop(*renamed.values())
 
 
+def has_cells_of(source_name: str, features: Sequence[Feature]) -> Column:
+    """Whether a row's `cells` map holds any activity of the named source."""
+    own = sorted({feature.cell_no for feature in features if feature.origin == source_name})
+    if not own:
+        raise ValueError(f"no source named {source_name!r} has features")
+    return F.arrays_overlap(F.map_keys("cells"), F.lit(own))
+
+
 def widen(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Replace the `cells` map with feature columns, which are null where a cell is absent."""
     others = [quoted(name) for name in packed.columns if name != "cells"]

@@ -1,4 +1,10 @@
-"""Aggregates over windows `[cutoff - length, cutoff]` that end at each client's own cutoffs."""
+"""Aggregates over windows `[cutoff - length, cutoff]` that end at each client's own cutoffs.
+
+Events meet their anchors in a single join, whatever the number of horizons and windows. All window
+edges lie a whole number of *ticks* (usually days) from an anchor, so events at the same position on
+that grid form a pane, and are summed before they fan out to windows. Position `2n` is exactly `n`
+ticks after the anchor and `2n + 1` is the gap that follows, which keeps both window ends inclusive.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.features.cells import name_at, per_segment, segment_columns
@@ -19,57 +25,70 @@ from whalewatch.operators.skew import join_lookup
 from whalewatch.sizing import fan_out_partitions
 
 
-def lifecycle_cells(
-    events: DataFrame,
-    anchors: DataFrame,
-    horizons: Sequence[Horizon],
-    lengths: Mapping[str, timedelta],
-) -> DataFrame:
-    """The cells of `events` per client of `anchors` and `horizon`.
+class CutoffWindows:
+    """Named windows that end at the cutoff of each of several horizons."""
+
+    def __init__(self, horizons: Sequence[Horizon], lengths: Mapping[str, timedelta]) -> None:
+        if not horizons or not lengths or min(lengths.values()) < timedelta():
+            raise ValueError("at least one horizon and one window are needed, and none negative")
+        self.horizons = list(horizons)
+        self.names = list(lengths)
+        self._lengths = list(lengths.values())
+        self._anchors = sorted({horizon.anchor for horizon in horizons})
+        self.pane_columns = [f"_from_{anchor}" for anchor in self._anchors]
+        offsets = [horizon.offset for horizon in horizons]
+        self._tick = math.gcd(*map(micros, offsets + self._lengths)) or 1
+
+    def locate(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
+        """The rows whose `event_time` can be in a window, with their `pane_columns`."""
+        return (
+            join_lookup(rows, anchors.select("client_id", *self._anchors), ["client_id"])
+            .withColumns(dict(zip(self.pane_columns, map(self._position, self._anchors))))
+            .where(F.coalesce(*self.pane_columns).isNotNull())
+        )
 
-    Events meet their anchors in a single join, whatever the number of horizons and windows. All
-    window edges lie a whole number of *ticks* (usually days) from an anchor, so events are summed
-    per position on that grid before they fan out to windows. Position `2n` is exactly `n` ticks
-    after the anchor and `2n + 1` is the gap that follows, which keeps both window ends inclusive.
-    """
-    durations = [*(horizon.offset for horizon in horizons), *lengths.values()]
-    tick = math.gcd(*map(micros, durations)) or 1
-    used = sorted({horizon.anchor for horizon in horizons})
-    windows = [
-        (
-            horizon_no,
-            window_no,
-            used.index(horizon.anchor),
-            2 * micros(horizon.offset - length) // tick,
-            2 * micros(horizon.offset) // tick,
+    def fan_out(self, panes: DataFrame) -> DataFrame:
+        """Repeat each pane for every `horizon_no` and `window_no` whose window holds it."""
+        windows = literal_rows(
+            [
+                (
+                    horizon_no,
+                    window_no,
+                    self._anchors.index(horizon.anchor),
+                    2 * micros(horizon.offset - length) // self._tick,
+                    2 * micros(horizon.offset) // self._tick,
+                )
+                for horizon_no, horizon in enumerate(self.horizons)
+                for window_no, length in enumerate(self._lengths)
+            ],
+            horizon_no="int",
+            window_no="int",
+            _anchor="int",
+            _first="bigint",
+            _last="bigint",
         )
-        for horizon_no, horizon in enumerate(horizons)
-        for window_no, length in enumerate(lengths.values())
-    ]
+        position = " ".join(f"WHEN {no} THEN {name}" for no, name in enumerate(self.pane_columns))
+        candidates = panes.select("*", F.inline(windows))
+        return candidates.where(f"CASE _anchor {position} END BETWEEN _first AND _last")
+
+    def name_horizons(self, df: DataFrame) -> DataFrame:
+        """Replace `horizon_no` with `horizon`."""
+        names = name_at((horizon.name for horizon in self.horizons), "horizon_no")
+        return df.withColumn("horizon_no", names).withColumnRenamed("horizon_no", "horizon")
 
-    positions = {}
-    for anchor_no, anchor in enumerate(used):
-        edges = [edge for _, _, no, *ends in windows if no == anchor_no for edge in ends]
+    def _position(self, anchor: str) -> Column:
+        """An event's position from an anchor; null beyond the reach of that anchor's windows."""
+        offsets = [horizon.offset for horizon in self.horizons if horizon.anchor == anchor]
         since = F.unix_micros("event_time") - F.unix_micros(anchor)
-        position = floor_div(since, tick) - floor_div(-since, tick)
-        in_reach = since.between(min(edges) // 2 * tick, max(edges) // 2 * tick)
-        positions[f"_from_{anchor}"] = F.when(in_reach, position)
+        in_reach = since.between(micros(min(offsets) - max(self._lengths)), micros(max(offsets)))
+        return F.when(in_reach, floor_div(since, self._tick) - floor_div(-since, self._tick))
+
 
-    located = (
-        join_lookup(events, anchors.select("client_id", *used), ["client_id"])
-        .withColumns(positions)
-        .where(F.coalesce(*positions).isNotNull())
-    )
-    window_table = literal_rows(
-        windows, horizon="int", window_no="int", _anchor="int", _first="bigint", _last="bigint"
-    )
-    own_position = " ".join(f"WHEN {no} THEN {name}" for no, name in enumerate(positions))
-    panes = sum_partials(located, "client_id", *segment_columns(events), *positions)
+def lifecycle_cells(events: DataFrame, anchors: DataFrame, windows: CutoffWindows) -> DataFrame:
+    """The cells of `events` per client of `anchors` and `horizon`."""
+    located = windows.locate(events, anchors)
+    panes = sum_partials(located, "client_id", *segment_columns(events), *windows.pane_columns)
     by_client = panes.repartition(fan_out_partitions(events), "client_id")
-    in_windows = (
-        per_segment(by_client.sortWithinPartitions("client_id"))
-        .select("*", F.inline(window_table))
-        .where(f"CASE _anchor {own_position} END BETWEEN _first AND _last")
-    )
-    cells = sum_partials(in_windows, "client_id", "horizon", "segment", "window_no")
-    return cells.withColumn("horizon", name_at((each.name for each in horizons), "horizon"))
+    in_windows = windows.fan_out(per_segment(by_client.sortWithinPartitions("client_id")))
+    cells = sum_partials(in_windows, "client_id", "horizon_no", "segment", "window_no")
+    return windows.name_horizons(cells)

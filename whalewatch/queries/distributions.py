@@ -105,6 +105,13 @@ def period_client_amounts(
     return amounts.join(F.broadcast(sizes), period)
 
 
+def net_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's deposits less withdrawals per month, with a missing side counted as 0."""
+    finance = read_standard(spark, folder, "finance_hourly")
+    amounts = period_amounts(finance, ["YearMonth"], nulls_as_zero=True)
+    return amounts.selectExpr("client_id", "period_label AS year_month", "net_amount")
+
+
 def period_distribution(
     spark: SparkSession, folder: str, time_scales: Sequence[str] = TIME_SCALES
 ) -> DataFrame:

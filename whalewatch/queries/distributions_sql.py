@@ -58,6 +58,11 @@ FROM ({by_period("payments")}) GROUP BY time_scale, period_label, client_id"""
 
 PERIOD_CLIENT_AMOUNTS = WITH_FINANCE + _PERIOD_AMOUNTS
 
+NET_AMOUNT = f"""{WITH_FINANCE}
+SELECT client_id, strftime(t, '%Y-%m') AS year_month,
+    sum(amount - coalesce({exact("withdrawal_eur")}, 0))::DOUBLE AS net_amount
+FROM payments WHERE t IS NOT NULL GROUP BY ALL"""
+
 PERIOD_DISTRIBUTION = f"""{WITH_FINANCE},
 amounts AS (
     SELECT time_scale, period_label, period_clients, unnest(['deposit', 'net']) AS series,

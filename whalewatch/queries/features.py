@@ -13,8 +13,8 @@ from whalewatch.features.calendar import (
     trailing_cells,
 )
 from whalewatch.features.cells import activity_events, cells_as_rows, timed_rows
-from whalewatch.features.habits import calendar_habits
-from whalewatch.features.lifecycle import lifecycle_cells
+from whalewatch.features.habits import Habits
+from whalewatch.features.lifecycle import CutoffWindows, lifecycle_cells
 from whalewatch.features.measures import (
     ActivitySource,
     aggregate_per_client,
@@ -33,6 +33,8 @@ from whalewatch.sources.catalog import Catalog, read_standard
 from whalewatch.storage import scratch_folder
 
 WEEKLY_LOOKBACK = SnapshotWindows(presets.WEEKLY_SNAPSHOTS, looking_back(presets.CALENDAR_WINDOWS))
+UP_TO_CUTOFFS = CutoffWindows(presets.HORIZONS, presets.LIFECYCLE_WINDOWS)
+LOGIN_HABITS = Habits(presets.SESSION_CATEGORIES, presets.SESSIONS.counted)
 PROFILE_TIME = utc("2023-08-01")
 FIRST_RUN_TIME = utc("2022-07-01")
 TARGET_DATES = ("2021-01-01", "2021-02-01")
@@ -200,9 +202,15 @@ def session_profile(spark: SparkSession, folder: str) -> DataFrame:
 def session_lookback_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Login counts and the number and favourite of devices, products and ways, per window."""
     sessions = timed_rows(read_standard(spark, folder, "client_sessions"), presets.SESSIONS)
-    profile = calendar_habits(
-        sessions, WEEKLY_LOOKBACK, presets.SESSION_CATEGORIES, presets.SESSIONS.counted
-    )
+    profile = LOGIN_HABITS.at_snapshots(sessions, WEEKLY_LOOKBACK)
+    return profile.withColumnRenamed("session_token_count", "token_count")
+
+
+def session_anchor_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """`session_lookback_profile` for the windows that end at each client's own cutoffs."""
+    sessions = timed_rows(read_standard(spark, folder, "client_sessions"), presets.SESSIONS)
+    anchors = client_anchors(read_standard(spark, folder, "finance_hourly"))
+    profile = LOGIN_HABITS.at_cutoffs(sessions, anchors, UP_TO_CUTOFFS)
     return profile.withColumnRenamed("session_token_count", "token_count")
 
 
@@ -241,5 +249,5 @@ def _at_snapshots(spark: SparkSession, folder: str, source: ActivitySource) -> D
 def _at_cutoffs(spark: SparkSession, folder: str, source: ActivitySource) -> DataFrame:
     source, events = _events(spark, folder, source)
     anchors = client_anchors(read_standard(spark, folder, "finance_hourly"))
-    cells = lifecycle_cells(events, anchors, presets.HORIZONS, presets.LIFECYCLE_WINDOWS)
-    return cells_as_rows(cells, ["client_id", "horizon"], source, presets.LIFECYCLE_WINDOWS)
+    cells = lifecycle_cells(events, anchors, UP_TO_CUTOFFS)
+    return cells_as_rows(cells, ["client_id", "horizon"], source, UP_TO_CUTOFFS.names)

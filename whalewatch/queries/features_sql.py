@@ -295,6 +295,12 @@ SESSION_LOOKBACK_PROFILE = _habits(
     "count(session_token) AS token_count",
 )
 
+SESSION_ANCHOR_PROFILE = _habits(
+    _up_to_cutoffs("sessions"),
+    "client_id, horizon, window_name",
+    "count(session_token) AS token_count",
+)
+
 CORRELATION_MATRIX = f"SELECT * EXCLUDE (place) FROM ({_correlations('true')})"
 
 _EVERY_MEASURE = ", ".join(
