@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import FINANCE, rows_of, table
 from whalewatch.functions.times import utc
 from whalewatch.operators.anchors import Horizon, client_anchors
-from whalewatch.operators.crossings import first_crossings, first_exceedances, hourly_deposits
+from whalewatch.operators.crossings import first_crossings, first_exceedances
 from whalewatch.operators.labels import Threshold, fixed_labels, horizon_labels, percentile_labels
 from whalewatch.operators.totals import client_totals, cutoff_deposits, per_horizon, period_amounts
 
@@ -75,12 +75,12 @@ def test_a_single_row_can_exceed_where_its_hour_does_not(spark):
     chargebacks = table(spark, FINANCE, (1, "2021-01-01", -20, None), (1, "2021-01-01", -15, None))
     threshold = Threshold.of_euros(-30)
     by_row = first_exceedances(chargebacks, threshold)
-    by_hour = first_crossings(hourly_deposits(chargebacks), threshold)
+    by_hour = first_crossings(chargebacks, threshold)
     assert rows_of(by_row, "exceeded_at") == [(utc("2021-01-01"),)]
     assert rows_of(by_hour, "crossed_at") == [(None,)]
 
 
 @pytest.mark.parametrize("inclusive, crossed", [(False, [3]), (True, [1, 3])])
 def test_reaching_differs_from_exceeding(finance, inclusive, crossed):
-    crossings = first_crossings(hourly_deposits(finance), Threshold.of_euros(150), inclusive)
+    crossings = first_crossings(finance, Threshold.of_euros(150), inclusive)
     assert rows_of(crossings.where("crossed_at IS NOT NULL"), "client_id") == list(zip(crossed))

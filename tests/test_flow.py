@@ -11,7 +11,7 @@ from whalewatch import cli, presets
 from whalewatch.models.classifier import Boosting
 from whalewatch.operators.anchors import Horizon
 from whalewatch.plans import training
-from whalewatch.plans.flow import run_flow
+from whalewatch.plans.flow import Flow
 from whalewatch.queries.distributions import monthly_deposits
 from whalewatch.sources.catalog import Catalog
 
@@ -42,9 +42,8 @@ def test_a_delivered_client_is_predicted_after_a_stop(spark, tiny, delivery, tmp
     work = tmp_path / "work"
 
     def run():
-        return run_flow(
-            spark, history, delivery, str(work), horizons, settings=Boosting(max_trees=2)
-        )
+        quick = Boosting(max_trees=2)
+        return Flow(spark, history, delivery, str(work), horizons, settings=quick).run()
 
     def stop(*_):
         raise RuntimeError("stopped")

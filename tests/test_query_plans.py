@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.helpers import plan_of
 from whalewatch import presets
 from whalewatch.features.measures import resolve_sources
@@ -39,22 +41,27 @@ def test_the_wide_table_scans_each_activity_table_once(spark, tiny, as_if_large)
     assert not any(node in tree for node in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
 
 
-def test_joins_come_after_the_first_aggregation_of_skewed_rows(spark, tiny, as_if_large):
+def test_skewed_rows_are_summed_before_their_first_shuffle(spark, tiny, as_if_large):
     catalog = standard_catalog(spark, tiny)
     sources = resolve_sources(catalog, [presets.FINANCE])
     clients = registered_clients(catalog["client_details"])
     for df in (
         packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK),
-        deposits.months_to_threshold(spark, tiny),
+        deposits.first_exceedance(spark, tiny),
     ):
         lines = plan_of(df, "simple").splitlines()
-        scan = next(
-            no for no, line in enumerate(lines) if "FileScan" in line and "deposit_eur" in line
-        )
+        scan = next(no for no, line in enumerate(lines) if re.search("FileScan.*deposit_eur", line))
         shuffle = max(no for no in range(scan) if "Exchange" in lines[no])
         assert "partial_" in lines[shuffle + 1]
 
 
+def test_hot_clients_are_joined_without_a_shuffle(spark, tiny, as_if_large):
+    plan = plan_of(deposits.months_to_threshold(spark, tiny), "simple")
+    shuffled, broadcast = plan.split("BroadcastHashJoin")
+    assert re.search(r"SortMergeJoin.*LeftSemi[\s\S]*NOT xxhash64", shuffled)
+    assert "Exchange hashpartitioning" not in broadcast
+
+
 def test_anchors_keep_two_rows_per_client_before_the_shuffle(spark, tiny):
     tree, _ = tree_and_details(deposits.horizon_cutoff(spark, tiny))
     assert tree.count("Exchange") == 1

@@ -10,7 +10,7 @@ from tests.helpers import FINANCE, rows_of, table, write_files
 from whalewatch import presets
 from whalewatch.functions.times import utc
 from whalewatch.operators.anchors import client_anchors
-from whalewatch.operators.crossings import first_crossings, hourly_deposits
+from whalewatch.operators.crossings import first_crossings
 from whalewatch.operators.labels import Threshold, fixed_labels
 from whalewatch.operators.totals import client_totals
 from whalewatch.queries.features import WEEKLY_LOOKBACK, segmented_lookback_features
@@ -57,8 +57,8 @@ def test_anchors(payments, tmp_path):
     assert follow(LiveAnchors(str(tmp_path)), payments, tmp_path) == rows_of(expected)
 
 
-def test_alerts(payments, tmp_path):
-    crossings = first_crossings(hourly_deposits(payments), Threshold.of_euros(1000))
+def test_alerts(payments, tmp_path, as_if_large):
+    crossings = first_crossings(payments, Threshold.of_euros(1000))
     expected = crossings.selectExpr("client_id", "crossed_at", "crossing_cents / 100").dropna()
     assert follow(HighRollerAlerts(str(tmp_path)), payments, tmp_path) == rows_of(expected)
 

@@ -17,7 +17,7 @@ from whalewatch.functions.times import date_spine, utc
 from whalewatch.models.datasets import lifecycle_model_table
 from whalewatch.operators.anchors import Horizon
 from whalewatch.plans import feature_store, training
-from whalewatch.plans.flow import run_flow
+from whalewatch.plans.flow import Flow
 from whalewatch.queries.listing import all_queries
 from whalewatch.session import build_session
 from whalewatch.sources import database
@@ -81,7 +81,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Go from a delivery to exported predictions, resuming after the last finished stage."""
-    run_flow(spark, Catalog(spark, args.catalog), args.delivery, args.target)
+    Flow(spark, Catalog(spark, args.catalog), args.delivery, args.target).run()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(calendar_features, "catalog", "target")
     option("--first", default=presets.WEEKLY_SNAPSHOTS[0], help="first snapshot, as yyyy-mm-dd")
     option("--last", default=presets.WEEKLY_SNAPSHOTS[-1], help="latest day for a snapshot")
-    option("--dates-per-commit", type=int, default=26, help="snapshots computed together")
+    option("--dates-per-commit", type=int, help="snapshots computed together")
     option("--resume", action="store_true", help="skip snapshots that are already stored")
 
     for job in (lifecycle_features, train):
@@ -151,5 +151,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)

@@ -110,14 +110,26 @@ class SnapshotWindows:
         histories = packed.groupBy("client_id").agg(
             F.expr("map_from_entries(collect_list((as_of, cells))) AS cells")
         )
-        instants = ", ".join(f"timestamp_micros({at}L)" for at in self._instants)
         profile = clients.drop("client_id").columns
         return (
             attach_cells(clients, histories)
-            .selectExpr("*", f"explode(array({instants})) AS as_of")
+            .selectExpr("*", f"explode({self._date_array}) AS as_of")
             .select("client_id", "as_of", *profile, F.expr("cells[as_of] AS cells"))
         )
 
+    def in_even_parts(self, rows: DataFrame, parts: int) -> DataFrame:
+        """Cut the result of `at_each_date` into equal parts that each touch the fewest dates.
+
+        All snapshots are the same size, so this needs none of a range partitioner's sampling.
+        """
+        date_no = f"array_position({self._date_array}, as_of) - 1"
+        place = f"({date_no}) * {parts} + pmod(xxhash64(client_id), {parts})"
+        return rows.repartitionById(parts, F.expr(f"int(({place}) div {len(self.dates)})"))
+
+    @property
+    def _date_array(self) -> str:
+        return f"array({', '.join(f'timestamp_micros({at}L)' for at in self._instants)})"
+
 
 def calendar_panes(events: DataFrame, windows: SnapshotWindows) -> DataFrame:
     """The events that can be in any window, summed per client, segments and `pane`."""

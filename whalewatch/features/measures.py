@@ -119,6 +119,7 @@ class ActivitySource:
         return parse_time_text(time) if self.has_time_text(df) else time
 
     def partials(self) -> list[Column]:
+        """What one row contributes to all measures, each in the slot of its position."""
         return [part for slot, each in enumerate(self.measures) for part in each.partials(slot)]
 
     def results(self) -> list[str]:

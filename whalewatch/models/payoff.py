@@ -9,7 +9,8 @@ from whalewatch.functions.numbers import half_even_div
 from whalewatch.functions.times import whole_days
 from whalewatch.models.metrics import OperatingPoints, point_table
 from whalewatch.operators.anchors import Horizon, horizon_cutoffs
-from whalewatch.operators.crossings import first_crossings, hourly_deposits
+from whalewatch.operators.cohorts import restrict_to
+from whalewatch.operators.crossings import first_crossings
 from whalewatch.operators.labels import percentile_labels
 
 # An operating point above this threshold favours precision, and any other favours recall.
@@ -40,8 +41,8 @@ def lead_frequencies(scores: DataFrame, finance: DataFrame, points: OperatingPoi
     threshold. Only leads of a day or more count. A point has at most a row per day of history.
     """
     labels, threshold = percentile_labels(finance)
-    hourly = hourly_deposits(finance).join(labels.where("label"), "client_id", "left_semi")
-    cutoffs = horizon_cutoffs(first_crossings(hourly, threshold), list(map(Horizon.named, points)))
+    crossings = first_crossings(restrict_to(finance, labels.where("label")), threshold)
+    cutoffs = horizon_cutoffs(crossings, [Horizon.named(name) for name in points])
     leads = cutoffs.select(
         "client_id", "horizon", whole_days("cutoff", "crossed_at").alias("lead_days")
     )

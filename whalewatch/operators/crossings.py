@@ -1,17 +1,22 @@
 """When a client's cumulative deposits pass a threshold.
 
-Finance rows are first summed per client and hour, on the map side. The window that follows
-sees at most one row per hour of history for a client, however many rows the client has.
+Finance rows are first summed per client and time, on the map side. With hourly times that leaves at
+most 8,784 rows a year to walk through, however many rows a client has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.functions.money import cents, sum_cents
-from whalewatch.functions.times import whole_days
+from whalewatch.functions.times import micros, whole_days
+from whalewatch.operators.cohorts import restrict_to
 from whalewatch.operators.labels import Threshold
+from whalewatch.operators.ordered import accumulate, nulls_last
 
 DAYS_PER_MONTH = 30
 
@@ -29,20 +34,29 @@ def hourly_deposits(finance: DataFrame) -> DataFrame:
     )
 
 
-def first_crossings(hourly: DataFrame, threshold: Threshold, inclusive: bool = False) -> DataFrame:
-    """For each client of `hourly_deposits`, the first hour that ends above the threshold.
+def accumulate_hours(hourly: DataFrame, origin: DataFrame, **added: Mapping[str, str]) -> DataFrame:
+    """`accumulate` in time order over a table with a row per client and time of `origin`.
+
+    Only times off the full hour can make a client large here, so only those are probed for hot
+    clients, and in `origin`, where that takes no shuffle.
+    """
+    off_hour = origin.where(F.unix_micros("timestamp_hour") % micros(timedelta(hours=1)) != 0)
+    return accumulate(hourly, ["client_id"], nulls_last("timestamp_hour"), probe=off_hour, **added)
+
+
+def first_crossings(finance: DataFrame, threshold: Threshold, inclusive: bool = False) -> DataFrame:
+    """For each client with a timed row, the first hour that ends above the threshold.
 
     Gives `crossed_at`, the running total then (`crossing_cents`), the number of positive deposits
     in the hours before (`deposits_before`), all null without a crossing, and the anchors `ftd` and
     `std`. With `inclusive`, reaching the threshold is enough. A later fall changes nothing.
     """
-    running = hourly.withColumns(
-        {
-            "running_cents": F.sum("hour_cents").over(_so_far()),
-            "running_rows": F.sum("rows").over(_so_far()),
-            "running_deposits": F.sum("positive_deposits").over(_so_far()),
-        }
-    )
+    sums = {
+        "running_cents": "hour_cents",
+        "running_rows": "rows",
+        "running_deposits": "positive_deposits",
+    }
+    running = accumulate_hours(hourly_deposits(finance), finance, sums=sums)
     passes = threshold.reached_by if inclusive else threshold.exceeded_by
     time_if_over = F.when(passes("running_cents"), F.col("timestamp_hour"))
     earlier_deposits = F.col("running_deposits") - F.col("positive_deposits")
@@ -75,16 +89,18 @@ def first_exceedances(finance: DataFrame, threshold: Threshold) -> DataFrame:
             F.count_if(F.isnull("amount")).alias("gaps"),
         )
     )
-    peaks = (
-        hourly.withColumn("fill", F.zeroifnull(F.last("largest", True).over(_so_far())))
+    filled = (
+        accumulate_hours(hourly, finance, fills={"fill": "largest"})
+        .drop("row_no")
+        .fillna(0, ["fill"])
         .withColumn("filled", F.expr("plain + gaps * fill"))
-        .withColumns({f"{way}_end": F.sum(way).over(_so_far()) for way in ("plain", "filled")})
-        .selectExpr(
-            "client_id",
-            "timestamp_hour",
-            "greatest(plain_end, plain_end - plain + coalesce(smallest, 0)) AS plain_peak",
-            "greatest(filled_end, filled_end - filled + coalesce(smallest, fill)) AS filled_peak",
-        )
+    )
+    running = accumulate_hours(filled, finance, sums={"plain_end": "plain", "filled_end": "filled"})
+    peaks = running.selectExpr(
+        "client_id",
+        "timestamp_hour",
+        "greatest(plain_end, plain_end - plain + coalesce(smallest, 0)) AS plain_peak",
+        "greatest(filled_end, filled_end - filled + coalesce(smallest, fill)) AS filled_peak",
     )
     hour = F.col("timestamp_hour")
     return peaks.groupBy("client_id").agg(
@@ -95,17 +111,10 @@ def first_exceedances(finance: DataFrame, threshold: Threshold) -> DataFrame:
 
 def months_to_reach(finance: DataFrame, clients: DataFrame, threshold: Threshold) -> DataFrame:
     """For each of `clients`, the 30-day months from their first finance row to the threshold."""
-    clients = clients.select("client_id")
-    hourly = hourly_deposits(finance).join(clients, "client_id", "left_semi")
-    reached = first_crossings(hourly, threshold, inclusive=True)
+    reached = first_crossings(restrict_to(finance, clients), threshold, inclusive=True)
     return clients.join(reached, "client_id", "left").select(
         "client_id",
         "ftd",
         F.col("crossed_at").alias("reached_at"),
         (whole_days("ftd", "crossed_at") / DAYS_PER_MONTH).alias("months_taken"),
     )
-
-
-def _so_far() -> WindowSpec:
-    by_time = Window.partitionBy("client_id").orderBy(F.asc_nulls_last("timestamp_hour"))
-    return by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)

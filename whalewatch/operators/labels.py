@@ -40,9 +40,11 @@ class Threshold:
         return cls(exact_quantiles(totals, "deposit_cents", [share])[0])
 
     def exceeded_by(self, column: str) -> Column:
+        """Whether a column of cents is strictly above the threshold."""
         return F.lit(False) if self.cents is None else F.col(column) > math.floor(self.cents)
 
     def reached_by(self, column: str) -> Column:
+        """Whether a column of cents is at or above the threshold."""
         return F.lit(False) if self.cents is None else F.col(column) >= math.ceil(self.cents)
 
     def in_euros(self) -> Column:

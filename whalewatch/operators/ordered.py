@@ -63,18 +63,19 @@ def accumulate(
     sums: Mapping[str, str] | None = None,
     fills: Mapping[str, str] | None = None,
     totals: Mapping[str, str] | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each key's rows in `order`, adding `row_no` and the columns asked for.
 
     Running `sums`, forward `fills` and whole-key `totals` each map a new column to the column it
     follows; summed columns must not hold nulls. Ordinary keys take one window. Hot keys are sorted
     across the cluster and cut into blocks, and each block starts from what the blocks before it
-    add up to. `df` is read more than once.
+    add up to. `df` is read more than once, unless a cheaper table to `probe` shows no hot key.
     """
     walk = _Walk({"row_no": "_one", **(sums or {})}, fills or {}, totals or {})
     rows = df.withColumn("_one", F.lit(1))
     output = [*df.columns, *walk.sums, *walk.fills, *walk.totals]
-    is_hot = hot_key_test(df, keys)
+    is_hot = hot_key_test(df if probe is None else probe, keys)
     if is_hot is None:
         return walk.in_one_window(rows, keys, order).select(*output)
     ordinary = walk.in_one_window(rows.where(~is_hot), keys, order)
@@ -83,6 +84,7 @@ def accumulate(
 
 
 class _Walk(NamedTuple):
+    """The columns that `accumulate` adds, and the two equivalent ways of computing them."""
     sums: Mapping[str, str]
     fills: Mapping[str, str]
     totals: Mapping[str, str]

@@ -9,12 +9,7 @@ from whalewatch import presets
 from whalewatch.functions.money import cents, euros
 from whalewatch.operators.anchors import client_anchors, horizon_cutoffs, with_anchors
 from whalewatch.operators.cohorts import restrict_to, with_registration_lags
-from whalewatch.operators.crossings import (
-    first_crossings,
-    first_exceedances,
-    hourly_deposits,
-    months_to_reach,
-)
+from whalewatch.operators.crossings import first_crossings, first_exceedances, months_to_reach
 from whalewatch.operators.labels import (
     Threshold,
     describe_threshold,
@@ -170,7 +165,7 @@ def client_milestone_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per paying client: registration, anchors, the days between, and the threshold crossing."""
     finance = _finance(spark, folder)
     labels, threshold = percentile_labels(finance)
-    crossings = first_crossings(hourly_deposits(finance), threshold)
+    crossings = first_crossings(finance, threshold)
     milestones = labels.join(crossings, "client_id", "left")
     details = read_standard(spark, folder, "client_details")
     return with_registration_lags(milestones, details).select(
@@ -194,7 +189,7 @@ def months_to_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def deposits_before_exceedance(spark: SparkSession, folder: str) -> DataFrame:
     """How many deposits each client made before crossing, and how many clients share that count."""
     finance = _finance(spark, folder)
-    crossings = first_crossings(hourly_deposits(finance), percentile_labels(finance)[1])
+    crossings = first_crossings(finance, percentile_labels(finance)[1])
     count = F.col("deposits_before")
     bin_lo = F.when(count <= MOST_DEPOSITS_BINNED, F.least(count, F.lit(MOST_DEPOSITS_BINNED - 1)))
     clients = materialize(

@@ -9,7 +9,7 @@ from whalewatch.functions.literals import quoted
 _MIB = 2**20
 # Stored bytes per task before a fan-out, after which the task's sums still fit in its memory.
 _FAN_OUT_BYTES = 3 * _MIB
-# A fan-out gets at most this many times the session's shuffle partitions.
+# A stage gets at most this many times the session's shuffle partitions.
 _MAX_WIDENING = 16
 _SMALL_BYTES_PER_CORE = 16 * _MIB
 
@@ -40,14 +40,19 @@ def measured_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
 
+def partitions_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """The multiple of the session's shuffle partitions that gives each task about its share."""
+    base = shuffle_partitions(spark)
+    return base * min(work // (base * per_task) + 1, _MAX_WIDENING)
+
+
 def fan_out_partitions(df: DataFrame) -> int:
     """The partition count for a shuffle after which the rows of `df` multiply.
 
     Adaptive execution sizes partitions by the bytes shuffled, and would leave far too few tasks
     for the work that follows. It leaves an explicit count alone.
     """
-    base = shuffle_partitions(df.sparkSession)
-    return base * min(estimated_bytes(df) // (base * _FAN_OUT_BYTES) + 1, _MAX_WIDENING)
+    return partitions_for(df.sparkSession, estimated_bytes(df), _FAN_OUT_BYTES)
 
 
 def is_small(df: DataFrame) -> bool:

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from whalewatch import presets
 from whalewatch.functions.money import euros
 from whalewatch.operators.anchors import Horizon, client_anchors
-from whalewatch.operators.crossings import hourly_deposits
+from whalewatch.operators.crossings import accumulate_hours, hourly_deposits
 from whalewatch.operators.labels import FIXED_HIGH_ROLLER_EUROS, Threshold, fixed_labels
+from whalewatch.operators.skew import join_lookup
 from whalewatch.operators.totals import client_totals
 from whalewatch.storage import materialize
 from whalewatch.streaming.upserts import BatchFolders, KeyedTable, Trigger, for_each_delivery
@@ -33,10 +34,12 @@ class LiveTotals:
     high_roller_euros: float = FIXED_HIGH_ROLLER_EUROS
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
         changed = fixed_labels(client_totals(finance), self.high_roller_euros)
         return for_each_delivery(changed, self._table.upsert, f"{self.target}/checkpoint", trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every client, as `fixed_labels` gives it."""
         return self._table.read(spark)
 
     @property
@@ -54,6 +57,7 @@ class LiveAnchors:
     horizon: Horizon = presets.DELIVERY_HORIZON
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
         timed = finance.select("client_id", "timestamp_hour").dropna()
         return for_each_delivery(timed, self.apply, f"{self.target}/checkpoint", trigger)
 
@@ -73,6 +77,7 @@ class LiveAnchors:
         self._table.upsert(changed.withColumn("cutoff", self.horizon.cutoff()), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current anchors of every client with a timed row."""
         return self._table.read(spark)
 
     @property
@@ -94,6 +99,7 @@ class HighRollerAlerts:
     high_roller_euros: float = FIXED_HIGH_ROLLER_EUROS
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
         deposits = finance.select("client_id", "timestamp_hour", "deposit_eur")
         return for_each_delivery(deposits, self.apply, f"{self.target}/checkpoint", trigger)
 
@@ -149,23 +155,26 @@ class HighRollerAlerts:
     def _replayed_crossings(self, touched: DataFrame, ledger: DataFrame) -> DataFrame:
         in_doubt = touched.where("NOT is_settled")
         # The bound common to all clients lets the scan skip the ledger's older files.
-        since = in_doubt.select(F.min("earliest")).scalar()
-        recent = (
-            ledger.where(F.col("timestamp_hour") >= since)
-            .join(in_doubt, "client_id")
+        (since,) = in_doubt.select(F.unix_micros(F.min("earliest"))).first()
+        bound = F.timestamp_micros(F.lit(since).cast("bigint"))
+        recent = ledger.where(F.col("timestamp_hour") >= bound)
+        openings = in_doubt.select("client_id", "earliest", "total_cents")
+        hourly = (
+            join_lookup(recent, openings, ["client_id"])
             .where("timestamp_hour >= earliest")
+            .groupBy("client_id", "total_cents", "timestamp_hour")
+            .agg(F.sum("hour_cents").alias("hour_cents"))
         )
-        whole_client = Window.partitionBy("client_id")
-        through_hour = F.sum("hour_cents").over(whole_client.orderBy("timestamp_hour"))
-        running = F.col("total_cents") - F.sum("hour_cents").over(whole_client) + through_hour
+        replayed = accumulate_hours(
+            hourly, recent, sums={"so_far": "hour_cents"}, totals={"in_all": "hour_cents"}
+        ).withColumn("running", F.expr("total_cents - in_all + so_far"))
         is_over = Threshold.of_euros(self.high_roller_euros).exceeded_by("running")
         time_if_over = F.when(is_over, F.col("timestamp_hour"))
         alert = F.struct(
             F.min(time_if_over).alias("crossed_at"),
             euros(F.min_by("running", time_if_over)).alias("total_at_crossing"),
         )
-        by_client = recent.withColumn("running", running).groupBy("client_id")
-        return by_client.agg(alert.alias("replayed_alert"))
+        return replayed.groupBy("client_id").agg(alert.alias("replayed_alert"))
 
     @property
     def _ledger(self) -> BatchFolders:

@@ -34,6 +34,7 @@ class LiveLookback:
     windows: SnapshotWindows
 
     def start(self, activity: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
+        """Follow a stream of the source's rows; see `for_each_delivery` for the trigger."""
         events = activity_events({self.source.table: activity}, [self.source])
         return for_each_delivery(events, self.apply, f"{self.target}/checkpoint", trigger)
 
@@ -65,6 +66,7 @@ class LiveLookback:
         self._cells.upsert(changed.drop("batch_id"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current aggregates of every window that holds a row."""
         cells = self._cells.read(spark)
         return cells_as_rows(cells, ["client_id", "as_of"], self.source, self.windows.names)
 

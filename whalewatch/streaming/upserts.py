@@ -50,6 +50,7 @@ class BatchFolders:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of those of an earlier attempt at the same batch."""
         rows.write.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
