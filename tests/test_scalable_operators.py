@@ -11,10 +11,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, in_order, rows_of, settings, table
+from tests.helpers import AS_IF_LARGE, in_order, plan_of, rows_of, settings, table
 from whalewatch.operators.ordered import accumulate, nulls_last, number_rows
 from whalewatch.operators.quantiles import exact_quantiles, group_quantile_floors
 from whalewatch.operators.skew import HOT_KEY_SETTING, hot_key_test, join_lookup
+from whalewatch.sources.tables import write_table
 
 
 def interpolated(values, share):
@@ -121,3 +122,13 @@ def test_a_lookup_join_equals_a_plain_join(spark, skewed_rows, as_if_large, how)
     lookup = table(spark, "key int, name string", *((k, f"n{k}") for k in [None, *range(1, 60, 2)]))
     joined = join_lookup(facts, lookup, ["key"], how)
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("keys, is_broadcast", [(100, True), (50_000, False)])
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, tmp_path, keys, is_broadcast):
+    # The padding compresses to almost nothing, so the files are within the limit and the rows not.
+    stored = spark.range(50_000).selectExpr("id AS key", "repeat('x', 200) AS padding")
+    lookup = write_table(stored, str(tmp_path)).where(F.col("key") < keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = join_lookup(spark.range(1000).toDF("key"), lookup, ["key"])
+        assert ("BroadcastHashJoin" in plan_of(joined, "simple")) == is_broadcast

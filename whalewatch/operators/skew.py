@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.sizing import broadcast_limit, estimated_bytes, measured_bytes, shuffle_partitions
+from whalewatch.sizing import (
+    broadcast_limit,
+    is_surely_broadcastable,
+    measured_bytes,
+    shuffle_partitions,
+)
 from whalewatch.storage import materialize
 
 HOT_KEY_SETTING = "spark.whalewatch.hotKeyRows"
@@ -68,12 +73,10 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps only rows of the facts, so it cannot be {how!r}")
     keys = list(keys)
-    limit = broadcast_limit(facts.sparkSession)
-    size = estimated_bytes(lookup)
-    if size > limit:
-        # The estimate ignores filters, so a large one may still describe a short list.
-        lookup = materialize(lookup)
-        size = measured_bytes(lookup)
+    if is_surely_broadcastable(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    lookup = materialize(lookup)
+    size, limit = measured_bytes(lookup), broadcast_limit(facts.sparkSession)
     if size <= limit:
         return facts.join(F.broadcast(lookup), keys, how)
     # Where a task's share of the lookup is that small, hashing it spares sorting the facts.

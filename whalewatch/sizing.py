@@ -12,6 +12,8 @@ _FAN_OUT_BYTES = 3 * _MIB
 # A stage gets at most this many times the session's shuffle partitions.
 _MAX_WIDENING = 16
 _SMALL_BYTES_PER_CORE = 16 * _MIB
+# Estimates come from file sizes, and rows in memory can be this many times larger.
+_COMPRESSION = 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,6 +30,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_surely_broadcastable(df: DataFrame) -> bool:
+    """Whether `df` is within the broadcast limit even if its files are highly compressed."""
+    return estimated_bytes(df) * _COMPRESSION <= broadcast_limit(df.sparkSession)
+
+
+def shuffled_unless_tiny(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a per-client table that is small only while compressed."""
+    return df if is_surely_broadcastable(df) else df.hint("merge")
+
+
 def mean_file_bytes(source: DataFrame) -> float:
     """The average size of the files that a file source reads."""
     return estimated_bytes(source) / max(len(source._jdf.inputFiles()), 1)

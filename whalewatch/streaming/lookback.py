@@ -25,8 +25,8 @@ class LiveLookback:
     """A resolved source's aggregates per client, snapshot and window.
 
     Each delivery's sums per pane go to a stored ledger, which is many times smaller than the cells
-    they fan out to. The cells that a delivery reaches are then added up again from that ledger, so
-    the large table is only ever written to.
+    they fan out to. The cells that a delivery reaches are then added up again from that ledger,
+    which is cheaper than looking them up in the large table.
     """
 
     target: str
