@@ -8,11 +8,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _setup_lock = threading.Lock()
 
 
@@ -50,6 +53,63 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as Parquet in the shared folder and read it back.
+
+    Like `materialize`, this outlives any executor. The table is also compressed, has a known
+    size, and lets later scans skip rows and columns.
+    """
+    return _write_and_read(df, scratch_folder(df.sparkSession, purpose))
+
+
+class Workspace:
+    """Stores the intermediate tables of a job of many steps; see `workspace`."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like `stored`, for a table that nothing reads once the workspace has closed."""
+        return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new folder for intermediate tables, which is removed at the end of the block.
+
+    Inside the block, Spark frees each step's shuffle files as soon as the step has finished, so
+    a job needs the disk space of its largest step and not that of all its steps.
+    """
+    file_system, made_here = hadoop_path(spark, scratch_folder(spark, "workspace"))
+    file_system.mkdirs(made_here)
+    try:
+        with settings(spark, _RELEASE_SHUFFLE_FILES):
+            yield Workspace(made_here.toString())
+    finally:
+        file_system.delete(made_here, True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -83,13 +143,18 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON document that appears whole or not at all. The path must be new."""
+    write_file(spark, path, json.dumps(content, indent=1).encode())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file that appears whole or not at all. The path must be new."""
     file_system, location = hadoop_path(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(bytearray(json.dumps(content, indent=1), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.rename(draft, location):
