@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_catalog
-from tests.helpers import AS_IF_LARGE, FINANCE, settings, table
+from tests.helpers import AS_IF_LARGE, FINANCE, table
 from whalewatch.session import build_session
+from whalewatch.storage import settings
 
 
 @pytest.fixture(scope="session")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Mapping
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -63,21 +63,6 @@ def data_files(folder: Path) -> dict[str, set[str]]:
     return {part.name: {f.name for f in part.glob("*.parquet")} for part in folder.glob("*=*")}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a catalog folder as views."""
     with duckdb.connect() as connection:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -10,16 +11,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.helpers import in_order, rows_of, settings, table, write_files
+from tests.helpers import in_order, rows_of, table, write_files
 from whalewatch.functions.times import utc
+from whalewatch.queries.deposits import horizon_cutoff
 from whalewatch.sources.catalog import Catalog
 from whalewatch.sources.csv_files import export_predictions, read_client_lists
 from whalewatch.sources.database import export_query, read_query
-from whalewatch.sources.ingest import ingest_delivery, ingest_summary, load_folder
+from whalewatch.sources.ingest import describe_fields, ingest_delivery, ingest_summary, load_folder
 from whalewatch.sources.json_lines import audit_files, infer_types
 from whalewatch.sources.tables import load_table_set, stack_tables, write_table
-from whalewatch.storage import materialize, read_note, scratch_folder, write_note
+from whalewatch.storage import materialize, read_note, scratch_folder, settings, write_note
 
 ONE_OBJECT = [
     "{}",
@@ -100,7 +103,7 @@ def test_ingest_infers_types_and_replaces_its_tables(spark, delivery, tmp_path):
     assert list(catalog) == ["pay"]
     assert dict(catalog["pay"].dtypes) == {
         "a.b": "boolean",
-        "at": "string",
+        "at": "timestamp",
         "id": "bigint",
         "never": "string",
         "odd": "string",
@@ -113,8 +116,67 @@ def test_ingest_infers_types_and_replaces_its_tables(spark, delivery, tmp_path):
 
 
 def test_fields_are_found_in_lines_that_repeat_one(spark):
-    lines = table(spark, "line string", ('{"a": 1}',), ('{"b": 1, "b": 2}',), ('{"c": {"d": []}}',))
-    assert infer_types(lines) == {"a": "bigint", "b": "text", "c": "text"}
+    nested = '{"c": {"d": [], "d": 1}}'
+    lines = table(spark, "line string", ('{"a": 1}',), ('{"b": 1, "b": 2}',), (nested,))
+    assert infer_types(lines) == {"a": "bigint", "b": "bigint", "c": "text"}
+
+
+AWKWARD_NAMES = ["a", "_b", ".c", "2023-09-01T14:00", "%5Fb", "_x=1", "_metadata", "", "[d]* é:+%"]
+
+
+@pytest.mark.parametrize("max_files", [None, 99])
+def test_every_accepted_file_is_loaded_whatever_its_name(spark, tmp_path, max_files):
+    files = {f"pay/{name}.json": json.dumps({"n": n}) for n, name in enumerate(AWKWARD_NAMES)}
+    delivery = write_files(tmp_path / "delivery", files | {"pay/_cut.json": "{", "pay/_no.txt": ""})
+    verdicts = audit_files(table(spark, "file_path string, file_text string", *files.items()))
+    rows, rejected = load_folder(spark, f"{delivery}/pay", {"n": "bigint"}, str(tmp_path / "out"))
+    assert rows_of(rows, "file_path") == rows_of(verdicts.where("verdict = 'accepted'"), "file_path")
+    assert rows_of(rows) == sorted((path, n) for n, path in enumerate(files))
+    assert rows_of(rejected) == [("pay/_cut.json", 1)]
+    ingested = ingest_delivery(spark, delivery, str(tmp_path / "catalog"), max_files=max_files)
+    assert rows_of(ingest_summary(ingested)) == [("pay", "n", *[len(files)] * 3, 1)]
+
+
+def test_client_lists_are_read_whatever_their_names(spark, tmp_path):
+    files = {f"{name}.csv": f"client_id,note\n{n}," for n, name in enumerate(AWKWARD_NAMES)}
+    folder = write_files(tmp_path / "lists", files)
+    expected = sorted((f"lists/{name}", n, None) for n, name in enumerate(files))
+    assert rows_of(read_client_lists(spark, folder)) == expected
+    assert rows_of(read_client_lists(spark, f"{folder}/_b.csv")) == [("lists/_b.csv", 1, None)]
+
+
+def test_inference_takes_the_first_type_that_loses_no_value(spark, tmp_path):
+    early, late = "2023-09-01 14:00:00", "2023-10-29 01:30:00"
+    fields = {
+        "note": ("bigint", "1", "null"),
+        "Note": ("bigint", "-9223372036854775808", "2"),
+        "note_2": ("boolean", "true", "false"),
+        "huge": ("double", "1", "9223372036854775808"),
+        "round": ("double", "1.0", "1e2"),
+        "quoted": ("string", '"1"', "2"),
+        "at": ("timestamp", f'"{late} UTC"', f'"{early} UTC"'),
+        "unreal": ("string", f'"{early} UTC"', '"2023-02-30 00:00:00 UTC"'),
+        "finer": ("string", f'"{early}.5 UTC"', "null"),
+        "never": ("string", "null", "null"),
+        "": ("string", '""', "[1]"),
+    }
+    lines = (", ".join(f'"{name}": {row[no]}' for name, row in fields.items()) for no in (1, 2))
+    delivery = write_files(tmp_path / "in", {"t/1.json": "\n".join(f"{{{x}}}" for x in lines)})
+    report = describe_fields(ingest_delivery(spark, delivery, str(tmp_path / "catalog")))
+    assert rows_of(report, "column_name", "data_type", "non_null") == sorted(
+        (name, kind, 2 - values.count("null")) for name, (kind, *values) in fields.items()
+    )
+    assert rows_of(report.dropna(), "earliest", "latest") == [(utc(early), utc(late))]
+    stored = Catalog(spark, str(tmp_path / "catalog"))["t"]
+    assert rows_of(stored, "Note", "note_3") == [(-(2**63), 1), (2, None)]
+
+
+def test_time_based_jobs_run_on_an_inferred_catalog(spark, tmp_path):
+    line = json.dumps({"client_id": 1, "timestamp_hour": "2023-09-01 14:00:00 UTC"})
+    delivery = write_files(tmp_path / "in", {"finance_hourly/1.json": line})
+    ingest_delivery(spark, delivery, str(tmp_path / "catalog"))
+    cutoffs = horizon_cutoff(spark, str(tmp_path / "catalog"))
+    assert (1, "ftd_2w", utc("2023-09-15 14:00")) in rows_of(cutoffs)
 
 
 def test_ingest_can_stop_at_the_first_files(spark, delivery, tmp_path):
@@ -136,6 +198,9 @@ def test_client_lists_keep_every_record(spark, tmp_path):
         "#x,kept\n": (None, "kept"),
         "5.5,\r\n": (None, None),
         ",no id\n": (None, "no id"),
+        '7,"ends in CR\r"\n': (7, "ends in CR\r"),
+        '8,"both\r"\r\n': (8, "both\r"),
+        '9,5" disk\n': (9, '5" disk'),
         '"6",last': (6, "last"),
     }
     files = {
@@ -198,17 +263,32 @@ def database(spark, finance):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     connection = {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}
     rows = finance.unionByName(table(spark, "deposit_eur double", (1.5,)), allowMissingColumns=True)
-    rows.write.format("jdbc").options(**connection, dbtable="payments").save()
+    wall_clock = F.expr("timestampadd(MICROSECOND, unix_micros(timestamp_hour), TIMESTAMP_NTZ '1970')")
+    zoneless = rows.withColumn("timestamp_hour", wall_clock)
+    zoneless.write.format("jdbc").options(**connection, dbtable="payments").save()
     return connection, rows
 
 
-@pytest.mark.parametrize("split_column", [None, '"client_id"', '"timestamp_hour"'])
+@pytest.mark.parametrize("split_column", [None, '"client_id"', '"timestamp_hour"', '"deposit_eur"'])
 def test_a_query_gives_the_same_rows_however_it_is_split(spark, database, split_column):
     connection, rows = database
     sql = 'SELECT * FROM payments WHERE "deposit_eur" > 0;'
     result = read_query(spark, sql, connection, split_column, connections=2)
     assert rows_of(result) == rows_of(rows.where("deposit_eur > 0"))
-    assert result.rdd.getNumPartitions() == (2 if split_column else 1)
+    assert result.select(F.spark_partition_id()).distinct().count() == 2
+    assert read_query(spark, sql, connection, split_column, 1).rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("machine_zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_exported_times_do_not_depend_on_the_zone_of_the_machine(spark, database, machine_zone):
+    connection, rows = database
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(machine_zone))
+    try:
+        assert rows_of(read_query(spark, "SELECT * FROM payments", connection)) == rows_of(rows)
+    finally:
+        zones.setDefault(before)
 
 
 def test_exports_are_named_by_time_and_never_replaced(spark, database, tmp_path):

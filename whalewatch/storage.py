@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import atexit
 import json
+import logging
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _setup_lock = threading.Lock()
@@ -47,19 +50,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """Where a job stores its result: at `target`, or for a trial run in a new scratch folder."""
+    folder = target or scratch_folder(spark, purpose)
+    _log.info("storing %s at %s", purpose, folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write `df` as Parquet in the shared folder and read it back.
 
     Like `materialize`, this outlives any executor. The table is also compressed, has a known
     size, and lets later scans skip rows and columns.
     """
-    return _write_and_read(df, scratch_folder(df.sparkSession, purpose))
+    return _write_and_read(df, scratch_folder(df.sparkSession, purpose), partition_by)
 
 
 class Workspace:
@@ -68,9 +78,9 @@ class Workspace:
     def __init__(self, folder: str) -> None:
         self._folder = folder
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Like `stored`, for a table that nothing reads once the workspace has closed."""
-        return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
 
 
 @contextmanager
@@ -105,8 +115,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

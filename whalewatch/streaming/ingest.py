@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from whalewatch.sources.file_names import awkward_files, copy_to_plain_names, literal_path
 from whalewatch.sources.json_lines import (
     LINE_OPTIONS,
+    SUFFIX,
     as_lines,
     compacted,
     screen_files,
@@ -29,10 +31,26 @@ class ExportIngest:
     def start(
         self, spark: SparkSession, landing: str, trigger: Trigger | None = None
     ) -> StreamingQuery:
-        """Watch the folder `landing`. Files must appear there whole, as after a rename."""
+        """Watch the folder `landing`. Files must appear there whole, as after a rename.
+
+        Files under names that Spark cannot read are copied to a second watched folder, at the start
+        and with every micro-batch.
+        """
+        staging = f"{self.target}/renamed"
+
+        def copy_awkward_files() -> None:
+            copy_to_plain_names(spark, awkward_files(spark, landing, SUFFIX), staging)
+
+        def handle(lines: DataFrame, batch_id: int) -> None:
+            self.apply(lines, batch_id)
+            copy_awkward_files()
+
+        copy_awkward_files()
         # By default Spark overlooks files dated a week before the newest one it has seen.
-        source = spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d").text(landing)
-        return for_each_delivery(as_lines(source), self.apply, f"{self.target}/checkpoint", trigger)
+        reader = spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d")
+        landed, copied = (reader.text(path) for path in (landing, f"{literal_path(staging)}/*/*"))
+        lines = as_lines(landed).union(as_lines(copied))
+        return for_each_delivery(lines, handle, f"{self.target}/checkpoint", trigger)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Store one micro-batch, which holds whole files."""
