@@ -144,7 +144,10 @@ def test_the_feature_array_holds_the_feature_columns(spark, awkward):
 
     wide = cells.widen(cells.pack_cells(found, keys, 7), cells.in_array_order(features))
     arrays = cells.pack_cells(found, keys, 7, cells.cell_values(sources))
-    expected = [(client, day, [v or 0 for v in values]) for client, day, *values in rows_of(wide)]
+    expected = [
+        (client, day, [0 if v is None else v + (v >= 0) for v in values])
+        for client, day, *values in rows_of(wide)
+    ]
     assert expected
     assert rows_of(arrays.select(*keys, cells.feature_array(features))) == expected
 
@@ -181,3 +184,22 @@ def test_pruning_can_ignore_later_rows(spark):
     sources = resolve_sources({"t": df}, [ActivitySource("s", "t")])
     assert drop_correlated({"t": df}, sources)[0].numeric_columns == ["x", "y"]
     assert drop_correlated({"t": df}, sources, until=utc("2022-01-01"))[0].numeric_columns == ["x"]
+
+
+def test_moments_merged_per_client_give_the_same_correlations(spark, tiny, as_if_large):
+    bets = Catalog(spark, tiny)["bets_hourly"]
+    columns = {"bets": ["stake_eur", "bet_count", "win_eur", "tax_eur"]}
+    even = bets.where("client_id % 2 = 0")
+    merged = correlations({"bets": bets}, columns, even.select("client_id").distinct())
+    direct = rows_of(correlations({"bets": even}, columns))
+    assert rows_of(merged) == [(*row, r and pytest.approx(r)) for *row, r in direct]
+
+
+def test_hourly_sums_keep_events_on_the_right_side_of_every_edge(spark, as_if_large):
+    anchor, day = utc("2021-03-10 07:00"), timedelta(days=1)
+    nudges = (-timedelta(minutes=30), -TICK, timedelta(), TICK, timedelta(minutes=30))
+    times = [edge + nudge for edge in (anchor - day, anchor) for nudge in nudges]
+    events = deposit_events(spark, [(1, at, 2**no) for no, at in enumerate(times)])
+    anchors = table(spark, "client_id bigint, ftd timestamp", (1, anchor))
+    found = lifecycle_cells(events, anchors, CutoffWindows([Horizon("ftd", 0)], {"day": day}))
+    assert rows_of(found, "total_0", "count_0") == [(100 * sum(2**no for no in range(2, 8)), 6)]

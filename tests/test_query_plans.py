@@ -6,9 +6,15 @@ import re
 
 from tests.helpers import plan_of
 from whalewatch import presets
+from whalewatch.features.calendar import calendar_panes
+from whalewatch.features.cells import activity_events
+from whalewatch.features.lifecycle import lifecycle_cells
 from whalewatch.features.measures import resolve_sources
 from whalewatch.features.tables import packed_calendar_rows
+from whalewatch.models.datasets import lifecycle_model_table
+from whalewatch.operators.anchors import client_anchors
 from whalewatch.operators.cohorts import registered_clients
+from whalewatch.operators.correlation import correlations
 from whalewatch.queries import deposits, distributions, features
 from whalewatch.sources.catalog import standard_catalog
 
@@ -18,6 +24,19 @@ def tree_and_details(df) -> list[str]:
     return plan_of(df).split("\n\n", 1)
 
 
+def weekly_rows(catalog, sources, clients):
+    panes = calendar_panes(activity_events(catalog, sources), features.WEEKLY_LOOKBACK)
+    return packed_calendar_rows(panes, clients, features.WEEKLY_LOOKBACK)
+
+
+def assert_scanned_once_and_summed_first(df, tables) -> None:
+    tree, details = tree_and_details(df)
+    scans = {name: details.count(f"{name}.parquet") for name in presets.ACTIVITY_TABLES}
+    assert scans == {name: int(name in tables) for name in presets.ACTIVITY_TABLES}
+    below_first_shuffle = tree[: tree.index("Scan parquet")].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in below_first_shuffle.splitlines()[1]
+
+
 def test_all_snapshots_and_windows_take_one_pruned_scan(spark, tiny):
     tree, details = tree_and_details(features.segmented_lookback_features(spark, tiny))
     assert (tree.count("Scan parquet"), tree.count("Exchange")) == (1, 2)
@@ -34,9 +53,7 @@ def test_the_wide_table_scans_each_activity_table_once(spark, tiny, as_if_large)
     catalog = standard_catalog(spark, tiny)
     sources = resolve_sources(catalog, presets.ACTIVITY_SOURCES)
     clients = registered_clients(catalog["client_details"])
-    tree, details = tree_and_details(
-        packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK)
-    )
+    tree, details = tree_and_details(weekly_rows(catalog, sources, clients))
     assert [details.count(f"{name}.parquet") for name in presets.ACTIVITY_TABLES] == [1] * 5
     assert not any(node in tree for node in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
 
@@ -46,7 +63,7 @@ def test_skewed_rows_are_summed_before_their_first_shuffle(spark, tiny, as_if_la
     sources = resolve_sources(catalog, [presets.FINANCE])
     clients = registered_clients(catalog["client_details"])
     for df in (
-        packed_calendar_rows(catalog, sources, clients, features.WEEKLY_LOOKBACK),
+        weekly_rows(catalog, sources, clients),
         deposits.first_exceedance(spark, tiny),
     ):
         lines = plan_of(df, "simple").splitlines()
@@ -71,3 +88,25 @@ def test_anchors_keep_two_rows_per_client_before_the_shuffle(spark, tiny):
 def test_a_day_filter_reaches_the_scan(spark, tiny):
     _, details = tree_and_details(distributions.balance_histogram(spark, tiny))
     assert "GreaterThanOrEqual(kpi_date" in details and "client_id" not in details
+
+
+def test_lifecycle_features_take_one_pass_when_clients_cannot_be_broadcast(spark, tiny, as_if_large):
+    catalog = standard_catalog(spark, tiny)
+    events = activity_events(catalog, resolve_sources(catalog, presets.ACTIVITY_SOURCES))
+    cells = lifecycle_cells(events, client_anchors(catalog["finance_hourly"]), features.UP_TO_CUTOFFS)
+    assert_scanned_once_and_summed_first(cells, presets.ACTIVITY_TABLES)
+    assert plan_of(cells).count("GreaterThanOrEqual(timestamp_hour") == 4
+
+
+def test_correlations_take_one_pass_when_clients_cannot_be_broadcast(spark, tiny, as_if_large):
+    catalog = standard_catalog(spark, tiny)
+    sources = resolve_sources(catalog, presets.ACTIVITY_SOURCES)
+    columns = {source.table: source.numeric_columns for source in sources}
+    measured = correlations(catalog, columns, registered_clients(catalog["client_details"]))
+    assert_scanned_once_and_summed_first(measured, presets.HOURLY_TABLES)
+
+
+def test_a_fit_reads_only_its_own_horizon(spark, tiny):
+    table = lifecycle_model_table(standard_catalog(spark, tiny), presets.HORIZONS, [presets.FINANCE])
+    plan = plan_of(table.where("horizon = 'ftd_2w'").rows)
+    assert re.search(r"PartitionFilters: \[.*horizon#\d+ = ftd_2w", plan)

@@ -11,11 +11,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, in_order, plan_of, rows_of, settings, table
+from tests.helpers import AS_IF_LARGE, in_order, plan_of, rows_of, table
+from whalewatch.operators import skew
 from whalewatch.operators.ordered import accumulate, nulls_last, number_rows
 from whalewatch.operators.quantiles import exact_quantiles, group_quantile_floors
 from whalewatch.operators.skew import HOT_KEY_SETTING, hot_key_test, join_lookup
 from whalewatch.sources.tables import write_table
+from whalewatch.storage import settings
 
 
 def interpolated(values, share):
@@ -117,7 +119,11 @@ def test_hot_keys_are_found_from_a_probe(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_join_equals_a_plain_join(spark, skewed_rows, as_if_large, how):
+@pytest.mark.parametrize("listed_keys", [skew.MAX_LISTED_KEYS, 0])
+def test_a_lookup_join_equals_a_plain_join(
+    spark, skewed_rows, as_if_large, monkeypatch, how, listed_keys
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
     facts = table(spark, "key bigint, step bigint, value bigint", *skewed_rows)
     lookup = table(spark, "key int, name string", *((k, f"n{k}") for k in [None, *range(1, 60, 2)]))
     joined = join_lookup(facts, lookup, ["key"], how)
@@ -132,3 +138,18 @@ def test_a_lookup_is_broadcast_by_its_measured_size(spark, tmp_path, keys, is_br
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         joined = join_lookup(spark.range(1000).toDF("key"), lookup, ["key"])
         assert ("BroadcastHashJoin" in plan_of(joined, "simple")) == is_broadcast
+
+
+def test_hot_keys_too_many_to_list_are_still_split(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
+    facts = spark.range(3000).selectExpr("id % 3 AS key", "id")
+    assert facts.where(hot_key_test(facts, ["key"])).count() == 3000
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(facts, spark.range(3).toDF("key"), ["key"])
+        per_key_and_task = Counter(rows_of(joined.select("key", F.spark_partition_id())))
+    assert per_key_and_task.total() == 3000 and max(per_key_and_task.values()) < 600
+
+
+def test_heavy_rows_make_a_key_hot(spark, as_if_large):
+    df = spark.range(100).selectExpr("id AS key")
+    assert rows_of(df.where(hot_key_test(df, ["key"], F.expr("if(key = 7, 30, 1)")))) == [(7,)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from whalewatch.features.cells import attach_cells, per_segment, segment_columns
 from whalewatch.features.measures import sum_partials
 from whalewatch.functions.literals import literal_rows
-from whalewatch.functions.times import in_range, micros, utc
+from whalewatch.functions.times import in_range, micros, period_number, utc
 from whalewatch.sizing import fan_out_partitions
 
 Span = tuple[timedelta, timedelta]
@@ -68,6 +68,12 @@ class SnapshotWindows:
         """Whether a time lies between the first window's start and the last one's end."""
         return in_range(column, self._earliest, self._latest)
 
+    def covers_pane(self, period: timedelta) -> Column:
+        """`covers` for panes that are stored by their `period` number, so that scans skip folders."""
+        first, last = F.lit(micros(self._earliest)), F.lit(micros(self._latest) - 1)
+        periods = (period_number(end, period) for end in (first, last))
+        return F.col("period").between(*periods) & F.col("pane").between(first, last)
+
     def pane(self, column: str) -> Column:
         """The start of a time's pane, in microseconds: the nearest window edge at or before it."""
         edges = (self._instants[0] + offset for span in self._offsets for offset in span)
@@ -101,31 +107,35 @@ class SnapshotWindows:
         kept = [name for name in panes.columns if name != "pane"]
         return rows.select(*kept, F.timestamp_micros("_instant").alias("as_of"), "window_no")
 
-    def at_each_date(self, clients: DataFrame, packed: DataFrame) -> DataFrame:
+    def at_each_date(
+        self, clients: DataFrame, packed: DataFrame, date_groups: int = 1, client_groups: int = 1
+    ) -> DataFrame:
         """Each row of `clients` at every snapshot, with `as_of` and its `cells` from `packed`.
 
-        Most clients are idle at most snapshots. They are repeated only after the join, so those
-        rows are never shuffled for it. A client's history has at most one entry per snapshot.
+        Most clients are idle at most snapshots. They are repeated only after the last shuffle, from
+        a history that has at most one entry per snapshot. For a writer that makes a file per task
+        and date, the work can first be dealt out to `date_groups` times `client_groups` tasks.
         """
         histories = packed.groupBy("client_id").agg(
             F.expr("map_from_entries(collect_list((as_of, cells))) AS cells")
         )
+        rows, dates = attach_cells(clients, histories), self._date_array
+        if date_groups * client_groups > 1:
+            size = math.ceil(len(self.dates) / date_groups)
+            groups = math.ceil(len(self.dates) / size)
+            dates = f"slice({self._date_array}, _group * {size} + 1, {size})"
+            group_of_date = f"(array_position({self._date_array}, day) - 1) div {size}"
+            task = f"int(_group * {client_groups} + pmod(xxhash64(client_id), {client_groups}))"
+            rows = (
+                rows.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS _group")
+                .withColumn("cells", F.expr(f"map_filter(cells, (day, _) -> {group_of_date} = _group)"))
+                .repartitionById(groups * client_groups, F.expr(task))
+            )
         profile = clients.drop("client_id").columns
-        return (
-            attach_cells(clients, histories)
-            .selectExpr("*", f"explode({self._date_array}) AS as_of")
-            .select("client_id", "as_of", *profile, F.expr("cells[as_of] AS cells"))
+        return rows.selectExpr("*", f"explode({dates}) AS as_of").select(
+            "client_id", "as_of", *profile, F.expr("cells[as_of] AS cells")
         )
 
-    def in_even_parts(self, rows: DataFrame, parts: int) -> DataFrame:
-        """Cut the result of `at_each_date` into equal parts that each touch the fewest dates.
-
-        All snapshots are the same size, so this needs none of a range partitioner's sampling.
-        """
-        date_no = f"array_position({self._date_array}, as_of) - 1"
-        place = f"({date_no}) * {parts} + pmod(xxhash64(client_id), {parts})"
-        return rows.repartitionById(parts, F.expr(f"int(({place}) div {len(self.dates)})"))
-
     @property
     def _date_array(self) -> str:
         return f"array({', '.join(f'timestamp_micros({at}L)' for at in self._instants)})"
@@ -149,12 +159,9 @@ def panes_in_windows(
     return windows.fan_out(per_segment(panes.sortWithinPartitions("client_id")))
 
 
-def calendar_cells(
-    events: DataFrame, windows: SnapshotWindows, clients: DataFrame | None = None
-) -> DataFrame:
-    """The cells of `events` per client and `as_of`, optionally for the given clients alone."""
-    panes = calendar_panes(events, windows)
-    return sum_partials(panes_in_windows(panes, windows, clients), *CELL_KEYS)
+def calendar_cells(events: DataFrame, windows: SnapshotWindows) -> DataFrame:
+    """The cells of `events` per client and `as_of`."""
+    return sum_partials(panes_in_windows(calendar_panes(events, windows), windows), *CELL_KEYS)
 
 
 def trailing_cells(events: DataFrame, now: datetime, lengths: Mapping[str, timedelta]) -> DataFrame:

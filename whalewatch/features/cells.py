@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from whalewatch.features.measures import ActivitySource, Measure, partial_columns
 from whalewatch.functions.literals import quoted
+from whalewatch.functions.numbers import zero_if_missing
 from whalewatch.operators.relational import union_by_name
 
 
@@ -207,11 +208,11 @@ def widen(packed: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def cell_values(sources: Sequence[ActivitySource]) -> Column:
-    """The payload for `feature_array`: a cell's finished aggregates, with 0 for null."""
+    """The payload for `feature_array`: a cell's finished aggregates, through `zero_if_missing`."""
 
     def values(source: ActivitySource) -> str:
         return ", ".join(
-            f"coalesce(double({measure.result(aggregate, slot)}), 0D)"
+            zero_if_missing(measure.result(aggregate, slot))
             for slot, measure in enumerate(source.measures)
             for aggregate in measure.aggregates
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from whalewatch.features.cells import name_at, per_segment, segment_columns
 from whalewatch.features.measures import sum_partials
 from whalewatch.functions.literals import literal_rows
 from whalewatch.functions.numbers import floor_div
-from whalewatch.functions.times import micros
-from whalewatch.operators.anchors import Horizon
+from whalewatch.functions.times import micros, on_hour_grid
+from whalewatch.operators.anchors import Horizon, hourly_extent
 from whalewatch.operators.skew import join_lookup
 from whalewatch.sizing import fan_out_partitions
 
@@ -39,10 +40,15 @@ class CutoffWindows:
         offsets = [horizon.offset for horizon in horizons]
         self._tick = math.gcd(*map(micros, offsets + self._lengths)) or 1
 
-    def locate(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
-        """The rows whose `event_time` can be in a window, with their `pane_columns`."""
+    def locate(self, rows: DataFrame, anchors: DataFrame, are_events: bool = False) -> DataFrame:
+        """The rows whose `event_time` can be in a window, with their `pane_columns`.
+
+        Rows that `are_events` may come back already summed, if they had to be shuffled.
+        """
+        condense = partial(self._hourly_sums, rows) if are_events else None
+        own_anchors = anchors.select("client_id", *self._anchors)
         return (
-            join_lookup(rows, anchors.select("client_id", *self._anchors), ["client_id"])
+            join_lookup(rows, own_anchors, ["client_id"], condense=condense)
             .withColumns(dict(zip(self.pane_columns, map(self._position, self._anchors))))
             .where(F.coalesce(*self.pane_columns).isNotNull())
         )
@@ -76,6 +82,20 @@ class CutoffWindows:
         names = name_at((horizon.name for horizon in self.horizons), "horizon_no")
         return df.withColumn("horizon_no", names).withColumnRenamed("horizon_no", "horizon")
 
+    def _hourly_sums(self, events: DataFrame, anchors: DataFrame) -> DataFrame | None:
+        """The events within reach of any anchor, summed per hour if no window edge cuts an hour.
+
+        That leaves even the busiest client a bounded number of rows per year.
+        """
+        extent = None if self._tick % micros(timedelta(hours=1)) else hourly_extent(anchors)
+        if extent is None:
+            return None
+        offsets = [horizon.offset for horizon in self.horizons]
+        reach = (extent[0] + micros(min(offsets) - max(self._lengths)), extent[1] + micros(max(offsets)))
+        in_reach = F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in reach))
+        hour = on_hour_grid("event_time").alias("event_time")
+        return sum_partials(events.where(in_reach), "client_id", *segment_columns(events), hour)
+
     def _position(self, anchor: str) -> Column:
         """An event's position from an anchor; null beyond the reach of that anchor's windows."""
         offsets = [horizon.offset for horizon in self.horizons if horizon.anchor == anchor]
@@ -86,7 +106,7 @@ class CutoffWindows:
 
 def lifecycle_cells(events: DataFrame, anchors: DataFrame, windows: CutoffWindows) -> DataFrame:
     """The cells of `events` per client of `anchors` and `horizon`."""
-    located = windows.locate(events, anchors)
+    located = windows.locate(events, anchors, are_events=True)
     panes = sum_partials(located, "client_id", *segment_columns(events), *windows.pane_columns)
     by_client = panes.repartition(fan_out_partitions(events), "client_id")
     in_windows = windows.fan_out(per_segment(by_client.sortWithinPartitions("client_id")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,12 @@ class ActivitySource:
     slice_flags: tuple[str, ...] = ()
     measures: tuple[Measure, ...] = ()
 
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> ActivitySource:
+        """The source whose `dataclasses.asdict` was stored as JSON."""
+        fields = {key: tuple(v) if isinstance(v, list) else v for key, v in note.items()}
+        return cls(**fields | {"measures": tuple(Measure(**each) for each in note["measures"])})
+
     def resolved(self, df: DataFrame) -> ActivitySource:
         """This source with the measures that the schema of `df` offers, in table order."""
         skipped = {*self.excluded, *self.counted, *self.slice_flags}

@@ -37,6 +37,15 @@ def percentage(part: str, whole: Column | str) -> Column:
     return F.try_divide(F.col(part) * 100.0, whole)
 
 
+def zero_if_missing(value: str) -> str:
+    """SQL for a number as trees see it: 0 if it is null or NaN, and never 0 otherwise.
+
+    Values from 0 up are raised by 1. That keeps their order, tells a real zero from a missing
+    value, and leaves vectors of mostly missing values sparse.
+    """
+    return f"nanvl(coalesce(double({value}) + int(double({value}) >= 0), 0D), 0D)"
+
+
 def edges_below(column: str, edges: Sequence[float]) -> Column:
     """How many of the ascending `edges` lie strictly below a non-null value.
 

@@ -67,6 +67,18 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(day_no.cast("int"))
 
 
+def period_number(epoch_micros: Column, length: timedelta) -> Column:
+    """The number of the period that holds an instant, counting equal periods from the epoch."""
+    return floor_div(epoch_micros, micros(length))
+
+
+def on_hour_grid(time: Column | str) -> Column:
+    """A time as it compares with full hours: itself if it is one, else the middle of its hour."""
+    hour = micros(timedelta(hours=1))
+    past = F.pmod(F.unix_micros(time), F.lit(hour))
+    return F.timestamp_micros(F.unix_micros(time) + F.when(past > 0, hour // 2 - past).otherwise(0))
+
+
 def utc_month(time: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_date(time), "month")

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whalewatch.functions.times import shifted
+from whalewatch.functions.times import micros, shifted
 from whalewatch.operators.ordered import first_rows, nulls_last
 from whalewatch.operators.skew import join_lookup
 
@@ -63,6 +63,15 @@ def client_anchors(finance: DataFrame) -> DataFrame:
     )
 
 
+def hourly_extent(anchors: DataFrame) -> tuple[int, int] | None:
+    """The first and last of all anchors in epoch microseconds, provided all are full hours."""
+    times = F.array(*(F.unix_micros(name) for name in ANCHORS if name in anchors.columns))
+    is_full_hour = F.col("at") % micros(timedelta(hours=1)) == 0
+    each = anchors.select(F.explode(times).alias("at"))
+    first, last, is_hourly = each.agg(F.min("at"), F.max("at"), F.bool_and(is_full_hour)).first()
+    return (first, last) if is_hourly else None
+
+
 def horizon_cutoffs(anchors: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
     """One row per row of `anchors` and horizon, with `horizon` and `cutoff` for the anchors."""
     cutoffs = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from whalewatch.storage import materialize
 HOT_KEY_SETTING = "spark.whalewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the largest 2,000 holds under 0.05% of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 2_000
+# With more hot keys than this, all keys take a route that is fit for hot ones.
+MAX_LISTED_KEYS = 2_000
 
 # A key with a tenth of the hot row count is still hot if it holds this share of the table.
 _DOMINANT_SHARE = 0.2
@@ -33,42 +33,34 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null predicate that is true for the hot keys of `df`, or None if it has none.
+def hot_key_test(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
+    """A never-null predicate that is true for all hot keys of `df`, or None if it has none.
 
-    Key sizes are estimated from a probe of the key columns, as a range partitioner does.
-    Callers use the answer only to choose between two exact routes for a key's rows, so a
-    misjudged key costs time and never changes a result.
+    Key sizes are estimated from a probe of the key columns, as a range partitioner does; a row
+    counts as `weight` rows. Callers use the answer only to choose between two exact routes for a
+    key's rows, so a misjudged key costs time and never changes a result. If there are too many hot
+    keys to list, the predicate is true for every key.
     """
-    limit = hot_key_rows(df.sparkSession)
-    probe_rate = min(1.0, _PROBE_HITS / (limit / 10))
-    fingerprint = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-    # The rollup adds the size of the whole table, under a null fingerprint.
-    sizes = dict(
-        df.select(*keys)
-        .sample(probe_rate, seed=0)
-        .select(fingerprint.alias("fingerprint"))
-        .rollup("fingerprint")
-        .agg((F.count("*") / probe_rate).alias("size"))
-        .where(F.col("size") > limit / 10)
-        .orderBy(F.desc("size"))
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
-    least = min(limit, sizes.pop(None, 0) * _DOMINANT_SHARE)
-    hot = [key for key, size in sizes.items() if size > least]
-    return fingerprint.isin(hot) if hot else None
+    hot = _hot_fingerprints(df, keys, weight)
+    if len(hot) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return _fingerprint(df, keys).isin(hot) if hot else None
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condense: Callable[[DataFrame], DataFrame | None] | None = None,
 ) -> DataFrame:
     """Join skewed `facts` to a `lookup` of any size that has at most one row per key.
 
     A lookup within the session's broadcast limit goes to the facts, and skew does not matter.
-    Beyond it, the rows of hot keys stay where they are and meet a broadcast of just their lookup
-    rows, at most `MAX_HOT_KEYS` of them, while all other rows take a shuffle join. `facts` can be
-    read more than once.
+    Beyond it, `condense` is given the lookup and may return the facts summed to a bounded number
+    of rows per key, which are then read once and take a plain shuffle join. Failing that, the rows
+    of hot keys stay where they are and meet a broadcast of just their lookup rows, or are salted
+    if there are too many such keys; `facts` is then read more than once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps only rows of the facts, so it cannot be {how!r}")
@@ -81,8 +73,46 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), keys, how)
     # Where a task's share of the lookup is that small, hashing it spares sorting the facts.
     strategy = "shuffle_hash" if size <= limit * shuffle_partitions(facts.sparkSession) else "merge"
-    is_hot = hot_key_test(facts, keys)
-    if is_hot is None:
+    condensed = condense(lookup) if condense else None
+    if condensed is not None:
+        return condensed.join(lookup.hint(strategy), keys, how)
+    hot = _hot_fingerprints(facts, keys)
+    if not hot:
         return facts.join(lookup.hint(strategy), keys, how)
-    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(lookup.hint(strategy), keys, how).unionByName(hot)
+    if len(hot) > MAX_LISTED_KEYS:
+        return _salted_join(facts, lookup, keys, how)
+    is_hot = _fingerprint(facts, keys).isin(hot)
+    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return facts.where(~is_hot).join(lookup.hint(strategy), keys, how).unionByName(in_place)
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread every key's rows by their content, and copy its lookup row to wherever they fall."""
+    content = F.xxhash64(F.struct("*").cast("string"))
+    salted = facts.withColumn("_salt", F.pmod(content, F.lit(shuffle_partitions(facts.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
+
+
+def _hot_fingerprints(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> list[int]:
+    """The hot keys, largest first, up to one more than can be listed."""
+    limit = hot_key_rows(df.sparkSession)
+    probe_rate = min(1.0, _PROBE_HITS / (limit / 10))
+    weight = F.lit(1) if weight is None else weight
+    # The rollup adds the size of the whole table, under a null fingerprint.
+    sizes = dict(
+        df.select(_fingerprint(df, keys).alias("fingerprint"), weight.alias("weight"))
+        .sample(probe_rate, seed=0)
+        .rollup("fingerprint")
+        .agg((F.sum("weight") / probe_rate).alias("size"))
+        .where(F.col("size") > limit / 10)
+        .orderBy(F.desc("size"))
+        .limit(MAX_LISTED_KEYS + 2)
+        .collect()
+    )
+    least = min(limit, sizes.pop(None, 0) * _DOMINANT_SHARE)
+    return [key for key, size in sizes.items() if size > least]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.functions.money import cents, euros, sum_cents
-from whalewatch.functions.times import TIME_SCALES, period_label, periods, utc_month
-from whalewatch.operators.anchors import ANCHORS, Horizon
+from whalewatch.functions.times import TIME_SCALES, on_hour_grid, period_label, periods, utc_month
+from whalewatch.operators.anchors import ANCHORS, Horizon, hourly_extent
 from whalewatch.operators.skew import join_lookup
 
 
@@ -59,8 +59,13 @@ def cutoff_deposits(
         )
         for horizon in horizons
     ]
+
+    def by_hour(anchors: DataFrame) -> DataFrame | None:
+        hours = deposits.groupBy("client_id", on_hour_grid("timestamp_hour").alias("timestamp_hour"))
+        return hours.agg(F.sum("amount").alias("amount")) if hourly_extent(anchors) else None
+
     return (
-        join_lookup(deposits, anchors, ["client_id"])
+        join_lookup(deposits, anchors, ["client_id"], condense=by_hour)
         .groupBy("client_id", *ANCHORS)
         .agg(F.sum("amount").alias("deposit_cents"), F.array(*cutoffs).alias("cutoffs"))
         .drop(*ANCHORS)

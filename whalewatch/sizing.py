@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from whalewatch.functions.literals import quoted
 
 _MIB = 2**20
-# Stored bytes per task before a fan-out, after which the task's sums still fit in its memory.
-_FAN_OUT_BYTES = 3 * _MIB
-# A stage gets at most this many times the session's shuffle partitions.
-_MAX_WIDENING = 16
+# Stored rows grow about this much when they fan out to windows.
+_FAN_OUT_GROWTH = 16
 _SMALL_BYTES_PER_CORE = 16 * _MIB
 # Estimates come from file sizes, and rows in memory can be this many times larger.
 _COMPRESSION = 20
@@ -55,16 +53,25 @@ def measured_bytes(df: DataFrame) -> int:
 def partitions_for(spark: SparkSession, work: int, per_task: int) -> int:
     """The multiple of the session's shuffle partitions that gives each task about its share."""
     base = shuffle_partitions(spark)
-    return base * min(work // (base * per_task) + 1, _MAX_WIDENING)
+    return base * (work // (base * per_task) + 1)
 
 
 def fan_out_partitions(df: DataFrame) -> int:
     """The partition count for a shuffle after which the rows of `df` multiply.
 
     Adaptive execution sizes partitions by the bytes shuffled, and would leave far too few tasks
-    for the work that follows. It leaves an explicit count alone.
+    for the work that follows. It leaves an explicit count alone. That count follows the size of
+    the files behind `df` without a ceiling, so that tasks keep to the session's advisory size.
     """
-    return partitions_for(df.sparkSession, estimated_bytes(df), _FAN_OUT_BYTES)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    files = (scan.stats().sizeInBytes() for scan in scans if scan.nodeName().endswith("Relation"))
+    spark = df.sparkSession
+    advisory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    )
+    per_task = max(advisory // _FAN_OUT_GROWTH, _MIB)
+    return partitions_for(spark, sum(int(str(size)) for size in files), per_task)
 
 
 def is_small(df: DataFrame) -> bool:
