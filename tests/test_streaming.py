@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import FINANCE, rows_of, table, write_files
 from whalewatch import presets
+from whalewatch.features.cells import activity_events
+from whalewatch.features.tables import DEPOSITS
 from whalewatch.functions.times import utc
 from whalewatch.operators.anchors import client_anchors
 from whalewatch.operators.crossings import first_crossings
@@ -27,6 +32,11 @@ def forget_commit(target, batch_id):
         marker.unlink()
 
 
+def versions_in(files) -> set[tuple[int, int]]:
+    """The batch and part of each file of a keyed table."""
+    return {tuple(map(int, re.search(r"batch_id=(\d+)/part=(\d+)", f).groups())) for f in files}
+
+
 def follow(job, rows, tmp_path):
     """Deliver rows in three shuffled parts with a restart after each, and replay the second."""
     spark, landing = rows.sparkSession, str(tmp_path / "landing")
@@ -100,18 +110,64 @@ def test_files_are_loaded_once_and_broken_ones_set_aside(spark, tmp_path):
     assert rows_of(job.rejected_files(spark)) == [("pay/b.json", 1)]
 
 
-def test_a_keyed_table_reads_only_since_its_last_full_copy(spark, tmp_path):
+def test_landed_files_are_loaded_once_whatever_their_names(spark, tmp_path):
+    job = ExportIngest(str(tmp_path), {"n": "bigint"})
+    names = ["_a.json", "b.json", ".c.json", "2023-09-01T14:00.json"]
+    for n, name in enumerate(names):
+        job.start(spark, write_files(tmp_path / "pay", {name: f'{{"n": {n}}}'})).awaitTermination()
+    assert rows_of(job.read(spark)) == sorted((f"pay/{name}", n) for n, name in enumerate(names))
+
+
+def test_a_keyed_table_merges_only_the_full_parts_that_a_batch_touches(spark, tmp_path):
     schema = "key bigint, value bigint"
-    keyed = KeyedTable(BatchFolders(str(tmp_path), schema), ["key"], full_copy_every=3)
+    keyed = KeyedTable(str(tmp_path), "key bigint", "value bigint", F.col("key") % 2, max_versions=2)
     assert keyed.read(spark).isEmpty()
-    current = {}
-    for batch_id, change in enumerate([{1: 1, 2: 2}, {}, {2: None}, {3: 3}, {1: 4}]):
-        keyed.upsert(table(spark, schema, *change.items()), batch_id)
-        assert dict(rows_of(keyed.read(spark, before_batch=batch_id))) == current
+    current, every_key = {}, spark.range(9).toDF("key")
+    for batch_id, change in enumerate([{1: 1, 2: 2}, {}, {2: None, 3: 3}, {5: 5}, {1: 4}]):
+        for _ in range(2):
+            keyed.upsert(table(spark, schema, *change.items()), batch_id)
+        assert dict(rows_of(keyed.look_up(every_key, before_batch=batch_id))) == current
         current |= change
         assert dict(rows_of(keyed.read(spark))) == current
-    folders_read = {path.split("/")[-2] for path in keyed.read(spark).inputFiles()}
-    assert folders_read == {"batch_id=3", "batch_id=4"}
+    assert versions_in(keyed.read(spark).inputFiles()) == {(0, 0), (2, 0), (3, 1), (4, 1)}
+
+
+@pytest.mark.parametrize("kind", ["lookback", "alerts"])
+def test_a_late_row_costs_only_the_periods_it_can_affect(spark, tmp_path, monkeypatch, kind):
+    month, first = timedelta(days=30), 620
+    windows = WEEKLY_LOOKBACK.only("1_week")
+    if kind == "lookback":
+        job, ledger = LiveLookback(str(tmp_path), DEPOSITS, windows, month), "panes"
+    else:
+        job, ledger = HighRollerAlerts(str(tmp_path), period=month), "ledger"
+
+    def middle_of(period: int) -> datetime:
+        return utc("1970-01-01") + (first + period + 0.5) * month
+
+    rows = [(period, middle_of(period), 600, None) for period in range(21)]
+    rows.append((5, middle_of(5) - timedelta(hours=1), 600, None))
+    files_read, read_versions = [], KeyedTable.versions
+
+    def record_files(keyed, *arguments):
+        versions = read_versions(keyed, *arguments)
+        files_read.extend(versions.inputFiles())
+        return versions
+
+    monkeypatch.setattr(KeyedTable, "versions", record_files)
+    for batch_id, row in enumerate(rows):
+        files_read.clear()
+        delivery = table(spark, FINANCE, row)
+        events = activity_events({DEPOSITS.table: delivery}, [DEPOSITS])
+        job.apply(events if kind == "lookback" else delivery, batch_id)
+
+    from_ledger = versions_in(path for path in files_read if f"/{ledger}/" in path)
+    assert {part for _, part in from_ledger} == {first + 5}
+    assert len({part for _, part in versions_in(files_read)}) <= 2
+    assert len(list(tmp_path.glob("*/batch_id=21/part=*"))) == 2
+    if kind == "lookback":
+        assert rows_of(job.read(spark).where("client_id = 5"), "deposit_eur_sum") == [(1200.0,)]
+    else:
+        assert rows_of(job.read(spark)) == [(5, middle_of(5), 1200.0)]
 
 
 def test_a_batch_that_is_still_being_written_is_not_read(spark, tmp_path):

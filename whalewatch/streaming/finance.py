@@ -7,20 +7,30 @@ result always equals one batch pass over everything delivered so far.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from whalewatch import presets
+from whalewatch.concurrency import run_together
 from whalewatch.functions.money import euros
+from whalewatch.functions.times import period_number
 from whalewatch.operators.anchors import Horizon, client_anchors
 from whalewatch.operators.crossings import accumulate_hours, hourly_deposits
 from whalewatch.operators.labels import FIXED_HIGH_ROLLER_EUROS, Threshold, fixed_labels
 from whalewatch.operators.skew import join_lookup
 from whalewatch.operators.totals import client_totals
+from whalewatch.sources.schemas import as_ddl
 from whalewatch.storage import materialize
-from whalewatch.streaming.upserts import BatchFolders, KeyedTable, Trigger, for_each_delivery
+from whalewatch.streaming.upserts import LEDGER_PERIOD, KeyedTable, Trigger, for_each_delivery
+
+# Per-client tables are stored in this many parts. The number is fixed for the life of a table.
+CLIENT_BUCKETS = 8
+
+# What the alerts keep per client: deposits, the same without negative hours, and the last hour.
+_BOOKKEEPING = {"total_cents": "bigint", "gross_cents": "bigint", "latest": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -32,6 +42,7 @@ class LiveTotals:
 
     target: str
     high_roller_euros: float = FIXED_HIGH_ROLLER_EUROS
+    client_buckets: int = CLIENT_BUCKETS
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
@@ -44,9 +55,9 @@ class LiveTotals:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = """client_id bigint, total_deposit double, total_withdrawal double,
-            deposit_count bigint, is_high_roller boolean"""
-        return KeyedTable(BatchFolders(f"{self.target}/totals", schema), ["client_id"])
+        values = """total_deposit double, total_withdrawal double, deposit_count bigint,
+            is_high_roller boolean"""
+        return _client_table(f"{self.target}/totals", values, self.client_buckets)
 
 
 @dataclass(frozen=True)
@@ -55,6 +66,7 @@ class LiveAnchors:
 
     target: str
     horizon: Horizon = presets.DELIVERY_HORIZON
+    client_buckets: int = CLIENT_BUCKETS
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
@@ -64,9 +76,7 @@ class LiveAnchors:
     def apply(self, timed: DataFrame, batch_id: int) -> None:
         """Fold in one delivery. The first two times overall are among the first two of each."""
         arrived = materialize(client_anchors(timed))
-        stored = self._table.read(
-            timed.sparkSession, batch_id, lambda rows: rows.join(arrived, "client_id", "left_semi")
-        )
+        stored = self._table.look_up(arrived, batch_id)
         known = stored.selectExpr("client_id", "ftd AS known_ftd", "std AS known_std")
         changed = (
             arrived.join(known, "client_id", "left")
@@ -82,21 +92,24 @@ class LiveAnchors:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "client_id bigint, ftd timestamp, std timestamp, cutoff timestamp"
-        return KeyedTable(BatchFolders(f"{self.target}/anchors", schema), ["client_id"])
+        values = "ftd timestamp, std timestamp, cutoff timestamp"
+        return _client_table(f"{self.target}/anchors", values, self.client_buckets)
 
 
 @dataclass(frozen=True)
 class HighRollerAlerts:
     """An alert for each client whose cumulative deposits have passed a fixed amount.
 
-    A late row can move a crossing, so deposits are kept per client and hour in a stored ledger.
-    A delivery replays that ledger only from its own earliest hour on; what came before is known
-    from each client's stored total. Changes are stored as `new`, `corrected` or `withdrawn`.
+    A late row can move a crossing, so deposits are kept per client and hour in a ledger that is
+    laid out by `period`. A delivery replays it only for those of its clients whose alert could
+    change, and only from their earliest new hour on; what came before is known from their stored
+    totals. Changes are stored as `new`, `corrected` or `withdrawn`.
     """
 
     target: str
     high_roller_euros: float = FIXED_HIGH_ROLLER_EUROS
+    client_buckets: int = CLIENT_BUCKETS
+    period: timedelta = LEDGER_PERIOD
 
     def start(self, finance: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         """Follow a stream of finance rows; see `for_each_delivery` for the trigger."""
@@ -105,16 +118,19 @@ class HighRollerAlerts:
 
     def apply(self, deposits: DataFrame, batch_id: int) -> None:
         """Add one delivery to the ledger, and bring its clients' totals and alerts up to date."""
-        spark = deposits.sparkSession
-        self._ledger.write(hourly_deposits(deposits), batch_id)
-        touched = materialize(self._touched_clients(spark, batch_id))
-        replayed = self._replayed_crossings(touched, self._ledger.read(spark, range(batch_id + 1)))
+        arrived = materialize(hourly_deposits(deposits))
+        touched, _ = run_together(
+            deposits.sparkSession,
+            lambda: materialize(self._touched_clients(arrived, batch_id)),
+            lambda: self._ledger.upsert(arrived, batch_id),
+        )
+        replayed = self._replayed_crossings(touched.where("NOT is_settled"), batch_id)
         updated = (
             touched.join(replayed, "client_id", "left")
             .withColumn("alert", F.expr("if(is_settled, known_alert, replayed_alert)"))
             .selectExpr(
                 "client_id",
-                "total_cents",
+                *_BOOKKEEPING,
                 "alert.*",
                 """CASE WHEN alert = known_alert THEN change
                     WHEN known_alert.crossed_at IS NULL THEN 'new'
@@ -132,32 +148,43 @@ class HighRollerAlerts:
 
     def latest_changes(self, spark: SparkSession) -> DataFrame:
         """Every client who ever had an alert, with its last `change` and the batch that made it."""
-        return self._clients.read(spark).where("change IS NOT NULL").drop("total_cents")
+        return self._clients.read(spark).where("change IS NOT NULL").drop(*_BOOKKEEPING)
+
+    def _touched_clients(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """A delivery's clients.
 
-    def _touched_clients(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """A delivery's clients. An alert `is_settled` if all their new rows come after it."""
+        An alert `is_settled` if all their new rows come after it, or if no order of their deposits
+        could pass the amount.
+        """
+        can_cross = Threshold.of_euros(self.high_roller_euros).exceeded_by("gross_cents")
+        known = self._clients.look_up(arrived.select("client_id").distinct(), batch_id)
         return (
-            self._ledger.read(spark, range(batch_id, batch_id + 1))
-            .groupBy("client_id")
-            .agg(F.min("timestamp_hour").alias("earliest"), F.sum("hour_cents").alias("added"))
-            .join(self._clients.read(spark, batch_id), "client_id", "left")
+            arrived.groupBy("client_id")
+            .agg(
+                F.min("timestamp_hour").alias("earliest"),
+                F.max("timestamp_hour").alias("newest"),
+                F.sum("hour_cents").alias("added"),
+                F.sum(F.greatest("hour_cents", F.lit(0))).alias("gross_added"),
+            )
+            .join(known, "client_id", "left")
             .selectExpr(
                 "client_id",
                 "earliest",
                 "coalesce(total_cents, 0) + added AS total_cents",
+                "coalesce(gross_cents, 0) + gross_added AS gross_cents",
+                "greatest(latest, newest) AS latest",
                 "(crossed_at, total_at_crossing) AS known_alert",
                 "coalesce(crossed_at < earliest, false) AS is_settled",
                 "change",
                 "changed_in",
             )
+            .withColumn("is_settled", F.col("is_settled") | ~can_cross)
         )
 
-    def _replayed_crossings(self, touched: DataFrame, ledger: DataFrame) -> DataFrame:
-        in_doubt = touched.where("NOT is_settled")
-        # The bound common to all clients lets the scan skip the ledger's older files.
-        (since,) = in_doubt.select(F.unix_micros(F.min("earliest"))).first()
-        bound = F.timestamp_micros(F.lit(since).cast("bigint"))
-        recent = ledger.where(F.col("timestamp_hour") >= bound)
+    def _replayed_crossings(self, in_doubt: DataFrame, batch_id: int) -> DataFrame:
+        first, last = in_doubt.select(*map(self._period, (F.min("earliest"), F.max("latest")))).first()
+        periods = () if first is None else range(first, last + 1)
+        recent = self._ledger.versions(in_doubt.sparkSession, batch_id + 1, periods)
         openings = in_doubt.select("client_id", "earliest", "total_cents")
         hourly = (
             join_lookup(recent, openings, ["client_id"])
@@ -176,13 +203,21 @@ class HighRollerAlerts:
         )
         return replayed.groupBy("client_id").agg(alert.alias("replayed_alert"))
 
+    def _period(self, time: Column | str) -> Column:
+        return period_number(F.unix_micros(time), self.period)
+
     @property
-    def _ledger(self) -> BatchFolders:
-        schema = "client_id bigint, timestamp_hour timestamp, hour_cents bigint"
-        return BatchFolders(f"{self.target}/ledger", schema)
+    def _ledger(self) -> KeyedTable:
+        keys, part = "client_id bigint, timestamp_hour timestamp", self._period("timestamp_hour")
+        return KeyedTable(f"{self.target}/ledger", keys, "hour_cents bigint", part, adds_up=True)
 
     @property
     def _clients(self) -> KeyedTable:
-        schema = """client_id bigint, total_cents bigint, crossed_at timestamp,
-            total_at_crossing double, change string, changed_in bigint"""
-        return KeyedTable(BatchFolders(f"{self.target}/clients", schema), ["client_id"])
+        values = f"""{as_ddl(_BOOKKEEPING)}, crossed_at timestamp, total_at_crossing double,
+            change string, changed_in bigint"""
+        return _client_table(f"{self.target}/clients", values, self.client_buckets)
+
+
+def _client_table(path: str, values: str, buckets: int) -> KeyedTable:
+    bucket = F.pmod(F.xxhash64(F.col("client_id").cast("bigint")), F.lit(buckets))
+    return KeyedTable(path, "client_id bigint", values, bucket)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from whalewatch.concurrency import run_together
 from whalewatch.features.calendar import (
     CELL_KEYS,
     SnapshotWindows,
@@ -16,8 +18,9 @@ from whalewatch.features.calendar import (
 )
 from whalewatch.features.cells import activity_events, cells_as_rows
 from whalewatch.features.measures import ActivitySource, partial_columns
-from whalewatch.functions.times import micros
-from whalewatch.streaming.upserts import BatchFolders, KeyedTable, Trigger, for_each_delivery
+from whalewatch.functions.times import micros, period_number
+from whalewatch.storage import materialize
+from whalewatch.streaming.upserts import LEDGER_PERIOD, KeyedTable, Trigger, for_each_delivery
 
 
 @dataclass(frozen=True)
@@ -25,13 +28,14 @@ class LiveLookback:
     """A resolved source's aggregates per client, snapshot and window.
 
     Each delivery's sums per pane go to a stored ledger, which is many times smaller than the cells
-    they fan out to. The cells that a delivery reaches are then added up again from that ledger,
-    which is cheaper than looking them up in the large table.
+    they fan out to. The cells that a delivery reaches are then added up again from that ledger.
+    Both tables are laid out by `period`, so a late row costs only the periods around its own.
     """
 
     target: str
     source: ActivitySource
     windows: SnapshotWindows
+    period: timedelta = LEDGER_PERIOD
 
     def start(self, activity: DataFrame, trigger: Trigger | None = None) -> StreamingQuery:
         """Follow a stream of the source's rows; see `for_each_delivery` for the trigger."""
@@ -40,48 +44,52 @@ class LiveLookback:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Record one delivery's events, and upsert the cells that hold any of them."""
-        spark = events.sparkSession
-        self._panes.write(calendar_panes(events, self.windows), batch_id)
-        arrived = self._panes.read(spark, range(batch_id, batch_id + 1))
-
-        # Only a pane less than a window's length before a new one can share a cell with it. The
-        # bound common to all clients lets the scan skip the ledger's older files.
-        reach = micros(max(end - start for start, end in self.windows.spans.values()))
-        by_client = arrived.groupBy(F.col("client_id").alias("touched"))
-        touched = by_client.agg((F.min("pane") - reach).alias("since"))
-        nearby = (
-            self._panes.read(spark, range(batch_id + 1))
-            .where(F.col("pane") >= arrived.select(F.min("pane") - reach).scalar())
-            .join(touched, F.expr("client_id = touched AND pane >= since"), "left_semi")
+        arrived = materialize(calendar_panes(events, self.windows))
+        panes = arrived.withColumn("is_new", F.lit(True)).unionByName(
+            self._stored_panes_near(arrived, batch_id).withColumn("is_new", F.lit(False))
         )
+        sums = (F.sum(name).alias(name) for name in partial_columns(arrived))
         changed = (
-            panes_in_windows(nearby, self.windows)
+            panes_in_windows(panes, self.windows)
             .groupBy(*CELL_KEYS)
-            .agg(
-                *(F.sum(name).alias(name) for name in partial_columns(arrived)),
-                F.max("batch_id").alias("batch_id"),
-            )
-            .where(F.col("batch_id") == batch_id)
+            .agg(*sums, F.max("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        run_together(
+            events.sparkSession,
+            lambda: self._panes.upsert(arrived, batch_id),
+            lambda: self._cells.upsert(changed, batch_id),
         )
-        self._cells.upsert(changed.drop("batch_id"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current aggregates of every window that holds a row."""
         cells = self._cells.read(spark)
         return cells_as_rows(cells, ["client_id", "as_of"], self.source, self.windows.names)
 
+    def _stored_panes_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier panes within a window's length of a new one, since no others share its cells."""
+        reach = micros(max(end - start for start, end in self.windows.spans.values()))
+        first, last = (period_number(F.col("pane") + way * reach, self.period) for way in (-1, 1))
+        periods = arrived.select(F.explode(F.sequence(first, last))).distinct().collect()
+        stored = self._panes.versions(arrived.sparkSession, batch_id, {no for (no,) in periods})
+        touched = arrived.selectExpr("client_id AS touched", "pane AS touched_at")
+        is_near = F.expr(f"client_id = touched AND abs(pane - touched_at) < {reach}L")
+        return stored.join(touched, is_near, "left_semi").drop("batch_id")
+
     @property
     def _partials(self) -> str:
         slots = range(len(self.source.measures))
         return ", ".join(f"total_{slot} bigint, count_{slot} bigint" for slot in slots)
 
     @property
-    def _panes(self) -> BatchFolders:
+    def _panes(self) -> KeyedTable:
         segments = ", ".join(f"segment_{no} int" for no in range(len(self.source.slice_flags) or 1))
-        schema = f"client_id bigint, {segments}, pane bigint, {self._partials}"
-        return BatchFolders(f"{self.target}/panes", schema)
+        keys = f"client_id bigint, {segments}, pane bigint"
+        part = period_number(F.col("pane"), self.period)
+        return KeyedTable(f"{self.target}/panes", keys, self._partials, part, adds_up=True)
 
     @property
     def _cells(self) -> KeyedTable:
-        schema = f"client_id bigint, as_of timestamp, segment int, window_no int, {self._partials}"
-        return KeyedTable(BatchFolders(f"{self.target}/cells", schema), CELL_KEYS)
+        keys = "client_id bigint, as_of timestamp, segment int, window_no int"
+        part = period_number(F.unix_micros("as_of"), self.period)
+        return KeyedTable(f"{self.target}/cells", keys, self._partials, part)

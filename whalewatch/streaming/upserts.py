@@ -7,19 +7,26 @@ batch overwrites. Only one stream may write to a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewatch.storage import entry_names, exists
+from whalewatch.storage import entry_names, exists, materialize, read_note, write_note
 
 Trigger = Mapping[str, Any]
 
+# The length of the parts of tables that are laid out by time. It is fixed for the life of a table.
+LEDGER_PERIOD = timedelta(weeks=13)
+
 _PREFIX = "batch_id="
+_PART = "part="
+_INDEX = "_index.json"
 
 
 def for_each_delivery(
@@ -51,66 +58,103 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of those of an earlier attempt at the same batch."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        rows.write.mode("overwrite").parquet(_batch_folder(self.path, batch_id))
 
-    def read(self, spark: SparkSession, batches: range | None = None) -> DataFrame:
-        """The rows of the given batches, by default all committed ones, with their `batch_id`."""
-        batches = range(self.committed(spark)) if batches is None else batches
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches that are stored whole, with their `batch_id`."""
+        end = _committed(spark, self.path, "_SUCCESS")
         reader = spark.read.schema(f"{self.schema}, batch_id bigint")
-        if batches:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def committed(self, spark: SparkSession) -> int:
-        """How many batches are stored whole. The latest folder may still be being written."""
-        names = [name for name in entry_names(spark, self.path) if name.startswith(_PREFIX)]
-        latest = max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
-        return latest + 1 if exists(spark, f"{self._folder(latest)}/_SUCCESS") else latest
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id}"
+        return reader.parquet(*([self.path] if end else [])).where(F.col("batch_id") < end)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key: the one from the latest batch that changed it.
+    """A table with one row per key: its latest version, or if it `adds_up`, the sum of all.
 
-    Every `full_copy_every`-th batch stores the whole table, so a read never merges more folders
-    than that. Keep the number the same for the life of a table. Folders before the latest copy are
-    not read again, and are left to the storage's retention rules.
+    `keys` and `values` are schema texts. Rows are stored by `part`, a number derived from their
+    key, of which there must be few. A batch writes only the parts it touches, and merges one that
+    has reached `max_versions`. Its index names the batches that make up each part, so no read lists
+    or opens anything else. Folders that no index names are left to the storage's retention rules.
     """
 
-    versions: BatchFolders
-    keys: Sequence[str]
-    full_copy_every: int = 20
+    path: str
+    keys: str
+    values: str
+    part: Column
+    adds_up: bool = False
+    max_versions: int = 20
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self._merged(self.versions(spark, _committed(spark, self.path, _INDEX)))
 
-    def read(
-        self,
-        spark: SparkSession,
-        before_batch: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows, or those that stood before a batch.
+    def look_up(self, wanted: DataFrame, before_batch: int) -> DataFrame:
+        """The rows that stood before a batch for the keys in `wanted`, which is read twice.
 
         A batch that builds on the rows before it gives the same result when it is replayed.
-        `narrow` selects keys before their versions are compared, which is far cheaper than after.
         """
-        end = self.versions.committed(spark) if before_batch is None else before_batch
-        return self._latest(narrow(self._since_last_copy(spark, end)))
+        versions = self.versions(wanted.sparkSession, before_batch, self._parts_of(wanted))
+        return self._merged(versions.join(wanted, _names(self.keys), "left_semi"))
+
+    def versions(
+        self, spark: SparkSession, before_batch: int, parts: Container[int] | None = None
+    ) -> DataFrame:
+        """The unmerged rows of some or all parts before a batch, each with its `batch_id`."""
+        folders = [
+            f"{_batch_folder(self.path, batch_id)}/{_PART}{part}"
+            for part, batches in self._index(spark, before_batch).items()
+            if parts is None or part in parts
+            for batch_id in batches
+        ]
+        reader = spark.read.schema(f"{self.keys}, {self.values}, batch_id bigint, part bigint")
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).drop("part")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Make `changed`, which has one row per key, current. Call this for every batch."""
-        if batch_id and batch_id % self.full_copy_every == 0:
-            earlier = self._since_last_copy(changed.sparkSession, batch_id)
-            newest = changed.withColumn("batch_id", F.lit(batch_id))
-            changed = self._latest(newest.unionByName(earlier))
-        self.versions.write(changed, batch_id)
-
-    def _since_last_copy(self, spark: SparkSession, end: int) -> DataFrame:
-        last_copy = max(end - 1, 0) // self.full_copy_every * self.full_copy_every
-        return self.versions.read(spark, range(last_copy, end))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = versions.drop(*self.keys, "batch_id").columns
-        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        return versions.groupBy(*self.keys).agg(*latest)
+        """Apply `changed`, which has one row per key. Call this for every batch."""
+        spark, folder = changed.sparkSession, _batch_folder(self.path, batch_id)
+        index = self._index(spark, batch_id)
+        rows = changed.select(*_names(self.keys), *_names(self.values))
+        full = {part for part, batches in index.items() if len(batches) >= self.max_versions}
+        if full:
+            rows = materialize(rows)
+            full &= self._parts_of(rows)
+            earlier = self.versions(spark, batch_id, full)
+            rows = self._merged(rows.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
+        in_parts = rows.withColumn("part", self.part).hint("rebalance", "part")
+        in_parts.write.mode("overwrite").partitionBy("part").parquet(folder)
+        for name in entry_names(spark, folder, folders_only=True):
+            part = int(name.removeprefix(_PART))
+            index[part] = [batch_id] if part in full else [*index.get(part, ()), batch_id]
+        write_note(spark, f"{folder}/{_INDEX}", list(index.items()))
+
+    def _index(self, spark: SparkSession, before_batch: int) -> dict[int, list[int]]:
+        if not before_batch:
+            return {}
+        return dict(read_note(spark, f"{_batch_folder(self.path, before_batch - 1)}/{_INDEX}"))
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        merged = (
+            (F.sum(name) if self.adds_up else F.max_by(name, "batch_id")).alias(name)
+            for name in _names(self.values)
+        )
+        return versions.groupBy(*_names(self.keys)).agg(*merged)
+
+
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/{_PREFIX}{batch_id}"
+
+
+def _committed(spark: SparkSession, path: str, marker: str) -> int:
+    """How many batches are stored whole. The latest folder may still be being written."""
+    names = [name for name in entry_names(spark, path) if name.startswith(_PREFIX)]
+    latest = max((int(name.removeprefix(_PREFIX)) for name in names), default=0)
+    return latest + 1 if exists(spark, f"{_batch_folder(path, latest)}/{marker}") else latest
