@@ -16,7 +16,7 @@ from whalewatch.operators.histograms import (
 )
 from whalewatch.operators.profiling import approximate_shared_clients, shared_clients
 from whalewatch.queries import distributions, modelling, quality
-from whalewatch.queries.shared_sql import by_period, instant
+from whalewatch.queries.shared_sql import WITH_FINANCE, by_period, instant
 from whalewatch.sources.catalog import Catalog
 
 
@@ -114,3 +114,22 @@ def test_estimated_period_clients_are_close(spark, medium):
         (*row, pytest.approx(clients, rel=0.05, abs=2))
         for *row, clients in zip(*exact.to_pydict().values())
     ]
+
+
+def test_estimated_total_percentiles_lie_at_the_right_ranks(spark, medium):
+    totals = run_sql(f"{WITH_FINANCE} SELECT total::DOUBLE FROM totals ORDER BY 1", medium)[0]
+    estimates = rows_of(distributions.approx_total_percentiles(spark, medium))
+    assert [row[:2] for row in estimates] == [(pct, len(totals)) for pct in range(5, 100, 5)]
+    for pct, count, estimate in estimates:
+        low, high = math.floor((pct / 100 - 0.001) * count), math.ceil((pct / 100 + 0.001) * count)
+        assert totals[low - 1].as_py() <= estimate <= totals[high].as_py()
+
+
+def test_the_stored_cohort_tables_hold_exactly_the_registered_clients_rows(spark, awkward, tmp_path):
+    quality.cohort_restricted_facts(spark, awkward, str(tmp_path))
+    given, stored = Catalog(spark, awkward), Catalog(spark, str(tmp_path))
+    registered = rows_of(given["client_details"], "id")
+    assert rows_of(stored["cohort"]) == registered
+    for name in presets.ACTIVITY_TABLES:
+        own = given[name].where(given[name].client_id.isin([client for (client,) in registered]))
+        assert rows_of(stored[name]) == rows_of(own) != []

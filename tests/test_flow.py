@@ -10,8 +10,9 @@ from tests.helpers import data_files, rows_of, table, write_files
 from whalewatch import cli, presets
 from whalewatch.models.classifier import Boosting
 from whalewatch.operators.anchors import Horizon
-from whalewatch.plans import training
+from whalewatch.plans import scoring, training
 from whalewatch.plans.flow import Flow
+from whalewatch.queries import deposits, evaluation, features
 from whalewatch.queries.distributions import monthly_deposits
 from whalewatch.sources.catalog import Catalog
 
@@ -63,6 +64,11 @@ def test_a_delivered_client_is_predicted_after_a_stop(spark, tiny, delivery, tmp
     assert (NEWCOMER,) not in rows_of(trained_on, "client_id")
     assert spark.read.parquet(str(work / "evaluation")).count() == 14
 
+    # The flow's models know only the measures that were not pruned, and can be used all the same.
+    rescored = scoring.score_at_cutoffs(history, training.model_path(str(work / "training"), "std_4w"))
+    both = rescored.join(trained_on.withColumnRenamed("prob", "in_flow"), "client_id")
+    assert both.count() > 50 and both.where("prob != in_flow").isEmpty()
+
 
 def test_the_command_line_stores_a_query(spark, tiny, tmp_path):
     cli.main(["query", tiny, "monthly_deposits", "--target", str(tmp_path)])
@@ -79,13 +85,34 @@ def test_the_command_line_ingests_with_the_standard_schemas(spark, delivery, tmp
     ]
 
 
-def test_the_command_line_scores_with_the_model_it_trained(spark, tiny, tmp_path):
-    cli.main(["train", tiny, str(tmp_path), "--horizons", "std_4w"])
-    cli.main(
-        ["score", tiny, training.model_path(str(tmp_path), "std_4w"), str(tmp_path / "export")]
-    )
-    stored = spark.read.parquet(training.scores_path(str(tmp_path), "std_4w"))
-    probabilities = dict(rows_of(stored, "client_id", "prob"))
-    exported = rows_of(spark.read.csv(str(tmp_path / "export"), header=True, inferSchema=True))
-    assert exported
-    assert all(prediction == (probabilities[client] > 0.25) for client, prediction, _ in exported)
+@pytest.mark.parametrize("horizon", ["ftd_0w", "std_4w"])
+def test_the_command_line_scores_with_the_model_it_trained(spark, tiny, tmp_path, horizon):
+    cli.main(["train", tiny, str(tmp_path), "--horizons", horizon])
+    score = ["score", tiny, training.model_path(str(tmp_path), horizon), str(tmp_path / "export")]
+    cli.main(score)
+    stored = spark.read.parquet(training.scores_path(str(tmp_path), horizon))
+    exported = spark.read.csv(str(tmp_path / "export"), header=True, inferSchema=True)
+    expected = [(client, prob > 0.25) for client, prob in rows_of(stored, "client_id", "prob")]
+    assert rows_of(exported, "ClientId", "Prediction") == expected != []
+    with pytest.raises(ValueError, match=f"fitted for {horizon}, not for ftd_2w"):
+        cli.main([*score, "--horizon", "ftd_2w"])
+
+    cli.main(["evaluate", tiny, str(tmp_path), str(tmp_path / "reports"), "--horizons", horizon])
+    assert spark.read.parquet(str(tmp_path / "reports/comparison")).first().clients == len(expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        deposits.client_anchor_table,
+        deposits.client_deposit_table,
+        evaluation.operating_point_report,
+        evaluation.prediction_export,
+        features.snapshot_rerun,
+    ],
+)
+def test_a_rerun_replaces_what_a_job_stored_at_its_target(spark, tiny, tmp_path, job):
+    first = rows_of(job(spark, tiny, str(tmp_path)))
+    files = set(tmp_path.rglob("part-*"))
+    assert rows_of(job(spark, tiny, str(tmp_path))) == first != []
+    assert files and not any(file.exists() for file in files)

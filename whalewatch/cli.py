@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from whalewatch.features.tables import current_profiles
 from whalewatch.functions.times import date_spine, utc
 from whalewatch.models.datasets import lifecycle_model_table
 from whalewatch.operators.anchors import Horizon
-from whalewatch.plans import feature_store, training
+from whalewatch.plans import feature_store, model_reports, scoring, training
 from whalewatch.plans.flow import Flow
 from whalewatch.queries.listing import all_queries
 from whalewatch.session import build_session
@@ -39,7 +40,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def export_query(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a database and store the result under a time-stamped name."""
     connection = json.loads(Path(args.connection).read_text())
-    print(database.export_query(spark, args.sql, connection, args.target, args.split_column))
+    split = {"split_column": args.split_column, "connections": args.connections}
+    print(database.export_query(spark, args.sql, connection, args.target, **split))
 
 
 def calendar_features(spark: SparkSession, args: Namespace) -> None:
@@ -74,9 +76,29 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the clients who have not yet qualified with a stored model, and export them as CSV."""
-    table = lifecycle_model_table(Catalog(spark, args.catalog), [args.horizon])
-    scores = training.score_clients(table, args.model, *training.DELIVERED_COLUMNS)
-    training.deliver_predictions(scores, args.target, args.threshold)
+    scores = scoring.score_at_cutoffs(Catalog(spark, args.catalog), args.model, args.horizon)
+    scoring.deliver_predictions(scores, args.target, args.threshold)
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Compare trained horizon models by their stored scores, and store what they catch."""
+    points = {each.name: presets.OPERATING_POINTS.get(each.name, ()) for each in args.horizons}
+    finance = Catalog(spark, args.catalog)[presets.FINANCE.table]
+    model_reports.report_payoffs(finance, args.trained, args.target, points)
+    comparison = model_reports.compare_horizons(spark, args.trained, args.target, args.horizons)
+    comparison.orderBy("horizon").show(_SHOWN_ROWS)
+
+
+def train_weekly(spark: SparkSession, args: Namespace) -> None:
+    """Train and store the weekly models, and show how they do on the later snapshots."""
+    catalog, dates = Catalog(spark, args.catalog), date_spine(args.first, args.last)
+    training.train_calendar_models(catalog, args.target, args.test_from, args.days_ahead, dates)
+    spark.read.parquet(f"{args.target}/report").orderBy("days_ahead").show(_SHOWN_ROWS)
+
+
+def score_week(spark: SparkSession, args: Namespace) -> None:
+    """Score the recent payers at one snapshot with stored weekly models."""
+    scoring.score_snapshot(Catalog(spark, args.catalog), args.models, args.as_of, args.target)
 
 
 def flow(spark: SparkSession, args: Namespace) -> None:
@@ -86,7 +108,10 @@ def flow(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and store its result or show its first rows."""
-    result = all_queries()[args.name](spark, args.catalog)
+    job = all_queries()[args.name]
+    if args.store and "target" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.name} stores nothing by itself; use --target for its result")
+    result = job(spark, args.catalog, **({"target": args.store} if args.store else {}))
     if args.target:
         write_table(result, args.target)
     else:
@@ -94,12 +119,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _POSITIONAL_HELP = {
+    "as_of": "the snapshot to score, as yyyy-mm-dd",
     "catalog": "folder of <table>.parquet tables",
     "connection": "local JSON file of JDBC options, such as url, user and password",
     "delivery": "folder with a subfolder of .json files per table",
     "model": "folder of a stored model",
     "sql": "the query for the database to run",
     "target": "folder to write to",
+    "test_from": "first snapshot that the models are tested on and learn nothing from",
+    "trained": "the target folder of an earlier train command",
 }
 
 
@@ -124,10 +152,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(export_query, "sql", "connection", "target")
     option("--split-column", help="numeric or time column by which to fetch in parallel")
+    option("--connections", type=int, default=database.CONNECTIONS, help="1 for one transaction")
 
     option = command(calendar_features, "catalog", "target")
-    option("--first", default=presets.WEEKLY_SNAPSHOTS[0], help="first snapshot, as yyyy-mm-dd")
-    option("--last", default=presets.WEEKLY_SNAPSHOTS[-1], help="latest day for a snapshot")
+    _add_snapshot_range(option)
     option("--dates-per-commit", type=int, help="snapshots computed together")
     option("--resume", action="store_true", help="skip snapshots that are already stored")
 
@@ -139,17 +167,33 @@ def build_parser() -> argparse.ArgumentParser:
     option("--now", type=utc, default=datetime.now(timezone.utc), help="by default the present")
 
     option = command(score, "catalog", "model", "target")
-    option("--horizon", type=Horizon.named, default=presets.DELIVERY_HORIZON)
+    option("--horizon", type=Horizon.named, help="refuse a model of any other horizon")
     option("--threshold", type=float, default=presets.DELIVERY_THRESHOLD)
 
+    option = command(evaluate, "catalog", "trained", "target")
+    option("--horizons", nargs="+", type=Horizon.named, default=presets.HORIZONS)
+
+    option = command(train_weekly, "catalog", "target", "test_from")
+    _add_snapshot_range(option)
+    option("--days-ahead", nargs="+", type=int, default=presets.DAYS_AHEAD)
+
+    option = command(score_week, "catalog", "as_of", "target")
+    option("models", nargs="+", help="folders of stored weekly models")
+
     command(flow, "catalog", "delivery", "target")
 
     option = command(query, "catalog")
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    option("--target", help=_POSITIONAL_HELP["target"])
+    option("--target", help="folder for the query's result")
+    option("--store", help="folder for the tables or models that the query's job builds")
     return parser
 
 
+def _add_snapshot_range(option: Callable[..., argparse.Action]) -> None:
+    option("--first", default=presets.WEEKLY_SNAPSHOTS[0], help="first snapshot, as yyyy-mm-dd")
+    option("--last", default=presets.WEEKLY_SNAPSHOTS[-1], help="latest day for a snapshot")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)

@@ -3,82 +3,142 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from whalewatch.concurrency import run_each
 from whalewatch.functions.literals import literal_table, quoted
+from whalewatch.functions.numbers import zero_if_missing
 from whalewatch.models.datasets import SEED, ModelInputs, ModelTable, is_held_out
-from whalewatch.operators.categories import category_counts, most_frequent_first
-from whalewatch.operators.ordered import first_rows
-from whalewatch.operators.relational import MISSING_CATEGORY, columns_of_type, fill_missing_text
+from whalewatch.models.vocabulary import VOCABULARY_TYPES, learn_vocabulary, with_levels
+from whalewatch.operators.relational import columns_of_type
+from whalewatch.sources.schemas import as_ddl
 from whalewatch.sources.tables import check_replaceable
-from whalewatch.storage import materialize, read_note, write_note
+from whalewatch.storage import materialize, read_note, stored, write_note
 
-_MIN_CATEGORY_ROWS = 5
+# Columns that say which question a row asks. A model answers only the one it was fitted on.
+_SCOPE_COLUMNS = ("horizon", "days_ahead")
+# A gain below this share of the loss is rounding error.
+_NO_GAIN = 1e-9
 
-_INPUTS = "inputs.json"
-_STORED_PARTS = "{metadata,stages,inputs.json*}"
+_DESCRIPTION = "model.json"
+_VOCABULARY = "vocabulary"
+_STORED_PARTS = "{data,metadata,treesMetadata,vocabulary,model.json*}"
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit.
+    """Settings of a fit, which are the same for a table of any size.
 
-    `evaluation_share` of the training clients are set aside to watch the loss. Boosting stops once
-    a tree lowers their loss by less than `tolerance` of it, or at `max_trees`. With fewer than
-    `min_evaluation_positives` among them that loss is mostly noise, so `unwatched_trees` are fitted
-    on all clients instead. A leaf holds `min_leaf_rows` rows, or 1% of a small training set.
+    `evaluation_share` of the training clients are set aside to watch the loss. Boosting stops at
+    the first tree that does not lower their loss, or at `max_trees`.
     """
 
     max_trees: int = 250
     depth: int = 2
     step: float = 0.5
     inputs_per_split: float = 0.3
-    min_leaf_rows: int = 30
+    min_leaf_rows: int = 10
     bins: int = 32
     evaluation_share: float = 0.2
-    tolerance: float = 0.005
-    min_evaluation_positives: int = 15
-    unwatched_trees: int = 12
     seed: int = SEED
 
+    def booster(self) -> GBTClassifier:
+        return GBTClassifier(
+            labelCol="target",
+            maxIter=self.max_trees,
+            maxDepth=self.depth,
+            stepSize=self.step,
+            featureSubsetStrategy=str(float(self.inputs_per_split)),
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
+            validationTol=_NO_GAIN,
+            seed=self.seed,
+        )
 
-class Classifier(NamedTuple):
-    """A fitted pipeline from the raw `inputs` to a probability."""
 
-    pipeline: PipelineModel
+class Preparation(NamedTuple):
+    """What turns `inputs` into one vector, for rows whose columns have the values in `scope`."""
+
     inputs: ModelInputs
+    texts: list[str]
+    vocabulary: DataFrame
+    scope: dict[str, str | int]
+
+    def apply(self, rows: DataFrame, is_learned_from: Column) -> DataFrame:
+        """Add the vector `features`, in which every input, a text too, is a single entry."""
+        numbers = {
+            f"level_{name}": F.expr(zero_if_missing(quoted(name)))
+            for name in self.inputs.columns
+            if name not in self.texts
+        }
+        levelled = with_levels(rows, self.vocabulary, self.texts, is_learned_from)
+        parts = ["activity", *(f"level_{name}" for name in self.inputs.columns)]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(
+            levelled.withColumns(numbers).withMetadata("activity", self.inputs.size)
+        )
+
+
+class Classifier(NamedTuple):
+    """Fitted trees, with all that is needed to rebuild and prepare their inputs."""
+
+    trees: GBTClassificationModel
+    preparation: Preparation
+
+    @property
+    def inputs(self) -> ModelInputs:
+        return self.preparation.inputs
+
+    @property
+    def scope(self) -> dict[str, str | int]:
+        """The `horizon` or `days_ahead` that all the training rows shared."""
+        return self.preparation.scope
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Load what `save` stored. Nothing is fitted."""
-        return cls(PipelineModel.load(path), ModelInputs(**read_note(spark, f"{path}/{_INPUTS}")))
+        note = read_note(spark, f"{path}/{_DESCRIPTION}")
+        vocabulary = spark.read.schema(as_ddl(VOCABULARY_TYPES)).parquet(f"{path}/{_VOCABULARY}")
+        # With a copy, the model stays usable when a later run replaces its folder.
+        vocabulary = stored(vocabulary, _VOCABULARY)
+        inputs = ModelInputs.from_note(note["inputs"])
+        preparation = Preparation(inputs, note["texts"], vocabulary, note["scope"])
+        return cls(GBTClassificationModel.load(path), preparation)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees with their input preparation, replacing an earlier model at `path`."""
         check_replaceable(spark, path, _STORED_PARTS)
-        self.pipeline.write().overwrite().save(path)
-        write_note(spark, f"{path}/{_INPUTS}", self.inputs._asdict())
+        self.trees.write().overwrite().save(path)
+        inputs, texts, vocabulary, scope = self.preparation
+        vocabulary.write.parquet(f"{path}/{_VOCABULARY}")
+        note = {"inputs": inputs.as_note(), "texts": texts, "scope": scope}
+        write_note(spark, f"{path}/{_DESCRIPTION}", note)
 
     def score(self, table: ModelTable, *keep: str) -> DataFrame:
-        """The `keep` columns of a table's rows, and `prob`: the probability of a true label."""
+        """The `keep` columns of a table's rows, and `prob`: the probability of a true label.
+
+        A row outside the model's `scope` fails the job.
+        """
         if list(table.inputs.activity) != list(self.inputs.activity):
             raise ValueError("the table's activity features are not those the model was fitted on")
         prob = vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(_sized(table)).select(*keep, prob.alias("prob"))
+        for name, value in self.scope.items():
+            refusal = F.raise_error(f"the model was fitted for {name} {value} only")
+            prob = F.when(F.col(name) == value, prob).otherwise(refusal)
+        prepared = self.preparation.apply(table.rows, is_learned_from=F.lit(False))
+        return self.trees.transform(prepared).select(*keep, prob.alias("prob"))
 
     def importances(self) -> list[tuple[str, str, float]]:
         """Each input with its origin and percentage of the trees' gain, the largest first."""
         origins = self.inputs.activity | self.inputs.columns
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        shares = self.trees.featureImportances.toArray().tolist()
         rated = [
             (name, origin, 100 * share)
             for (name, origin), share in zip(origins.items(), shares, strict=True)
@@ -87,125 +147,81 @@ class Classifier(NamedTuple):
 
 
 def fit_classifier(training: ModelTable, settings: Boosting = Boosting()) -> Classifier:
-    """Fit boosted trees to the `label` of all rows of `training`."""
-    preparation = _fit_preparation(training, max_categories=settings.bins - 1)
-    vectors = _vectors(preparation, training, settings)
-    trees = _fit_trees(vectors, settings, settings.min_evaluation_positives)
-    return Classifier(PipelineModel([*preparation.stages, trees]), training.inputs)
+    """Fit boosted trees to the `label` of `training`, watching the loss of its evaluation rows."""
+    preparation, rows = _learn_preparation(training, settings)
+    vectors = _vectors(preparation, rows, for_fitting=True)
+    trees = settings.booster().setValidationIndicatorCol("is_evaluation").fit(vectors)
+    return Classifier(trees, preparation)
 
 
-def loss_curve(training: ModelTable, settings: Boosting = Boosting()) -> DataFrame:
-    """Fit as `fit_classifier` does, and give the mean log loss after each tree.
+def loss_curve(
+    training: ModelTable, settings: Boosting = Boosting(), patience: int = 10
+) -> DataFrame:
+    """The mean log loss after each of `fit_classifier`'s trees, and on past the best round.
 
+    The curve ends once `patience` rounds have brought no improvement, or at `max_trees`.
     `train_loss` is on the fitted rows and `eval_loss` on the evaluation rows. `baseline_loss` is
     the evaluation loss of always predicting the fitted rows' positive rate.
     """
-    preparation = _fit_preparation(training, max_categories=settings.bins - 1)
-    vectors = _vectors(preparation, training, settings)
-    trees = _fit_trees(vectors, settings, min_evaluation_positives=0)
-
-    def losses(side: str) -> list[float]:
-        # MLlib reports twice the natural-log loss.
-        return [loss / 2 for loss in trees.evaluateEachIteration(vectors.where(side))]
+    preparation, rows = _learn_preparation(training, settings)
+    spark = rows.sparkSession
+    to_fit, vectors = run_each(spark, partial(_vectors, preparation, rows), [True, False])
+    sides = [vectors.where("NOT is_evaluation"), vectors.where("is_evaluation")]
+    # MLlib can neither go on from a fitted model nor keep the trees after its best one.
+    rounds = min(4 * patience, settings.max_trees)
+    while True:
+        trees = settings.booster().setMaxIter(rounds).fit(to_fit.where("NOT is_evaluation"))
+        fitted, watched = run_each(spark, trees.evaluateEachIteration, sides)
+        best = watched.index(min(watched)) + 1
+        if best + patience <= rounds or rounds == settings.max_trees:
+            break
+        rounds = min(2 * rounds, settings.max_trees)
 
-    fitted, watched = run_each(vectors.sparkSession, losses, ["NOT is_evaluation", "is_evaluation"])
-    best = watched.index(min(watched))
     baseline = vectors.selectExpr(
         "avg(target) FILTER (WHERE NOT is_evaluation) AS predicted",
         "avg(target) FILTER (WHERE is_evaluation) AS seen",
     ).selectExpr(
         "-seen * ln(greatest(predicted, 1e-15)) - (1 - seen) * ln(greatest(1 - predicted, 1e-15))"
     )
+    # MLlib reports twice the natural-log loss.
     curve = literal_table(
-        vectors.sparkSession,
-        [(no + 1, fitted[no], watched[no]) for no in range(len(fitted))],
+        spark,
+        [(no + 1, fitted[no] / 2, watched[no] / 2) for no in range(min(best + patience, rounds))],
         round_no="int",
         train_loss="double",
         eval_loss="double",
     )
     return curve.withColumns(
-        {"baseline_loss": baseline.scalar(), "is_best": F.col("round_no") == best + 1}
+        {"baseline_loss": baseline.scalar(), "is_best": F.col("round_no") == best}
     )
 
 
-def _fit_preparation(training: ModelTable, max_categories: int) -> PipelineModel:
-    """The stages that turn the inputs into the vector `features`.
-
-    A missing number becomes 0 and missing text a category. The most frequent training categories
-    get a code each, while rare and unseen ones share one, so the model stays the same size however
-    many hand-typed values there are.
-    """
-    columns = list(training.inputs.columns)
-    texts = columns_of_type(training.rows.select(*columns), StringType)
-    known = _frequent_categories(training.rows, texts, max_categories)
-
-    def fill(name: str) -> str:
-        if name in known:
-            return f"coalesce({quoted(name)}, '{MISSING_CATEGORY}') AS {quoted(f'category_{name}')}"
-        number = "0D" if name in texts else f"nanvl(coalesce(double({quoted(name)}), 0D), 0D)"
-        return f"{number} AS {quoted(f'number_{name}')}"
-
-    filled = ", ".join(["*", *map(fill, columns)])
-    stages = [SQLTransformer(statement=f"SELECT {filled} FROM __THIS__")]
-    if known:
-        stages.append(
-            StringIndexerModel.from_arrays_of_labels(
-                list(known.values()),
-                [f"category_{name}" for name in known],
-                [f"number_{name}" for name in known],
-                handleInvalid="keep",
-            )
-        )
-    parts = ["activity", *(f"number_{name}" for name in columns)]
-    return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])
-
-
-def _frequent_categories(rows: DataFrame, texts: list[str], limit: int) -> dict[str, list[str]]:
-    """Up to `limit` categories for each text column that has any worth learning from."""
-    if not texts:
-        return {}
-    counts = category_counts(fill_missing_text(rows.select(*texts)), texts)
-    common = counts.where(F.col("count") >= _MIN_CATEGORY_ROWS)
-    top = first_rows(common, ["column_name"], most_frequent_first(), limit)
-    per_column = top.groupBy("column_name").agg(F.sort_array(F.collect_list("category")))
-    return dict(sorted(per_column.collect()))
-
+def _learn_preparation(training: ModelTable, settings: Boosting) -> tuple[Preparation, DataFrame]:
+    """Mark the rows with `is_evaluation`, and learn the preparation from the others."""
+    drawn = is_held_out(settings.evaluation_share, settings.seed, "evaluation")
+    rows = training.rows.withColumn("is_evaluation", drawn)
+    scope_columns = [name for name in _SCOPE_COLUMNS if name in rows.columns]
+    fitted, watched, positives, *shared = rows.selectExpr(
+        "count_if(NOT is_evaluation)",
+        "count_if(is_evaluation)",
+        "count_if(label AND NOT is_evaluation)",
+        *(f"if(min({name}) = max({name}), min({name}), NULL)" for name in scope_columns),
+    ).first()
+    if not fitted + watched:
+        raise ValueError("there are no rows to train on")
+    if not fitted or not watched:
+        # A handful of clients may all fall on one side, and then have to serve as both.
+        rows = rows.withColumn("is_evaluation", F.explode(F.lit([False, True])))
 
-def _sized(table: ModelTable) -> DataFrame:
-    return table.rows.withMetadata("activity", table.inputs.size)
+    texts = columns_of_type(rows.select(*map(quoted, training.inputs.columns)), StringType)
+    rate = (positives + 1) / (fitted + 2)
+    vocabulary = stored(learn_vocabulary(rows.where("NOT is_evaluation"), texts, rate), _VOCABULARY)
+    scope = {name: value for name, value in zip(scope_columns, shared) if value is not None}
+    return Preparation(training.inputs, texts, vocabulary, scope), rows
 
 
-def _vectors(preparation: PipelineModel, table: ModelTable, settings: Boosting) -> DataFrame:
+def _vectors(preparation: Preparation, rows: DataFrame, for_fitting: bool) -> DataFrame:
     """The prepared rows, stored in evenly sized parts because a fit passes over them often."""
-    vectors = preparation.transform(_sized(table)).select(
-        "features",
-        F.col("label").cast("double").alias("target"),
-        is_held_out(settings.evaluation_share, settings.seed, "evaluation").alias("is_evaluation"),
-    )
-    return materialize(vectors.hint("rebalance"))
-
-
-def _fit_trees(
-    vectors: DataFrame, settings: Boosting, min_evaluation_positives: int
-) -> GBTClassificationModel:
-    rows, watched, watched_positives = vectors.selectExpr(
-        "count(*)", "count_if(is_evaluation)", "count_if(is_evaluation AND target = 1)"
-    ).first()
-    if not rows:
-        raise ValueError("there are no rows to train on")
-    booster = GBTClassifier(
-        labelCol="target",
-        maxIter=settings.max_trees,
-        maxDepth=settings.depth,
-        stepSize=settings.step,
-        featureSubsetStrategy=str(float(settings.inputs_per_split)),
-        minInstancesPerNode=min(settings.min_leaf_rows, rows // 100 + 1),
-        maxBins=settings.bins,
-        validationTol=settings.tolerance,
-        seed=settings.seed,
-    )
-    if 0 < watched < rows and watched_positives >= min_evaluation_positives:
-        booster.setValidationIndicatorCol("is_evaluation")
-    else:
-        booster.setMaxIter(min(settings.max_trees, settings.unwatched_trees))
-    return booster.fit(vectors)
+    prepared = preparation.apply(rows, F.lit(for_fitting) & ~F.col("is_evaluation"))
+    target = F.col("label").cast("double").alias("target")
+    return materialize(prepared.select("features", target, "is_evaluation").hint("rebalance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whalewatch.functions.money import euros
 from whalewatch.functions.numbers import half_even_div
 from whalewatch.functions.times import whole_days
 from whalewatch.models.metrics import OperatingPoints, point_table
@@ -64,6 +65,49 @@ def summarize_leads(frequencies: DataFrame, points: OperatingPoints) -> DataFram
     return _at_every_point(summary, points).fillna(0, ["client_count"])
 
 
+def client_payoffs(scores: DataFrame, finance: DataFrame, points: OperatingPoints) -> DataFrame:
+    """A row per operating point and positive client of `scores`, which also need `is_test`.
+
+    A client `is_caught` if held out and scored above the threshold. `lead_weeks` runs from the
+    cutoff to the crossing. Each row repeats its point's figures for the caught clients: the median
+    and mean of the leads above 0, and their mean deposits in whole euros.
+    """
+    labels, threshold = percentile_labels(finance)
+    high_rollers = labels.where("label").drop("label")
+    crossings = first_crossings(restrict_to(finance, high_rollers), threshold)
+    histories = high_rollers.join(crossings, "client_id", "left")
+    leads = horizon_cutoffs(histories, [Horizon.named(name) for name in points]).select(
+        "client_id", "horizon", "deposit_cents", whole_days("cutoff", "crossed_at").alias("lead_days")
+    )
+    rows = materialize(
+        scores.where("label")
+        .join(leads, ["client_id", "horizon"])
+        .join(F.broadcast(point_table(scores.sparkSession, points)), "horizon")
+        .withColumn("is_caught", F.expr("is_test AND prob > threshold"))
+    )
+    # Leads are whole days, so the exact median keeps at most a count per day of history.
+    ahead = F.when(F.col("lead_days") > 0, F.col("lead_days"))
+    per_point = (
+        rows.where("is_caught")
+        .groupBy("horizon", "threshold")
+        .agg(
+            (F.median(ahead) / 7).alias("median_weeks"),
+            (F.avg(ahead) / 7).alias("mean_weeks"),
+            half_even_div(F.sum("deposit_cents"), F.count("*") * 100).alias("mean_total_deposit"),
+        )
+    )
+    return rows.select(
+        "horizon",
+        "threshold",
+        "client_id",
+        euros("deposit_cents").alias("total_deposit"),
+        (F.col("lead_days") / 7).alias("lead_weeks"),
+        "is_test",
+        "prob",
+        "is_caught",
+    ).join(F.broadcast(per_point), ["horizon", "threshold"], "left")
+
+
 def _at_every_point(figures: DataFrame, points: OperatingPoints) -> DataFrame:
     kind = F.when(F.col("threshold") > HIGH_PRECISION_ABOVE, "High precision")
     return (

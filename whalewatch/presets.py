@@ -34,6 +34,9 @@ SESSION_CATEGORIES = ("device_id", "product_name", "logout_source", "login_type"
 
 WEEKLY_SNAPSHOTS = date_spine("2020-01-01", "2023-06-01", step_days=7)
 
+# The weekly models predict the deposits of this many days after a snapshot.
+DAYS_AHEAD = (7, 30)
+
 # Lengths of the windows that look back from a weekly snapshot.
 CALENDAR_WINDOWS = {
     "3_hours": timedelta(hours=3),

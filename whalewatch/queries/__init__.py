@@ -1,6 +1,7 @@
 """Ready-made queries with the standard settings, each a function of `(spark, folder)`.
 
 `folder` is a catalog of the tables in `whalewatch.sources.schemas`. A query that stores something
-does so in a new folder under `spark.checkpoint.dir`; call the job behind it to choose the place.
+takes a `target` folder, which a rerun replaces. Without one it makes a trial run in a new folder
+under `spark.checkpoint.dir`, and logs where.
 Each `<area>_sql` module states the same results in plain DuckDB SQL, which the tests compare with.
 """

@@ -22,15 +22,16 @@ from whalewatch.operators.ordered import accumulate, first_rows, nulls_last, num
 from whalewatch.operators.totals import client_deposits, client_totals, cutoff_deposits, per_horizon
 from whalewatch.sources.catalog import read_standard
 from whalewatch.sources.tables import stack_tables, write_table
-from whalewatch.storage import materialize, scratch_folder
+from whalewatch.storage import materialize, result_folder
 
 LIFETIME_FLOOR_EUROS = 567
 MOST_DEPOSITS_BINNED = 79
 
 
-def client_anchor_table(spark: SparkSession, folder: str) -> DataFrame:
+def client_anchor_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each client's first and second finance event, on which the lifecycle jobs rest."""
-    return write_table(client_anchors(_finance(spark, folder)), scratch_folder(spark, "anchors"))
+    anchors = client_anchors(_finance(spark, folder))
+    return write_table(anchors, result_folder(spark, target, "anchors"))
 
 
 def finance_with_anchors(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,12 +45,12 @@ def horizon_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return horizon_cutoffs(client_anchors(_finance(spark, folder)), presets.HORIZONS)
 
 
-def client_deposit_table(spark: SparkSession, folder: str) -> DataFrame:
+def client_deposit_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store lifetime totals with the fixed high-roller label and the share of clients it marks."""
     clients = materialize(fixed_labels(client_totals(_finance(spark, folder))))
     share = clients.select(F.avg(F.col("is_high_roller").cast("double"))).scalar()
     table = clients.withColumn("high_roller_share", share)
-    return write_table(table, scratch_folder(spark, "totals"))
+    return write_table(table, result_folder(spark, target, "totals"))
 
 
 def quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from whalewatch.operators.totals import cutoff_deposits, per_horizon
 from whalewatch.sources.catalog import read_standard
 from whalewatch.sources.csv_files import export_predictions
 from whalewatch.sources.tables import write_table
-from whalewatch.storage import scratch_folder
+from whalewatch.storage import result_folder
 
 PRECISION_CAP = 0.937
 LEAD_TIME_BINS = 104
@@ -41,11 +41,14 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operating_point_report(
-    spark: SparkSession, folder: str, points: metrics.OperatingPoints = presets.OPERATING_POINTS
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    points: metrics.OperatingPoints = presets.OPERATING_POINTS,
 ) -> DataFrame:
     """Store recall, precision and false alarms at the chosen pairs of horizon and threshold."""
     report = metrics.report_operating_points(_labelled(spark, folder), points)
-    return write_table(report, scratch_folder(spark, "operating-points"))
+    return write_table(report, result_folder(spark, target, "operating-points"))
 
 
 def pr_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +86,7 @@ def lead_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return bins.withColumnsRenamed({"low": "min_days", "high": "max_days", "count": "client_count"})
 
 
-def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the cohort's stored predictions as CSV, with their deposits at prediction time."""
     cohort = read_standard(spark, folder, "validation_cohort")
     listed = mark_listed(_delivered(spark, folder), cohort).where("is_listed")
@@ -92,7 +95,7 @@ def prediction_export(spark: SparkSession, folder: str) -> DataFrame:
         .where("cutoff IS NOT NULL")
         .withColumn("deposit_at_prediction", euros("before_cents"))
     )
-    return export_predictions(predictions, scratch_folder(spark, "predictions"))
+    return export_predictions(predictions, result_folder(spark, target, "predictions"))
 
 
 def prediction_overrides(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from whalewatch.operators.correlation import correlations, redundant_columns
 from whalewatch.plans.feature_store import backfill_calendar_features, store_lifecycle_features
 from whalewatch.plans.snapshots import SnapshotTable
 from whalewatch.sources.catalog import Catalog, read_standard
-from whalewatch.storage import scratch_folder
+from whalewatch.storage import result_folder
 
 WEEKLY_LOOKBACK = SnapshotWindows(presets.WEEKLY_SNAPSHOTS, looking_back(presets.CALENDAR_WINDOWS))
 UP_TO_CUTOFFS = CutoffWindows(presets.HORIZONS, presets.LIFECYCLE_WINDOWS)
@@ -69,18 +69,22 @@ _PROFILE_AGGREGATES = (
 )
 
 
-def calendar_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_feature_table(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Backfill all features of every registered client at each weekly snapshot; show the main."""
     tables = Catalog(spark, folder).open(presets.FEATURE_TABLES)
-    stored = backfill_calendar_features(tables, scratch_folder(spark, "calendar"))
+    stored = backfill_calendar_features(tables, result_folder(spark, target, "calendar"))
     deposits = [f"finance_deposit_eur_sum_{window}" for window in presets.CALENDAR_WINDOWS]
     return stored.select("client_id", "as_of", "region_name", *deposits, *_HEADLINE_FEATURES)
 
 
-def lifecycle_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+def lifecycle_feature_table(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store all features of every paying client at their seven cutoffs; show the main ones."""
     tables = Catalog(spark, folder).open(presets.FEATURE_TABLES)
-    stored = store_lifecycle_features(tables, scratch_folder(spark, "lifecycle"))
+    stored = store_lifecycle_features(tables, result_folder(spark, target, "lifecycle"))
     deposits = [f"finance_deposit_eur_sum_{window}" for window in presets.LIFECYCLE_WINDOWS]
     return stored.select(
         "client_id", "horizon", "cutoff", "region_name", *deposits, *_HEADLINE_FEATURES
@@ -156,11 +160,11 @@ def calendar_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return deposits_around(finance, presets.WEEKLY_SNAPSHOTS, [7, 30], lookback)
 
 
-def snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_rerun(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store 60-day stakes as known at a first run, then redo the weeks that later bets reach."""
     bets = read_standard(spark, folder, "bets_hourly")
     table = SnapshotTable(
-        scratch_folder(spark, "stakes"),
+        result_folder(spark, target, "stakes"),
         presets.BETS.resolved(bets).keeping("stake_eur"),
         WEEKLY_LOOKBACK.only("2_month"),
     )
