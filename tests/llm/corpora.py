@@ -33,7 +33,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, of which texts with different seeds share no long sequence."""
     chooser = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ré", "tu", "ß", "en", "or", "wa", "zy", "日", "qu"]
-    return " ".join("".join(chooser.choices(syllables, k=chooser.randint(1, 4))) for _ in range(words))
+    spelled = (chooser.choices(syllables, k=chooser.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> list[tuple]:
@@ -50,7 +51,7 @@ def odd_rows() -> list[tuple]:
         (8, "", None),
         (9, " \t\n\v\f\r", "blank"),
         (10, "one", "books"),
-        (11, "no break   \x1c \x00 spaces", "books"),
+        (11, "no\u00a0break \u2003 \x1c \x00 spaces", "books"),
         (12, prose(6, 120), "books"),
         (12, prose(6, 120), "books"),
         (13, prose(7, 100), "web"),

@@ -17,7 +17,9 @@ from whalewatch.llm.queries import chat_round_trip
 from whalewatch.sources.catalog import Catalog
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-CONTROLS = "<s> </s> [INST] [/INST] [REPLY] [SYSTEM] [/SYSTEM] [ROLE] [SAYS] [/ROLE] [IMAGE]".split()
+CONTROLS = (
+    "<s> </s> [INST] [/INST] [REPLY] [SYSTEM] [/SYSTEM] [ROLE] [SAYS] [/ROLE] [IMAGE]"
+).split()
 
 
 def digests_of(rows: list[tuple]) -> list[tuple]:

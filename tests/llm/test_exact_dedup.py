@@ -40,7 +40,7 @@ def test_spilling_does_not_change_the_result(spark, as_if_large, small):
 
 
 def test_the_longest_original_stays_and_then_the_smallest_id(spark):
-    rows = [(1, "ab"), (3, "a b"), (2, "a\nb"), (None, "a\tb"), (4, "a b")]
+    rows = [(1, "ab"), (3, "a b"), (2, "a\nb"), (None, "a\tb"), (4, "a\u00a0b")]
     found = find_exact_duplicates(documents(spark, rows))
     assert rows_of(found, "doc_id", "keep_id", "group_size", "kept") == [
         (1, 2, 4, False),
@@ -53,7 +53,8 @@ def test_the_longest_original_stays_and_then_the_smallest_id(spark):
 
 def test_one_of_very_many_identical_rows_stays(spark):
     docs = spark.range(10_000).selectExpr("7L AS doc_id", "'same' AS text")
-    assert rows_of(find_exact_duplicates(docs).groupBy("kept").count()) == [(False, 9999), (True, 1)]
+    verdicts = find_exact_duplicates(docs).groupBy("kept").count()
+    assert rows_of(verdicts) == [(False, 9999), (True, 1)]
     assert rows_of(drop_exact_duplicates(docs)) == [(7, "same")]
 
 

@@ -28,7 +28,7 @@ from whalewatch.llm.tokenization import (
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Made-up fragments that meet the rules for special tokens, case, spaces and Unicode composition.
 FRAGMENTS = [
-    *"aeilnrst!-. \n\t\x0b\x1c\x00\x85  　́ͅΣςİßǅÅÅ日😀²",
+    *"aeilnrst!-. \n\t\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301\u0345ΣςİßǅÅ\u212b日😀²",
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "the", "ing", "42"],
 ]
 

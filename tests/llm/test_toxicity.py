@@ -88,7 +88,9 @@ def test_context_does_not_reach_across_texts(model):
 
 
 def test_new_terms_are_learned_but_not_from_copies_of_one_text(spark):
-    rows = [(n, f"{prose(n, 40)} {'grobnak ' * 2 * (n % 8 == 0)}{prose(-n, 9)}") for n in range(200)]
+    rows = [
+        (n, f"{prose(n, 40)} {'grobnak ' * 2 * (n % 8 == 0)}{prose(-n, 9)}") for n in range(200)
+    ]
     copies = [(n, f"{prose(0, 300)} grobnak bystander {n}") for n in range(200, 1000, 8)]
     marks = [(n, int(n % 8 == 0)) for n, _ in rows + copies]
     fitted = fit_toxicity_model(

@@ -77,7 +77,8 @@ class ChatTemplate:
             for role, (opening, _) in self.marks.items()
         )
         head, content = (F.substring_index(piece, _OTHER_MARKS[1], side) for side in (1, -1))
-        return F.coalesce(*known, turn(self.escaper.unescape(after(head, _OTHER_MARKS[0])), content))
+        other_role = self.escaper.unescape(after(head, _OTHER_MARKS[0]))
+        return F.coalesce(*known, turn(other_role, content))
 
 
 def format_conversations(

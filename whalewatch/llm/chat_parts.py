@@ -26,7 +26,7 @@ PLACEHOLDERS = {"image": "[IMAGE]", "audio": "[AUDIO]", "document": "[DOCUMENT]"
 def make_part(**fields: Column) -> Column:
     """A part with the given fields, and nulls in the others."""
     return F.struct(
-        *(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+        *(F.lit(fields.get(name)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
     )
 
 

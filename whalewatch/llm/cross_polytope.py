@@ -50,7 +50,7 @@ class CrossPolytopeHash:
             for signs in rounds:
                 rotated = hadamard(rotated * signs)
             vertices, projections = _largest(np.vstack([rotated[:axes], -rotated[:axes]]).T, probes)
-            # The i-th best of one list and the j-th best of the other are beaten by i * j - 1 pairs.
+            # The i-th best of one list with the j-th best of the other trails i * j - 1 pairs.
             places = np.arange(1, buckets.shape[1] + 1), np.arange(1, vertices.shape[1] + 1)
             old, new = np.nonzero(np.outer(*places) <= probes)
             best, nearness = _largest(nearness[:, old] + projections[:, new], probes)

@@ -87,7 +87,7 @@ class FuzzyLexicon:
         return state[symbol]
 
     def _state_of(self, moves: list[tuple[int, int]]) -> _State:
-        """The state of these nodes and of all that deleting further characters of a term reaches."""
+        """The state of these nodes, and of all that deleting more of a term reaches."""
         reached: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()
@@ -99,7 +99,7 @@ class FuzzyLexicon:
         if key not in self._states:
             state = self._states[key] = _State()
             state.edits = reached
-            endings = ((edits, *self._endings[node]) for node, edits in key if node in self._endings)
+            endings = ((edits, *self._endings[at]) for at, edits in key if at in self._endings)
             state.match = min(
                 (Match(edits, term) for edits, term, budget in endings if edits <= budget),
                 default=None,

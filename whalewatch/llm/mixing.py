@@ -117,7 +117,8 @@ def sample_sizes(
         choices = np.minimum([fewer, fewer + 1], rows[stratum])
         left = wanted_words - choices * mean_size[stratum]
         beyond_repair = np.abs(left - left.clip(0, words[stratum + 1 :].sum()))
-        sizes[stratum] = min(zip(beyond_repair, np.abs(choices - scale * mass[stratum]), choices))[2]
+        rounding = np.abs(choices - scale * mass[stratum])
+        *_, sizes[stratum] = min(zip(beyond_repair, rounding, choices))
         wanted_words -= sizes[stratum] * mean_size[stratum]
     return sizes
 
@@ -224,7 +225,7 @@ def _allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _with_pareto_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Add the Pareto `rank`, and a `block` that rises with it and cuts a stratum into even parts."""
+    """Add the Pareto `rank`, and a `block` that rises with it and cuts a stratum up evenly."""
 
     def odds(chance: Column) -> Column:
         bounded = F.least(F.greatest(chance, F.lit(1e-15)), F.lit(_ALMOST_CERTAIN))

@@ -11,7 +11,6 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,8 +39,8 @@ class SearchSettings:
     """How to search.
 
     There are `tables` hash tables with about `bucket_rows` vectors per bucket. A larger bucket is
-    cut into tiles of about `tile_rows` vectors and queries. Probes are raised until `tuning_queries`
-    sampled queries find the share `recall` of their true neighbours.
+    cut into tiles of about `tile_rows` vectors and queries. Probes are raised until a sample of
+    `tuning_queries` queries finds the share `recall` of its true neighbours.
     """
 
     tables: int = 8
@@ -135,7 +134,7 @@ class _Search:
         """Bucket numbers, distinct across tables, as `[row, table, probe]`."""
         matrix = self.matrix(rows)
         return np.stack(
-            [t.probe(matrix, probes) + number * t.buckets for number, t in enumerate(self.tables)], 1
+            [t.probe(matrix, probes) + no * t.buckets for no, t in enumerate(self.tables)], axis=1
         )
 
     def in_buckets(self, df: DataFrame, probes: int) -> DataFrame:
@@ -166,7 +165,7 @@ class _Search:
     def rank(self, queries: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[_Matches]:
         """Pairs that include each query's best among `candidates`, grouped by query.
 
-        A matrix product makes the short list, with room for its rounding. The scores are then summed
+        A matrix product makes the short list, with room for its rounding. Scores are then summed
         in a fixed order, so that equal vectors tie wherever they meet a query.
         """
         query_ids, vec_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()

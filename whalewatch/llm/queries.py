@@ -74,7 +74,8 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings to each one whose id is divisible by 20."""
     vectors = Catalog(spark, sf_dir)["embeddings"]
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
             F.sum("section.chars").alias("formatted_chars"),
         )
     )
-    all_turns, loss_text = F.flatten("sections.turns"), F.array_join(F.flatten("sections.losses"), "")
+    all_turns = F.flatten("sections.turns")
+    loss_text = F.array_join(F.flatten("sections.losses"), "")
     return conversations.select(
         "conv_id",
         F.size(all_turns).cast("bigint").alias("n_turns"),

@@ -12,9 +12,11 @@ SUBSTRING_DEDUP = r"""
     windows AS (
         SELECT *, count(*) OVER ahead AS length, string_agg(word, ' ') OVER ahead AS content
         FROM placed
-        WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
+        WINDOW ahead AS (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
     counted AS (
-        SELECT *, length = 35 AND count(*) OVER (PARTITION BY content) > 1 AS repeated FROM windows),
+        SELECT *, length = 35 AND count(*) OVER (PARTITION BY content) > 1 AS repeated
+        FROM windows),
     judged AS (
         SELECT *,
             bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed

@@ -91,7 +91,8 @@ class TextEncoder:
     def __init__(self, definition: dict[str, Any]) -> None:
         model = definition["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merger = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        word_end = model["end_of_word_suffix"] or ""
+        self._merger = BacktrackingEncoder(model["vocab"], merges, word_end)
         without_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         front = Tokenizer.from_str(json.dumps(definition | without_model))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
@@ -183,7 +184,7 @@ class TextDecoder:
         separator = pa.scalar(b"" if self._restores_bytes else b" ", pa.large_binary())
         joined = pc.binary_join(as_lists(self._table.take(ids), bounds), separator)
         if self._restores_bytes:
-            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], "string")
+            joined = pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
         return joined.cast(pa.string())
 
 

@@ -133,7 +133,8 @@ class _TermJudge:
         """
         excess = (toxic - self.toxic_share * (toxic + clean)) / (1 - self.toxic_share)
         learned = _sigmoid(self.log_odds(toxic, clean)) * excess / np.maximum(toxic + clean, 1)
-        known = (excess + _BELIEF_EXAMPLES * _KNOWN_RELIABILITY) / (toxic + clean + _BELIEF_EXAMPLES)
+        belief = _BELIEF_EXAMPLES * _KNOWN_RELIABILITY
+        known = (excess + belief) / (toxic + clean + _BELIEF_EXAMPLES)
         return np.vstack([known[: self.known_terms], learned[self.known_terms :]]).clip(0, 1) ** 2
 
 
