@@ -20,13 +20,14 @@ from whalewatch.storage import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the catalog's labels calls toxic. Null and empty texts stay."""
-    model = fit_toxicity_model(docs, training_labels(Catalog(spark, sf_dir)["labels"], "toxic"))
+    """Drop what a model of the catalog's labelled documents calls toxic; a null text is empty."""
+    catalog = Catalog(spark, sf_dir)
+    model = fit_toxicity_model(catalog["documents"], training_labels(catalog["labels"], "toxic"))
     return model.drop_toxic(docs, queries.TOXICITY_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for whitespace; null and blank ones are equal."""
+    """Keep one row of texts that are equal but for whitespace; null and blank ones are equal."""
     return drop_exact_duplicates(docs)
 
 
