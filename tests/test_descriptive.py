@@ -125,7 +125,7 @@ def test_estimated_total_percentiles_lie_at_the_right_ranks(spark, medium):
         assert totals[low - 1].as_py() <= estimate <= totals[high].as_py()
 
 
-def test_the_stored_cohort_tables_hold_exactly_the_registered_clients_rows(spark, awkward, tmp_path):
+def test_the_stored_cohort_tables_hold_just_registered_clients_rows(spark, awkward, tmp_path):
     quality.cohort_restricted_facts(spark, awkward, str(tmp_path))
     given, stored = Catalog(spark, awkward), Catalog(spark, str(tmp_path))
     registered = rows_of(given["client_details"], "id")

@@ -65,7 +65,8 @@ def test_a_delivered_client_is_predicted_after_a_stop(spark, tiny, delivery, tmp
     assert spark.read.parquet(str(work / "evaluation")).count() == 14
 
     # The flow's models know only the measures that were not pruned, and can be used all the same.
-    rescored = scoring.score_at_cutoffs(history, training.model_path(str(work / "training"), "std_4w"))
+    model = training.model_path(str(work / "training"), "std_4w")
+    rescored = scoring.score_at_cutoffs(history, model)
     both = rescored.join(trained_on.withColumnRenamed("prob", "in_flow"), "client_id")
     assert both.count() > 50 and both.where("prob != in_flow").isEmpty()
 

@@ -90,10 +90,11 @@ def test_a_day_filter_reaches_the_scan(spark, tiny):
     assert "GreaterThanOrEqual(kpi_date" in details and "client_id" not in details
 
 
-def test_lifecycle_features_take_one_pass_when_clients_cannot_be_broadcast(spark, tiny, as_if_large):
+def test_lifecycle_cells_take_one_pass_when_clients_cannot_be_broadcast(spark, tiny, as_if_large):
     catalog = standard_catalog(spark, tiny)
     events = activity_events(catalog, resolve_sources(catalog, presets.ACTIVITY_SOURCES))
-    cells = lifecycle_cells(events, client_anchors(catalog["finance_hourly"]), features.UP_TO_CUTOFFS)
+    anchors = client_anchors(catalog["finance_hourly"])
+    cells = lifecycle_cells(events, anchors, features.UP_TO_CUTOFFS)
     assert_scanned_once_and_summed_first(cells, presets.ACTIVITY_TABLES)
     assert plan_of(cells).count("GreaterThanOrEqual(timestamp_hour") == 4
 
@@ -107,6 +108,7 @@ def test_correlations_take_one_pass_when_clients_cannot_be_broadcast(spark, tiny
 
 
 def test_a_fit_reads_only_its_own_horizon(spark, tiny):
-    table = lifecycle_model_table(standard_catalog(spark, tiny), presets.HORIZONS, [presets.FINANCE])
+    catalog = standard_catalog(spark, tiny)
+    table = lifecycle_model_table(catalog, presets.HORIZONS, [presets.FINANCE])
     plan = plan_of(table.where("horizon = 'ftd_2w'").rows)
     assert re.search(r"PartitionFilters: \[.*horizon#\d+ = ftd_2w", plan)

@@ -130,7 +130,8 @@ def test_every_accepted_file_is_loaded_whatever_its_name(spark, tmp_path, max_fi
     delivery = write_files(tmp_path / "delivery", files | {"pay/_cut.json": "{", "pay/_no.txt": ""})
     verdicts = audit_files(table(spark, "file_path string, file_text string", *files.items()))
     rows, rejected = load_folder(spark, f"{delivery}/pay", {"n": "bigint"}, str(tmp_path / "out"))
-    assert rows_of(rows, "file_path") == rows_of(verdicts.where("verdict = 'accepted'"), "file_path")
+    accepted = verdicts.where("verdict = 'accepted'")
+    assert rows_of(rows, "file_path") == rows_of(accepted, "file_path")
     assert rows_of(rows) == sorted((path, n) for n, path in enumerate(files))
     assert rows_of(rejected) == [("pay/_cut.json", 1)]
     ingested = ingest_delivery(spark, delivery, str(tmp_path / "catalog"), max_files=max_files)
@@ -263,7 +264,9 @@ def database(spark, finance):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     connection = {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}
     rows = finance.unionByName(table(spark, "deposit_eur double", (1.5,)), allowMissingColumns=True)
-    wall_clock = F.expr("timestampadd(MICROSECOND, unix_micros(timestamp_hour), TIMESTAMP_NTZ '1970')")
+    wall_clock = F.expr(
+        "timestampadd(MICROSECOND, unix_micros(timestamp_hour), TIMESTAMP_NTZ '1970')"
+    )
     zoneless = rows.withColumn("timestamp_hour", wall_clock)
     zoneless.write.format("jdbc").options(**connection, dbtable="payments").save()
     return connection, rows

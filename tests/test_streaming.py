@@ -120,7 +120,8 @@ def test_landed_files_are_loaded_once_whatever_their_names(spark, tmp_path):
 
 def test_a_keyed_table_merges_only_the_full_parts_that_a_batch_touches(spark, tmp_path):
     schema = "key bigint, value bigint"
-    keyed = KeyedTable(str(tmp_path), "key bigint", "value bigint", F.col("key") % 2, max_versions=2)
+    parity = F.col("key") % 2
+    keyed = KeyedTable(str(tmp_path), "key bigint", "value bigint", parity, max_versions=2)
     assert keyed.read(spark).isEmpty()
     current, every_key = {}, spark.range(9).toDF("key")
     for batch_id, change in enumerate([{1: 1, 2: 2}, {}, {2: None, 3: 3}, {5: 5}, {1: 4}]):

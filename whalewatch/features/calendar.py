@@ -69,7 +69,7 @@ class SnapshotWindows:
         return in_range(column, self._earliest, self._latest)
 
     def covers_pane(self, period: timedelta) -> Column:
-        """`covers` for panes that are stored by their `period` number, so that scans skip folders."""
+        """`covers` for panes that are stored by `period` number, so that scans skip folders."""
         first, last = F.lit(micros(self._earliest)), F.lit(micros(self._latest) - 1)
         periods = (period_number(end, period) for end in (first, last))
         return F.col("period").between(*periods) & F.col("pane").between(first, last)
@@ -124,11 +124,11 @@ class SnapshotWindows:
             size = math.ceil(len(self.dates) / date_groups)
             groups = math.ceil(len(self.dates) / size)
             dates = f"slice({self._date_array}, _group * {size} + 1, {size})"
-            group_of_date = f"(array_position({self._date_array}, day) - 1) div {size}"
+            is_in_group = f"(array_position({self._date_array}, day) - 1) div {size} = _group"
             task = f"int(_group * {client_groups} + pmod(xxhash64(client_id), {client_groups}))"
             rows = (
                 rows.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS _group")
-                .withColumn("cells", F.expr(f"map_filter(cells, (day, _) -> {group_of_date} = _group)"))
+                .withColumn("cells", F.expr(f"map_filter(cells, (day, _) -> {is_in_group})"))
                 .repartitionById(groups * client_groups, F.expr(task))
             )
         profile = clients.drop("client_id").columns

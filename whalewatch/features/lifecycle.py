@@ -91,7 +91,8 @@ class CutoffWindows:
         if extent is None:
             return None
         offsets = [horizon.offset for horizon in self.horizons]
-        reach = (extent[0] + micros(min(offsets) - max(self._lengths)), extent[1] + micros(max(offsets)))
+        before, after = micros(min(offsets) - max(self._lengths)), micros(max(offsets))
+        reach = (extent[0] + before, extent[1] + after)
         in_reach = F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in reach))
         hour = on_hour_grid("event_time").alias("event_time")
         return sum_partials(events.where(in_reach), "client_id", *segment_columns(events), hour)

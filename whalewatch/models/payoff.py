@@ -77,7 +77,10 @@ def client_payoffs(scores: DataFrame, finance: DataFrame, points: OperatingPoint
     crossings = first_crossings(restrict_to(finance, high_rollers), threshold)
     histories = high_rollers.join(crossings, "client_id", "left")
     leads = horizon_cutoffs(histories, [Horizon.named(name) for name in points]).select(
-        "client_id", "horizon", "deposit_cents", whole_days("cutoff", "crossed_at").alias("lead_days")
+        "client_id",
+        "horizon",
+        "deposit_cents",
+        whole_days("cutoff", "crossed_at").alias("lead_days"),
     )
     rows = materialize(
         scores.where("label")

@@ -89,7 +89,8 @@ def join_lookup(
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread every key's rows by their content, and copy its lookup row to wherever they fall."""
     content = F.xxhash64(F.struct("*").cast("string"))
-    salted = facts.withColumn("_salt", F.pmod(content, F.lit(shuffle_partitions(facts.sparkSession))))
+    salts = F.lit(shuffle_partitions(facts.sparkSession))
+    salted = facts.withColumn("_salt", F.pmod(content, salts))
     copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), keys)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -98,7 +99,9 @@ def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
 
 
-def _hot_fingerprints(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> list[int]:
+def _hot_fingerprints(
+    df: DataFrame, keys: Sequence[str], weight: Column | None = None
+) -> list[int]:
     """The hot keys, largest first, up to one more than can be listed."""
     limit = hot_key_rows(df.sparkSession)
     probe_rate = min(1.0, _PROBE_HITS / (limit / 10))

@@ -61,7 +61,8 @@ def cutoff_deposits(
     ]
 
     def by_hour(anchors: DataFrame) -> DataFrame | None:
-        hours = deposits.groupBy("client_id", on_hour_grid("timestamp_hour").alias("timestamp_hour"))
+        hour = on_hour_grid("timestamp_hour").alias("timestamp_hour")
+        hours = deposits.groupBy("client_id", hour)
         return hours.agg(F.sum("amount").alias("amount")) if hourly_extent(anchors) else None
 
     return (

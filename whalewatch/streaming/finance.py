@@ -182,7 +182,8 @@ class HighRollerAlerts:
         )
 
     def _replayed_crossings(self, in_doubt: DataFrame, batch_id: int) -> DataFrame:
-        first, last = in_doubt.select(*map(self._period, (F.min("earliest"), F.max("latest")))).first()
+        extremes = map(self._period, (F.min("earliest"), F.max("latest")))
+        first, last = in_doubt.select(*extremes).first()
         periods = () if first is None else range(first, last + 1)
         recent = self._ledger.versions(in_doubt.sparkSession, batch_id + 1, periods)
         openings = in_doubt.select("client_id", "earliest", "total_cents")
