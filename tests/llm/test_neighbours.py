@@ -78,6 +78,15 @@ def test_recall_holds_with_unequal_norms_crowds_and_copies(spark, as_if_large):
     assert recall_of(rows_of(found), rows) >= 0.9
 
 
+def test_a_query_far_from_every_vector_still_gets_its_full_list(spark):
+    cluster = 1 + 0.01 * np.random.default_rng(0).standard_normal((1000, 16))
+    vectors = vectors_of(spark, [*enumerate(cluster.tolist(), 1), (0, [-1.0] * 16)])
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id % 20 = 0"), 20, SearchSettings(bucket_rows=16)
+    )
+    assert rows_of(found.groupBy("query_id").count()) == [(n, 20) for n in range(0, 1001, 20)]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (5, [-1.0, -2.0]), (4, [2.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0])]

@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from whalewatch.llm.arrays import as_lists, flatten, owners, run_bounds
 from whalewatch.llm.cross_polytope import CrossPolytopeHash
 from whalewatch.llm.workers import Columns, map_partitions, whole_groups
+from whalewatch.operators.relational import union_by_name
 from whalewatch.sizing import shuffle_partitions
 from whalewatch.storage import Workspace, stored, workspace
 
 _log = logging.getLogger(__name__)
 
 _COPY_SALTS = 64
+# A search that falls short is repeated with this many times the probes.
+_WIDENING = 8
 # The most rows or scores that a task makes in one step.
 _ROWS_AT_ONCE = 2**14
 _SCORES_AT_ONCE = 2**20
@@ -59,6 +62,7 @@ def nearest_neighbours(
     Both tables have an integer `vec_id` and an array `embedding`. Rows take no part if the id or
     vector is null, or the vector is zero or has a null or non-finite component. Shorter vectors
     count as padded with zeros. An id that occurs in several rows is listed once, by its best score.
+    A query that finds fewer than `k` vectors probes more widely, until it has them or has seen all.
 
     Returns `query_id`, `rank` (from 1; ties go to the smaller id), `vec_id` and `score`, the inner
     product of the original vectors in double precision, summed in order.
@@ -74,11 +78,18 @@ def nearest_neighbours(
         ]
         search = _Search(tables, dimension, k)
         probes = _tune_probes(search, index, asked, settings)
-        tiles = _in_tiles(
-            search.in_buckets(index, 1), search.in_buckets(asked, probes), settings.tile_rows, work
-        )
-        matches = map_partitions(tiles, search.rank_tiles, _MATCHES_SCHEMA)
-        return stored(_merge(matches, k), "neighbours")
+        indexed, results = work.store(search.in_buckets(index, 1)), []
+        while True:
+            probing = work.store(search.in_buckets(asked, probes))
+            tiles = _in_tiles(indexed, probing, settings.tile_rows, work)
+            matches = map_partitions(tiles, search.rank_tiles, _MATCHES_SCHEMA)
+            found = stored(_merge(matches, k), "neighbours")
+            served = found.where(F.col("rank") == k).select("query_id")
+            asked = work.store(asked.join(served.toDF("vec_id"), "vec_id", "anti"))
+            if probes >= tables[0].buckets or asked.isEmpty():
+                return union_by_name([*results, found])
+            results.append(found.join(served, "query_id", "semi"))
+            probes *= _WIDENING
 
 
 class _Matches(NamedTuple):
@@ -244,7 +255,7 @@ def _tune_probes(
         if enough <= probes:
             _log.info("%d probes give a sampled recall of %.3f", enough, np.mean(needed <= enough))
             return max(int(enough), 2)
-        probes *= 8
+        probes *= _WIDENING
 
 
 def _probes_needed(probed: np.ndarray, homes: np.ndarray) -> np.ndarray:
