@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_matches_sql, rows_of
 from tests.llm.corpora import documents, odd_rows
+from whalewatch.llm.__main__ import main
 from whalewatch.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from whalewatch.llm.patricia import PatriciaTrie
 from whalewatch.llm.queries import exact_dedup
@@ -34,6 +35,11 @@ def test_the_report_matches_its_sql(spark, corpus):
     assert_matches_sql(exact_dedup(spark, corpus), EXACT_DEDUP, corpus)
 
 
+def test_the_command_line_stores_the_report(spark, tiny, tmp_path):
+    main(["exact-dedup", tiny, str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), EXACT_DEDUP, tiny)
+
+
 def test_spilling_does_not_change_the_result(spark, as_if_large, small):
     found = find_exact_duplicates(Catalog(spark, small)["documents"], trie_bytes=10_000)
     assert_matches_sql(found, EXACT_DEDUP, small)
