@@ -22,7 +22,15 @@ from whalewatch.sources.database import export_query, read_query
 from whalewatch.sources.ingest import describe_fields, ingest_delivery, ingest_summary, load_folder
 from whalewatch.sources.json_lines import audit_files, infer_types
 from whalewatch.sources.tables import load_table_set, stack_tables, write_table
-from whalewatch.storage import materialize, read_note, scratch_folder, settings, write_note
+from whalewatch.storage import (
+    materialize,
+    read_note,
+    scratch_folder,
+    settings,
+    stored,
+    workspace,
+    write_note,
+)
 
 ONE_OBJECT = [
     "{}",
@@ -168,8 +176,8 @@ def test_inference_takes_the_first_type_that_loses_no_value(spark, tmp_path):
         (name, kind, 2 - values.count("null")) for name, (kind, *values) in fields.items()
     )
     assert rows_of(report.dropna(), "earliest", "latest") == [(utc(early), utc(late))]
-    stored = Catalog(spark, str(tmp_path / "catalog"))["t"]
-    assert rows_of(stored, "Note", "note_3") == [(-(2**63), 1), (2, None)]
+    rows = Catalog(spark, str(tmp_path / "catalog"))["t"]
+    assert rows_of(rows, "Note", "note_3") == [(-(2**63), 1), (2, None)]
 
 
 def test_time_based_jobs_run_on_an_inferred_catalog(spark, tmp_path):
@@ -306,3 +314,12 @@ def test_exports_are_named_by_time_and_never_replaced(spark, database, tmp_path)
         export("2024-05-06 07:08:09")
     assert first.endswith("/dataframe_2024-05-06_07-08-09")
     assert rows_of(spark.read.parquet(first)) == rows_of(rows)
+
+
+def test_a_workspace_removes_only_its_own_tables(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.raises(RuntimeError), workspace(spark) as work:
+        result = stored(work.store(spark.range(5)), "result")
+        assert list(shared.glob("workspace-*/*/*.parquet"))
+        raise RuntimeError
+    assert not list(shared.glob("workspace-*")) and result.count() == 5

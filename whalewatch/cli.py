@@ -52,12 +52,15 @@ def calendar_features(spark: SparkSession, args: Namespace) -> None:
         date_spine(args.first, args.last),
         dates_per_commit=args.dates_per_commit,
         resume=args.resume,
+        login_habits=args.login_habits,
     )
 
 
 def lifecycle_features(spark: SparkSession, args: Namespace) -> None:
     """Store the feature table at each client's own cutoffs."""
-    feature_store.store_lifecycle_features(Catalog(spark, args.catalog), args.target, args.horizons)
+    feature_store.store_lifecycle_features(
+        Catalog(spark, args.catalog), args.target, args.horizons, login_habits=args.login_habits
+    )
 
 
 def profiles(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +132,8 @@ _POSITIONAL_HELP = {
     "test_from": "first snapshot that the models are tested on and learn nothing from",
     "trained": "the target folder of an earlier train command",
 }
+_HORIZONS = {"nargs": "+", "type": Horizon.named, "default": presets.HORIZONS}
+_LOGIN_HABITS = {"nargs": "+", "default": (), "help": "session columns to count and find modes of"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -158,10 +163,14 @@ def build_parser() -> argparse.ArgumentParser:
     _add_snapshot_range(option)
     option("--dates-per-commit", type=int, help="snapshots computed together")
     option("--resume", action="store_true", help="skip snapshots that are already stored")
+    option("--login-habits", **_LOGIN_HABITS)
+
+    option = command(lifecycle_features, "catalog", "target")
+    option("--horizons", **_HORIZONS)
+    option("--login-habits", **_LOGIN_HABITS)
 
-    for job in (lifecycle_features, train):
-        option = command(job, "catalog", "target")
-        option("--horizons", nargs="+", type=Horizon.named, default=presets.HORIZONS)
+    option = command(train, "catalog", "target")
+    option("--horizons", **_HORIZONS)
 
     option = command(profiles, "catalog", "target")
     option("--now", type=utc, default=datetime.now(timezone.utc), help="by default the present")
@@ -171,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=presets.DELIVERY_THRESHOLD)
 
     option = command(evaluate, "catalog", "trained", "target")
-    option("--horizons", nargs="+", type=Horizon.named, default=presets.HORIZONS)
+    option("--horizons", **_HORIZONS)
 
     option = command(train_weekly, "catalog", "target", "test_from")
     _add_snapshot_range(option)
