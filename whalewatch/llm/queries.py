@@ -6,14 +6,9 @@ Reports give digests in place of rewritten texts, so that two runs are cheap to
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.llm.arrays import flatten
 from whalewatch.llm.chat import ChatTemplate, format_conversations
 from whalewatch.llm.exact_dedup import find_exact_duplicates
 from whalewatch.llm.labels import is_held_out, training_labels
@@ -23,9 +18,8 @@ from whalewatch.llm.quality import fit_quality_model, with_statistics
 from whalewatch.llm.simhash import SimHash, find_near_duplicates
 from whalewatch.llm.substring_dedup import remove_repeated_words
 from whalewatch.llm.suffix_dedup import remove_repeated_bytes
-from whalewatch.llm.tokenization import TokenizerFile, decode_documents, encode_documents
+from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
-from whalewatch.llm.workers import column_function
 from whalewatch.sources.catalog import Catalog
 from whalewatch.storage import stored
 
@@ -103,18 +97,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = TokenizerFile.read(TOKENIZER)
-    docs = Catalog(spark, sf_dir)["documents"].select("doc_id", "text")
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
-        "doc_id", *token_digests(spark)
-    )
+    docs = Catalog(spark, sf_dir)["documents"]
+    coded = round_trip_documents(docs, TokenizerFile.read(TOKENIZER))
+    return coded.select("doc_id", *token_digests())
 
 
-def token_digests(spark: SparkSession) -> list[Column]:
-    """`n_tokens`, `ids_sha256` and `decoded_sha256` of the columns `token_ids` and `decoded`."""
+def token_digests() -> list[Column]:
+    """`n_tokens`, `ids_sha256` and `decoded_sha256` for the rows of `round_trip_documents`."""
     return [
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        column_function(spark, _id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
@@ -173,11 +165,3 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    ids, bounds = flatten(lists)
-    packed = ids.to_numpy().astype("<u4")
-    digests = [hashlib.sha256(packed[start:stop]).hexdigest() for start, stop in pairwise(bounds)]
-    return pa.array(digests, pa.string())

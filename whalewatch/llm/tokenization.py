@@ -29,6 +29,7 @@ from whalewatch.llm.arrays import as_lists, bounds_of, flatten
 from whalewatch.llm.bpe import BacktrackingEncoder, byte_alphabet
 from whalewatch.llm.texts import WHITESPACE, Bytes, Words
 from whalewatch.llm.workers import column_function
+from whalewatch.sources.schemas import as_ddl
 
 _ID_BYTES = 4
 # Each of the two generations of a worker's word cache holds this many words, of limited length.
@@ -85,6 +86,25 @@ def decode_documents(
     return df.withColumn(output, decode(ids))
 
 
+def round_trip_documents(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """`encode_documents` and `decode_documents` at once, with one Python worker per task, not two.
+
+    Adds `token_ids`, `decoded` and `packed_ids`: the ids as little-endian unsigned 32-bit integers,
+    the form in which training files hold them. Columns of these names are replaced.
+    """
+    types = {"token_ids": "array<int>", "decoded": "string", "packed_ids": "binary"}
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = _encoder(tokenizer).encode(texts)
+        ids, bounds = flatten(lists)
+        packed = _binary_array(bounds * _ID_BYTES, ids.to_numpy().astype("<u4")).cast(pa.binary())
+        return pa.StructArray.from_arrays([lists, _decoder(tokenizer).decode(lists), packed], types)
+
+    code = column_function(docs.sparkSession, round_trip, as_ddl(types))
+    coded = code(F.col("text").cast("string"))
+    return docs.withColumns({name: coded[name] for name in types})
+
+
 class TextEncoder:
     """Encodes batches of texts, and remembers the ids of the words it has met lately."""
 
@@ -170,8 +190,7 @@ class TextDecoder:
         tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         by_id = [tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)]
         offsets = bounds_of([len(token) for token in by_id])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(by_id))]
-        self._table = pa.Array.from_buffers(pa.large_binary(), len(by_id), buffers)
+        self._table = _binary_array(offsets, b"".join(by_id))
         self._is_known = np.diff(offsets) > 0
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -188,6 +207,12 @@ class TextDecoder:
         return joined.cast(pa.string())
 
 
+def _binary_array(offsets: np.ndarray, content: bytes | np.ndarray) -> pa.Array:
+    """The pieces of `content` between consecutive byte offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: TokenizerFile) -> TextEncoder:
     return TextEncoder(tokenizer.definition())
