@@ -13,7 +13,7 @@ from whalewatch.llm.exact_dedup import drop_exact_duplicates
 from whalewatch.llm.labels import training_labels
 from whalewatch.llm.mixing import mix_documents
 from whalewatch.llm.simhash import drop_near_duplicates
-from whalewatch.llm.tokenization import TokenizerFile, decode_documents, encode_documents
+from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
 from whalewatch.sources.catalog import Catalog
 from whalewatch.storage import stored
@@ -43,11 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated or not, its `token_ids`, with digests of them and of their text."""
-    tokenizer = TokenizerFile.read(queries.TOKENIZER)
-    encoded = encode_documents(docs.select("doc_id", "source", "text"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
-        "doc_id", *queries.token_digests(spark), "source", "token_ids"
-    )
+    coded = round_trip_documents(docs, TokenizerFile.read(queries.TOKENIZER))
+    return coded.select("doc_id", *queries.token_digests(), "source", "token_ids")
 
 
 STAGES = [
