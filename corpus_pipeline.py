@@ -6,6 +6,8 @@ and `sf_dir` is the catalog. All but the last return the columns of their input.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from whalewatch.llm import queries
@@ -15,7 +17,9 @@ from whalewatch.llm.mixing import mix_documents
 from whalewatch.llm.simhash import drop_near_duplicates
 from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
+from whalewatch.session import build_session
 from whalewatch.sources.catalog import Catalog
+from whalewatch.sources.tables import write_table
 from whalewatch.storage import stored
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store its result as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("catalog", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="folder to write to")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.catalog), args.target)
+
+
+if __name__ == "__main__":
+    main()
