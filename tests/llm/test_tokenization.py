@@ -70,6 +70,10 @@ def test_runs_and_very_long_words_agree_too(name):
     assert_agrees(name, [*runs, "a" * 100_001, "thereinandthereon" * 5_000])
 
 
+def test_a_word_that_vanishes_and_one_that_splits_keep_their_own_ids():
+    assert_agrees(TOKENIZER, ["unmet1", "\u2003\u2003", "unmet2\u2003unmet3"])
+
+
 def test_every_word_of_the_vocabulary_agrees():
     vocabulary = sorted(codecs(TOKENIZER)[0].get_vocab())
     assert_agrees(TOKENIZER, [" ".join(token.removesuffix("</w>") for token in vocabulary)])

@@ -156,13 +156,14 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word. They are normalized and split together where possible."""
-        line = " ".join(words)
+        # Unlike a space, a null character is neither made nor merged away by normalization.
+        line = "\0".join(words)
         normal = self._normalize(line)
-        ends = list(accumulate(len(word) + 1 for word in normal.split(" ")))
+        ends = list(accumulate(len(word) + 1 for word in normal.split("\0")))
         if len(ends) != len(words) or self._special.search(line):
             return [self._encode_text(word) for word in words]
         encoded = [array("i") for _ in words]
-        for piece, (start, _) in self._split(normal):
+        for piece, (start, _) in self._split(normal.replace("\0", " ")):
             encoded[bisect_right(ends, start)].extend(self._merger.encode(piece))
         return [ids.tobytes() for ids in encoded]
 
