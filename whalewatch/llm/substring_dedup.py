@@ -5,7 +5,8 @@ its probe, to be counted over the corpus. Probes that are repeated, and only tho
 their length and are counted again, until they fill the window or no candidate is left.
 
 The first probe of a window is its minimizer. Equal windows choose the same one, so no repeat is
-missed, while about fourteen neighbouring windows share a single row in the shuffle.
+missed, while about fourteen neighbouring windows share a single row in the shuffle. Between
+levels, equal passages are merged into one with a count.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from whalewatch.llm.passages import (
     Windows,
     describe_runs,
     runs_with_lone_probe,
+    with_copies,
 )
 from whalewatch.llm.texts import Words
 from whalewatch.llm.windows import fingerprints, minimizers, runs_between
@@ -56,7 +58,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, shortest_probe: int
             if level == len(lengths):
                 break
             judged = passages.join(findings[-1], PASSAGE_KEY, "left")
-            passages = work.store(map_batches(judged, windows.survivors, windows.passage_schema))
+            survivors = map_batches(judged, windows.survivors, windows.passage_schema)
+            passages = work.store(with_copies(survivors, ["body"]))
             if passages.isEmpty():
                 break
     return windows.remove_repeats(docs, findings)
