@@ -62,8 +62,9 @@ def find_exact_duplicates(
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array(map(_sha256, _normalised(texts, ignored)), pa.binary())
 
-    digest = column_function(docs.sparkSession, digests, "binary")(F.col("text").cast("string"))
-    members = docs.select("doc_id", *row_key(), digest.alias("digest"))
+    digest = column_function(docs.sparkSession, digests, "binary", may_inline=False)
+    text = F.col("text").cast("string")
+    members = docs.select("doc_id", *row_key(), digest(text).alias("digest"))
     members = members.groupBy(*members.columns).agg(F.count("*").alias("repeats"))
     groups = _owners(docs, ignored, trie_bytes).select(
         "digest",

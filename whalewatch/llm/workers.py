@@ -60,7 +60,7 @@ def column_function(
     """Turn a function from one Arrow array to another into a function on a column.
 
     Unless `may_inline` is false, Spark repeats the call inside each further Python function that
-    uses its result.
+    uses its result, and in the null check of a join on it.
     """
     _prepare(spark)
     udf = F.arrow_udf(lambda values: function(values), result_type)
