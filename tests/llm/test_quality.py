@@ -14,6 +14,7 @@ from whalewatch.llm.labels import training_labels
 from whalewatch.llm.quality import (
     FourierFeatures,
     KernelSettings,
+    QualityModel,
     fit_quality_model,
     isotonic_curve,
     with_statistics,
@@ -49,7 +50,7 @@ def test_only_clear_labels_of_ids_that_are_not_held_out_are_learned(spark):
     assert rows_of(usable) == [(doc_id, 1) for doc_id in ids[1:]]
 
 
-def test_partition_sums_give_the_ridge_solution(spark, small):
+def test_partition_sums_give_the_ridge_solution_and_it_can_be_stored(spark, small, tmp_path):
     catalog, layout = Catalog(spark, small), KernelSettings(features=64)
     described = with_statistics(catalog["documents"].repartition(7))
     labels = training_labels(catalog["labels"], "quality")
@@ -58,6 +59,9 @@ def test_partition_sums_give_the_ridge_solution(spark, small):
     inputs = model.features(np.array(statistics))
     direct = np.linalg.solve(inputs.T @ inputs + layout.ridge * np.eye(65), inputs.T @ marks)
     np.testing.assert_allclose(model.weights, direct, atol=1e-8)
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model.json"))
+    assert rows_of(loaded.score(described), "score") == rows_of(model.score(described), "score")
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,17 +15,19 @@ from tests.llm.corpora import documents, held_out_outcomes, odd_rows, prose
 from whalewatch.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from whalewatch.llm.labels import training_labels
 from whalewatch.llm.queries import toxicity_scores
-from whalewatch.llm.toxicity import fit_toxicity_model
+from whalewatch.llm.toxicity import ToxicityModel, fit_toxicity_model
 from whalewatch.sources.catalog import Catalog
 
 
+@cache
 def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for done, letter in enumerate(left, 1):
-        above, row = row, [done]
-        for place, other in enumerate(right):
-            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+    """The fewest insertions, deletions, substitutions and swaps of neighbours."""
+    if not left or not right:
+        return len(left + right)
+    rests = [(left[1:], right), (left, right[1:])]
+    rests += [(left[2:], right[2:])] * (left[:2] == right[1::-1])
+    along = edit_distance(left[1:], right[1:]) + (left[0] != right[0])
+    return min(along, *(edit_distance(*rest) + 1 for rest in rests))
 
 
 @pytest.fixture(scope="module", params=["small", "empty_corpus"])
@@ -41,7 +45,8 @@ def score(model, text: str | None) -> float:
 @given(st.lists(st.text("ab", min_size=1, max_size=11)), st.lists(st.text("abc", max_size=12)))
 def test_the_automaton_finds_the_nearest_allowed_term(terms, words):
     lexicon = FuzzyLexicon(terms)
-    for word in [*words, *(term[1:] + "c" for term in terms), *(term[:-1] for term in terms)]:
+    edited = [each for t in terms for each in (t[1:] + "c", t[:-1], t[:2] + t[3:1:-1] + t[4:])]
+    for word in words + edited:
         distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
         allowed = [match for match in distances if match[0] <= allowed_edits(terms[match[1]])]
         assert lexicon.find(word) == min(allowed, default=None)
@@ -58,6 +63,7 @@ def test_held_out_documents_are_judged_well(spark, medium):
     [
         "You are a stupid idiot.",
         "you stuupid idiiot",
+        "you stuipd idoit",
         "What a W0RTHLESS m0r0n!!",
         "go away, pathetc,disgustng person",
     ],
@@ -67,7 +73,14 @@ def test_abuse_is_caught_however_it_is_spelled(model, text):
 
 
 @pytest.mark.parametrize(
-    "text", [None, "", "The crash was closer to the scrum than to the studio.", prose(1, 500)]
+    "text",
+    [
+        None,
+        "",
+        "The crash was closer to the scrum than to the studio.",
+        "Where were you discussing the whole batch, and whose price is lower?",
+        prose(1, 500),
+    ],
 )
 def test_ordinary_and_empty_texts_are_clean(model, text):
     assert score(model, text) < 0.2
@@ -97,7 +110,13 @@ def test_new_terms_are_learned_but_not_from_copies_of_one_text(spark):
         documents(spark, rows + copies), table(spark, "doc_id bigint, label int", *marks)
     )
     assert "grobnak" in fitted.terms and "bystander" not in fitted.terms
-    assert score(fitted, "Grobnak, grobnak!") > 0.5
+    assert score(fitted, "Grobnak, grobnak!") > score(fitted, "Grobnack, gorbnak!") > 0.5
+
+
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
+    assert score(loaded, "an idiot, a looser") == score(model, "an idiot, a looser")
 
 
 def test_dropping_keeps_the_clean_rows_unchanged(spark, model):

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from whalewatch.llm.arrays import owners
-from whalewatch.llm.fuzzy_lexicon import FuzzyLexicon
+from whalewatch.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from whalewatch.llm.texts import Words
 
 # Words that report or discuss speech, and words that address the reader, in English, German,
@@ -26,6 +26,12 @@ _CLOSES_QUOTE = re.compile(r"""(\S["'`“’]|[”»])[.,;:!?)\]]{0,3}$""")
 
 # Digits and signs that are written in place of letters.
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
+# Ordinary English words that lie within an edit or two of a common insult.
+_INNOCENT = frozenset(
+    "batch birch botch bustard butch cretan digesting discussing disguising disputing disrupting "
+    "distrusting idiom laser loner looser lose loses lover lower moon mormon morn where whole "
+    "whorl whose wordless wore workless worthies worthiness".split()
+)
 _TOKEN = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*")
 
 CONTEXT_WORDS = 6
@@ -125,8 +131,7 @@ class _Reader(dict):
             elif token in _ADDRESSING:
                 reading |= _Cue.ADDRESSES.value
             match = self._lexicon.find(token)
-            # A different first letter makes another word ("crash") far more often than a disguise.
-            if match and token[0] == self._terms[match.term][0]:
+            if match and (not match.edits or self._is_misspelling(token, match)):
                 best = min(best or match, match)
                 reading += 1 << _MATCHES_SHIFT
         if best:
@@ -135,6 +140,10 @@ class _Reader(dict):
             self[raw] = reading
         return reading
 
+    def _is_misspelling(self, token: str, match: Match) -> bool:
+        # A different first letter makes another word ("crash") far more often than a disguise.
+        return token[0] == self._terms[match.term][0] and token not in _INNOCENT
+
 
 @lru_cache(maxsize=1)
 def _reader(terms: tuple[str, ...]) -> _Reader:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 # The shortest terms for which one and two edits are forgiven.
@@ -23,6 +23,7 @@ class _State(dict):
     """A state of the product automaton, and its known transitions by character.
 
     `edits` maps each trie node that is still in reach to its distance from the characters read.
+    The complement of a node stands for a swap into it whose second character is still to come.
     """
 
     __slots__ = ("edits", "match")
@@ -31,14 +32,15 @@ class _State(dict):
 class FuzzyLexicon:
     """The intersection of a trie of terms with their Levenshtein automata.
 
-    Reading a character moves all live trie nodes by a match, a substitution, an insertion or
-    deletions. The product is made deterministic lazily, so after a while a word costs one lookup
-    per character, and is given up as soon as no term is in reach.
+    Reading a character moves all live trie nodes by a match, a substitution, an insertion,
+    deletions or a swap of two neighbours. The product is made deterministic lazily, so after a
+    while a word costs one lookup per character, and is given up as soon as no term is in reach.
     """
 
     def __init__(self, terms: Sequence[str]) -> None:
         self._children: list[dict[str, int]] = [{}]
         self._budgets = [0]
+        self._prefixes = [""]
         self._endings: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._add(number, term)
@@ -66,6 +68,7 @@ class FuzzyLexicon:
                 self._children[node][character] = len(self._children)
                 self._children.append({})
                 self._budgets.append(0)
+                self._prefixes.append(self._prefixes[node] + character)
             node = self._children[node][character]
             self._budgets[node] = max(self._budgets[node], budget)
         self._endings.setdefault(node, (number, budget))
@@ -78,22 +81,32 @@ class FuzzyLexicon:
         # All characters that no term has lead to the same state, and share one entry.
         symbol = character if character in self._alphabet else ""
         if symbol not in state:
-            moves = []
-            for node, edits in state.edits.items():
-                moves.append((node, edits + 1))
-                children = self._children[node].items()
-                moves.extend((child, edits + (label != symbol)) for label, child in children)
+            moves = [move for live in state.edits.items() for move in self._moves(*live, symbol)]
             state[symbol] = self._state_of(moves)
         return state[symbol]
 
+    def _moves(self, node: int, edits: int, symbol: str) -> Iterator[tuple[int, int]]:
+        if node < 0:
+            if symbol == self._prefixes[~node][-2]:
+                yield ~node, edits
+        elif edits < self._budgets[node]:
+            yield node, edits + 1
+            for label, child in self._children[node].items():
+                yield child, edits + (label != symbol)
+                if symbol in self._children[child]:
+                    yield ~self._children[child][symbol], edits + 1
+        elif symbol in self._children[node]:
+            yield self._children[node][symbol], edits
+
     def _state_of(self, moves: list[tuple[int, int]]) -> _State:
         """The state of these nodes, and of all that deleting more of a term reaches."""
         reached: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()
-            if edits <= self._budgets[node] and edits < reached.get(node, edits + 1):
+            budget = self._budgets[max(node, ~node)]
+            if edits < reached.get(node, budget + 1):
                 reached[node] = edits
-                if edits < self._budgets[node]:
+                if node >= 0 and edits < budget:
                     moves.extend((child, edits + 1) for child in self._children[node].values())
         key = tuple(sorted(reached.items()))
         if key not in self._states:

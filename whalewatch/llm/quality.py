@@ -9,18 +9,18 @@ turns ridge scores into probabilities.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch.llm.arrays import as_lists
 from whalewatch.llm.text_statistics import STATISTICS, text_statistics
 from whalewatch.llm.workers import Columns, column_function, map_batches, map_partitions
-from whalewatch.storage import workspace
+from whalewatch.storage import read_note, workspace, write_note
 
 _FOLDS = 4
 # Partial sums are first added up in this many lanes, so that no task reads those of all partitions.
@@ -73,6 +73,18 @@ class QualityModel:
     knot_scores: np.ndarray
     knot_chances: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        parts = {name: np.array(values) for name, values in read_note(spark, path).items()}
+        features = FourierFeatures(*(parts.pop(field.name) for field in fields(FourierFeatures)))
+        return cls(features, **parts)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new JSON file."""
+        parts = asdict(self)
+        parts |= parts.pop("features")
+        write_note(spark, path, {name: values.tolist() for name, values in parts.items()})
+
     def score(self, described: DataFrame, output: str = "score") -> DataFrame:
         """Add the chance of label 1 to the rows of `with_statistics`, as the column `output`."""
         chance = column_function(described.sparkSession, self._chances, "double")

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch.llm.abuse_context import Hits, find_hits, tokens_of
@@ -23,7 +23,7 @@ from whalewatch.llm.texts import Words
 from whalewatch.llm.windows import fingerprints, window_stops
 from whalewatch.llm.workers import Columns, column_function, map_batches
 from whalewatch.operators.ordered import first_rows
-from whalewatch.storage import Workspace, workspace
+from whalewatch.storage import Workspace, read_note, workspace, write_note
 
 # Common English insults, which count even if no labelled example has them.
 KNOWN_INSULTS = tuple(
@@ -33,9 +33,9 @@ KNOWN_INSULTS = tuple(
 
 # Matches are told apart by their number of edits: 0, 1 or 2.
 _SPELLINGS = 3
-# Before any example: how reliable each spelling of a known insult is, how many examples that
+# Before any example: how reliable each spelling of a trusted term is, how many examples that
 # belief is worth, and the log odds that some other word is abusive.
-_KNOWN_RELIABILITY = np.array([1.0, 0.8, 0.6])
+_BELIEFS = np.array([1.0, 0.8, 0.6])
 _BELIEF_EXAMPLES = 2
 _PRIOR_LOG_ODDS = -7.0
 # Texts with an abusive word are taken to be clean this many times less often than texts at large.
@@ -55,6 +55,16 @@ class ToxicityModel:
     reliability: np.ndarray
     coefficients: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        terms, *weights = read_note(spark, path).values()
+        return cls(tuple(terms), *map(np.array, weights))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new JSON file."""
+        parts = {name: np.array(part).tolist() for name, part in vars(self).items()}
+        write_note(spark, path, parts)
+
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add the chance that each whole text is toxic, replacing any column named `output`.
 
@@ -128,14 +138,15 @@ class _TermJudge:
     def reliability(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         """From 0 to 1 per term and spelling: how far a match lifts a text above the usual share.
 
-        A learned term must earn its place, and so must each of its misspellings, which may well be
-        ordinary words. A known insult is believed until examples speak against it.
+        A learned term must earn its place. A known insult is believed until examples speak against
+        it, and so are the misspellings of any trusted term, which may turn out to be other words.
         """
-        excess = (toxic - self.toxic_share * (toxic + clean)) / (1 - self.toxic_share)
-        learned = _sigmoid(self.log_odds(toxic, clean)) * excess / np.maximum(toxic + clean, 1)
-        belief = _BELIEF_EXAMPLES * _KNOWN_RELIABILITY
-        known = (excess + belief) / (toxic + clean + _BELIEF_EXAMPLES)
-        return np.vstack([known[: self.known_terms], learned[self.known_terms :]]).clip(0, 1) ** 2
+        seen = toxic + clean
+        excess = (toxic - self.toxic_share * seen) / (1 - self.toxic_share)
+        believed = ((excess + _BELIEF_EXAMPLES * _BELIEFS) / (seen + _BELIEF_EXAMPLES)).clip(0, 1)
+        earned = (_sigmoid(self.log_odds(toxic, clean)) * excess / np.maximum(seen, 1)).clip(0, 1)
+        exact = np.vstack([believed[: self.known_terms, :1], earned[self.known_terms :, :1]])
+        return np.hstack([exact, exact * believed[:, 1:]]) ** 2
 
 
 def _distinct_examples(
