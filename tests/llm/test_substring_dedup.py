@@ -50,7 +50,9 @@ def test_a_repeat_must_fill_the_window_and_may_lie_in_one_document(spark):
 
 def test_a_corpus_without_repeats_is_left_alone(spark):
     rows = [(n, prose(n, 200)) for n in range(5)]
-    assert rows_of(remove_repeated_words(documents(spark, rows)), "doc_id", "text") == rows
+    cleaned = remove_repeated_words(documents(spark, rows), keep=["doc_id", "offset", "kept"])
+    assert rows_of(cleaned, "doc_id", "text") == rows
+    assert set(rows_of(cleaned, "offset", "kept")) == {("offset", "kept")}
 
 
 def test_probe_lengths_double_up_to_the_window():

@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.arrays import as_lists, flatten, owners
@@ -49,10 +49,10 @@ class Windows:
     def passage_schema(self) -> str:
         return f"{PASSAGE_KEY_SCHEMA}, copies bigint, body {self.units.spark_type}"
 
-    def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """Each document as one passage, with its `doc_id`."""
+    def whole_documents(self, docs: DataFrame, *further: Column) -> DataFrame:
+        """Each document as one passage, with any `further` columns."""
         return docs.select(
-            F.col("doc_id").cast("bigint"),
+            *further,
             *row_key(),
             F.lit(0).cast("bigint").alias("offset"),
             F.lit(1).cast("bigint").alias("copies"),
@@ -72,10 +72,12 @@ class Windows:
         columns, in_document = _locate(batch, units.bounds, starts)
         return columns | {"offset": in_document, "body": units.cut(starts, stops + self.length - 1)}
 
-    def remove_repeats(self, docs: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+    def remove_repeats(
+        self, docs: DataFrame, findings: Sequence[DataFrame], keep: Sequence[str]
+    ) -> DataFrame:
         """Cut out every unit that lies in a window which no table of `findings` calls unique.
 
-        Returns `doc_id`, the remaining `text`, the original `size` and the `removed` spans.
+        Returns the `keep` columns, the remaining `text`, the original `size` and `removed` spans.
         """
         unique = (
             reduce(DataFrame.union, findings)
@@ -83,12 +85,13 @@ class Windows:
             .groupBy(*ROW_KEY)
             .agg(F.flatten(F.collect_list("unique")).alias("unique"))
         )
+        whole = self.whole_documents(docs, F.struct(*keep).alias("kept"))
         return map_batches(
-            self.whole_documents(docs).join(unique, ROW_KEY, "left"),
+            whole.join(unique, ROW_KEY, "left"),
             self._without_repeats,
-            f"doc_id bigint, text {self.units.spark_type}, size bigint, "
+            f"{whole.select('kept').schema.toDDL()}, text {self.units.spark_type}, size bigint, "
             "removed array<struct<start: bigint, stop: bigint>>",
-        )
+        ).select("kept.*", "text", "size", "removed")
 
     def _open_runs(
         self, batch: pa.RecordBatch, bounds: np.ndarray
@@ -107,7 +110,7 @@ class Windows:
         kept_starts, kept_stops = runs_outside(starts, stops, bounds, 1)
         kept = as_lists(units.cut(kept_starts, kept_stops), np.searchsorted(kept_starts, bounds))
         return {
-            "doc_id": batch["doc_id"],
+            "kept": batch["kept"],
             "text": pc.binary_join(kept, units.separator),
             "size": np.diff(bounds),
             "removed": as_lists(spans, np.searchsorted(starts, bounds)),

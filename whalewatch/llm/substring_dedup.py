@@ -34,17 +34,20 @@ from whalewatch.llm.workers import Columns, map_batches
 from whalewatch.storage import stored, workspace
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, shortest_probe: int = 8) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, window: int = 35, shortest_probe: int = 8, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Remove each word that lies in `window` consecutive words which also occur anywhere else.
 
     Every occurrence goes, also within one document, and windows are judged on the input. Whole
     windows are compared by 128-bit fingerprints. `shortest_probe` changes only the cost: it should
     be a length at which most word sequences are already unique.
 
-    Returns a row per document: `doc_id`, `text` (the kept words joined by one space), `size` (the
-    original number of words) and `removed` (maximal spans `[start, stop)` of word numbers). A null
-    or blank text has no words, a text shorter than the window loses none, and rows that are
-    repeated count as copies of each other. A task needs memory in proportion to its longest text.
+    Returns a row per document: the `keep` columns, `text` (the kept words joined by one space),
+    `size` (the original number of words) and `removed` (maximal spans `[start, stop)` of word
+    numbers). A null or blank text has no words, a text shorter than the window loses none, and rows
+    that are repeated count as copies of each other. A task needs memory in proportion to its
+    longest text.
     """
     windows = Windows(Words, window)
     lengths = probe_lengths(window, shortest_probe)
@@ -62,7 +65,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, shortest_probe: int
             passages = work.store(with_copies(survivors, ["body"]))
             if passages.isEmpty():
                 break
-    return windows.remove_repeats(docs, findings)
+    return windows.remove_repeats(docs, findings, keep)
 
 
 def probe_lengths(window: int, shortest: int) -> list[int]:

@@ -12,7 +12,7 @@ large, such as the edges of a passage that millions of documents quote, is split
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -44,7 +44,10 @@ _PASSAGES_PER_SORT = 512
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 2**18
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_bytes: int = 2**18,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` which also starts anywhere else.
 
@@ -52,8 +55,8 @@ def remove_repeated_bytes(
     are judged on the input. Hashes only route: a string counts as repeated after a comparison of
     all its bytes. No task sorts a bucket of more than `bucket_bytes`.
 
-    Returns a row per document: `doc_id`, `text` (the remaining bytes, as binary, since a cut may
-    split a character), `size` (the original number of bytes) and `removed` (maximal spans
+    Returns a row per document: the `keep` columns, `text` (the remaining bytes, as binary, since a
+    cut may split a character), `size` (the original number of bytes) and `removed` (maximal spans
     `[start, stop)`). A null text is empty, a text shorter than `min_bytes` loses nothing, and rows
     that are repeated count as copies of each other.
     """
@@ -78,7 +81,7 @@ def remove_repeated_bytes(
             if is_last:
                 break
             passages = work.store(seeded.join(crowded, "seed", "semi").drop("seed"))
-    return windows.remove_repeats(docs, findings)
+    return windows.remove_repeats(docs, findings, keep)
 
 
 def seed_lengths(min_bytes: int) -> Iterator[int]:
