@@ -120,6 +120,8 @@ def test_control_strings_that_cannot_be_escaped_are_refused():
         Escaper(["###"])
 
 
-def test_the_plan_has_one_shuffle_and_no_python(spark, small):
+def test_the_plan_has_no_python_and_moves_short_conversations_once(spark, small):
     plan = plan_of(chat_round_trip(Catalog(spark, small)["conversations"]), "simple")
-    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    first_sections, later_sections, _ = plan.split("FileScan")
+    assert first_sections.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert re.search(r"hashpartitioning\(conv_id#\d+L, section", later_sections)

@@ -18,6 +18,8 @@ from whalewatch.llm.chat_parts import (
     make_part,
 )
 
+SECTION_TURNS = 256
+
 _PART_SEPARATOR = "\n"
 # The control strings that open and close a turn of each role.
 _TURN_MARKS = {
@@ -86,7 +88,7 @@ def format_conversations(
     parts: str | None = None,
     template: ChatTemplate = ChatTemplate(),
     attachments: AttachmentLister = AttachmentLister(),
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Write out conversations given as rows of `conv_id`, integer `turn`, `role` and content.
 
@@ -113,7 +115,7 @@ def format_conversations(
     )
     flat = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / section_turns).alias("section"),
+        section_of("turn", section_turns).alias("section"),
         "turn",
         role.alias("role"),
         F.array_join(Flattener(template.escaper).visit_all(content), _PART_SEPARATOR).alias("body"),
@@ -154,6 +156,11 @@ def format_conversations(
     )
 
 
+def section_of(turn: str, section_turns: int = SECTION_TURNS) -> Column:
+    """The section that holds a turn number; null for a turn without one."""
+    return F.floor(F.col(turn) / section_turns)
+
+
 def _typed_parts(turns: DataFrame, parts: str | None) -> Column:
     """The content of each turn as an array of parts that have all of `PART_FIELDS`."""
     if parts is None:

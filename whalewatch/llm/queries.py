@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewatch.llm.chat import ChatTemplate, format_conversations
+from whalewatch.llm.chat import ChatTemplate, format_conversations, section_of
 from whalewatch.llm.exact_dedup import find_exact_duplicates
 from whalewatch.llm.labels import is_held_out, training_labels
 from whalewatch.llm.mixing import Mix, plan_mix
@@ -20,6 +20,7 @@ from whalewatch.llm.substring_dedup import remove_repeated_words
 from whalewatch.llm.suffix_dedup import remove_repeated_bytes
 from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
+from whalewatch.sizing import shuffle_partitions
 from whalewatch.sources.catalog import Catalog
 from whalewatch.storage import stored
 
@@ -115,43 +116,53 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from the result, and give digests of what was read.
 
     `turns_sha256` covers the role and text of each turn, each followed by a line break. The loss
-    columns cover the unescaped text under the mask. A digest needs its whole conversation in one
-    place, so the turns are partitioned by conversation, and that one shuffle serves all steps.
+    columns cover the unescaped text under the mask. A long conversation is formatted and read back
+    in sections, on many tasks. Its sections meet only for the digests, which cannot be split.
     """
-    template = ChatTemplate()
-    together = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
-    formatted, line_break = F.col("formatted"), F.lit("\n")
-    read_back = F.struct(
-        F.col("section").isNull(),
-        "section",
-        F.transform(
-            template.read_turns(formatted),
-            lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break),
-        ).alias("turns"),
-        template.read_loss_texts(formatted, F.col("loss_spans")).alias("losses"),
-        F.length(formatted).alias("chars"),
-    )
+    turns = turns.select("conv_id", "turn", "role", "text")
+    tasks = shuffle_partitions(turns.sparkSession)
+    # Most conversations are one section. Formatted where their digests are due, they move once.
+    is_first = section_of("turn").eqNullSafe(0)
+    firsts = _read_back(turns.where(is_first).repartition(tasks, "conv_id"))
+    others = _read_back(turns.where(~is_first)).repartition(tasks, "conv_id")
     conversations = (
-        format_conversations(together, template=template)
-        .select("conv_id", read_back.alias("section"))
+        firsts.union(others)
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list("section")).alias("sections"),
-            F.sum("section.chars").alias("formatted_chars"),
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         )
     )
-    all_turns = F.flatten("sections.turns")
-    loss_text = F.array_join(F.flatten("sections.losses"), "")
+    loss_text = F.array_join("sections.loss_text", "")
     return conversations.select(
         "conv_id",
-        F.size(all_turns).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2(F.array_join("sections.transcript", ""), 256).alias("turns_sha256"),
         F.length(loss_text).cast("bigint").alias("loss_chars"),
         F.sha2(loss_text, 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per formatted section, what can be recovered from its text and its loss mask alone."""
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    sections = format_conversations(turns, template=template)
+    lines = F.transform("read", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
+    loss_texts = template.read_loss_texts(formatted, F.col("loss_spans"))
+    return sections.withColumn("read", template.read_turns(formatted)).select(
+        "conv_id",
+        F.size("read").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
+        F.struct(
+            F.col("section").isNull().alias("is_unnumbered"),
+            "section",
+            F.array_join(lines, "").alias("transcript"),
+            F.array_join(loss_texts, "").alias("loss_text"),
+        ).alias("section"),
+    )
+
+
 def _removed_size() -> Column:
     return F.aggregate(
         "removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"]
