@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import ahocorasick
 
@@ -17,6 +19,8 @@ import ahocorasick
 # vocabulary marks word ends, so that the mark can never be confused with text.
 _WORD_END = 256
 _KNOWN_PAIRS = 2**18
+# Listing all matches is fastest, but for a longer word than this it would take too much memory.
+_LONGEST_LISTED = 4096
 
 
 def byte_alphabet() -> list[str]:
@@ -94,7 +98,10 @@ class BacktrackingEncoder:
 
     def _longest_matches(self, spelling: str) -> dict[int, int]:
         """The longest token that begins at each place; the automaton reports it first."""
-        return dict(reversed(list(self._automaton.iter(spelling[::-1]))))
+        matches = self._automaton.iter(spelling[::-1])
+        if len(spelling) <= _LONGEST_LISTED:
+            return dict(reversed(list(matches)))
+        return dict(next(same_place) for _, same_place in groupby(matches, itemgetter(0)))
 
     def _fits(self, left: int, right: int) -> bool:
         """Look a pair up in the compatibility table, which is filled as pairs are met."""

@@ -33,8 +33,8 @@ def make_part(**fields: Column) -> Column:
 class PartVisitor(ABC):
     """Builds one expression over a part out of a case per type.
 
-    A part without a type is text. A part of an unknown type is a document, so that its reference
-    is not lost.
+    A part without a type is text. A part of an unknown type is a document, so that its `uri` is
+    not lost.
     """
 
     def visit(self, part: Column) -> Column:
