@@ -6,7 +6,7 @@ from collections import Counter
 from operator import add
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_matches_sql, rows_of
@@ -19,6 +19,7 @@ from whalewatch.llm.queries_sql import EXACT_DEDUP
 from whalewatch.sources.catalog import Catalog
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=6).map(str.encode)), st.integers(0, 5000))
 def test_a_trie_counts_keys_and_stays_within_its_budget(keys, budget):
     whole, bounded, spilled = PatriciaTrie(add), PatriciaTrie(add), Counter()

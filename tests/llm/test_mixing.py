@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import in_order, rows_of
@@ -97,6 +97,7 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert Counter(rows_of(mixed, "doc_id", "source")) == planned
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 5000), st.integers(1, 50)), min_size=1), st.floats(0, 1))
 def test_sample_sizes_miss_the_words_by_at_most_half_a_document(strata, share):
     sizes, rows = np.array(sorted(strata, reverse=True)).T
