@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from enum import IntFlag
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ import pyarrow as pa
 from whalewatch.llm.arrays import owners
 from whalewatch.llm.fuzzy_lexicon import FuzzyLexicon, Match
 from whalewatch.llm.texts import Words
+from whalewatch.llm.workers import kept_by_worker
 
 # Words that report or discuss speech, and words that address the reader, in English, German,
 # French and Spanish.
@@ -78,7 +78,7 @@ def find_hits(texts: pa.Array, terms: tuple[str, ...]) -> Hits:
     word that reports speech, and otherwise rises near a word that addresses the reader.
     """
     words = Words(texts)
-    readings = _reader(terms).read_all(words.vocabulary)[words.codes]
+    readings = kept_by_worker(_Reader, terms).read_all(words.vocabulary)[words.codes]
     places = np.flatnonzero(readings >> _MATCHES_SHIFT)
     rows = owners(words.bounds, places)
     first, last = words.bounds[rows], words.bounds[rows + 1] - 1
@@ -143,8 +143,3 @@ class _Reader(dict):
     def _is_misspelling(self, token: str, match: Match) -> bool:
         # A different first letter makes another word ("crash") far more often than a disguise.
         return token[0] == self._terms[match.term][0] and token not in _INNOCENT
-
-
-@lru_cache(maxsize=1)
-def _reader(terms: tuple[str, ...]) -> _Reader:
-    return _Reader(terms)

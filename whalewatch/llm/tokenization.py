@@ -13,7 +13,6 @@ import zlib
 from array import array
 from bisect import bisect_right
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, batched
 from pathlib import Path
 from typing import Any
@@ -28,7 +27,7 @@ from tokenizers import Tokenizer
 from whalewatch.llm.arrays import as_lists, bounds_of, flatten
 from whalewatch.llm.bpe import BacktrackingEncoder, byte_alphabet
 from whalewatch.llm.texts import WHITESPACE, Bytes, Words
-from whalewatch.llm.workers import column_function
+from whalewatch.llm.workers import column_function, kept_by_worker
 from whalewatch.sources.schemas import as_ddl
 
 _ID_BYTES = 4
@@ -65,7 +64,7 @@ def encode_documents(
     """
     encode = column_function(
         docs.sparkSession,
-        lambda texts: _encoder(tokenizer).encode(texts),
+        lambda texts: kept_by_worker(_encoder, tokenizer).encode(texts),
         "array<int>",
         may_inline=False,
     )
@@ -81,7 +80,7 @@ def decode_documents(
     names no decoder, the tokens are joined by spaces as they stand, word-end marks included.
     """
     decode = column_function(
-        df.sparkSession, lambda lists: _decoder(tokenizer).decode(lists), "string"
+        df.sparkSession, lambda lists: kept_by_worker(_decoder, tokenizer).decode(lists), "string"
     )
     return df.withColumn(output, decode(ids))
 
@@ -95,10 +94,11 @@ def round_trip_documents(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame
     types = {"token_ids": "array<int>", "decoded": "string", "packed_ids": "binary"}
 
     def round_trip(texts: pa.Array) -> pa.Array:
-        lists = _encoder(tokenizer).encode(texts)
+        lists = kept_by_worker(_encoder, tokenizer).encode(texts)
         ids, bounds = flatten(lists)
         packed = _binary_array(bounds * _ID_BYTES, ids.to_numpy().astype("<u4")).cast(pa.binary())
-        return pa.StructArray.from_arrays([lists, _decoder(tokenizer).decode(lists), packed], types)
+        decoded = kept_by_worker(_decoder, tokenizer).decode(lists)
+        return pa.StructArray.from_arrays([lists, decoded, packed], types)
 
     code = column_function(docs.sparkSession, round_trip, as_ddl(types))
     coded = code(F.col("text").cast("string"))
@@ -214,12 +214,10 @@ def _binary_array(offsets: np.ndarray, content: bytes | np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer: TokenizerFile) -> TextEncoder:
     return TextEncoder(tokenizer.definition())
 
 
-@lru_cache(maxsize=1)
 def _decoder(tokenizer: TokenizerFile) -> TextDecoder:
     return TextDecoder(tokenizer.definition())
 

@@ -6,8 +6,10 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ _BATCH_BYTES = 2 * 2**20
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supply_lock = threading.Lock()
 
+Built = TypeVar("Built")
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
@@ -67,6 +70,15 @@ def column_function(
     return udf if may_inline else udf.asNondeterministic()
 
 
+@lru_cache(maxsize=2)
+def kept_by_worker(build: Callable[[Hashable], Built], recipe: Hashable) -> Built:
+    """`build(recipe)`, kept between the tasks of a Python worker.
+
+    All operators share the two places, so the tables of one stage make way for those of the next.
+    """
+    return build(recipe)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
