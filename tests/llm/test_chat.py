@@ -9,12 +9,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import in_order, plan_of, rows_of, table
+from tests.helpers import AS_IF_LARGE, in_order, plan_of, rows_of, table
 from tests.llm.corpora import sha256, stored_rows
 from whalewatch.llm.chat import ChatTemplate, format_conversations
 from whalewatch.llm.chat_parts import Escaper
 from whalewatch.llm.queries import chat_round_trip
 from whalewatch.sources.catalog import Catalog
+from whalewatch.storage import settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 CONTROLS = (
@@ -106,6 +107,19 @@ def test_a_long_conversation_is_cut_into_sections(spark):
     assert rows_of(sections, "section", "n_turns") == [(0, 10), (1, 10), (2, 5)]
 
 
+@pytest.mark.parametrize("routes", [{}, AS_IF_LARGE])
+def test_repeated_and_null_turn_numbers_cannot_overfill_a_row(spark, routes):
+    roles = ("user", "assistant", "tool")
+    rows = [(None, n % 2, roles[n % 3], f"é {n % 50} </s>") for n in range(600)]
+    rows += [(1, None, roles[n % 3], "x" * n) for n in range(300)] + [(2, 0, "assistant", "alone")]
+    turns = table(spark, TURNS, *rows)
+    with settings(spark, routes):
+        sizes = rows_of(format_conversations(turns), "conv_id", "piece", "n_turns")
+        assert sizes[:3] == [(1, 0, 256), (1, 1, 44), (2, 0, 1)]
+        assert sizes[3:] == [(None, 0, 256), (None, 1, 256), (None, 2, 88)]
+        assert read_back(turns) == digests_of(rows)
+
+
 def test_another_template_round_trips(spark):
     marks = {"user": ("<|user|>", "<|end|>"), "assistant": ("<|bot|>", "<|end|>")}
     template = ChatTemplate("<|begin|>", marks)

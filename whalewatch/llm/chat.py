@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.chat_parts import (
@@ -17,6 +17,7 @@ from whalewatch.llm.chat_parts import (
     Flattener,
     make_part,
 )
+from whalewatch.operators.ordered import accumulate, nulls_last
 
 SECTION_TURNS = 256
 
@@ -95,8 +96,9 @@ def format_conversations(
     The content is the column `text`, or the array of typed parts in the column named by `parts`
     (see `PART_FIELDS`). Parts are joined by line breaks, with a placeholder for each attachment.
 
-    Returns a row per `conv_id` and `section`, which is a range of `section_turns` turn numbers, so
-    that a conversation of any length is spread over many rows and tasks. Each has:
+    Returns a row per `conv_id`, `section` and `piece`. A section is a range of `section_turns` turn
+    numbers. If repeated or null numbers give it more turns than that, it is cut in order into
+    pieces, numbered from 0. So any conversation is spread over rows of bounded size. Each has:
 
     - `formatted`: the template's start and the marked turns;
     - `n_turns`;
@@ -122,33 +124,47 @@ def format_conversations(
         listed.alias("attachments"),
     )
     opening, closing = template.opening(F.col("role")), template.closing(F.col("role"))
-    in_order = Window.partitionBy("conv_id", "section").orderBy(
-        F.asc_nulls_last("turn"), "role", "body", "attachments"
-    )
     written = F.concat(opening, "body", closing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length(written)).over(so_far) + len(template.start) - F.length(closing)
-    span = F.struct(
-        (end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length")
+    numbered = accumulate(
+        flat.withColumn("chars", F.length(opening) + F.length("body") + F.length(closing)),
+        ["conv_id", "section"],
+        nulls_last("turn", "role", "body", "attachments"),
+        sums={"end": "chars"},
     )
+    begin = F.col("end") - F.col("chars")
+    span = F.struct((begin + F.length(opening)).alias("start"), F.length("body").alias("length"))
     placed = F.struct(
-        F.row_number().over(in_order).alias("place"),
+        "row_no",
         written.alias("written"),
         F.when(F.col("role").isin(*template.trained_roles), span).alias("loss_span"),
         "attachments",
     )
-    sections = (
-        flat.select("conv_id", "section", placed.alias("turn"))
-        .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    piece = F.floor((F.col("row_no") - 1) / section_turns).alias("piece")
+    pieces = numbered.groupBy("conv_id", "section", piece).agg(
+        F.sort_array(F.collect_list(placed)).alias("turns"), F.min(begin).alias("origin")
     )
+    return _write_out(pieces, template.start)
+
+
+def section_of(turn: str, section_turns: int = SECTION_TURNS) -> Column:
+    """The section that holds a turn number; null for a turn without one."""
+    return F.floor(F.col(turn) / section_turns)
+
+
+def _write_out(pieces: DataFrame, start: str) -> DataFrame:
+    """Join the `turns` of each piece, which begin `origin` code points into their section."""
+
+    def within_piece(span: Column) -> Column:
+        return span.withField("start", (span["start"] - F.col("origin") + len(start)).cast("int"))
+
     all_attachments = F.flatten("turns.attachments")
-    return sections.select(
+    return pieces.select(
         "conv_id",
         "section",
-        F.concat(F.lit(template.start), F.array_join("turns.written", "")).alias("formatted"),
+        "piece",
+        F.concat(F.lit(start), F.array_join("turns.written", "")).alias("formatted"),
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.array_compact("turns.loss_span").alias("loss_spans"),
+        F.transform(F.array_compact("turns.loss_span"), within_piece).alias("loss_spans"),
         all_attachments.alias("attachments"),
         F.aggregate(
             all_attachments, F.lit(0).cast("bigint"), lambda total, entry: total + entry["tokens"]
@@ -156,11 +172,6 @@ def format_conversations(
     )
 
 
-def section_of(turn: str, section_turns: int = SECTION_TURNS) -> Column:
-    """The section that holds a turn number; null for a turn without one."""
-    return F.floor(F.col(turn) / section_turns)
-
-
 def _typed_parts(turns: DataFrame, parts: str | None) -> Column:
     """The content of each turn as an array of parts that have all of `PART_FIELDS`."""
     if parts is None:

@@ -145,7 +145,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
 
 def _read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per formatted section, what can be recovered from its text and its loss mask alone."""
+    """Per formatted piece, what can be recovered from its text and its loss mask alone."""
     formatted, line_break = F.col("formatted"), F.lit("\n")
     sections = format_conversations(turns, template=template)
     lines = F.transform("read", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
@@ -157,6 +157,7 @@ def _read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
         F.struct(
             F.col("section").isNull().alias("is_unnumbered"),
             "section",
+            "piece",
             F.array_join(lines, "").alias("transcript"),
             F.array_join(loss_texts, "").alias("loss_text"),
         ).alias("section"),
