@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from whalewatch.llm.simhash import (
     drop_near_duplicates,
     find_near_duplicates,
     link_fingerprints,
+    shard_fingerprints,
 )
 from whalewatch.llm.vantage_tree import VantageTree
 
@@ -94,6 +96,20 @@ def test_no_way_of_sharding_loses_a_link(spark, as_if_large, layout):
     assert rows_of(components) == sorted(least_reachable(near_pairs(points, 3)).items())
 
 
+def test_fingerprints_that_share_their_bit_fields_still_get_small_shards(spark):
+    points = np.unique(wandering_fingerprints(2, 36, 20) << np.uint64(32)).view(np.int64)
+    nodes = table(spark, "node bigint", *zip(points.tolist()))
+    shards = shard_fingerprints(nodes, SimHash(shard_size=20, tree_span=20))
+    homes, reached, residents = defaultdict(set), defaultdict(set), defaultdict(set)
+    for shard, visits, node in rows_of(shards):
+        reached[node].add(shard)
+        if not visits:
+            homes[node].add(shard)
+            residents[shard].add(node)
+    assert max(map(len, residents.values())) <= 8 * 20 < len(points) / 3
+    assert all(homes[a] & reached[b] or homes[b] & reached[a] for a, b in near_pairs(points, 3))
+
+
 def test_long_chains_and_hubs_become_stars(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
     pairs = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(1000, 1100))]

@@ -1,8 +1,9 @@
 """Group near-duplicate documents by SimHash, with vantage-point trees for the exact search.
 
 A small tree shards the distinct fingerprints by Hamming distance. Each fingerprint lives in one
-shard and visits the others whose boundary is within reach. Every shard builds a tree of its own
-and answers residents and visitors from it. The links are then joined into components.
+shard and visits the others whose boundary is within reach. A crowded shard forks again, until it
+fits a task. Every shard builds a tree of its own and answers residents and visitors from it. The
+links are then joined into components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from whalewatch.llm.rows import ROW_KEY, keep_rows, row_key
 from whalewatch.llm.texts import Bytes, Words
 from whalewatch.llm.vantage_tree import VantageTree
 from whalewatch.llm.workers import Columns, column_function, map_partitions
+from whalewatch.operators.relational import union_by_name
+from whalewatch.operators.skew import join_lookup
 from whalewatch.sizing import shuffle_partitions
 from whalewatch.storage import stored
 
@@ -35,16 +38,18 @@ _SHINGLES_AT_ONCE = 2**15
 _LEAF_SIZE = 96
 _SAMPLE_PER_SHARD = 128
 _LINKS_AT_ONCE = 2**18
+# A shard forks if it has more than this many times the residents it should have.
+_CROWDING = 8
 
 
 @dataclass(frozen=True)
 class SimHash:
     """Fingerprints are made of shingles of `shingle_words`, and link at `max_distance` bits.
 
-    The other settings change only the cost. A shard holds about `shard_size` fingerprints. Visits
-    to other shards grow with the depth of the sharding tree, so one tree spans about `tree_span`
-    fingerprints. Larger corpora are first grouped by each of `max_distance + 1` separate bit
-    fields, in one of which any two linked fingerprints must agree.
+    The other settings change only the cost. A shard holds about `shard_size` fingerprints, and at
+    most eight times that. Visits to other shards grow with the depth of the sharding tree, so one
+    tree spans about `tree_span` fingerprints. Larger corpora are first grouped by each of
+    `max_distance + 1` separate bit fields, in one of which any two linked fingerprints must agree.
     """
 
     shingle_words: int = 3
@@ -55,6 +60,8 @@ class SimHash:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance < _BITS:
             raise ValueError("shingles need a word, and the distance must be from 0 to 63 bits")
+        if min(self.shard_size, self.tree_span) < 1:
+            raise ValueError("shards and trees must have room for a fingerprint")
 
 
 def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -82,6 +89,21 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def link_fingerprints(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links that connect distinct fingerprints, in `node`, exactly as all near pairs would."""
+    # A count is given because the rows are tiny and adaptive execution would merge their tasks.
+    tasks = shuffle_partitions(nodes.sparkSession)
+    in_shards = shard_fingerprints(nodes, settings).repartition(tasks, "shard")
+    return map_partitions(
+        in_shards.sortWithinPartitions("shard", "visits", "node"),
+        partial(_search_shards, reach=settings.max_distance),
+        LINK_SCHEMA,
+    )
+
+
+def shard_fingerprints(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
+    """Rows of `shard` and `node`, where a fingerprint either lives or only `visits`.
+
+    Any two near fingerprints meet in a shard in which at least one of them lives.
+    """
     total = nodes.count()
     fields = settings.max_distance + 1
     field_bits = min(math.ceil(math.log2(max(total / settings.tree_span, 1))), _BITS // fields)
@@ -95,13 +117,8 @@ def link_fingerprints(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFr
         partial(_route, tree=tree, masks=masks, reach=settings.max_distance),
         "field int, field_value bigint, leaf int, visits boolean, node bigint",
     ).select(F.xxhash64("field", "field_value", "leaf").alias("shard"), "visits", "node")
-    # A count is given because the rows are tiny and adaptive execution would merge their tasks.
-    in_shards = routed.repartition(shuffle_partitions(nodes.sparkSession), "shard")
-    return map_partitions(
-        in_shards.sortWithinPartitions("shard", "visits", "node"),
-        partial(_search_shards, reach=settings.max_distance),
-        LINK_SCHEMA,
-    )
+    room = _CROWDING * settings.shard_size
+    return routed if total <= room else _fork_crowded(routed, room, settings.max_distance)
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -160,6 +177,48 @@ def _route(
                 }
 
 
+def _fork_crowded(rows: DataFrame, room: int, reach: int) -> DataFrame:
+    """Fork the shards of more than `room` residents, level by level, until there are none.
+
+    Near copies of one text share their bit fields, so the first shards can be far from even.
+    """
+    settled = []
+    while True:
+        rows = stored(rows, "shards")
+        sizes = rows.where("NOT visits").groupBy("shard").agg(
+            F.count("*").alias("residents"),
+            F.min_by("node", F.xxhash64("shard", "node")).alias("vantage"),
+        )
+        crowded = stored(sizes.where(F.col("residents") > room), "crowded-shards")
+        if crowded.isEmpty():
+            return union_by_name([*settled, rows])
+        settled.append(join_lookup(rows, crowded, ["shard"], "left_anti"))
+        rows = _fork(join_lookup(rows, crowded, ["shard"]), reach)
+
+
+def _fork(rows: DataFrame, reach: int) -> DataFrame:
+    """Cut each shard in two at its residents' median distance from the one that is its `vantage`.
+
+    Residents just outside the radius visit the inside, and visitors go to every side within reach.
+    """
+    distance = F.bit_count(F.col("node").bitwiseXOR(F.col("vantage")))
+    # The vantage point is inside and the farthest resident outside, so every fork makes progress.
+    middle = F.least(F.floor(F.median(distance)), F.max(distance) - 1)
+    radii = stored(rows.where("NOT visits").groupBy("shard").agg(middle.alias("radius")), "radii")
+    radius, visits = F.col("radius"), F.col("visits")
+    inside = F.when(distance <= radius + reach, False)
+    outside = F.when(distance > F.when(visits, radius - reach).otherwise(radius), True)
+    return (
+        join_lookup(rows, radii, ["shard"])
+        .withColumn("is_outside", F.explode(F.array_compact(F.array(inside, outside))))
+        .select(
+            F.xxhash64("shard", "is_outside").alias("shard"),
+            (visits | (F.col("is_outside") != (distance > radius))).alias("visits"),
+            "node",
+        )
+    )
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[Columns]:
     """Find the near pairs of each shard, and thin them out to links that connect the same nodes."""
     for tree, queries in _queries_by_shard(batches):
