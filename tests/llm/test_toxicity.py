@@ -66,6 +66,9 @@ def test_held_out_documents_are_judged_well(spark, medium):
         "you stuipd idoit",
         "What a W0RTHLESS m0r0n!!",
         "go away, pathetc,disgustng person",
+        "you stuuuuupid idiooooot",
+        "you s.t.u.p.i.d m-0-r-0-n",
+        "you stu\u200bpid id\u00adiot",
     ],
 )
 def test_abuse_is_caught_however_it_is_spelled(model, text):
@@ -79,6 +82,7 @@ def test_abuse_is_caught_however_it_is_spelled(model, text):
         "",
         "The crash was closer to the scrum than to the studio.",
         "Where were you discussing the whole batch, and whose price is lower?",
+        "Wheeeere were you the whooooole day? Reply a.s.a.p. or R.S.V.P.",
         prose(1, 500),
     ],
 )

@@ -26,6 +26,8 @@ _CLOSES_QUOTE = re.compile(r"""(\S["'`“’]|[”»])[.,;:!?)\]]{0,3}$""")
 
 # Digits and signs that are written in place of letters.
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
+# Characters that split a word without showing: the soft hyphen and the zero-width marks.
+_INVISIBLE = str.maketrans("", "", "\u00ad\u200b\u200c\u200d\u2060\ufeff")
 # Ordinary English words that lie within an edit or two of a common insult.
 _INNOCENT = frozenset(
     "batch birch botch bustard butch cretan digesting discussing disguising disputing disrupting "
@@ -33,6 +35,9 @@ _INNOCENT = frozenset(
     "whorl whose wordless wore workless worthies worthiness".split()
 )
 _TOKEN = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*")
+_STRETCH = re.compile(r"(.)\1\1+")
+# This many single letters with only punctuation between them spell out a word.
+_SPELLED_OUT_FROM = 4
 
 CONTEXT_WORDS = 6
 _QUOTE_WORDS = 40
@@ -66,8 +71,16 @@ class Hits:
 
 
 def tokens_of(word: str) -> list[str]:
-    """The lower-case runs of letters and digits in a word, with look-alikes read as letters."""
-    tokens = _TOKEN.findall(word.lower())
+    """The lower-case runs of letters and digits in a word, with look-alikes read as letters.
+
+    Invisible characters do not end a run, and a word that is s-p-e-l-l-e-d out is one run.
+    """
+    word = word.lower()
+    if word.isalpha():
+        return [word]
+    tokens = _TOKEN.findall(word if word.isascii() else word.translate(_INVISIBLE))
+    if len(tokens) >= _SPELLED_OUT_FROM and all(len(token) == 1 for token in tokens):
+        tokens = ["".join(tokens)]
     return [t if t.isalpha() or t.isdigit() else t.translate(_LOOKALIKES) for t in tokens]
 
 
@@ -130,8 +143,7 @@ class _Reader(dict):
                 reading |= _Cue.REPORTS.value
             elif token in _ADDRESSING:
                 reading |= _Cue.ADDRESSES.value
-            match = self._lexicon.find(token)
-            if match and (not match.edits or self._is_misspelling(token, match)):
+            if match := self._match(token):
                 best = min(best or match, match)
                 reading += 1 << _MATCHES_SHIFT
         if best:
@@ -140,6 +152,15 @@ class _Reader(dict):
             self[raw] = reading
         return reading
 
+    def _match(self, token: str) -> Match | None:
+        """The term that a token stands for. Stretched letters count as a misspelling."""
+        match = self._lexicon.find(token)
+        if not match and _STRETCH.search(token):
+            token = _STRETCH.sub(r"\1", token)
+            squeezed = self._lexicon.find(token)
+            match = squeezed and squeezed._replace(edits=max(squeezed.edits, 1))
+        return match if match and (not match.edits or self._is_misspelling(token, match)) else None
+
     def _is_misspelling(self, token: str, match: Match) -> bool:
         # A different first letter makes another word ("crash") far more often than a disguise.
         return token[0] == self._terms[match.term][0] and token not in _INNOCENT
