@@ -20,6 +20,7 @@ from whalewatch.llm.substring_dedup import remove_repeated_words
 from whalewatch.llm.suffix_dedup import remove_repeated_bytes
 from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
+from whalewatch.llm.workers import spread_few_files
 from whalewatch.sizing import shuffle_partitions
 from whalewatch.sources.catalog import Catalog
 from whalewatch.storage import stored
@@ -35,9 +36,14 @@ SOURCE_MIX = Mix(weights=(1, 2, 3), total_share=1.0, max_copies=3)
 TOKENIZER = "word_bpe_49k.json"
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalog's documents, laid out for jobs that spend long on each text."""
+    return spread_few_files(Catalog(spark, sf_dir)["documents"])
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every repeated sequence of 35 words is removed."""
-    return remove_repeated_words(Catalog(spark, sf_dir)["documents"], REPEATED_WORDS).select(
+    return remove_repeated_words(read_documents(spark, sf_dir), REPEATED_WORDS).select(
         "doc_id",
         F.col("size").alias("n_words"),
         _removed_size().alias("n_removed"),
@@ -47,7 +53,7 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 400 bytes is removed."""
-    return remove_repeated_bytes(Catalog(spark, sf_dir)["documents"], REPEATED_BYTES).select(
+    return remove_repeated_bytes(read_documents(spark, sf_dir), REPEATED_BYTES).select(
         "doc_id",
         F.col("size").alias("n_bytes"),
         _removed_size().alias("n_removed"),
@@ -63,7 +69,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and its group under links of at most 3 differing bits."""
-    return find_near_duplicates(Catalog(spark, sf_dir)["documents"], NEAR_DUPLICATES)
+    return find_near_duplicates(read_documents(spark, sf_dir), NEAR_DUPLICATES)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,18 +81,16 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is of good quality, learned without the held-out labels."""
-    catalog = Catalog(spark, sf_dir)
-    described = with_statistics(catalog["documents"].select("doc_id", "text")).drop("text")
-    described = stored(described, "text-statistics")
-    model = fit_quality_model(described, training_labels(catalog["labels"], "quality"))
+    docs, labels = read_documents(spark, sf_dir), Catalog(spark, sf_dir)["labels"]
+    described = stored(with_statistics(docs).select("doc_id", "statistics"), "text-statistics")
+    model = fit_quality_model(described, training_labels(labels, "quality"))
     return _predictions(model.score(described), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned without the held-out labels."""
-    catalog = Catalog(spark, sf_dir)
-    docs = catalog["documents"].select("doc_id", "text")
-    model = fit_toxicity_model(docs, training_labels(catalog["labels"], "toxic"))
+    docs, labels = read_documents(spark, sf_dir), Catalog(spark, sf_dir)["labels"]
+    model = fit_toxicity_model(docs, training_labels(labels, "toxic"))
     return _predictions(model.score(docs), TOXICITY_THRESHOLD)
 
 
@@ -98,8 +102,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    docs = Catalog(spark, sf_dir)["documents"]
-    coded = round_trip_documents(docs, TokenizerFile.read(TOKENIZER))
+    coded = round_trip_documents(read_documents(spark, sf_dir), TokenizerFile.read(TOKENIZER))
     return coded.select("doc_id", *token_digests())
 
 

@@ -82,7 +82,7 @@ class ToxicityModel:
         return pa.array(_sigmoid((evidence * self.coefficients).sum(axis=1)))
 
     def _chance(self, docs: DataFrame) -> Column:
-        chance = column_function(docs.sparkSession, self.chances, "double")
+        chance = column_function(docs.sparkSession, self.chances, "double", may_inline=False)
         return chance(F.col("text").cast("string"))
 
 

@@ -19,11 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import whalewatch
+from whalewatch.sizing import estimated_bytes, is_small
 from whalewatch.storage import scratch_folder, write_file
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The working arrays of a batch of text take some twenty times its size.
 _BATCH_BYTES = 2 * 2**20
+# Less stored text than this is not worth a Python worker of its own.
+_LEAST_TASK_BYTES = 2**20
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supply_lock = threading.Lock()
@@ -63,13 +66,24 @@ def column_function(
     """Turn a function from one Arrow array to another into a function on a column.
 
     Unless `may_inline` is false, Spark repeats the call inside each further Python function that
-    uses its result, and in the null check of a join on it.
+    uses its result and in the null check of a join on it, and moves a filter on it to the scan.
     """
     _prepare(spark)
     udf = F.arrow_udf(lambda values: function(values), result_type)
     return udf if may_inline else udf.asNondeterministic()
 
 
+def spread_few_files(table: DataFrame) -> DataFrame:
+    """Deal a small table of few files over the cores, which would otherwise wait for one reader.
+
+    A file of one row group cannot be split. Tables of many files or splits are left as they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, estimated_bytes(table) // _LEAST_TASK_BYTES)
+    is_narrow = is_small(table) and len(table.inputFiles()) < tasks
+    return table.repartition(tasks) if is_narrow else table
+
+
 @lru_cache(maxsize=2)
 def kept_by_worker(build: Callable[[Hashable], Built], recipe: Hashable) -> Built:
     """`build(recipe)`, kept between the tasks of a Python worker.
