@@ -17,6 +17,7 @@ from whalewatch.llm.mixing import mix_documents
 from whalewatch.llm.simhash import drop_near_duplicates
 from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
+from whalewatch.llm.workers import spread_few_files
 from whalewatch.session import build_session
 from whalewatch.sources.catalog import Catalog
 from whalewatch.sources.tables import write_table
@@ -25,8 +26,8 @@ from whalewatch.storage import stored
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the catalog's labelled documents calls toxic; a null text is empty."""
-    catalog = Catalog(spark, sf_dir)
-    model = fit_toxicity_model(catalog["documents"], training_labels(catalog["labels"], "toxic"))
+    labels = training_labels(Catalog(spark, sf_dir)["labels"], "toxic")
+    model = fit_toxicity_model(queries.read_documents(spark, sf_dir), labels)
     return model.drop_toxic(docs, queries.TOXICITY_THRESHOLD)
 
 
@@ -64,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the catalog's documents, storing each result in the shared folder."""
     docs = Catalog(spark, sf_dir)["documents"]
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, spread_few_files(docs), sf_dir), name)
     return docs
 
 
