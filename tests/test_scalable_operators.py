@@ -16,6 +16,7 @@ from whalewatch.operators import skew
 from whalewatch.operators.ordered import accumulate, nulls_last, number_rows
 from whalewatch.operators.quantiles import exact_quantiles, group_quantile_floors
 from whalewatch.operators.skew import HOT_KEY_SETTING, hot_key_test, join_lookup
+from whalewatch.sizing import measured_bytes
 from whalewatch.sources.tables import write_table
 from whalewatch.storage import settings
 
@@ -153,3 +154,8 @@ def test_hot_keys_too_many_to_list_are_still_split(spark, as_if_large, monkeypat
 def test_heavy_rows_make_a_key_hot(spark, as_if_large):
     df = spark.range(100).selectExpr("id AS key")
     assert rows_of(df.where(hot_key_test(df, ["key"], F.expr("if(key = 7, 30, 1)")))) == [(7,)]
+
+
+def test_text_inside_arrays_and_structs_counts_towards_a_broadcast(spark):
+    texts = spark.range(10).selectExpr("repeat('x', 1000) AS text")
+    assert 20_000 < measured_bytes(texts.selectExpr("array(text) a", "struct(text) b")) < 21_000

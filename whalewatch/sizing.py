@@ -12,6 +12,7 @@ _FAN_OUT_GROWTH = 16
 _SMALL_BYTES_PER_CORE = 16 * _MIB
 # Estimates come from file sizes, and rows in memory can be this many times larger.
 _COMPRESSION = 20
+_NESTED = ("array", "map", "struct")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,8 +45,9 @@ def mean_file_bytes(source: DataFrame) -> float:
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """The size of a table of flat columns as Spark rows: a word per field, plus any text."""
+    """The size of a table as Spark rows: a word per field, plus any text and nested content."""
     texts = [quoted(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    texts += [f"string({quoted(name)})" for name, kind in df.dtypes if kind.startswith(_NESTED)]
     parts = [f"{8 * (len(df.columns) + 1)}L", *(f"coalesce(octet_length({t}), 0)" for t in texts)]
     return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
