@@ -1,10 +1,12 @@
-"""Catalogs of odd and of no documents."""
+"""Catalogs of odd and of no documents, and a session that does nothing about skew itself."""
 
 from __future__ import annotations
 
 import pytest
 
+from tests.helpers import AS_IF_LARGE
 from tests.llm.corpora import odd_rows, write_corpus
+from whalewatch.storage import settings
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +24,9 @@ def empty_corpus(tmp_path_factory) -> str:
 @pytest.fixture(params=["tiny", "odd_corpus", "empty_corpus"])
 def corpus(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def without_adaptive_execution(spark):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        yield

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whalewatch.sources.catalog import Catalog
 
@@ -101,3 +103,15 @@ def held_out_outcomes(spark: SparkSession, scores: DataFrame, folder: str, label
     """The label, prediction and score of each held-out labelled document."""
     judged = scores.where("held_out").join(Catalog(spark, folder)["labels"], "doc_id")
     return judged.select(label, "predicted", "score").collect()
+
+
+def crowded_documents(spark: SparkSession) -> DataFrame:
+    """4,000 documents in 8 partitions, half of which are copies of one text."""
+    text = "if(id % 2 = 0, 'the same three', concat('text number ', id)) AS text"
+    return spark.range(0, 4000, 1, 8).selectExpr("id AS doc_id", text)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task."""
+    sizes = Counter(row.task for row in df.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_matches_sql, rows_of
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import crowded_documents, documents, largest_task_share, odd_rows
 from whalewatch.llm.__main__ import main
 from whalewatch.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from whalewatch.llm.patricia import PatriciaTrie
@@ -75,3 +75,9 @@ def test_dropping_returns_the_kept_rows_unchanged(spark):
 def test_bytes_that_could_be_part_of_a_character_cannot_be_ignored(spark):
     with pytest.raises(ValueError, match="ASCII"):
         drop_exact_duplicates(documents(spark, []), ignored=b"\xa0")
+
+
+def test_no_task_gathers_a_huge_group_of_copies(spark, without_adaptive_execution):
+    found = find_exact_duplicates(crowded_documents(spark))
+    assert rows_of(found.groupBy("group_size").count()) == [(1, 2000), (2000, 2000)]
+    assert largest_task_share(found) < 0.3

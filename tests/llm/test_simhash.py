@@ -13,7 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import in_order, rows_of, table
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
+from tests.llm.corpora import (
+    crowded_documents,
+    documents,
+    largest_task_share,
+    odd_rows,
+    prose,
+    stored_rows,
+    words_of,
+)
 from whalewatch.llm.components import LINK_SCHEMA, connected_components, local_stars
 from whalewatch.llm.queries import simhash_dedup
 from whalewatch.llm.simhash import (
@@ -131,3 +139,9 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     groups = found.select("component_id", "fingerprint").distinct()
     assert kept.dtypes == docs.dtypes and set(rows_of(kept)) <= set(rows_of(docs))
     assert rows_of(kept, "doc_id") == rows_of(groups, "component_id")
+
+
+def test_no_task_gathers_a_huge_group_of_copies(spark, without_adaptive_execution):
+    found = find_near_duplicates(crowded_documents(spark))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n % 2 * n) for n in range(4000)]
+    assert largest_task_share(found) < 0.3

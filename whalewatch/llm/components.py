@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whalewatch.operators.skew import join_lookup
 from whalewatch.storage import stored, workspace
 
 LINK_SCHEMA = "node bigint, root bigint"
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That least node gets no row. This alternates the large-star and small-star steps of Kiveris et
     al. (2014), which take a logarithmic number of rounds and never add links. A step is a partial
-    aggregation and a join that Spark can split, so no task gathers the links of one node.
+    aggregation and a join that leaves a hub's links where they are, so no task gathers them.
     """
     with workspace(links.sparkSession) as work:
         links = work.store(links.distinct())
@@ -45,14 +46,14 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of its neighbours and itself."""
-    joined = links.join(least.withColumnRenamed("node", "root"), "root", "left")
+    joined = join_lookup(links, least.withColumnRenamed("node", "root"), ["root"], "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(least, "node")
+    joined = join_lookup(links, least, ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -19,10 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whalewatch.concurrency import run_together
 from whalewatch.llm.patricia import PatriciaTrie
 from whalewatch.llm.rows import ROW_KEY, keep_rows, repeat_rows, row_key
 from whalewatch.llm.texts import WHITESPACE, Bytes
 from whalewatch.llm.workers import Columns, column_function, map_partitions
+from whalewatch.operators.skew import join_lookup
+from whalewatch.storage import stored
 
 TRIE_BYTES = 32 * 2**20
 
@@ -72,7 +75,10 @@ def find_exact_duplicates(
         F.when(~F.col("no_id"), F.col("owner")).alias("keep_id"),
         F.struct(*ROW_KEY).alias("keep_key"),
     )
-    return repeat_rows(members.join(groups, "digest"), "repeats").select(
+    members, groups = run_together(
+        docs.sparkSession, partial(stored, members, "digests"), partial(stored, groups, "owners")
+    )
+    return repeat_rows(join_lookup(members, groups, ["digest"]), "repeats").select(
         "doc_id",
         "keep_id",
         "group_size",

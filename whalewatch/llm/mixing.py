@@ -22,6 +22,7 @@ from whalewatch.llm.rows import ROW_KEY, join_verdicts, repeat_rows, row_key
 from whalewatch.llm.texts import Words
 from whalewatch.llm.workers import Columns, column_function, map_partitions
 from whalewatch.operators.ordered import nulls_last, number_rows
+from whalewatch.operators.skew import join_lookup
 from whalewatch.storage import Workspace, stored, workspace
 
 _STRATA_PER_DOUBLING = 4
@@ -74,7 +75,10 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` takes it."""
+    """The rows of `docs`, each as often as `plan_mix` takes it.
+
+    Of rows that agree in `doc_id`, `text` and `source`, one stands for all, the same in every run.
+    """
     copies = F.col("whole_copies") * F.col("repeats") + F.col("drawn")
     wanted = _draw(docs, mix).select(*ROW_KEY, copies.alias("copies")).where("copies > 0")
     return repeat_rows(join_verdicts(docs, wanted, _source_key()), "copies").select("document.*")
@@ -143,7 +147,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     with workspace(docs.sparkSession) as work:
         sized = work.store(_sized(docs, mix))
         strata = work.store(_plan_strata(sized, mix, work))
-        ranked = work.store(_with_pareto_ranks(sized.join(strata, _STRATUM), mix.seed))
+        ranked = work.store(_with_pareto_ranks(join_lookup(sized, strata, _STRATUM), mix.seed))
         drawn = F.least(F.greatest(F.col("sample_size") - F.col("ahead"), F.lit(0)), "repeats")
         return stored(
             _with_rows_ahead(ranked, work).select(

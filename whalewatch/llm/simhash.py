@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewatch.llm.arrays import bounds_of, owners, ranges, run_bounds
 from whalewatch.llm.components import LINK_SCHEMA, connected_components, local_stars
-from whalewatch.llm.rows import ROW_KEY, keep_rows, row_key
+from whalewatch.llm.rows import keep_rows, row_key
 from whalewatch.llm.texts import Bytes, Words
 from whalewatch.llm.vantage_tree import VantageTree
 from whalewatch.llm.workers import Columns, column_function, map_partitions
@@ -73,17 +73,22 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     reach, and is named by its smallest `doc_id`; that is null if no member has one. Repeated rows
     are reported as often as they occur.
     """
-    members = _members(docs, settings)
-    groups = stored(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")
-    return members.join(groups, "root").select(
-        "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id"
+    prints = stored(_fingerprints(docs, settings, F.col("doc_id")), "fingerprints")
+    nodes = _linked(prints, settings)
+    groups = stored(nodes.groupBy("root").agg(F.min("claim").alias("component_id")), "groups")
+    named = join_lookup(nodes, groups, ["root"]).select("node", "component_id")
+    return join_lookup(prints, stored(named, "fingerprint-groups"), ["node"]).select(
+        F.col("claim").alias("doc_id"),
+        F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"),
+        "component_id",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep one row of each group of `find_near_duplicates`: one with its smallest `doc_id`."""
-    claim = F.struct(F.col("doc_id").isNull(), *ROW_KEY)
-    winners = _members(docs, settings).groupBy("root").agg(F.min(claim).alias("winner"))
+    claim = F.struct(F.col("doc_id").isNull().alias("no_id"), *row_key())
+    nodes = _linked(_fingerprints(docs, settings, claim), settings)
+    winners = nodes.groupBy("root").agg(F.min("claim").alias("winner"))
     return keep_rows(docs, winners.select("winner.*"))
 
 
@@ -144,14 +149,21 @@ def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(majority.view(">i8").ravel().astype(np.int64))
 
 
-def _members(docs: DataFrame, settings: SimHash) -> DataFrame:
-    """Each document's fingerprint as `node`, and the least fingerprint it reaches as `root`."""
+def _fingerprints(docs: DataFrame, settings: SimHash, claim: Column) -> DataFrame:
+    """Each document's fingerprint as `node`, and its `claim` to stand for its group."""
     hasher = partial(simhashes, shingle_words=settings.shingle_words)
-    node = column_function(docs.sparkSession, hasher, "bigint")(F.col("text").cast("string"))
-    prints = stored(docs.select("doc_id", *row_key(), node.alias("node")), "fingerprints")
-    nodes = stored(prints.select("node").distinct(), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(nodes, settings))
-    return prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    node = column_function(docs.sparkSession, hasher, "bigint", may_inline=False)
+    return docs.select(claim.alias("claim"), node(F.col("text").cast("string")).alias("node"))
+
+
+def _linked(prints: DataFrame, settings: SimHash) -> DataFrame:
+    """Each distinct `node` with its least `claim`, and the least node it reaches as `root`.
+
+    Copies shrink to one row before the first shuffle, so the search never sees them.
+    """
+    nodes = stored(prints.groupBy("node").agg(F.min("claim").alias("claim")), "nodes")
+    roots = connected_components(link_fingerprints(nodes.select("node"), settings))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _route(
