@@ -139,3 +139,17 @@ def test_the_plan_has_no_python_and_moves_short_conversations_once(spark, small)
     first_sections, later_sections, _ = plan.split("FileScan")
     assert first_sections.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
     assert re.search(r"hashpartitioning\(conv_id#\d+L, section", later_sections)
+
+
+@pytest.mark.parametrize("routes", [{}, AS_IF_LARGE])
+def test_conversations_too_long_for_a_row_get_the_same_digests(spark, routes):
+    roles = ("user", "assistant", None)
+    rows = [(conv, n - 5, roles[n % 3], f"é {n} </s>") for conv in (1, None) for n in range(700)]
+    rows += [(1, None, "assistant", "x" * n) for n in range(300)] + [(1, 3, "user", None)]
+    rows += [(2, 0, "assistant", "short"), (3, 0, "user", "unanswered " * 200)]
+    turns = table(spark, TURNS, *rows)
+    with settings(spark, routes):
+        streamed, in_rows = chat_round_trip(turns, row_bytes=1000), chat_round_trip(turns)
+        assert "MapInArrow" in plan_of(streamed) and streamed.dtypes == in_rows.dtypes
+        found = rows_of(streamed)
+        assert found == rows_of(in_rows) and [row[:-1] for row in found] == digests_of(rows)

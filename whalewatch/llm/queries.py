@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewatch.llm.chat import ChatTemplate, format_conversations, section_of
+from whalewatch.llm.digests import streamed_digests
 from whalewatch.llm.exact_dedup import find_exact_duplicates
 from whalewatch.llm.labels import is_held_out, training_labels
 from whalewatch.llm.mixing import Mix, plan_mix
@@ -21,6 +22,7 @@ from whalewatch.llm.suffix_dedup import remove_repeated_bytes
 from whalewatch.llm.tokenization import TokenizerFile, round_trip_documents
 from whalewatch.llm.toxicity import fit_toxicity_model
 from whalewatch.llm.workers import spread_few_files
+from whalewatch.operators.skew import join_lookup
 from whalewatch.sizing import shuffle_partitions
 from whalewatch.sources.catalog import Catalog
 from whalewatch.storage import stored
@@ -34,6 +36,7 @@ TOXICITY_THRESHOLD = 0.5
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
 SOURCE_MIX = Mix(weights=(1, 2, 3), total_share=1.0, max_copies=3)
 TOKENIZER = "word_bpe_49k.json"
+CONVERSATION_ROW_BYTES = 64 * 2**20
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,14 +119,27 @@ def token_digests() -> list[Column]:
     ]
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
+def chat_round_trip(turns: DataFrame, row_bytes: int = CONVERSATION_ROW_BYTES) -> DataFrame:
     """Format conversations, read them back from the result, and give digests of what was read.
 
     `turns_sha256` covers the role and text of each turn, each followed by a line break. The loss
     columns cover the unescaped text under the mask. A long conversation is formatted and read back
-    in sections, on many tasks. Its sections meet only for the digests, which cannot be split.
+    in sections, on many tasks. Its sections meet only for the digests, which cannot be split: in
+    one row up to `row_bytes`, and as a stream beyond that. Both ways give the same result.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
+    # An array is never null, so plain joins also match the conversation without an id.
+    turns = turns.select("conv_id", "turn", "role", "text", F.array("conv_id").alias("key"))
+    line_bytes = (F.zeroifnull(F.octet_length(name)) + 1 for name in ("role", "text"))
+    sizes = turns.groupBy("conv_id").agg(F.sum(sum(line_bytes)).alias("bytes"))
+    oversized = sizes.where(F.col("bytes") > row_bytes).select(F.array("conv_id").alias("key"))
+    if not oversized.count():
+        return _digest_in_rows(turns)
+    oversized = stored(oversized, "oversized-conversations")
+    usual = _digest_in_rows(join_lookup(turns, oversized, ["key"], "left_anti"))
+    return usual.unionByName(_digest_streams(join_lookup(turns, oversized, ["key"], "left_semi")))
+
+
+def _digest_in_rows(turns: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(turns.sparkSession)
     # Most conversations are one section. Formatted where their digests are due, they move once.
     is_first = section_of("turn").eqNullSafe(0)
@@ -148,6 +164,19 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     )
 
 
+def _digest_streams(turns: DataFrame) -> DataFrame:
+    sums = ["n_turns", "formatted_chars"]
+    pieces = _read_back(turns).select("conv_id", *sums, "section.*")
+    digests = streamed_digests(
+        pieces.withColumn("loss_chars", F.length("loss_text")),
+        key="conv_id",
+        order=["is_unnumbered", "section", "piece"],
+        texts=["transcript", "loss_text"],
+        sums=[*sums, "loss_chars"],
+    )
+    return digests.withColumnsRenamed({"transcript": "turns_sha256", "loss_text": "loss_sha256"})
+
+
 def _read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per formatted piece, what can be recovered from its text and its loss mask alone."""
     formatted, line_break = F.col("formatted"), F.lit("\n")
