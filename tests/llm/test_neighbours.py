@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import rows_of
 from tests.llm.corpora import stored_rows
 from whalewatch.llm.cross_polytope import CrossPolytopeHash, hadamard
-from whalewatch.llm.neighbours import SearchSettings, nearest_neighbours
+from whalewatch.llm.neighbours import SearchSettings, VectorIndex, nearest_neighbours
 from whalewatch.llm.queries import embedding_neighbours
 
 
@@ -100,3 +100,23 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 def test_without_candidates_there_is_no_result(spark, rows):
     vectors = vectors_of(spark, rows)
     assert nearest_neighbours(vectors, vectors).count() == 0
+
+
+def test_a_stored_index_answers_like_a_fresh_search(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(0).standard_normal((600, 12)).tolist()))
+    vectors, layout = vectors_of(spark, rows), SearchSettings(tables=4, bucket_rows=16, seed=7)
+    queries = vectors.where("vec_id % 20 = 0")
+    VectorIndex.build(vectors, str(tmp_path), max_k=10, settings=layout)
+    index = VectorIndex.load(spark, str(tmp_path))
+    found = rows_of(index.search(queries, 5))
+    assert found == rows_of(nearest_neighbours(vectors, queries, 5, layout))
+    assert recall_of(found, rows, 5) >= 0.9
+    with pytest.raises(ValueError, match="1 to 10 neighbours"):
+        index.search(queries, 11)
+
+
+def test_queries_may_be_longer_than_every_indexed_vector(spark):
+    vectors = vectors_of(spark, [(1, [1.0]), (2, [0.0, 2.0])])
+    queries = vectors_of(spark, [(8, [1.0, 1.0, 9.0]), (9, [0.0, 0.0, 9.0])])
+    found = rows_of(nearest_neighbours(vectors, queries, 2))
+    assert found == [(8, 1, 2, 2.0), (8, 2, 1, 1.0), (9, 1, 1, 0.0), (9, 2, 2, 0.0)]

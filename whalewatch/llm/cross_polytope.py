@@ -37,13 +37,14 @@ class CrossPolytopeHash:
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)
 
     def probe(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
-        """For each non-zero row, the buckets most likely to hold its neighbours, its own first.
+        """For each row, the buckets most likely to hold its neighbours, its own first.
 
-        Buckets are ordered by the sum of their axes' projections.
+        Buckets are ordered by the sum of their axes' projections; for a row of zeros, they all tie.
         """
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        peaks = np.abs(vectors).max(axis=1, keepdims=True)
+        scaled = vectors / np.where(peaks > 0, peaks, 1)
         directions = np.zeros((self._size, len(vectors)))
-        directions[: vectors.shape[1]] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
+        directions[: vectors.shape[1]] = scaled.T / np.maximum(np.linalg.norm(scaled, axis=1), 1)
         buckets, nearness = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
         for axes, rounds in zip(self._axes, self._signs):
             rotated = directions

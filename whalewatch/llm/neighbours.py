@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from whalewatch.llm.cross_polytope import CrossPolytopeHash
 from whalewatch.llm.workers import Columns, map_partitions, whole_groups
 from whalewatch.operators.relational import union_by_name
 from whalewatch.sizing import shuffle_partitions
-from whalewatch.storage import Workspace, stored, workspace
+from whalewatch.storage import Workspace, read_note, stored, workspace, write_note
 
 _log = logging.getLogger(__name__)
 
@@ -68,28 +68,84 @@ def nearest_neighbours(
     product of the original vectors in double precision, summed in order.
     """
     with workspace(vectors.sparkSession) as work:
-        index = work.store(_without_surplus_copies(_usable(vectors), k + 1))
-        asked = work.store(_usable(queries))
-        dimension = index.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
-        bits = max(round(math.log2(max(index.count(), 1) / settings.bucket_rows)), 1)
-        tables = [
-            CrossPolytopeHash(dimension, bits, (settings.seed, table))
-            for table in range(settings.tables)
+        index = _hashed(vectors, k, settings, work)
+        return replace(index, rows=work.store(index.rows)).search(queries, k)
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Hash tables that are built once and searched often, for up to `max_k` neighbours.
+
+    `rows` has each `vec_id` and `vector` with its `buckets`, one of `2 ** bits` in every table.
+    """
+
+    rows: DataFrame
+    dimension: int
+    bits: int
+    max_k: int
+    settings: SearchSettings
+
+    @classmethod
+    def build(
+        cls,
+        vectors: DataFrame,
+        path: str,
+        max_k: int = 20,
+        settings: SearchSettings = SearchSettings(),
+    ) -> VectorIndex:
+        """Index every usable vector in a new folder, which cannot be loaded until it is whole."""
+        spark = vectors.sparkSession
+        with workspace(spark) as work:
+            index = _hashed(vectors, max_k, settings, work)
+            index.rows.write.parquet(f"{path}/vectors", compression="zstd")
+        layout = {"dimension": index.dimension, "bits": index.bits, "max_k": max_k}
+        write_note(spark, f"{path}/index.json", {"layout": layout, "settings": asdict(settings)})
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        note, rows = read_note(spark, f"{path}/index.json"), spark.read.parquet(f"{path}/vectors")
+        return cls(rows, **note["layout"], settings=SearchSettings(**note["settings"]))
+
+    @property
+    def tables(self) -> list[CrossPolytopeHash]:
+        return [
+            CrossPolytopeHash(self.dimension, self.bits, (self.settings.seed, table))
+            for table in range(self.settings.tables)
         ]
-        search = _Search(tables, dimension, k)
-        probes = _tune_probes(search, index, asked, settings)
-        indexed, results = work.store(search.in_buckets(index, 1)), []
-        while True:
-            probing = work.store(search.in_buckets(asked, probes))
-            tiles = _in_tiles(indexed, probing, settings.tile_rows, work)
-            matches = map_partitions(tiles, search.rank_tiles, _MATCHES_SCHEMA)
-            found = stored(_merge(matches, k), "neighbours")
-            served = found.where(F.col("rank") == k).select("query_id")
-            asked = work.store(asked.join(served.toDF("vec_id"), "vec_id", "anti"))
-            if probes >= tables[0].buckets or asked.isEmpty():
-                return union_by_name([*results, found])
-            results.append(found.join(served, "query_id", "semi"))
-            probes *= _WIDENING
+
+    def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
+        """What `nearest_neighbours` returns for the indexed vectors."""
+        if not 1 <= k <= self.max_k:
+            raise ValueError(f"this index finds 1 to {self.max_k} neighbours, not {k}")
+        search = _Search(self.tables, self.dimension, k)
+        # Components beyond the longest indexed vector would only be multiplied by zeros.
+        asked = _usable(queries).withColumn("vector", F.slice("vector", 1, self.dimension))
+        with workspace(queries.sparkSession) as work:
+            asked, results = work.store(asked), []
+            probes = _tune_probes(search, self.rows.drop("buckets"), asked, self.settings)
+            while True:
+                probing = work.store(search.in_buckets(asked, probes))
+                tiles = _in_tiles(self.rows, probing, self.settings.tile_rows, work)
+                matches = map_partitions(tiles, search.rank_tiles, _MATCHES_SCHEMA)
+                found = stored(_merge(matches, k), "neighbours")
+                served = found.where(F.col("rank") == k).select("query_id")
+                asked = work.store(asked.join(served.toDF("vec_id"), "vec_id", "anti"))
+                if probes >= 2**self.bits or asked.isEmpty():
+                    return union_by_name([*results, found])
+                results.append(found.join(served, "query_id", "semi"))
+                probes *= _WIDENING
+
+
+def _hashed(
+    vectors: DataFrame, max_k: int, settings: SearchSettings, work: Workspace
+) -> VectorIndex:
+    """An index sized for the usable vectors, whose rows are still to be stored."""
+    rows = work.store(_without_surplus_copies(_usable(vectors), max_k + 1))
+    count, dimension = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    bits = max(round(math.log2(max(count, 1) / settings.bucket_rows)), 1)
+    index = VectorIndex(rows, dimension or 1, bits, max_k, settings)
+    return replace(index, rows=_Search(index.tables, index.dimension, max_k).in_buckets(rows, 1))
 
 
 class _Matches(NamedTuple):
