@@ -7,6 +7,7 @@ and `sf_dir` is the catalog. All but the last return the columns of their input.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from whalewatch.llm.workers import spread_few_files
 from whalewatch.session import build_session
 from whalewatch.sources.catalog import Catalog
 from whalewatch.sources.tables import write_table
-from whalewatch.storage import stored
+from whalewatch.storage import exists, read_note, result_folder, write_note
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +62,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the catalog's documents, storing each result in the shared folder."""
-    docs = Catalog(spark, sf_dir)["documents"]
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the catalog's documents, storing each result as Parquet under `work`.
+
+    A finished stage leaves `<work>/<stage>.json`, which names its table and counts the rows that
+    went in and came out. A run that was stopped goes on after its last finished stage, so take a
+    new `work` folder when the documents change. By default it is a new one in the shared folder.
+    """
+    catalog, work = Catalog(spark, sf_dir), result_folder(spark, work, "corpus-pipeline")
+    docs = catalog["documents"]
     for name, stage in STAGES:
-        docs = stored(stage(spark, spread_few_files(docs), sf_dir), name)
+        marker = f"{work}/{name}.json"
+        if not exists(spark, marker):
+            # Every attempt has a folder of its own, so what a failed one left is never read.
+            table = f"{name}-{uuid.uuid4().hex}"
+            result = stage(spark, spread_few_files(docs), sf_dir)
+            result.write.parquet(f"{work}/{table}", compression="zstd")
+            kept = spark.read.schema(result.schema).parquet(f"{work}/{table}")
+            counts = {"rows_in": docs.count(), "rows_out": kept.count()}
+            write_note(spark, marker, {"catalog": catalog.folder, "table": table, **counts})
+        note = read_note(spark, marker)
+        if note["catalog"] != catalog.folder:
+            raise ValueError(f"{work} holds a run on {note['catalog']}, not on {catalog.folder}")
+        docs = spark.read.parquet(f"{work}/{note['table']}")
     return docs
 
 
@@ -74,8 +93,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
     parser.add_argument("catalog", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("target", help="folder to write to")
+    parser.add_argument("--work", help="folder for the stages' results; give it again to resume")
     args = parser.parse_args()
-    write_table(run(build_session(), args.catalog), args.target)
+    write_table(run(build_session(), args.catalog, args.work), args.target)
 
 
 if __name__ == "__main__":
