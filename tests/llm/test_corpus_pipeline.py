@@ -8,10 +8,10 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import rows_of
-from tests.llm.corpora import prose, write_corpus
+from tests.llm.corpora import odd_rows, prose, write_corpus
 from whalewatch.llm.queries import bpe_round_trip
 from whalewatch.sources.catalog import Catalog
-from whalewatch.storage import stored
+from whalewatch.storage import read_note, stored
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
@@ -38,3 +38,22 @@ def test_the_whole_run_survives_odd_and_empty_tables(spark, request, catalog):
     result = corpus_pipeline.run(spark, request.getfixturevalue(catalog)).collect()
     assert bool(result) == (catalog == "odd_corpus")
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, odd_corpus, tiny, tmp_path, monkeypatch):
+    def keep_from(least: int):
+        return lambda spark, docs, sf_dir: docs.where(f"doc_id BETWEEN {least} AND 6")
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_from(3)), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keep_from(1))])
+    resumed = corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    assert rows_of(resumed, "doc_id") == [(3,), (4,), (5,), (6,)]
+    note = read_note(spark, f"{tmp_path}/first.json")
+    assert (note["rows_in"], note["rows_out"]) == (len(odd_rows()), 4)
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.run(spark, tiny, str(tmp_path))
