@@ -96,8 +96,9 @@ def fit_toxicity_model(
     """Learn from the documents whose `doc_id` has a `label` of 0 or 1 in `labels`.
 
     At most `max_examples` of them are used, chosen by a hash of the id. Copies and near copies
-    count once, or every word of a much-copied toxic text would look abusive. Without examples, the
-    model knows only `known_terms`, which must be single words in lower case.
+    count once, or every word of a much-copied toxic text would look abusive. Their most telling
+    words, up to `max_learned_terms`, join the lexicon. Without examples, the model knows only
+    `known_terms`, which must be single words in lower case.
     """
     with workspace(docs.sparkSession) as work:
         examples = _distinct_examples(docs, labels, max_examples, work)
