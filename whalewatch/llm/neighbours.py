@@ -328,7 +328,7 @@ def _as_batch(df: DataFrame) -> pa.RecordBatch | None:
 def _in_tiles(index: DataFrame, queries: DataFrame, tile_rows: int, work: Workspace) -> DataFrame:
     """Rows sorted by `tile`, such that each query meets each vector of its buckets in one tile."""
     sides = [side.withColumn("is_query", F.lit(side is queries)) for side in (index, queries)]
-    rows = work.store(sides[0].union(sides[1])).select(
+    rows = union_by_name(sides).select(
         "vec_id", "vector", "is_query", F.explode("buckets").alias("bucket")
     )
 
