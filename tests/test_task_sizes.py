@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import data_files
-from whalewatch import presets
+from tests.helpers import data_files, plan_of, rows_of
+from whalewatch import presets, sizing
 from whalewatch.features.cells import activity_events
 from whalewatch.features.lifecycle import lifecycle_cells
 from whalewatch.features.measures import resolve_sources
@@ -14,6 +14,7 @@ from whalewatch.operators.anchors import client_anchors
 from whalewatch.plans.feature_store import store_lifecycle_features
 from whalewatch.queries.features import UP_TO_CUTOFFS
 from whalewatch.sizing import shuffle_partitions
+from whalewatch.storage import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,3 +54,35 @@ def test_the_readable_model_table_is_built_by_many_tasks(spark, tables):
     sources = resolve_sources(tables, [presets.FINANCE])
     rows = readable_model_table(tables, presets.HORIZONS, sources, presets.LIFECYCLE_WINDOWS)
     assert rows.rdd.getNumPartitions() >= shuffle_partitions(spark)
+
+
+@pytest.fixture
+def skewed_finance(spark, tables, monkeypatch):
+    """The deposits and a hot client's, made up for the test, in a table that counts as large."""
+    monkeypatch.setattr(sizing, "_SMALL_BYTES_PER_CORE", 0)
+    hot = spark.range(400).selectExpr(
+        "nullif(7L, id % 9) AS client_id",
+        "timestamp_seconds(86400 * 19001 + 1200 * nullif(id % 350, 5)) AS timestamp_hour",
+        "nullif(double(id % 11), 3) AS deposit_eur",
+    )
+    return tables["finance_hourly"].unionByName(hot)
+
+
+def assert_only_hot_rows_are_summed_first(spark, build) -> None:
+    found = build()
+    assert "NOT xxhash64" in plan_of(found, "simple").replace("NOT (", "NOT ")
+    assert found.rdd.getNumPartitions() > shuffle_partitions(spark)
+    rows = rows_of(found.selectExpr("to_json(struct(*))"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert rows == rows_of(build().selectExpr("to_json(struct(*))"))
+
+
+def test_events_of_ordinary_clients_take_a_single_shuffle(spark, tables, skewed_finance):
+    def cells(finance):
+        sources = resolve_sources(tables, [presets.FINANCE])
+        events = activity_events({"finance_hourly": finance}, sources)
+        return lifecycle_cells(events, client_anchors(finance), UP_TO_CUTOFFS)
+
+    assert_only_hot_rows_are_summed_first(spark, lambda: cells(skewed_finance))
+    plan = plan_of(cells(tables["finance_hourly"]), "simple")
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
