@@ -11,6 +11,7 @@ from whalewatch.features.lifecycle import lifecycle_cells
 from whalewatch.features.measures import resolve_sources
 from whalewatch.models.datasets import lifecycle_model_table, readable_model_table
 from whalewatch.operators.anchors import client_anchors
+from whalewatch.operators.totals import cutoff_deposits
 from whalewatch.plans.feature_store import store_lifecycle_features
 from whalewatch.queries.features import UP_TO_CUTOFFS
 from whalewatch.sizing import shuffle_partitions
@@ -86,3 +87,10 @@ def test_events_of_ordinary_clients_take_a_single_shuffle(spark, tables, skewed_
     assert_only_hot_rows_are_summed_first(spark, lambda: cells(skewed_finance))
     plan = plan_of(cells(tables["finance_hourly"]), "simple")
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_deposits_before_cutoffs_are_summed_by_many_tasks(spark, skewed_finance):
+    anchors = client_anchors(skewed_finance)
+    assert_only_hot_rows_are_summed_first(
+        spark, lambda: cutoff_deposits(skewed_finance, anchors, presets.HORIZONS)
+    )
