@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.helpers import data_files, plan_of, rows_of
 from whalewatch import presets, sizing
 from whalewatch.features.cells import activity_events
 from whalewatch.features.lifecycle import lifecycle_cells
 from whalewatch.features.measures import resolve_sources
-from whalewatch.models.datasets import lifecycle_model_table, readable_model_table
+from whalewatch.models.datasets import (
+    lifecycle_model_table,
+    readable_model_table,
+    stored_model_table,
+)
 from whalewatch.operators.anchors import client_anchors
+from whalewatch.operators.labels import horizon_labels
 from whalewatch.operators.totals import cutoff_deposits
 from whalewatch.plans.feature_store import store_lifecycle_features
 from whalewatch.queries.features import UP_TO_CUTOFFS
@@ -94,3 +101,14 @@ def test_deposits_before_cutoffs_are_summed_by_many_tasks(spark, skewed_finance)
     assert_only_hot_rows_are_summed_first(
         spark, lambda: cutoff_deposits(skewed_finance, anchors, presets.HORIZONS)
     )
+
+
+def test_stored_features_meet_their_labels_in_many_tasks(spark, tables, tmp_path):
+    finance, horizons = tables["finance_hourly"], presets.HORIZONS[:2]
+    direct = lifecycle_model_table(tables, horizons, [presets.FINANCE])
+    features = store_lifecycle_features(tables, str(tmp_path), horizons, [presets.FINANCE])
+    labels = horizon_labels(finance, client_anchors(finance), horizons)
+    table = stored_model_table(features, direct.inputs, labels, None)
+    assert len(table.rows.inputFiles()) > len(horizons) * shuffle_partitions(spark)
+    columns = ["client_id", "horizon", "label", "age", vector_to_array(F.col("activity"))]
+    assert rows_of(table.rows.select(columns)) == rows_of(direct.rows.select(columns))
